@@ -1,0 +1,86 @@
+"""CSV files that arrive as text in a column, each with a header of its own.
+
+Spark's CSV reader applies one header to all files and reads on past an unclosed quote. Here
+every file is split and judged by itself, with expressions that stay inside the JVM.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from flatwise.functions.columns import let, literal_array
+from flatwise.functions.text import header_name
+from flatwise.vocabulary import MISSING_TOKENS
+
+# A quote opens a quoted part only at the start of a field. All repeats are possessive, so a
+# match takes linear time and constant stack however long the field is.
+_INSIDE_QUOTES = '(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
+_WELL_FORMED = rf"{_FIELD}(?:,{_FIELD})*+(?=\r?\n|\z)"
+
+# The next record after a byte-order mark or empty lines. An unclosed quote ends the file with
+# an empty capture, which no real record gives.
+_RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)(?:({_WELL_FORMED})|(?s:.++))"
+
+
+def _unquote(field: Column) -> Column:
+    quoted_part = F.regexp_extract(field, rf'\A"({_INSIDE_QUOTES})"', 1)
+    opened = let(
+        quoted_part,
+        lambda part: F.concat(
+            F.replace(part, F.lit('""'), F.lit('"')), F.substr(field, F.length(part) + 3)
+        ),
+    )
+    return F.when(field.startswith('"'), opened).otherwise(field)
+
+
+def split_rows(body: Column) -> Column:
+    """The file as an array of rows of raw fields, header first.
+
+    It is null when the file is unreadable: it has an unclosed quote, or a record that is longer
+    than its header.
+    """
+
+    def fields(record: Column) -> Column:
+        return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf"\G,({_FIELD})"))
+
+    def if_rectangular(rows: Column) -> Column:
+        too_long = F.exists(rows, lambda row: F.array_size(row) > F.array_size(F.get(rows, 0)))
+        return F.when(~too_long, rows)
+
+    return let(
+        F.regexp_extract_all(body, F.lit(_RECORD)),
+        lambda records: F.when(
+            ~F.array_contains(records, ""), let(F.transform(records, fields), if_rectangular)
+        ),
+    )
+
+
+def count_records(rows: Column) -> Column:
+    """The number of records in the result of `split_rows`; null for an unreadable file."""
+    return F.when(rows.isNotNull(), F.greatest(F.array_size(rows) - 1, F.lit(0)))
+
+
+def records(files: DataFrame, rows: str, columns: Sequence[str]) -> DataFrame:
+    """One row per record of the `split_rows` column `rows`: `file_id`, `record_no`, `columns`.
+
+    Each file's header picks the columns. Absent ones and missing-value tokens are null.
+    """
+    header = F.transform(F.get(rows, 0), lambda name: header_name(_unquote(name)))
+    places = let(
+        header,
+        lambda names: F.transform(
+            literal_array(columns), lambda name: F.array_position(names, name).cast("int") - 1
+        ),
+    )
+    tokens = literal_array(MISSING_TOKENS)
+    texts = F.transform(F.transform("places", lambda place: F.get("fields", place)), _unquote)
+    cells = F.transform(texts, lambda text: F.when(~F.array_contains(tokens, text), text))
+    return (
+        files.select("file_id", rows, places.alias("places"))
+        .select("file_id", "places", F.posexplode(rows).alias("record_no", "fields"))
+        .where("record_no > 0")
+        .select("file_id", "record_no", cells.alias("cells"))
+        .selectExpr("file_id", "record_no", *(f"cells[{i}] {n}" for i, n in enumerate(columns)))
+    )

@@ -1,0 +1,108 @@
+"""JSON documents that arrive as text in a column, laid out by record or by column.
+
+Strings are unescaped, other values become their JSON text, and nulls and absent keys are null.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from flatwise.functions.columns import let, literal_array
+from flatwise.functions.text import header_name
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _parse_whole(body: Column, sql_type: str) -> Column:
+    """`from_json` stops after the first value, so a closing null proves that nothing follows."""
+    wrapped = F.concat(F.lit("["), body, F.lit(",null]"))
+    return let(
+        F.from_json(wrapped, f"array<{sql_type}>", _STRICT),
+        lambda values: F.when(
+            (F.array_size(values) == 2) & F.get(values, 1).isNull(), F.get(values, 0)
+        ),
+    )
+
+
+def parse_by_record(body: Column) -> Column:
+    """An array of objects as an array of maps; null for any other document."""
+    return let(
+        _parse_whole(body, "array<map<string,string>>"),
+        lambda objects: F.when(F.forall(objects, lambda record: record.isNotNull()), objects),
+    )
+
+
+def parse_by_column(body: Column) -> Column:
+    """An object from column name to row index to value as a map of maps; else null."""
+
+    def is_indexed(cells: Column) -> Column:
+        return cells.isNotNull() & F.forall(F.map_keys(cells), lambda i: i.rlike(r"\A[0-9]+\z"))
+
+    return let(
+        _parse_whole(body, "map<string,map<string,string>>"),
+        lambda columns: F.when(F.forall(F.map_values(columns), is_indexed), columns),
+    )
+
+
+def _row_key(index: Column) -> Column:
+    """A row index of any length as a value that sorts in numeric order."""
+    digits = F.ltrim(index, F.lit("0"))
+    return F.struct(F.length(digits).alias("width"), digits.alias("digits"))
+
+
+def count_indexes(by_column: Column) -> Column:
+    """The number of records in the result of `parse_by_column`."""
+    indexes = F.flatten(F.transform(F.map_values(by_column), lambda cells: F.map_keys(cells)))
+    return F.array_size(F.array_distinct(F.transform(indexes, lambda i: F.ltrim(i, F.lit("0")))))
+
+
+def _pick(entries: Column, columns: Sequence[str]) -> Column:
+    """The values of a map under the names `columns`; of keys with equal names the last counts."""
+    names = F.reverse(F.transform(F.map_keys(entries), header_name))
+    values = F.map_values(entries)
+    return let(
+        names,
+        lambda backwards: F.transform(
+            literal_array(columns),
+            lambda name: F.get(
+                values, F.array_size(backwards) - F.array_position(backwards, name).cast("int")
+            ),
+        ),
+    )
+
+
+def _named(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    cells = (f"cells[{place}] AS {name}" for place, name in enumerate(columns))
+    return rows.selectExpr("file_id", "record_no", *cells)
+
+
+def records_by_record(files: DataFrame, document: str, columns: Sequence[str]) -> DataFrame:
+    """`file_id`, `record_no` and `columns` for each object of a `parse_by_record` column."""
+    objects = files.select("file_id", F.posexplode(document).alias("position", "record"))
+    cells = _pick(F.col("record"), columns).alias("cells")
+    return _named(objects.select("file_id", F.expr("position + 1 AS record_no"), cells), columns)
+
+
+def transpose(columns: DataFrame, n_columns: int) -> DataFrame:
+    """Rows of `file_id`, `place` and the map `column` as `file_id`, `record_no` and `cells`.
+
+    The cells of a record meet by a shuffle, which takes linear time whatever indexes each
+    column leaves out.
+    """
+    cells = columns.select("file_id", "place", F.explode("column").alias("index", "value"))
+    gathered = ", ".join(f"max(value) FILTER (WHERE place = {p})" for p in range(n_columns))
+    in_file = Window.partitionBy("file_id").orderBy("row_key")
+    return (
+        cells.groupBy("file_id", _row_key(F.col("index")).alias("row_key"))
+        .agg(F.expr(f"array({gathered}) AS cells"))
+        .select("file_id", F.row_number().over(in_file).alias("record_no"), "cells")
+    )
+
+
+def records_by_column(files: DataFrame, document: str, columns: Sequence[str]) -> DataFrame:
+    """`file_id`, `record_no` and `columns` for each row index of a `parse_by_column` column."""
+    # The document's own columns follow the wanted ones, so that their row indexes count too.
+    wanted_first = F.concat(_pick(F.col(document), columns), F.map_values(document))
+    exploded = files.select("file_id", F.posexplode(wanted_first).alias("place", "column"))
+    return _named(transpose(exploded, len(columns)), columns)
