@@ -5,15 +5,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flatwise.functions.columns import column, let
-from flatwise.functions.text import (
-    OPTIONAL_SPACE,
-    any_of,
-    first_keyword,
-    first_phrase,
-    lookup,
-    strip,
-)
+from flatwise.functions.columns import column, let, literal_array
+from flatwise.functions.text import OPTIONAL_SPACE, longest_of, lookup, phrases_in, strip
 from flatwise.vocabulary import (
     CITY_NAME,
     DISTRICT_ALIASES,
@@ -27,50 +20,69 @@ from flatwise.vocabulary import (
 Aliases = Mapping[str, str]
 
 # Addresses end in ward, district and city, so the district is among the last three parts.
-_TAIL_PARTS = 3
+_TAIL_PARTS = (-1, -2, -3)
 
 _LOOSE_NUMBER = rf"q(?:uận|\.)?{OPTIONAL_SPACE}([0-9]{{1,2}})"
 _STRICT_NUMBER = rf"q(?:uận|uan|\.)?{OPTIONAL_SPACE}([0-9]{{1,2}})(?![\p{{L}}\p{{N}}_])"
 
 
+def _with_mentions(
+    address: str | Column, aliases: Aliases, resolve: Callable[[Column, Column], Column]
+) -> Column:
+    """Give `resolve` the lower-cased address and the few aliases that it mentions at all."""
+    return let(
+        F.lower(column(address)),
+        lambda text: let(phrases_in(text, list(aliases)), lambda found: resolve(text, found)),
+    )
+
+
+def _first_in(text: Column, mentioned: Column) -> Column:
+    return F.get(F.filter(mentioned, lambda alias: text.contains(alias)), 0)
+
+
 def _numbered_district(text: Column, pattern: str) -> Column:
     """'Quận N' for the first match of `pattern`, if the city has a district with that number."""
-    number = F.nullif(F.regexp_extract(text, pattern, 1), F.lit("")).cast("int")
-    return lookup(number, {n: f"Quận {n}" for n in DISTRICT_NUMBERS})
+    names = {digits: f"Quận {n}" for n in DISTRICT_NUMBERS for digits in (f"{n}", f"{n:02}")}
+    return lookup(F.regexp_extract(text, pattern, 1), names)
 
 
 def _search_tail(text: Column, search: Callable[[Column], Column]) -> Column:
     """The first answer of `search` over the last comma-separated parts, from the right."""
-    tail = F.reverse(F.split(F.substring_index(text, ",", -_TAIL_PARTS), ","))
+    parts = F.transform(
+        literal_array(_TAIL_PARTS),
+        lambda place: F.substring_index(
+            F.call_function("substring_index", text, F.lit(","), place), ",", 1
+        ),
+    )
     nothing = F.lit(None).cast("string")
-    answer = F.aggregate(tail, nothing, lambda found, part: F.coalesce(found, search(part)))
+    answer = F.aggregate(parts, nothing, lambda found, part: F.coalesce(found, search(part)))
     return F.when(text.contains(","), answer)
 
 
 def district_by_dictionary(address: str | Column, aliases: Aliases = DISTRICT_ALIASES) -> Column:
     """Look for an alias near the end of the address, then anywhere in it."""
 
-    def resolve(text: Column) -> Column:
-        in_tail = _search_tail(text, lambda part: first_phrase(part, aliases))
-        return F.coalesce(in_tail, first_phrase(text, aliases), F.lit(OTHER))
+    def resolve(text: Column, mentioned: Column) -> Column:
+        nearest_end = _search_tail(text, lambda part: _first_in(part, mentioned))
+        contested = F.array_size(mentioned) > 1
+        return lookup(F.coalesce(F.when(contested, nearest_end), F.get(mentioned, 0)), aliases)
 
-    return let(F.lower(column(address)), resolve)
+    return F.coalesce(_with_mentions(address, aliases, resolve), F.lit(OTHER))
 
 
 def district_by_number(address: str | Column, aliases: Aliases = DISTRICT_ALIASES) -> Column:
     """Look for an alias anywhere, then a district number, then a part with a district's title."""
-    address = column(address)
-    known = let(
-        F.lower(address),
-        lambda text: F.coalesce(
-            first_phrase(text, aliases), _numbered_district(text, _LOOSE_NUMBER)
-        ),
-    )
+
+    def resolve(text: Column, mentioned: Column) -> Column:
+        named = lookup(F.get(mentioned, 0), aliases)
+        return F.coalesce(named, _numbered_district(text, _LOOSE_NUMBER))
+
     titled_parts = F.filter(
-        F.split(address, ","),
-        lambda part: part.rlike(any_of(DISTRICT_TITLES)) & ~part.contains(CITY_NAME),
+        F.split(column(address), ","),
+        lambda part: part.rlike(longest_of(DISTRICT_TITLES)) & ~part.contains(CITY_NAME),
     )
-    return F.coalesce(known, strip(F.try_element_at(titled_parts, F.lit(-1))), F.lit(OTHER))
+    last_titled = strip(F.try_element_at(titled_parts, F.lit(-1)))
+    return F.coalesce(_with_mentions(address, aliases, resolve), last_titled, F.lit(OTHER))
 
 
 def district_by_waterfall(address: str | Column, aliases: Aliases = DISTRICT_ALIASES) -> Column:
@@ -79,21 +91,27 @@ def district_by_waterfall(address: str | Column, aliases: Aliases = DISTRICT_ALI
     Away from the end, an alias counts only after a word such as 'quận', or if it is one of the
     few that are never anything but a district.
     """
-    unprefixed = {alias: aliases[alias] for alias in UNPREFIXED_ALIASES if alias in aliases}
+    prefixes = literal_array(f"{prefix} " for prefix in DISTRICT_PREFIXES)
+
+    def resolve(text: Column, mentioned: Column) -> Column:
+        def named_or_numbered(part: Column) -> Column:
+            named = lookup(_first_in(part, mentioned), aliases)
+            return F.coalesce(named, _numbered_district(part, _STRICT_NUMBER))
 
-    def alias_or_number(part: Column) -> Column:
-        return F.coalesce(first_phrase(part, aliases), _numbered_district(part, _STRICT_NUMBER))
+        def is_announced(alias: Column) -> Column:
+            return F.exists(prefixes, lambda prefix: text.contains(F.concat(prefix, alias)))
 
-    def resolve(text: Column) -> Column:
+        trusted = F.concat(
+            F.filter(mentioned, is_announced),
+            F.array_intersect(literal_array(UNPREFIXED_ALIASES), mentioned),
+        )
         return F.coalesce(
-            _search_tail(text, alias_or_number),
+            _search_tail(text, named_or_numbered),
             _numbered_district(text, _STRICT_NUMBER),
-            first_phrase(text, aliases, after=f"{any_of(DISTRICT_PREFIXES)} "),
-            first_keyword(text, unprefixed),
-            F.lit(OTHER),
+            lookup(F.get(trusted, 0), aliases),
         )
 
-    return let(F.lower(column(address)), resolve)
+    return F.coalesce(_with_mentions(address, aliases, resolve), F.lit(OTHER))
 
 
 DISTRICT_RULES = {

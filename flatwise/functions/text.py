@@ -1,7 +1,10 @@
 """Stripping, lookups and keyword search in free text. Unicode is never normalised."""
 
+import json
+import os
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,20 +21,19 @@ WHITE_SPACE = (
 )
 OPTIONAL_SPACE = r"\p{IsWhite_Space}*+"
 
+# Up to this many phrases, looking for each in turn is faster than one regular expression.
+SHORT_DICTIONARY = 100
+
 
 def strip(text: str | Column, characters: str = WHITE_SPACE) -> Column:
     """`text` without outer white space, tabs and no-break spaces included."""
     return F.btrim(column(text), F.lit(characters))
 
 
-def _label_at(labels: Iterable[Label], position: Column) -> Column:
-    """The label at a position that counts from 1; null for position 0."""
-    return F.get(literal_array(labels), position.cast("int") - 1)
-
-
 def lookup(key: str | Column, labels: Mapping[Label, Label]) -> Column:
-    """The label that a short dictionary has for exactly this key, else null."""
-    return _label_at(labels.values(), F.array_position(literal_array(labels), column(key)))
+    """The label that a dictionary has for exactly this key, else null."""
+    position = F.array_position(literal_array(labels), column(key))
+    return F.get(literal_array([None, *labels.values()]), position.cast("int"))
 
 
 def map_values(
@@ -48,11 +50,7 @@ def presence_flag(value: str | Column, present: Label = "True", absent: Label =
 
 
 def first_keyword(text: Column, labels: Mapping[str, Label]) -> Column:
-    """The label of the first listed keyword that occurs anywhere in `text`, else null.
-
-    Keywords are tried one by one, which is fastest for about a dozen. `first_phrase` gives the
-    same answer for whole dictionaries.
-    """
+    """The label of the first of a few keywords that occurs anywhere in `text`, else null."""
     if not labels:
         return F.lit(None)
     (keyword, label), *others = labels.items()
@@ -62,28 +60,38 @@ def first_keyword(text: Column, labels: Mapping[str, Label]) -> Column:
     return chain
 
 
-def any_of(phrases: Iterable[str]) -> str:
-    """A regular expression for the first listed phrase that starts at the current position.
-
-    Phrases are grouped by their first letter, so most of them are never tried.
-    """
-    endings: dict[str, list[str]] = {}
-    for phrase in phrases:
-        endings.setdefault(re.escape(phrase[:1]), []).append(re.escape(phrase[1:]))
-    branches = [f"{letter}(?:{'|'.join(rest)})" for letter, rest in endings.items()]
-    return f"(?:{'|'.join(branches)})" if branches else "(?!)"
-
-
-def first_phrase(text: Column, labels: Mapping[str, Label], after: str = "") -> Column:
-    """The label of the first listed phrase that occurs anywhere in `text`, else null.
+def longest_of(phrases: Iterable[str]) -> str:
+    """A regular expression for the longest of the phrases that starts at the current position.
 
-    One sweep over the text finds the best phrase at every position, overlaps included.
-    `after` is a regular expression that must come directly before the phrase.
+    It is shaped as a prefix tree, so the work per position hardly grows with their number.
     """
-    phrases = literal_array(labels)
-    found = F.regexp_extract_all(text, F.lit(f"(?={after}({any_of(labels)}))"))
-    best = F.array_min(F.transform(found, lambda phrase: F.array_position(phrases, phrase)))
-    return _label_at(labels.values(), best)
+    remaining = sorted(set(phrases))
+    stem = os.path.commonprefix(remaining)
+    endings = [phrase[len(stem) :] for phrase in remaining]
+    if len(endings) == 1:
+        return re.escape(stem)
+    # In reverse order, the empty ending is tried last.
+    branches = [longest_of(group) for _, group in groupby(reversed(endings), lambda end: end[:1])]
+    return f"{re.escape(stem)}(?:{'|'.join(branches)})"
+
+
+def phrases_in(text: Column, phrases: Sequence[str]) -> Column:
+    """The phrases of a dictionary that occur in `text`, overlaps included, in dictionary order."""
+    dictionary = literal_array(phrases)
+    if len(phrases) <= SHORT_DICTIONARY:
+        return F.filter(dictionary, lambda phrase: text.contains(phrase))
+
+    # One sweep finds the longest phrase at each position; any other there is a prefix of it.
+    ranks = {phrase: rank for rank, phrase in enumerate(phrases)}
+    prefixes = ((phrase[:end] for end in range(len(phrase) + 1)) for phrase in phrases)
+    implied = [[ranks[prefix] for prefix in starts if prefix in ranks] for starts in prefixes]
+    implied_ranks = F.from_json(F.lit(json.dumps(implied)), "array<array<int>>")
+    found = F.transform(
+        F.regexp_extract_all(text, F.lit(f"(?=({longest_of(phrases)}))")),
+        lambda hit: F.element_at(implied_ranks, F.array_position(dictionary, hit).cast("int")),
+    )
+    in_order = F.sort_array(F.array_distinct(F.flatten(found)))
+    return F.transform(in_order, lambda rank: F.get(dictionary, rank))
 
 
 def header_name(text: Column) -> Column:

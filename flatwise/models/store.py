@@ -1,23 +1,62 @@
 """Saving fitted models under a name and loading them again, in Spark ML's own format."""
 
+import pkgutil
 import re
 from collections.abc import Mapping
 from functools import partial
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.util import DefaultParamsReader
+from pyspark.ml.pipeline import PipelineSharedReadWrite
+from pyspark.ml.util import MLWriter
 from pyspark.sql import SparkSession
 
 from flatwise.models.features import TrainingData
 from flatwise.models.regressors import Averager, Regressor
-from flatwise.runtime.filesystem import exists
+from flatwise.runtime.metadata import read_metadata, write_metadata
 from flatwise.runtime.parallel import run_concurrently
 from flatwise.sources.sinks import require_replaceable
 
 SCALER = "scaler"
 BEST_OVERALL = "best_overall"
 
-_MODEL_FOLDERS = ("metadata", "stages", "data", "treesMetadata", "codes")
+_MODEL_FOLDERS = ("metadata", "stages", "data", "treesMetadata")
+
+
+def _stage_paths(path: str, uids: list[str]) -> list[str]:
+    locate = PipelineSharedReadWrite.getStagePath
+    return [locate(uid, place, len(uids), f"{path}/stages") for place, uid in enumerate(uids)]
+
+
+class _PipelineWriter(MLWriter):
+    """Saves the stages side by side and lists them last, so half a pipeline never loads."""
+
+    def __init__(self, pipeline: PipelineModel) -> None:
+        super().__init__()
+        self.pipeline = pipeline
+
+    def saveImpl(self, path: str) -> None:
+        spark, stages = self.sparkSession, self.pipeline.stages
+        uids = [stage.uid for stage in stages]
+        saves = (
+            partial(_writer(stage).session(spark).save, stage_path)
+            for stage, stage_path in zip(stages, _stage_paths(path, uids))
+        )
+        run_concurrently(spark, saves)
+        write_metadata(spark, path, self.pipeline, {"stageUids": uids, "language": "Python"})
+
+
+def _writer(model: Transformer) -> MLWriter:
+    # Saving hands a model's settings to the JVM anew, so a stage that is shared is copied first.
+    return _PipelineWriter(model) if isinstance(model, PipelineModel) else model.copy().write()
+
+
+def _load(spark: SparkSession, path: str) -> Transformer:
+    metadata = read_metadata(spark, path)
+    kind = pkgutil.resolve_name(metadata["class"].replace("org.apache.spark.", "pyspark."))
+    if kind is not PipelineModel:
+        return kind.read().session(spark).load(path)
+    stage_paths = _stage_paths(path, metadata["paramMap"]["stageUids"])
+    return PipelineModel(run_concurrently(spark, (partial(_load, spark, p) for p in stage_paths)))
 
 
 def _model_path(models_dir: str, name: str) -> str:
@@ -30,15 +69,12 @@ def save_model(spark: SparkSession, model: Transformer, models_dir: str, name: s
     """Save a fitted stage or pipeline, replacing an earlier one of that name."""
     path = _model_path(models_dir, name)
     require_replaceable(spark, path, _MODEL_FOLDERS)
-    model.write().session(spark).overwrite().save(path)
+    _writer(model).session(spark).overwrite().save(path)
 
 
 def load_model(spark: SparkSession, models_dir: str, name: str) -> Transformer:
-    """Load what `save_model` saved under this name."""
-    path = _model_path(models_dir, name)
-    if not exists(spark, f"{path}/metadata"):
-        raise FileNotFoundError(f"No model named {name!r} was saved in {models_dir}")
-    return DefaultParamsReader.loadParamsInstance(path, spark)
+    """Load what `save_model` saved under this name; a name that was never saved is an error."""
+    return _load(spark, _model_path(models_dir, name))
 
 
 def as_pipeline(data: TrainingData, regressor: Regressor) -> PipelineModel:
@@ -54,6 +90,5 @@ def save_regressors(
     spark = data.rows.sparkSession
     models = {name: as_pipeline(data, regressor) for name, regressor in regressors.items()}
     models |= {BEST_OVERALL: models[winner], SCALER: data.scaler}
-    # Saving hands a model's settings to the JVM anew, so concurrent saves each take a copy.
-    saves = [partial(save_model, spark, m.copy(), models_dir, name) for name, m in models.items()]
+    saves = (partial(save_model, spark, model, models_dir, name) for name, model in models.items())
     run_concurrently(spark, saves)

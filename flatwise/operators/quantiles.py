@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flatwise.functions.columns import column, finite, literal_array, quoted
+from flatwise.functions.columns import column, finite, quoted
 from flatwise.operators.joins import attach
 from flatwise.operators.table import melt_numbers, numeric_columns
 from flatwise.runtime.storage import pin
@@ -28,10 +28,8 @@ _MAGNITUDE_BIN = "floor(ln(abs(_value)) * 10000)"
 SUB_BINS = 1 << 16
 
 _HOLDS_RANK = "floor(_p * (_n - 1)) BETWEEN _below AND _below + _size - 1"
-
-
-def _bin_summary() -> list:
-    return [F.expr(sql) for sql in ("count(*) _size", "min(_value) _low", "max(_value) _high")]
+_WHOLE_GROUP = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+_BIN_SUMMARY = ("count(*) AS _size", "min(_value) AS _low", "max(_value) AS _high")
 
 
 def _first_bins(values: DataFrame, keys: list[str], probabilities: list[float]) -> DataFrame:
@@ -39,31 +37,44 @@ def _first_bins(values: DataFrame, keys: list[str], probabilities: list[float])
 
     `_below` counts the group's values before the bin, and `_next` is the first value after it.
     """
-    bins = values.groupBy(*keys, F.signum("_value"), F.expr(_MAGNITUDE_BIN)).agg(*_bin_summary())
-    group = Window.partitionBy(*keys).orderBy("_low")
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = bins.select(
-        *keys,
-        "_size",
-        "_low",
-        "_high",
-        F.sum("_size").over(whole_group).alias("_n"),
-        (F.sum("_size").over(group) - F.col("_size")).alias("_below"),
-        F.lead("_low").over(group).alias("_next"),
+    rising = f"PARTITION BY {', '.join(keys)} ORDER BY _low"
+    return (
+        values.groupBy(*keys, F.expr("signum(_value)"), F.expr(_MAGNITUDE_BIN))
+        .agg(*map(F.expr, _BIN_SUMMARY))
+        .selectExpr(
+            *keys,
+            "_size",
+            "_low",
+            "_high",
+            f"sum(_size) OVER ({rising} {_WHOLE_GROUP}) AS _n",
+            f"sum(_size) OVER ({rising}) - _size AS _below",
+            f"lead(_low) OVER ({rising}) AS _next",
+        )
+        .selectExpr("*", f"explode(array({', '.join(f'{p!r}d' for p in probabilities)})) AS _p")
+        .where(_HOLDS_RANK)
     )
-    return placed.withColumn("_p", F.explode(literal_array(probabilities))).where(_HOLDS_RANK)
 
 
-def _narrower_bins(inside: DataFrame, keys: list[str]) -> DataFrame:
-    """Split the bin that each value lies in, and keep the piece that holds the rank."""
+def _narrower_bins(values_with_bins: DataFrame, keys: list[str]) -> DataFrame:
+    """Split each bin whose values differ, and keep the piece that holds the rank."""
     piece = f"if(_size <= {SUB_BINS}, _value, floor((_value - _low) / (_high - _low) * {SUB_BINS}))"
-    pieces = inside.groupBy(*keys, "_p", "_n", "_below", "_next", F.expr(piece).alias("_piece"))
-    parent = Window.partitionBy(*keys, "_p").orderBy("_low")
-    position = {
-        "_below": F.col("_below") + F.sum("_size").over(parent) - F.col("_size"),
-        "_next": F.coalesce(F.lead("_low").over(parent), "_next"),
-    }
-    return pieces.agg(*_bin_summary()).withColumns(position).where(_HOLDS_RANK).drop("_piece")
+    rising = f"PARTITION BY {', '.join(keys)}, _p ORDER BY _low"
+    return (
+        values_with_bins.where("_low < _high AND _value BETWEEN _low AND _high")
+        .groupBy(*keys, "_p", "_n", "_below", "_next", F.expr(piece))
+        .agg(*map(F.expr, _BIN_SUMMARY))
+        .selectExpr(
+            *keys,
+            "_size",
+            "_low",
+            "_high",
+            "_n",
+            f"_below + sum(_size) OVER ({rising}) - _size AS _below",
+            f"coalesce(lead(_low) OVER ({rising}), _next) AS _next",
+            "_p",
+        )
+        .where(_HOLDS_RANK)
+    )
 
 
 def _interpolate(settled: DataFrame, keys: list[str]) -> DataFrame:
@@ -87,13 +98,12 @@ def _locate(
     if not probabilities or probabilities[0] < 0 or probabilities[-1] > 1:
         raise ValueError(f"Expected probabilities from 0 to 1, not {probabilities}")
     keys = [quoted(name) for name in by]
-    values = df.select(*keys, column(value).cast("double").alias("_value"))
+    values = df.selectExpr(*keys, f"double({quoted(value)}) AS _value")
     values = values.where("abs(_value) < double('inf')")
 
     passes = [pin(_first_bins(values, keys, probabilities))]
-    while not (unsettled := passes[-1].where("_low < _high")).isEmpty():
-        inside = attach(values, pin(unsettled), by).where("_value BETWEEN _low AND _high")
-        passes.append(pin(_narrower_bins(inside, keys)))
+    while not passes[-1].where("_low < _high").isEmpty():
+        passes.append(pin(_narrower_bins(attach(values, passes[-1], by), keys)))
     return _interpolate(reduce(DataFrame.unionByName, passes).where("_low = _high"), keys)
 
 

@@ -3,7 +3,11 @@
 from typing import Any, ClassVar
 
 from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.sql import DataFrame
+
+from flatwise.runtime.filesystem import entries
+from flatwise.runtime.metadata import read_metadata, write_metadata
 
 
 def setting(name: str, doc: str) -> Param:
@@ -17,16 +21,55 @@ def require_choice(what: str, value: str, choices) -> None:
         raise ValueError(f"Unknown {what} {value!r}; choose from {list(choices)}")
 
 
-class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
-    """A stage that takes its settings as keywords and is saved alone or in a `PipelineModel`."""
+class Stage(Params, MLReadable, MLWritable):
+    """A stage that takes its settings as keywords and is saved alone or in a `PipelineModel`.
+
+    State that grows with the data belongs in `tables`, which are saved as Parquet.
+    """
 
     defaults: ClassVar[dict[str, Any]] = {}
 
     def __init__(self, **settings: Any) -> None:
         super().__init__()
+        self.tables: dict[str, DataFrame] = {}
         self._setDefault(**self.defaults)
         self._set(**settings)
 
     def get(self, name: str) -> Any:
         """The value of a setting, or its default."""
         return self.getOrDefault(name)
+
+    def write(self) -> MLWriter:
+        """The writer behind `save`."""
+        return _StageWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        """The reader behind `load`."""
+        return _StageReader(cls)
+
+
+class _StageWriter(MLWriter):
+    def __init__(self, stage: Stage) -> None:
+        super().__init__()
+        self.stage = stage
+
+    def saveImpl(self, path: str) -> None:
+        for name, table in self.stage.tables.items():
+            table.write.parquet(f"{path}/data/{name}")
+        settings = {param.name: value for param, value in self.stage.extractParamMap().items()}
+        write_metadata(self.sparkSession, path, self.stage, settings)
+
+
+class _StageReader(MLReader):
+    def __init__(self, kind: type[Stage]) -> None:
+        super().__init__()
+        self.kind = kind
+
+    def load(self, path: str) -> Stage:
+        spark = self.sparkSession
+        metadata = read_metadata(spark, path)
+        stage = self.kind(**metadata["paramMap"])._resetUid(metadata["uid"])
+        for name in entries(spark, f"{path}/data"):
+            stage.tables[name] = spark.read.parquet(f"{path}/data/{name}")
+        return stage

@@ -36,7 +36,7 @@ from flatwise.schema import (
     ROOM_INTERACTIONS,
 )
 from flatwise.settings import CleaningRules
-from flatwise.sources.listings import as_raw_listings, require_rows
+from flatwise.sources.listings import as_raw_listings
 from flatwise.vocabulary import ASSUMED_WHEN_ABSENT, OTHER
 
 MODE_FILLED = (*ROOM_COLUMNS, "tinhtrangbds", "loai")
@@ -144,7 +144,6 @@ def clean_listings(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> Cl
     if rules.drop_reposts:
         raw = raw.withColumn("stated", fingerprint(_STATED_TEXTS))
     parsed = stage(parse_listings(raw, rules), "parsed")
-    require_rows(parsed)
 
     fills = {**column_modes(parsed, MODE_FILLED), **ASSUMED_WHEN_ABSENT}
     completed = complete_listings(parsed, fills)

@@ -9,6 +9,7 @@ from flatwise.plans.model_table import build_model_table, feature_overview
 from flatwise.queries.tables import output_dir, read
 from flatwise.runtime.parallel import run_concurrently, spread
 from flatwise.schema import LABEL, LISTING_ID
+from flatwise.sources.listings import require_rows
 from flatwise.sources.sinks import write_csv
 
 
@@ -18,7 +19,9 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed, filled, outlier-free table, which is also written as `clean.csv`."""
-    clean = cleaning.clean_listings(_raw(spark, data_dir)).table
+    raw = read(spark, data_dir, "raw_listings")
+    require_rows(raw)
+    clean = cleaning.clean_listings(spread(raw)).table
     write_csv(clean, f"{output_dir(spark, 'clean_listings')}/clean.csv")
     return clean
 

@@ -1,6 +1,7 @@
-"""Questions about paths on any file system that Spark can read."""
+"""Paths and small files on any file system that Spark can reach."""
 
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -36,3 +37,17 @@ def entries(spark: SparkSession, path: str) -> Iterator[str]:
         listing = filesystem.listStatusIterator(location)
         while listing.hasNext():
             yield listing.next().getPath().getName()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file without running a job. The file must not exist yet."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return stream.readAllBytes().decode()

@@ -32,7 +32,8 @@ def spread(scan: DataFrame) -> DataFrame:
     """Share a small scan among all cores before costly work on each row.
 
     Spark reads a Parquet row group in one task, so a small table would be parsed by one core.
-    A scan that already has more splits than there are cores is returned as it is.
+    Rows are dealt out by the first column, which should be an id. A scan that already has more
+    splits than there are cores is returned as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, scan[0])
