@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,15 +20,29 @@ def column(name: str | Column) -> Column:
     return F.col(quoted(name)) if isinstance(name, str) else name
 
 
-def literal_array(values: Iterable[str | int | float | bool]) -> Column:
-    """A constant array, handed to Spark in one call however long it is."""
-    values = list(values)
+def constant(value: list | dict, sql_type: str) -> Column:
+    """Plain JSON data as a literal, handed to Spark in one call however large it is."""
+    return F.from_json(F.lit(json.dumps(value)), sql_type)
+
+
+def _common_type(values: Iterable) -> str:
     kinds = {type(value) for value in values if value is not None} or {str}
     if kinds == {int, float}:
         kinds = {float}
     if len(kinds) > 1 or not kinds <= _SQL_TYPES.keys():
         raise TypeError(f"Expected only texts, only numbers or only booleans, not {kinds}")
-    return F.from_json(F.lit(json.dumps(values)), f"array<{_SQL_TYPES[kinds.pop()]}>")
+    return _SQL_TYPES[kinds.pop()]
+
+
+def literal_array(values: Iterable[str | int | float | bool]) -> Column:
+    """A constant array of texts, of numbers or of booleans."""
+    values = list(values)
+    return constant(values, f"array<{_common_type(values)}>")
+
+
+def literal_map(values: Mapping[str, str | int | float | bool]) -> Column:
+    """A constant map from text to texts, to numbers or to booleans."""
+    return constant(dict(values), f"map<string,{_common_type(values.values())}>")
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:

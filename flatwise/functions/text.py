@@ -1,15 +1,15 @@
 """Stripping, lookups and keyword search in free text. Unicode is never normalised."""
 
-import json
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flatwise.functions.columns import column, literal_array
+from flatwise.functions.columns import column, constant, literal_array, literal_map
 
 Label = str | int | float
 
@@ -21,8 +21,10 @@ WHITE_SPACE = (
 )
 OPTIONAL_SPACE = r"\p{IsWhite_Space}*+"
 
-# Up to this many phrases, looking for each in turn is faster than one regular expression.
-SHORT_DICTIONARY = 100
+# Phrases with the same first letters form a family. Up to this many families, looking for each
+# in turn is faster than one regular expression.
+MOST_STEMS = 250
+_STEM_LETTERS = 3
 
 
 def strip(text: str | Column, characters: str = WHITE_SPACE) -> Column:
@@ -30,10 +32,9 @@ def strip(text: str | Column, characters: str = WHITE_SPACE) -> Column:
     return F.btrim(column(text), F.lit(characters))
 
 
-def lookup(key: str | Column, labels: Mapping[Label, Label]) -> Column:
-    """The label that a dictionary has for exactly this key, else null."""
-    position = F.array_position(literal_array(labels), column(key))
-    return F.get(literal_array([None, *labels.values()]), position.cast("int"))
+def lookup(text: str | Column, labels: Mapping[str, Label]) -> Column:
+    """The label that a dictionary has for exactly this text, else null."""
+    return F.try_element_at(literal_map(labels), column(text))
 
 
 def map_values(
@@ -75,25 +76,42 @@ def longest_of(phrases: Iterable[str]) -> str:
     return f"{re.escape(stem)}(?:{'|'.join(branches)})"
 
 
-def phrases_in(text: Column, phrases: Sequence[str]) -> Column:
-    """The phrases of a dictionary that occur in `text`, overlaps included, in dictionary order."""
-    dictionary = literal_array(phrases)
-    if len(phrases) <= SHORT_DICTIONARY:
-        return F.filter(dictionary, lambda phrase: text.contains(phrase))
+def _ranks_by_stem(text: Column, phrases: Sequence[str], families: Iterable[list[int]]) -> Column:
+    """Look for the stem of each family of phrases, and only then for the family's members."""
+    stems = [
+        {"stem": os.path.commonprefix([phrases[rank] for rank in ranks]), "ranks": ranks}
+        for ranks in families
+    ]
+    found = F.filter(
+        constant(stems, "array<struct<stem string, ranks array<int>>>"),
+        lambda family: text.contains(family["stem"]),
+    )
+    return F.flatten(found["ranks"])
 
-    # One sweep finds the longest phrase at each position; any other there is a prefix of it.
+
+def _ranks_by_sweep(text: Column, phrases: Sequence[str]) -> Column:
+    """Find the longest phrase at each position; any other phrase there is a prefix of it."""
     ranks = {phrase: rank for rank, phrase in enumerate(phrases)}
-    prefixes = ((phrase[:end] for end in range(len(phrase) + 1)) for phrase in phrases)
+    prefixes = ([phrase[:end] for end in range(len(phrase) + 1)] for phrase in phrases)
     implied = [[ranks[prefix] for prefix in starts if prefix in ranks] for starts in prefixes]
-    implied_ranks = F.from_json(F.lit(json.dumps(implied)), "array<array<int>>")
     found = F.transform(
         F.regexp_extract_all(text, F.lit(f"(?=({longest_of(phrases)}))")),
-        lambda hit: F.element_at(implied_ranks, F.array_position(dictionary, hit).cast("int")),
+        lambda hit: F.element_at(
+            constant(implied, "array<array<int>>"),
+            F.array_position(literal_array(phrases), hit).cast("int"),
+        ),
     )
-    in_order = F.sort_array(F.array_distinct(F.flatten(found)))
-    return F.transform(in_order, lambda rank: F.get(dictionary, rank))
+    return F.array_distinct(F.flatten(found))
 
 
-def header_name(text: Column) -> Column:
-    """A delivered header as a column name: ' Gia/m2 ' gives 'gia_m2'."""
-    return F.replace(F.lower(strip(text)), F.lit("/"), F.lit("_"))
+def phrases_in(text: Column, phrases: Sequence[str]) -> Column:
+    """The phrases of a dictionary that occur in `text`, overlaps included, in dictionary order."""
+    families = defaultdict(list)
+    for rank, phrase in enumerate(phrases):
+        families[phrase[:_STEM_LETTERS]].append(rank)
+    if len(families) <= MOST_STEMS:
+        ranks = _ranks_by_stem(text, phrases, families.values())
+    else:
+        ranks = _ranks_by_sweep(text, phrases)
+    candidates = F.transform(F.sort_array(ranks), lambda rank: F.get(literal_array(phrases), rank))
+    return F.filter(candidates, lambda phrase: text.contains(phrase))

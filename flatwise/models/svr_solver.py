@@ -10,21 +10,19 @@ into a parabola over a band, which narrows until it no longer matters for the ob
 
 import logging
 import math
-import sys
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flatwise.runtime.parallel import ship_with_tasks
 from flatwise.runtime.storage import cached
 
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 logger = logging.getLogger(__name__)
 
@@ -32,7 +30,8 @@ logger = logging.getLogger(__name__)
 TOLERANCE = 5e-4
 MAX_PASSES = 200
 
-_LEAST_DAMPING = 0.01
+_NARROWING = 0.25
+_LEAST_DAMPING = 0.1
 
 
 @dataclass(frozen=True)
@@ -67,53 +66,78 @@ class _Trial:
     damping: float
 
     def sums(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        """Loss, smoothing slack, gradient and Hessian over a batch of rows, as one vector."""
-        epsilon = self.problem.epsilon
+        """What a batch of rows adds to `_Local`, for this band and then for the next narrower."""
         residual = y - x @ self.point
-        from_kinks = np.stack([residual - epsilon, residual + epsilon])
+        loss = np.maximum(np.abs(residual) - self.problem.epsilon, 0).sum()
+        from_kinks = np.stack([residual - self.problem.epsilon, residual + self.problem.epsilon])
         distance = np.abs(from_kinks)
-        slope = np.clip(from_kinks / self.band, -1, 1)
-        share = np.where(distance <= self.band, 1.0, self.damping)
-        curvature = (share / np.maximum(distance, self.band)).mean(axis=0)
+        parts = []
+        for band in (self.band, self.band * _NARROWING):
+            slope = np.clip(from_kinks / band, -1, 1)
+            curvature = np.where(distance <= band, 1.0, self.damping) / np.maximum(distance, band)
+            lift = (np.maximum(band - distance, 0) ** 2).sum() / (4 * band)
+            slack = (distance - slope * from_kinks).sum() / 2
+            hessian = (x * curvature.mean(axis=0)[:, None]).T @ x
+            parts += [[loss, loss + lift, slack], -slope.mean(axis=0) @ x, hessian.ravel()]
+        return self.problem.c * np.concatenate(parts)
 
-        loss = np.maximum(np.abs(residual) - epsilon, 0).sum()
-        slack = (distance - slope * from_kinks).sum() / 2
-        gradient = -slope.mean(axis=0) @ x
-        hessian = (x * curvature[:, None]).T @ x
-        return self.problem.c * np.concatenate([[loss, slack], gradient, hessian.ravel()])
+
+class _Local:
+    """The objective around a point, from the sums over all rows for one band.
+
+    `slack` is the duality gap that smoothing leaves, and `progress` what `step` promises.
+    """
+
+    def __init__(self, point: np.ndarray, sums: np.ndarray) -> None:
+        size = len(point)
+        penalised = np.arange(size) < size - 1
+        weights = point * penalised
+        self.point = point
+        self.exact, self.smoothed = weights @ weights / 2 + sums[:2]
+        self.slack = sums[2]
+        gradient = weights + sums[3 : 3 + size]
+        hessian = np.diag(penalised) + sums[3 + size :].reshape(size, size)
+        self.step = -np.linalg.solve(hessian, gradient)
+        self.progress = -gradient @ self.step
 
 
 class _Descent:
     """The progress on one problem. `trial` is None once it has converged."""
 
     def __init__(self, problem: Problem, n_features: int, centre: float, spread: float) -> None:
-        self.penalised = np.append(np.ones(n_features), 0.0)
-        self.best = np.append(np.zeros(n_features), centre)
-        self.objective = math.inf
-        self.trial: _Trial | None = _Trial(problem, self.best, spread + problem.epsilon or 1.0, 1.0)
+        start = np.append(np.zeros(n_features), centre)
+        self.trial: _Trial | None = _Trial(problem, start, (spread + problem.epsilon) or 1.0, 1.0)
+        self.accepted: _Local | None = None
+        self.best: _Local | None = None
 
     def advance(self, sums: np.ndarray) -> None:
         """Take in the sums at the current trial and choose the next."""
-        trial, size = self.trial, len(self.best)
-        weights = self.penalised * trial.point
-        objective, slack = weights @ weights / 2 + sums[0], sums[1]
-        if objective < self.objective:
-            self.best, self.objective = trial.point, objective
-        elif objective > self.objective + slack:
-            self.trial = _Trial(trial.problem, (trial.point + self.best) / 2, trial.band, 1.0)
-            return
-
-        gradient = weights + sums[2 : 2 + size]
-        hessian = np.diag(self.penalised) + sums[2 + size :].reshape(size, size)
-        step = np.linalg.solve(hessian, gradient)
-        # The slack is the duality gap at the smoothed optimum; the step says how far that is.
-        allowance = TOLERANCE * objective
-        if objective == 0 or (slack <= allowance and gradient @ step <= allowance / 20):
+        trial = self.trial
+        here, narrower = (_Local(trial.point, half) for half in np.split(sums, 2))
+        if self.best is None or here.exact < self.best.exact:
+            self.best = here
+        allowance = TOLERANCE * here.exact
+        is_sharp = here.slack <= allowance
+
+        if here.exact == 0 or (is_sharp and here.progress <= allowance / 20):
             self.trial = None
-            return
-        narrowing = max(math.sqrt(allowance / slack / 2), 0.25) if slack > allowance else 1.0
-        damping = max(trial.damping / 4, _LEAST_DAMPING)
-        self.trial = _Trial(trial.problem, trial.point - step, trial.band * narrowing, damping)
+        elif self.accepted is not None and here.smoothed > self.accepted.smoothed:
+            shorter = self.accepted.point + (trial.point - self.accepted.point) / 4
+            self.trial = replace(trial, point=shorter, damping=min(trial.damping * 4, 1.0))
+        else:
+            narrows = not is_sharp and here.progress <= 4 * here.slack
+            self.accepted = narrower if narrows else here
+            self.trial = replace(
+                trial,
+                point=trial.point + self.accepted.step,
+                band=trial.band * (_NARROWING if narrows else 1),
+                damping=max(trial.damping / 4, _LEAST_DAMPING),
+            )
+
+    def solution(self) -> Solution:
+        """The best point that was evaluated."""
+        *weights, intercept = self.best.point.tolist()
+        return Solution(weights, intercept, float(self.best.exact))
 
 
 def _evaluate(rows: DataFrame, trials: Sequence[_Trial]) -> np.ndarray:
@@ -158,4 +182,4 @@ def solve(train: DataFrame, problems: Sequence[Problem]) -> list[Solution]:
                 descent.advance(sums)
         else:
             logger.warning("Support-vector regression did not converge in %d passes", MAX_PASSES)
-    return [Solution(d.best[:-1].tolist(), float(d.best[-1]), float(d.objective)) for d in descents]
+    return [descent.solution() for descent in descents]

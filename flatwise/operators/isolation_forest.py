@@ -5,23 +5,21 @@ few hundred rows; the trees are grown in parallel, and then every row of the tab
 """
 
 import math
-import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatwise.functions.columns import column, finite, uniform_draw
 from flatwise.operators.impute import column_medians
 from flatwise.operators.quantiles import column_quantiles
+from flatwise.runtime.parallel import ship_with_tasks
 from flatwise.runtime.storage import checkpoint
 
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 _TREE_SCHEMA = "tree int, feature array<int>, cut array<double>, path_length array<double>"
 

@@ -17,7 +17,7 @@ from flatwise.models.store import save_model, save_regressors
 from flatwise.operators.impute import ImputerModel
 from flatwise.plans.reconciled import LEAKING_FEATURE, MATRIX_NUMBERS, ModelMatrix
 from flatwise.runtime.parallel import run_concurrently
-from flatwise.runtime.storage import pin
+from flatwise.runtime.storage import pin, stage
 from flatwise.schema import LABEL, LISTING_ID, NUMERIC_FEATURES
 from flatwise.settings import ENSEMBLE, RECONCILED_SPACES, TrainingSettings
 from flatwise.sources.sinks import write_csv
@@ -102,7 +102,7 @@ def train_on_matrix(
     The stages that lead from reconciled listings to the models' input are saved as 'encoding'.
     """
     to_average = ImputerModel(fills={f"num__{name}": 0.0 for name in MATRIX_NUMBERS})
-    table = to_average.transform(matrix.table).drop(LEAKING_FEATURE)
+    table = stage(to_average.transform(matrix.table).drop(LEAKING_FEATURE), "matrix")
     encoding = PipelineModel([*matrix.encoding.stages, to_average])
     steps = [
         lambda: tune_and_compare(split_model_table(table, settings=settings), settings, output_dir),

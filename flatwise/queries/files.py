@@ -14,7 +14,7 @@ from flatwise.vocabulary import OTHER
 
 def _load_files(spark: SparkSession, data_dir: str, wanted: str) -> DataFrame:
     files = spread(read(spark, data_dir, "listing_files").where(file_format() == wanted))
-    delivery = load_delivery(files, [wanted])
+    delivery = load_delivery(files)
     write_csv(delivery.report, f"{output_dir(spark, f'load_{wanted}_files')}/report.csv")
     return delivery.records
 

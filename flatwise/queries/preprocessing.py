@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatwise.functions.columns import quoted
 from flatwise.models.store import SCALER, save_model
 from flatwise.operators import outliers
 from flatwise.operators.impute import fill_missing, impute
@@ -107,7 +108,8 @@ def outliers_iqr_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outliers_isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each listing's measures are together. `kept.parquet` gets all but the top 5%."""
-    isolation = isolate_outliers(read(spark, data_dir, "typed_listings"), MEASURES, "row_id")
+    listings = spread(read(spark, data_dir, "typed_listings"))
+    isolation = isolate_outliers(listings, MEASURES, "row_id")
     write_parquet(isolation.kept, f"{output_dir(spark, 'outliers_isolation_forest')}/kept.parquet")
     return isolation.scored.select("row_id", "score", "is_outlier")
 
@@ -143,10 +145,10 @@ def encode_onehot(spark: SparkSession, data_dir: str) -> DataFrame:
     listings = read(spark, data_dir, "typed_listings")
     encoder = OneHotEncoder(columns=list(INDICATOR_CATEGORIES)).fit(listings)
     path = f"{output_dir(spark, 'encode_onehot')}/encoded.parquet"
-    return write_parquet(encoder.transform(spread(listings)), path).select(
-        "row_id",
-        F.array_join(encoder.indicator_array().cast("array<string>"), "").alias("indicators"),
-        F.lit(len(encoder.indicator_columns())).alias("n_indicators"),
+    names = encoder.indicator_columns()
+    digits = ", ".join(f"if({quoted(name)}, '1', '0')" for name in names)
+    return write_parquet(encoder.transform(listings), path).selectExpr(
+        "row_id", f"concat({digits}) AS indicators", f"{len(names)} AS n_indicators"
     )
 
 

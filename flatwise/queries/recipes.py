@@ -3,12 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatwise.models.features import feature_names
 from flatwise.models.store import load_model, save_model
+from flatwise.operators.indicators import transform_compactly
 from flatwise.plans import cleaning, reconciled, scaled
-from flatwise.plans.model_table import build_model_table, feature_overview
+from flatwise.plans.model_table import build_model_table
 from flatwise.queries.tables import output_dir, read
 from flatwise.runtime.parallel import run_concurrently, spread
-from flatwise.schema import LABEL, LISTING_ID
+from flatwise.schema import (
+    CODED_CATEGORIES,
+    INDICATOR_CATEGORIES,
+    LABEL,
+    LISTING_ID,
+    NUMERIC_FEATURES,
+)
 from flatwise.sources.listings import require_rows
 from flatwise.sources.sinks import write_csv
 
@@ -50,7 +58,8 @@ def clean_listings_reconciled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconciled_model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the reconciled matrix and its encoding; return it with the set indicators by name."""
-    matrix = reconciled.build_model_matrix(reconciled.reconcile_listings(_raw(spark, data_dir)).table)
+    listings = reconciled.reconcile_listings(_raw(spark, data_dir)).table
+    matrix = reconciled.build_model_matrix(listings)
     folder = output_dir(spark, "reconciled_model_matrix")
     writes = [
         lambda: write_csv(matrix.table, f"{folder}/matrix.csv"),
@@ -58,11 +67,9 @@ def reconciled_model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     run_concurrently(spark, writes)
 
-    numbers = [f"num__{name}" for name in reconciled.MATRIX_NUMBERS]
-    one_hot = matrix.one_hot
-    hot = [one_hot.hot_indicator(n).alias(f"{n}_hot") for n in reconciled.MATRIX_CATEGORIES]
-    n_features = F.lit(len(numbers) + len(one_hot.indicator_columns())).alias("n_features")
-    return matrix.table.select(LISTING_ID, *numbers, *hot, n_features, LABEL)
+    n_features = len(feature_names(matrix.table, LISTING_ID, LABEL))
+    compact = transform_compactly(matrix.encoding, listings)
+    return compact.selectExpr(f"* EXCEPT ({LABEL})", f"{n_features} AS n_features", LABEL)
 
 
 def model_ready_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +81,7 @@ def model_ready_table(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: save_model(spark, encoded.preparation, folder, "preparation"),
     ]
     run_concurrently(spark, writes)
-    return feature_overview(encoded.table, encoded.preparation, LISTING_ID, LABEL)
+    return transform_compactly(encoded.encoding, encoded.labelled)
 
 
 def prepare_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,5 +91,7 @@ def prepare_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     save_model(spark, encoded.preparation, folder, "preparation")
 
     preparation = load_model(spark, folder, "preparation")
-    crawls = preparation.transform(spread(read(spark, data_dir, "listing_feed")))
-    return feature_overview(crawls, preparation, "crawl_id", LISTING_ID).distinct()
+    crawls = transform_compactly(preparation, spread(read(spark, data_dir, "listing_feed")))
+    hot = (f"{name}_hot" for name in INDICATOR_CATEGORIES)
+    features = crawls.select("crawl_id", LISTING_ID, *NUMERIC_FEATURES, *CODED_CATEGORIES, *hot)
+    return features.distinct()

@@ -1,17 +1,24 @@
 """Ways to keep every core of the cluster busy."""
 
+import sys
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 
 
+def ship_with_tasks(module_name: str) -> None:
+    """Let tasks carry a module's code with them, so executors need not have it installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def run_concurrently(
     spark: SparkSession, actions: Iterable[Callable[[], Result]], limit: int = CONCURRENT_JOBS
 ) -> list[Result]:
@@ -32,8 +39,12 @@ def spread(scan: DataFrame) -> DataFrame:
     """Share a small scan among all cores before costly work on each row.
 
     Spark reads a Parquet row group in one task, so a small table would be parsed by one core.
-    Rows are dealt out by the first column, which should be an id. A scan that already has more
-    splits than there are cores is returned as it is.
+    Rows are dealt out by the first column, which should be an id. A scan that already keeps most
+    cores busy is returned as it is, so large tables are never shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, scan[0])
+    splits = scan.rdd.getNumPartitions()
+    if cores // 2 < splits <= 2 * cores:
+        # Splits are cut by bytes, so those inside a large row group are empty.
+        splits = scan.select(F.spark_partition_id()).distinct().count()
+    return scan if splits > cores // 2 else scan.repartition(cores, scan[0])

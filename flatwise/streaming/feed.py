@@ -1,18 +1,16 @@
 """The feed of crawls as a stream, and the removal of its repeats."""
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from flatwise.runtime.filesystem import is_file
+from flatwise.runtime.parallel import ship_with_tasks
 from flatwise.schema import FEED_SCHEMA
 
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 
 def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:

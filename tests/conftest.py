@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from flatwise.runtime.session import build_session
+from tests.awkward_tables import awkward_rows, write_table
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -34,3 +35,11 @@ def small_tables() -> str:
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_tables(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    for name, rows in awkward_rows().items():
+        write_table(folder / f"{name}.parquet", name, rows)
+    return str(folder)

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state, compared with DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from flatwise.queries import (
@@ -113,9 +115,22 @@ SQL_OF = {
     feed.upsert_listing_feed: feed_sql.CURRENT_LISTINGS,
 }
 
-each_query = pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
+
+@pytest.fixture(scope="module", params=["medium_tables", "awkward_tables"])
+def comparisons(request, spark):
+    """Start all selected comparisons at once: on small tables a query mostly waits for Spark."""
+    tables = request.getfixturevalue(request.param)
+
+    def compare(query) -> None:
+        assert_matches_sql(query(spark, tables), tables, SQL_OF[query])
+
+    cases = (item.callspec.params for item in request.session.items if item.module is request.module)
+    selected = [case["query"] for case in cases if case["comparisons"] == request.param]
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(compare, query) for query in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_sample_tables(spark, medium_tables, query):
-    assert_matches_sql(query(spark, medium_tables), medium_tables, SQL_OF[query])
+@pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()
