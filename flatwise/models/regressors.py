@@ -28,6 +28,9 @@ QUICK_PARAMS: Mapping[str, Params] = {
 
 _TREES_PER_GROVE = 25
 
+# With this many rows for every core, a single fit keeps the cluster busy.
+_SATURATING_ROWS = 250_000
+
 
 class Averager(Stage, Transformer):
     """Adds the weighted mean of several prediction columns."""
@@ -57,6 +60,12 @@ def predict(vectors: DataFrame, regressors: Iterable[Regressor]) -> DataFrame:
     return vectors
 
 
+def fits_at_once(train: DataFrame) -> int:
+    """How many fits are worth running side by side. Each caches its own copy of the rows."""
+    capacity = train.sparkSession.sparkContext.defaultParallelism * _SATURATING_ROWS
+    return min(math.ceil(capacity / max(train.count(), 1)), CONCURRENT_JOBS)
+
+
 def fit_forest(
     train: DataFrame,
     seed: int = 42,
@@ -70,10 +79,12 @@ def fit_forest(
     """Fit a random forest on bootstrap samples, trying a subset of `features` at each split.
 
     MLlib has no smallest split, so `min_split` is kept by asking for leaves of half its size.
-    MLlib also ships every unfinished tree with each task, so a large forest is grown as several
-    groves side by side; the trees are independent, and the mean over them is the same.
+    MLlib also ships every unfinished tree with each task, so while cores are idle a large forest
+    is grown as several groves side by side. Its trees are independent either way.
     """
-    n_groves = min(math.ceil(trees / _TREES_PER_GROVE), CONCURRENT_JOBS)
+    n_groves = math.ceil(trees / _TREES_PER_GROVE)
+    if n_groves > 1:
+        n_groves = min(n_groves, fits_at_once(train))
     sizes = [len(range(grove, trees, n_groves)) for grove in range(n_groves)]
     outputs = [FOREST] if n_groves == 1 else [f"{FOREST}_{grove}" for grove in range(n_groves)]
     growers = [

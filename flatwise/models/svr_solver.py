@@ -9,7 +9,6 @@ into a parabola over a band, which narrows until it no longer matters for the ob
 """
 
 import logging
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 

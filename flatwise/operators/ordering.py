@@ -14,8 +14,22 @@ from pyspark.sql.types import ArrayType
 from flatwise.functions.columns import column, literal_array, quoted, uniform_draw
 from flatwise.operators.table import nonfinite_to_null
 
+# Blocks grow beyond this size once their boundaries would be too many or too large.
 ROWS_PER_BLOCK = 5_000
 MAX_BLOCKS = 1 << 16
+BOUNDARY_BYTES = 4 << 20
+
+
+def _draw_boundaries(keys: DataFrame) -> str:
+    """A sorted JSON array of about one `key` per block; fewer if the keys are long."""
+    has_text = "string" in keys.dtypes[0][1]
+    key_bytes = "avg(octet_length(to_json(struct(key))))" if has_text else "NULL"
+    n_rows, mean_bytes = keys.selectExpr("count(*)", f"coalesce({key_bytes}, 1d)").first()
+    n_cuts = min(n_rows // ROWS_PER_BLOCK, MAX_BLOCKS, int(BOUNDARY_BYTES / mean_bytes))
+    if not n_cuts:
+        return "[]"
+    drawn = keys.where(uniform_draw("key", "block", 0) < n_cuts / n_rows).limit(2 * n_cuts)
+    return drawn.select(F.to_json(F.sort_array(F.collect_set("key")))).first()[0]
 
 
 def range_block(df: DataFrame, order: str | Column) -> Column:
@@ -25,24 +39,16 @@ def range_block(df: DataFrame, order: str | Column) -> Column:
     do not matter. They are constants, so every scan puts a row in the same block.
     """
     order = column(order)
-    n_rows = df.count()
-    n_cuts = min(n_rows // ROWS_PER_BLOCK, MAX_BLOCKS)
     keys = df.select(order.alias("key"))
-    cuts_json = "[]"
-    if n_cuts:
-        drawn = keys.where(uniform_draw("key", "block", 0) < n_cuts / n_rows).limit(2 * n_cuts)
-        cuts_json = drawn.select(F.to_json(F.sort_array(F.collect_set("key")))).first()[0]
-
-    cuts = F.from_json(F.lit(cuts_json), ArrayType(keys.schema["key"].dataType))
-    depth = max(len(json.loads(cuts_json)).bit_length(), 1)
-    binary_search = F.aggregate(
-        literal_array(1 << power for power in reversed(range(depth))),
-        F.lit(0),
-        lambda passed, step: F.when(F.get(cuts, passed + step - 1) <= order, passed + step).otherwise(
-            passed
-        ),
-    )
-    return F.coalesce(binary_search, F.lit(0))
+    boundaries = _draw_boundaries(keys)
+    cuts = F.from_json(F.lit(boundaries), ArrayType(keys.schema["key"].dataType))
+
+    def bisect(passed: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, passed + step - 1) <= order, passed + step).otherwise(passed)
+
+    depth = max(len(json.loads(boundaries)).bit_length(), 1)
+    steps = literal_array(1 << power for power in reversed(range(depth)))
+    return F.coalesce(F.aggregate(steps, F.lit(0), bisect), F.lit(0))
 
 
 def number_rows(

@@ -10,6 +10,8 @@ from flatwise.operators.table import melt_numbers, numeric_columns
 
 METHODS = ("standard", "minmax")
 
+_STATISTICS = "struct(min(value) min, max(value) max, avg(value) mean, stddev_pop(value) std)"
+
 
 class ScalerModel(Stage, Model):
     """Applies, and can undo, a scaling that was learned earlier. New values are not clipped."""
@@ -59,7 +61,6 @@ class Scaler(Stage, Estimator):
         names = numeric_columns(dataset, self.get("columns"))
         statistics = {}
         if names:
-            summary = "struct(min(value) min, max(value) max, avg(value) mean, stddev_pop(value) std)"
-            rows = melt_numbers(dataset, names).groupBy("column_name").agg(F.expr(summary))
+            rows = melt_numbers(dataset, names).groupBy("column_name").agg(F.expr(_STATISTICS))
             statistics = {name: seen.asDict() for name, seen in rows.collect()}
         return ScalerModel(method=self.get("method"), statistics=statistics)

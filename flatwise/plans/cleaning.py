@@ -7,7 +7,7 @@ unless reposts are to be dropped.
 
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any
 
 from pyspark.ml import Transformer
@@ -26,6 +26,7 @@ from flatwise.operators.outliers import outlier_flags
 from flatwise.operators.quantiles import MEDIAN, group_quantiles
 from flatwise.operators.stage import Stage, setting
 from flatwise.operators.table import count_where, filter_range, melt
+from flatwise.runtime.parallel import run_concurrently
 from flatwise.runtime.storage import stage
 from flatwise.schema import (
     CATEGORIES,
@@ -46,22 +47,25 @@ _STATED_TEXTS = ("gia", "dientich", "gia_m2", "sotang")
 
 
 def parse_listings(raw: DataFrame, rules: CleaningRules) -> DataFrame:
-    """Replace the raw columns by typed fields, with the price in tỷ. Other columns stay."""
+    """Replace the raw columns by typed fields; other columns stay.
+
+    Prices are in tỷ, and the unit price is price over area, whatever the listing states.
+    """
     rooms = {name: parse_rooms(name) for name in ROOM_COLUMNS}
+    derived = {"cangoc": corner_flag("dacdiem"), "gia_m2": ratio("gia", "dientich_m2")}
     return (
         extract_listing_fields(raw, TY, rules, price=("gia", "gia"))
-        .withColumns({**rooms, "cangoc": corner_flag("dacdiem")})
-        .drop(*(set(RAW_COLUMNS) - {"gia", *ROOM_COLUMNS, *CATEGORIES}))
+        .withColumns({**rooms, **derived})
+        .drop(*(name for name in RAW_COLUMNS if name not in (*MEASURES, *CATEGORIES)))
     )
 
 
 def complete_listings(parsed: DataFrame, fills: Mapping[str, Any]) -> DataFrame:
-    """Fill the gaps, give categories their canonical labels and derive the other measures."""
+    """Fill the gaps, give categories their canonical labels and derive the room measures."""
     return fill_missing(parsed, fills).withColumns(
         {
             "tinhtrangnoithat": furnishing_label("tinhtrangnoithat"),
             "loai": property_class("loai"),
-            "gia_m2": ratio("gia", "dientich_m2"),
             **room_interactions(),
         }
     )
@@ -144,17 +148,24 @@ def clean_listings(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> Cl
     if rules.drop_reposts:
         raw = raw.withColumn("stated", fingerprint(_STATED_TEXTS))
     parsed = stage(parse_listings(raw, rules), "parsed")
+    plausible = filter_range(parsed, "dientich_m2", rules.min_area, rules.max_area)
 
-    fills = {**column_modes(parsed, MODE_FILLED), **ASSUMED_WHEN_ABSENT}
-    completed = complete_listings(parsed, fills)
-    candidates = filter_range(completed, "dientich_m2", rules.min_area, rules.max_area)
-    if rules.drop_reposts:
-        same_offer = ["stated", *ROOM_COLUMNS, *CATEGORIES]
-        distinct = drop_duplicates(candidates, LISTING_ID, same_offer)
-        candidates = stage(distinct.drop("stated"), "distinct")
+    def learn_fills() -> dict[str, Any]:
+        return {**column_modes(parsed, MODE_FILLED), **ASSUMED_WHEN_ABSENT}
+
+    def learn_fences(rows: DataFrame) -> Column:
+        return outlier_flags(rows, ["gia_m2"], "iqr", rules.outlier_threshold)["gia_m2"]
+
+    if not rules.drop_reposts:
+        lessons = [learn_fills, partial(learn_fences, plausible)]
+        fills, is_outlier = run_concurrently(raw.sparkSession, lessons)
+        return Cleaning(rules, fills, parsed, complete_listings(plausible, fills), is_outlier)
 
-    is_outlier = outlier_flags(candidates, ["gia_m2"], "iqr", rules.outlier_threshold)["gia_m2"]
-    return Cleaning(rules, fills, parsed, candidates, is_outlier)
+    # Reposts are recognised after filling, and must not count towards the fences.
+    fills = learn_fills()
+    distinct = drop_duplicates(complete_listings(plausible, fills), LISTING_ID)
+    candidates = stage(distinct.drop("stated"), "distinct")
+    return Cleaning(rules, fills, parsed, candidates, learn_fences(candidates))
 
 
 def district_price_summary(clean: DataFrame) -> DataFrame:

@@ -38,8 +38,9 @@ class Comparison:
 
     def save(self, output_dir: str) -> None:
         """Store the scaler, the models and the winner in `models`, and the figures in `metrics`."""
+        models_dir = f"{output_dir}/models"
         writes = [
-            lambda: save_regressors(self.data, self.regressors, self.winner, f"{output_dir}/models"),
+            lambda: save_regressors(self.data, self.regressors, self.winner, models_dir),
             lambda: export_metrics(self.metrics, f"{output_dir}/metrics"),
         ]
         run_concurrently(self.metrics.sparkSession, writes)

@@ -104,9 +104,11 @@ def _waterfall(additions: str) -> str:
 
 DISTRICTS_BY_WATERFALL = _waterfall("")
 
+_OWN_ALIASES = "UNION ALL SELECT 1, phrase_no, phrase, district FROM district_aliases"
+
 DISTRICTS_WITH_CUSTOM_ALIASES = f"""
 SELECT listing_id, extended.quan, extended.quan <> plain.quan AS changed
-FROM ({_waterfall("UNION ALL SELECT 1, phrase_no, phrase, district FROM district_aliases")}) extended
+FROM ({_waterfall(_OWN_ALIASES)}) extended
 JOIN ({DISTRICTS_BY_WATERFALL}) plain USING (listing_id)
 """
 

@@ -1,7 +1,6 @@
 """Gaps, outliers, scales and codes."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flatwise.functions.columns import quoted
 from flatwise.models.store import SCALER, save_model

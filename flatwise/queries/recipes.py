@@ -1,7 +1,6 @@
 """Whole recipes from raw listings to clean and model-ready tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flatwise.models.features import feature_names
 from flatwise.models.store import load_model, save_model

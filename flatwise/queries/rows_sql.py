@@ -21,7 +21,9 @@ SELECT row_id, {sql.each(f"coalesce({sql.strip('@')}, 'nan') AS @", CATEGORIES)}
 FROM typed_listings
 """
 
-PLAUSIBLE_AREAS = "SELECT row_id, dientich_m2 FROM typed_listings WHERE dientich_m2 BETWEEN 30 AND 110"
+PLAUSIBLE_AREAS = """
+SELECT row_id, dientich_m2 FROM typed_listings WHERE dientich_m2 BETWEEN 30 AND 110
+"""
 
 ABOVE_PRICE_FLOORS = f"WITH {SALES} SELECT row_id, gia, gia_m2 FROM sales"
 

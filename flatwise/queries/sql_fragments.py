@@ -115,7 +115,8 @@ def or_mode(name: str, table: str) -> str:
 def beyond_fences(name: str, table: str) -> str:
     """Whether a column's value lies beyond its interquartile fences in the table."""
     q1, q3 = (f"(SELECT quantile_cont({name}, {p}) FROM {table})" for p in (0.25, 0.75))
-    return f"coalesce({name} < {q1} - 1.5 * ({q3} - {q1}) OR {name} > {q3} + 1.5 * ({q3} - {q1}), false)"
+    reach = f"1.5 * ({q3} - {q1})"
+    return f"coalesce({name} < {q1} - {reach} OR {name} > {q3} + {reach}, false)"
 
 
 def far_from_mean(name: str, table: str) -> str:
@@ -128,7 +129,8 @@ def screened(table: str, names: Iterable[str], is_outlier=beyond_fences) -> str:
     """Common table expressions that remove outliers column by column and end in `screened`."""
     steps = []
     for name in names:
-        steps.append(f"by_{name} AS MATERIALIZED (FROM {table} WHERE NOT {is_outlier(name, table)})")
+        kept = f"FROM {table} WHERE NOT {is_outlier(name, table)}"
+        steps.append(f"by_{name} AS MATERIALIZED ({kept})")
         table = f"by_{name}"
     return ", ".join([*steps, f"screened AS (FROM {table})"])
 

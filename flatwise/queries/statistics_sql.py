@@ -82,7 +82,9 @@ SELECT profiles.*, skewness, kurtosis,
 FROM ({stacked(_NUMERIC_PROFILE, MEASURES)}) profiles LEFT JOIN shapes ON name = column_name
 """
 
-CATEGORY_LEVELS = stacked("SELECT DISTINCT '@' AS column_name, @ AS value FROM typed_listings", CATEGORIES)
+CATEGORY_LEVELS = stacked(
+    "SELECT DISTINCT '@' AS column_name, @ AS value FROM typed_listings", CATEGORIES
+)
 
 _FREQUENCIES = """
 SELECT '@' AS column_name, row_number() OVER (ORDER BY count(*) DESC, @ NULLS LAST)::INT AS place,

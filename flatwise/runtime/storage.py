@@ -5,6 +5,7 @@ Everything here is kept in the shared folder that the cluster names in `spark.ch
 
 import functools
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,6 +13,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from flatwise.runtime.filesystem import qualified
+from flatwise.runtime.session import is_single_machine
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -19,6 +21,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 LOCAL_ROWS = 10_000
 LOCAL_BYTES = 16 << 20
 
+_choosing_folder = threading.Lock()
+
 
 @functools.cache
 def _single_machine_folder() -> tempfile.TemporaryDirectory:
@@ -32,16 +36,17 @@ def shared_dir(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out; it gets a temporary folder.
     """
     context = spark.sparkContext
-    current = context.getCheckpointDir()
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
-    if configured:
-        if current is None or not current.startswith(qualified(spark, configured) + "/"):
-            context.setCheckpointDir(configured)
-    elif current is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(_single_machine_folder().name)
-    return context.getCheckpointDir()
+    with _choosing_folder:
+        current = context.getCheckpointDir()
+        if configured:
+            if current is None or not current.startswith(qualified(spark, configured) + "/"):
+                context.setCheckpointDir(configured)
+        elif current is None:
+            if not is_single_machine(spark):
+                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+            context.setCheckpointDir(_single_machine_folder().name)
+        return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

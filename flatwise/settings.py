@@ -73,7 +73,6 @@ class TrainingSettings:
     folds: int = 5
     test_share: float = 0.2
     seed: int = 42
-    concurrent_fits: int = 6
 
     def __post_init__(self) -> None:
         if self.candidates < 1 or self.folds < 2 or not 0 < self.test_share < 1:

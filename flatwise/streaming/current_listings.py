@@ -91,4 +91,5 @@ class CurrentListings:
             return full
         changes = self.spark.read.schema(_SCHEMA).parquet(*change_paths)
         contested = full.join(changes, LISTING_ID, "left_semi").unionByName(changes)
-        return full.join(changes, LISTING_ID, "left_anti").unionByName(latest_per_listing(contested))
+        untouched = full.join(changes, LISTING_ID, "left_anti")
+        return untouched.unionByName(latest_per_listing(contested))

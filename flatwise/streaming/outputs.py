@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from flatwise.runtime.session import session_settings
+from flatwise.runtime.session import is_single_machine, session_settings
 from flatwise.sources.versions import add_version, live_versions
 
 _STATE = "spark.sql.streaming.stateStore"
@@ -27,9 +27,11 @@ class _Output:
         preferred = {
             f"{_STATE}.providerClass": _ROCKSDB,
             f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
-            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
         }
-        unset = {key: value for key, value in preferred.items() if spark.conf.get(key, None) is None}
+        if is_single_machine(spark):
+            # Each partition opens a store of its own, and one machine has no use for 200.
+            preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        unset = {key: preferred[key] for key in preferred if spark.conf.get(key, None) is None}
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
         with session_settings(spark, unset):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress")

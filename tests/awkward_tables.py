@@ -21,6 +21,7 @@ JUNK = [None, None, "", " ", "nan", "N/A", 'a "b", c\\', "x\r\ny\rz\n", "007", *
 
 DIRECTIONS = ["Đông", "Nam", f"{NO_BREAK}Tây\t", "Bắc", "Đông Bắc", "tây nam", "KXĐ", "Khác"]
 ROOMS = ["2 phòng", "2PN", "3", "Nhiều hơn 6", "NHIỀU HƠN 10", "nhiều  hơn 6", "2,5", "0", "Studio"]
+FLOORS = ["12", "12.", ".5", "+3", "-1E-2", "\t7\n", f"7{NO_BREAK}", "12d", "0x1p3", "1e999", "."]
 
 RAW_TEXTS = {
     "gia": [
@@ -77,7 +78,7 @@ RAW_TEXTS = {
     "huongcuachinh": DIRECTIONS,
     "huongbancong": DIRECTIONS,
     "dacdiem": ["Căn góc", None],
-    "sotang": ["12", "12.", ".5", "+3", "-1E-2", "\t7\n", f"7{NO_BREAK}", "12d", "0x1p3", "1e999", "."],
+    "sotang": FLOORS,
     "macanho": ["A-01", None],
     "tenphankhu": ["Block A", None],
 }
@@ -146,7 +147,7 @@ def awkward_rows(n_rows: int = 600, seed: int = 0) -> dict[str, list[dict]]:
         return rng.sample([{name: id_, **row} for id_, row in zip(ids, rows)], len(rows))
 
     def texts(pools: dict) -> dict:
-        return {name: rng.choice(JUNK if rng.random() < 0.2 else pool) for name, pool in pools.items()}
+        return {name: rng.choice(JUNK if rng.random() < 0.2 else pools[name]) for name in pools}
 
     def spoiled(value: float) -> float | None:
         odd = [None, math.nan, math.inf, -math.inf, 0.0, -1.0, value * 10]
@@ -158,12 +159,12 @@ def awkward_rows(n_rows: int = 600, seed: int = 0) -> dict[str, list[dict]]:
         return {**dict(zip(MEASURES, map(spoiled, figures))), **texts(TYPED_TEXTS)}
 
     repost = {name: pool[0] for name, pool in RAW_TEXTS.items()}
-    raw = with_ids("listing_id", [repost if i % 3 == 0 else texts(RAW_TEXTS) for i in range(n_rows)])
+    raw = with_ids("listing_id", [texts(RAW_TEXTS) if i % 3 else repost for i in range(n_rows)])
     midnight = datetime(2024, 1, 2, tzinfo=UTC)
     times = [None, *(midnight + timedelta(microseconds=step) for step in (-1, 0, 1, 7 * 10**10))]
-    known_or_new = [*(row["listing_id"] for row in raw[:30]), *range(30)]
+    crawled = [*(row["listing_id"] for row in raw[:30]), *range(30)]
     crawls = [
-        {"listing_id": rng.choice(known_or_new), "crawled_at": rng.choice(times), **texts(RAW_TEXTS)}
+        {"listing_id": rng.choice(crawled), "crawled_at": rng.choice(times), **texts(RAW_TEXTS)}
         for _ in range(n_rows // 2)
     ]
     crawls = with_ids("crawl_id", crawls)

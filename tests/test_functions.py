@@ -205,7 +205,8 @@ def test_fingerprints_tell_apart_what_concatenation_would_not(spark):
 
 def test_draws_are_uniform_and_independent_between_purposes(spark):
     a, b = (uniform_draw("id", purpose, 42) for purpose in "ab")
-    low, high, mean, r = spark.range(100_000).agg(F.min(a), F.max(a), F.avg(a), F.corr(a, b)).first()
+    ids = spark.range(100_000)
+    low, high, mean, r = ids.agg(F.min(a), F.max(a), F.avg(a), F.corr(a, b)).first()
     assert 0 <= low < high < 1
     assert (mean, r) == pytest.approx((0.5, 0), abs=0.015)
 

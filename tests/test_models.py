@@ -35,6 +35,10 @@ def rmse(errors) -> float:
     return math.sqrt(np.mean(np.square(errors)))
 
 
+def held_out_rmse(predicted: pd.DataFrame) -> float:
+    return rmse((predicted.gia - predicted.prediction)[predicted.split == "test"])
+
+
 @pytest.fixture(scope="module")
 def model_rows(spark, medium_tables) -> pd.DataFrame:
     split = modelling.train_test_split(spark, medium_tables).toPandas()
@@ -156,13 +160,13 @@ def test_full_size_tree_models_rival_least_squares(
 ):
     found = query(spark, medium_tables).toPandas().set_index("sample_id").loc[model_rows.index]
     assert found[["gia", "split"]].equals(model_rows[["gia", "split"]])
-    assert rmse((found.gia - found.prediction)[found.split == "test"]) <= allowance * least_squares_rmse
+    assert held_out_rmse(found) <= allowance * least_squares_rmse
 
 
 def test_the_ensemble_is_the_mean_of_its_members(spark, medium_tables, least_squares_rmse):
     found = modelling.voting_ensemble(spark, medium_tables).toPandas()
     assert np.allclose(found.prediction, (found.forest_prediction + found.boosted_prediction) / 2)
-    assert rmse((found.gia - found.prediction)[found.split == "test"]) <= 1.25 * least_squares_rmse
+    assert held_out_rmse(found) <= 1.25 * least_squares_rmse
 
 
 def svr_objective(x, y, weights, intercept, c, epsilon) -> float:
@@ -177,7 +181,7 @@ def svr_minimum(x, y, c, epsilon) -> float:
     point = np.linalg.lstsq(design, y)[0]
     for floor in np.geomspace(1, 1e-9, 2000):
         residual = y - design @ point
-        above, below = (c / 2 / np.maximum(np.abs(residual - e), floor) for e in (epsilon, -epsilon))
+        above, below = (c / 2 / np.maximum(abs(residual - e), floor) for e in (epsilon, -epsilon))
         pull = design.T @ (above * (y - epsilon) + below * (y + epsilon))
         point = np.linalg.solve(penalty + (design.T * (above + below)) @ design, pull)
     return svr_objective(x, y, point[:-1], point[-1], c, epsilon)
@@ -229,8 +233,8 @@ def test_the_search_prefers_and_refits_the_better_candidate(data):
     assert (found[FOREST].best_params["depth"], found[SVR].best_params["c"]) == (5, 1)
     for family, result in found.items():
         direct = regressors.fit_family(data.train, family, result.best_params)
-        searched, plain = (regressors.predict(data.train, [r]).select(family) for r in (result.best, direct))
-        assert_rows(searched, rows_of(plain), tolerance=1e-6)
+        searched, plain = (regressors.predict(data.train, [r]) for r in (result.best, direct))
+        assert_rows(searched.select(family), rows_of(plain.select(family)), tolerance=1e-6)
     with pytest.raises(ValueError, match="too few"):
         search.random_search(data.train.limit(2), settings)
 
@@ -267,7 +271,8 @@ def test_models_of_the_unlogged_price_learn_without_the_unit_price(spark, tmp_pa
     assert "num__gia_m2" not in comparison.data.features
     assert all(0.3 < row.r2_test < 0.9 for row in comparison.metrics.collect())
 
-    encoding, best = (store.load_model(spark, f"{tmp_path}/models", n) for n in ("encoding", "best_overall"))
+    encoding = store.load_model(spark, f"{tmp_path}/models", "encoding")
+    best = store.load_model(spark, f"{tmp_path}/models", store.BEST_OVERALL)
     priced = best.transform(encoding.transform(matrix.listings)).where("prediction IS NOT NULL")
     assert priced.count() == matrix.listings.count() == comparison.metrics.first().n_rows
 

@@ -136,7 +136,8 @@ def test_fences_remove_values_beyond_them_but_never_gaps(spark):
 
 
 def test_a_value_on_the_fence_stays(spark):
-    assert outliers.remove_outliers(numbers(spark, 1.0, 2.0, 3.0, 4.0, 7.0), ["x"]).kept.count() == 5
+    given = numbers(spark, 1.0, 2.0, 3.0, 4.0, 7.0)
+    assert outliers.remove_outliers(given, ["x"]).kept.count() == 5
 
 
 def test_z_scores_use_the_sample_deviation(spark):
@@ -215,7 +216,9 @@ def test_new_values_are_scaled_by_the_learned_range(spark):
 
 
 @pytest.mark.parametrize("inline_levels", [100, 2], ids=["few levels", "many levels"])
-def test_label_codes_follow_code_points_and_survive_saving(spark, tmp_path, monkeypatch, inline_levels):
+def test_label_codes_follow_code_points_and_survive_saving(
+    spark, tmp_path, monkeypatch, inline_levels
+):
     monkeypatch.setattr(label_codes, "INLINE_LEVELS", inline_levels)
     given = words(spark, "", "10", "2", None, "nan", *LATE_LETTERS)
     save_model(spark, LabelEncoder(columns=["x", "absent"]).fit(given), str(tmp_path), "codes")
@@ -241,6 +244,6 @@ def test_pipelines_are_stored_in_spark_mls_own_format(spark, tmp_path):
     fitted = Pipeline(stages=steps).fit(given)
     fitted.save(f"{tmp_path}/by_spark")
     save_model(spark, fitted, str(tmp_path), "by_store")
-    reloaded = load_model(spark, str(tmp_path), "by_spark"), PipelineModel.load(f"{tmp_path}/by_store")
-    for model in reloaded:
+    by_store = load_model(spark, str(tmp_path), "by_spark")
+    for model in (by_store, PipelineModel.load(f"{tmp_path}/by_store")):
         assert in_order(model.transform(given)) == [0, 0.5, 1]

@@ -124,7 +124,8 @@ def comparisons(request, spark):
     def compare(query) -> None:
         assert_matches_sql(query(spark, tables), tables, SQL_OF[query])
 
-    cases = (item.callspec.params for item in request.session.items if item.module is request.module)
+    items = request.session.items
+    cases = (item.callspec.params for item in items if item.module is request.module)
     selected = [case["query"] for case in cases if case["comparisons"] == request.param]
     pool = ThreadPoolExecutor(4)
     yield {query: pool.submit(compare, query) for query in selected}

@@ -169,8 +169,8 @@ def test_csv_keeps_every_text_and_replaces_earlier_output(spark, tmp_path):
 
     assert_rows(sinks.read_written_csv(spark, str(path), given.schema), rows)
     parts = (io.StringIO(part.read_bytes().decode(), newline="") for part in path.glob("*.csv"))
-    by_python = {int(row["id"]): row["last"] or None for part in parts for row in csv.DictReader(part)}
-    assert by_python == {n: text for n, text, _ in rows}
+    by_python = {row["id"]: row["last"] for part in parts for row in csv.DictReader(part)}
+    assert by_python == {str(n): text or "" for n, text, _ in rows}
 
 
 @pytest.mark.parametrize("target", ["", "thesis.txt"])
@@ -206,7 +206,8 @@ def test_any_table_is_read_with_its_types(spark, tmp_path, name):
 
 @pytest.mark.parametrize("extension", tables.TABLE_FORMATS)
 def test_a_written_table_reads_back(spark, tmp_path, extension):
-    given = spark.createDataFrame([(1, 0.1, "Quận 7"), (2, None, "a\nb")], "a long, b double, c string")
+    rows = [(1, 0.1, "Quận 7"), (2, None, "a\nb")]
+    given = spark.createDataFrame(rows, "a long, b double, c string")
     path = f"{tmp_path}/table.{extension}"
     sinks.write_table(given, path)
     assert_rows(tables.read_table(spark, path, json_layout="lines"), rows_of(given))

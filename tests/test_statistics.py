@@ -88,7 +88,8 @@ def test_direction_premium(spark, medium_tables, sales):
 )
 def test_a_premium_is_not_confirmed_without_evidence(spark, corner, plain, n_rows):
     rows = [("Phải", y) for y in corner] + [(None, y) for y in plain]
-    result = hypothesis.corner_premium_test(spark.createDataFrame(rows, "cangoc string, log_gia double"))
+    table = spark.createDataFrame(rows, "cangoc string, log_gia double")
+    result = hypothesis.corner_premium_test(table)
     outcome = result.select("t_stat", "dof", "p_value", "confirmed").collect()
     assert outcome == [(None, None, None, False)] * n_rows
 
@@ -130,8 +131,9 @@ def test_variance_inflation_with_sums_and_constants(spark, small_tables):
 
 @pytest.mark.parametrize("width", [NARROW_COLUMNS, NARROW_COLUMNS + 1])
 def test_co_moments_withstand_offsets_and_sorted_rows(spark, width):
-    columns = ["0.1d", "1e9 + id / 1000", "1e-9 * sin(id)", *(f"cos({n} * id)" for n in range(3, width))]
-    table = spark.range(0, 30_000, 1, 5).selectExpr(*(f"{c} AS x{n}" for n, c in enumerate(columns)))
+    columns = ["0.1d", "1e9 + id / 1000", "1e-9 * sin(id)"]
+    columns += [f"cos({n} * id)" for n in range(3, width)]
+    table = spark.range(0, 30_000, 1, 5).selectExpr(*columns)
     n_rows, moments = co_moments(table)
     expected = np.cov(table.toPandas().to_numpy()[:, 1:].T, ddof=0) * n_rows
     scale = np.sqrt(np.outer(expected.diagonal(), expected.diagonal()))
@@ -141,7 +143,8 @@ def test_co_moments_withstand_offsets_and_sorted_rows(spark, width):
 
 
 def test_a_constant_feature_has_no_correlation_or_line(spark):
-    table = spark.createDataFrame([(0.1, 1.0, 3.0), (0.1, 2.0, 5.0)], "same double, x double, y double")
+    rows = [(0.1, 1.0, 3.0), (0.1, 2.0, 5.0)]
+    table = spark.createDataFrame(rows, "same double, x double, y double")
     assert_rows(
         correlation.target_correlations(table, ["same", "x"], "y"),
         [("x", 2, 1.0, 1), ("same", 2, None, 2)],
@@ -150,7 +153,10 @@ def test_a_constant_feature_has_no_correlation_or_line(spark):
         correlation.trend_lines(table, ["same", "x"], "y"),
         [("x", 2, 2.0, 1.0, 1.0, 2.0, None, None), ("same", 2, None, None, 0.1, 0.1, None, None)],
     )
-    assert ("same", None, "constant") in correlation.variance_inflation(table, ["same", "x"]).collect()
+    assert_rows(
+        correlation.variance_inflation(table, ["same", "x"]),
+        [("x", 1.0, "ok"), ("same", None, "constant")],
+    )
 
 
 def assert_exact_density(curve: pd.DataFrame, values: np.ndarray) -> None:

@@ -39,7 +39,9 @@ def inbox(tmp_path):
     ],
     ids=["fields", "texts", "prices"],
 )
-def test_streams_resume_after_a_stop(spark, tmp_path, inbox, awkward_tables, deliveries, view, output, sql):
+def test_streams_resume_after_a_stop(
+    spark, tmp_path, inbox, awkward_tables, deliveries, view, output, sql
+):
     def run():
         feed = read_feed(spark, str(inbox), files_per_batch=2)
         return catch_up(output(view(feed), f"{tmp_path}/output"))

@@ -99,13 +99,15 @@ def test_the_saved_model_prices_odd_crawls_alike_in_batch_and_stream(
 ):
     model = load_model(spark, f"{study[0]}/models", PRICE_MODEL)
     path = f"{awkward_tables}/listing_feed.parquet"
-    streamed = catch_up(AppendedTable(price_estimates(read_feed(spark, path), model), str(tmp_path)))
+    estimates = price_estimates(read_feed(spark, path), model)
+    streamed = catch_up(AppendedTable(estimates, str(tmp_path)))
 
     without_prices = spark.read.parquet(path).withColumns({"gia": F.lit(""), "gia_m2": F.lit("")})
     batch = model.transform(without_prices).select(streamed.columns).distinct()
     assert_rows(streamed, rows_of(batch))
     plausible = f"coalesce({sql.number('dientich')} BETWEEN 30 AND 110, false)"
-    expected = duck(awkward_tables, f"SELECT DISTINCT crawl_id, {plausible} a, a b FROM listing_feed")
+    flags = f"SELECT DISTINCT crawl_id, {plausible} AS scored, scored AS priced FROM listing_feed"
+    expected = duck(awkward_tables, flags)
     is_priced = "(abs(predicted_ty) < double('inf')) IS TRUE"
     assert_rows(streamed.selectExpr("crawl_id", "scored", is_priced), rows_of(expected))
 
@@ -113,17 +115,18 @@ def test_the_saved_model_prices_odd_crawls_alike_in_batch_and_stream(
 @pytest.mark.parametrize("query", [modelling.score_new_listings, feed.stream_score_listings])
 def test_estimates_for_new_crawls_beat_the_mean(spark, small_tables, query):
     figures = f"{sql.price('gia')} AS asked, {sql.number('dientich')} AS area"
-    crawls = duck(small_tables, f"SELECT DISTINCT crawl_id, {figures} FROM listing_feed").to_pandas()
+    stated = f"SELECT DISTINCT crawl_id, {figures} FROM listing_feed"
+    crawls = duck(small_tables, stated).to_pandas()
     found = query(spark, small_tables).toPandas()
     assert sorted(found.crawl_id) == sorted(crawls.crawl_id)
     found = found.merge(crawls)
     assert found.scored.equals(found.area.between(30, 110))
     assert found.scored.equals(found.predicted_ty.notna())
 
-    judged = found.query("scored and 0.8 <= asked <= 10")
+    sales = found.query("scored and 0.8 <= asked <= 10")
     mean_label = duck(small_tables, recipes_sql.MODEL_TABLE).to_pandas().gia.mean()
-    actual = np.log1p(judged.asked)
-    assert ((actual - np.log1p(judged.predicted_ty)) ** 2).sum() < ((actual - mean_label) ** 2).sum()
+    actual, predicted = np.log1p(sales.asked), np.log1p(sales.predicted_ty)
+    assert ((actual - predicted) ** 2).sum() < ((actual - mean_label) ** 2).sum()
 
 
 def test_the_command_line_stops_on_empty_input(spark, tmp_path):
