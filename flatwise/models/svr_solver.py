@@ -9,7 +9,7 @@ into a parabola over a band, which narrows until it no longer matters for the ob
 """
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -29,6 +29,10 @@ logger = logging.getLogger(__name__)
 TOLERANCE = 5e-4
 MAX_PASSES = 200
 
+# The most partial sums that are fetched from the cluster in one pass.
+FINAL_SUMS = 32
+
+_SUMS = "sums array<double>"
 _NARROWING = 0.25
 _LEAST_DAMPING = 0.1
 
@@ -139,25 +143,35 @@ class _Descent:
         return Solution(weights, intercept, float(self.best.exact))
 
 
-def _evaluate(rows: DataFrame, trials: Sequence[_Trial]) -> np.ndarray:
-    """Sum `_Trial.sums` over all rows. Tasks add up their batches and Spark adds up the tasks."""
+def _as_matrix(lists: pa.ListArray) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
+def _add_up(vectors: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """A task's output: one row with the sum of its vectors, if it had any."""
+    total = sum(vectors)
+    if isinstance(total, np.ndarray):
+        yield pa.record_batch({"sums": [total]})
+
+
+def _evaluate(rows: DataFrame, n_tasks: int, trials: Sequence[_Trial]) -> np.ndarray:
+    """Sum `_Trial.sums` over all rows: within tasks, then among groups of tasks, then finally."""
+
+    def batch_sums(batch: pa.RecordBatch) -> np.ndarray:
+        x = np.column_stack([_as_matrix(batch["x"]), np.ones(len(batch))])
+        y, fold = batch["y"].to_numpy(), batch["fold"].to_numpy()
+        held_out = {trial.problem.held_out for trial in trials}
+        subsets = {number: (x[fold != number], y[fold != number]) for number in held_out}
+        return np.concatenate([trial.sums(*subsets[trial.problem.held_out]) for trial in trials])
 
-    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            features = batch["x"].flatten().to_numpy().reshape(len(batch), -1)
-            x = np.column_stack([features, np.ones(len(batch))])
-            y, fold = batch["y"].to_numpy(), batch["fold"].to_numpy()
-            held_out = {trial.problem.held_out for trial in trials}
-            subsets = {number: (x[fold != number], y[fold != number]) for number in held_out}
-            sums = np.concatenate([t.sums(*subsets[t.problem.held_out]) for t in trials])
-            total = sums if total is None else total + sums
-        if total is not None:
-            yield pa.record_batch({"place": np.arange(len(total)), "term": total})
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _add_up(_as_matrix(batch["sums"]).sum(axis=0) for batch in batches)
 
-    terms = rows.mapInArrow(task_sums, "place long, term double")
-    totals = terms.groupBy("place").agg(F.sum("term").alias("total")).toArrow().sort_by("place")
-    return totals["total"].to_numpy().reshape(len(trials), -1)
+    partial_sums = rows.mapInArrow(lambda batches: _add_up(map(batch_sums, batches)), _SUMS)
+    if n_tasks > FINAL_SUMS:
+        partial_sums = partial_sums.repartition(FINAL_SUMS).mapInArrow(merge, _SUMS)
+    final = _as_matrix(partial_sums.toArrow()["sums"].combine_chunks())
+    return final.sum(axis=0).reshape(len(trials), -1)
 
 
 def solve(train: DataFrame, problems: Sequence[Problem]) -> list[Solution]:
@@ -172,12 +186,14 @@ def solve(train: DataFrame, problems: Sequence[Problem]) -> list[Solution]:
         shape = rows.selectExpr("max(size(x))", "avg(y)", "stddev_pop(y)").first()
         if shape[0] is None:
             raise ValueError("There are no rows to fit")
+        n_tasks = rows.rdd.getNumPartitions()
         descents = [_Descent(problem, *shape) for problem in problems]
         for _ in range(MAX_PASSES):
             running = [descent for descent in descents if descent.trial is not None]
             if not running:
                 break
-            for descent, sums in zip(running, _evaluate(rows, [d.trial for d in running])):
+            trials = [descent.trial for descent in running]
+            for descent, sums in zip(running, _evaluate(rows, n_tasks, trials)):
                 descent.advance(sums)
         else:
             logger.warning("Support-vector regression did not converge in %d passes", MAX_PASSES)

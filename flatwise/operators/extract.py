@@ -14,6 +14,7 @@ from flatwise.functions.numbers import parse_area, to_number
 from flatwise.functions.prices import TRIEU, TY, embedded_area, parse_price, without_embedded_area
 from flatwise.functions.text import map_values, presence_flag
 from flatwise.operators.table import existing_columns, text_columns
+from flatwise.runtime.parallel import shuffle_width
 from flatwise.settings import CleaningRules
 
 # The most aliases that are compiled into a district expression.
@@ -110,7 +111,8 @@ def compare_district_rules(df: DataFrame, address: str = "diachi") -> DataFrame:
     addresses = df.groupBy(column(address).alias("address")).agg(F.count("*").alias("copies"))
     answers = {f"by_{name}": rule("address") for name, rule in DISTRICT_RULES.items()}
     return (
-        addresses.withColumns(answers)
+        addresses.repartition(shuffle_width(df.sparkSession))
+        .withColumns(answers)
         .groupBy(*answers)
         .agg(F.sum("copies").alias("n_listings"), F.count("address").alias("n_addresses"))
         .withColumn("agree", F.least(*answers) == F.greatest(*answers))

@@ -85,12 +85,11 @@ def filter_values(df: DataFrame, name: str, values: Iterable, exclude: bool = Fa
 
 
 def drop_missing(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Remove rows that miss a value in any of these columns."""
+    """Remove rows that miss a value in any of these columns, of which there may be thousands."""
     names = existing_columns(df, columns)
-    floats = _of_type(df, (DoubleType, FloatType), names)
-    present = [f"{quoted(name)} IS NOT NULL" for name in names]
-    bounded = [f"abs({quoted(name)}) < double('inf')" for name in floats]
-    return df.where(" AND ".join(present + bounded)) if names else df
+    sizes = [f"abs({quoted(name)})" for name in _of_type(df, (DoubleType, FloatType), names)]
+    present = df.dropna(subset=[quoted(name) for name in names]) if names else df
+    return present.where(f"greatest(0d, {', '.join(sizes)}) < double('inf')") if sizes else present
 
 
 def top_k(df: DataFrame, measure: str, k: int, tie_break: str) -> DataFrame:

@@ -8,6 +8,7 @@ from flatwise.functions.prices import TRIEU_PER_TY
 from flatwise.operators import duplicates, table
 from flatwise.plans import exploration
 from flatwise.queries.tables import read
+from flatwise.runtime.parallel import spread
 from flatwise.schema import CATEGORIES, LISTING_ID, MEASURES, ROOM_INTERACTIONS
 from flatwise.settings import CleaningRules
 from flatwise.vocabulary import CORNER, MISSING_LEVEL, OTHER, UNDETERMINED
@@ -91,7 +92,7 @@ def drop_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every repost, with the listing it repeats, its place among the copies and their number."""
-    return duplicates.duplicate_report(read(spark, data_dir, "raw_listings"), LISTING_ID)
+    return duplicates.duplicate_report(spread(read(spark, data_dir, "raw_listings")), LISTING_ID)
 
 
 def unit_price(spark: SparkSession, data_dir: str) -> DataFrame:

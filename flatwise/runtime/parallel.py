@@ -48,3 +48,9 @@ def spread(scan: DataFrame) -> DataFrame:
         # Splits are cut by bytes, so those inside a large row group are empty.
         splits = scan.select(F.spark_partition_id()).distinct().count()
     return scan if splits > cores // 2 else scan.repartition(cores, scan[0])
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """Partitions for a shuffle before costly work, which Spark would shrink to fit its bytes."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)

@@ -16,7 +16,8 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_TABLE_FILES = ("part-", "_", ".part-", "._")
+# How the names start that Spark and its committers leave in an output folder.
+_TABLE_FILES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", "__magic")
 _ENTRIES_INSPECTED = 16
 
 

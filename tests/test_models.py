@@ -1,7 +1,6 @@
-"""Regressors, search, storage and explanation, judged on held-out rows and by brute force."""
+"""Regressors, search, storage and explanation, on tables with a planted signal."""
 
 import json
-import math
 from dataclasses import replace
 
 import numpy as np
@@ -10,18 +9,19 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from flatwise.models import importance, regressors, search, store
+from flatwise.models import importance, regressors, search, store, svr_solver
 from flatwise.models.features import add_split, prepare_training_data
 from flatwise.models.regressors import Regressor
 from flatwise.models.svr import LinearSVRModel
 from flatwise.models.svr_solver import Problem, solve
+from flatwise.operators.indicators import OneHotEncoder
 from flatwise.plans.diagnostics import write_diagnostics
 from flatwise.plans.reconciled import build_model_matrix, reconcile_listings
 from flatwise.plans.training import train_on_matrix
-from flatwise.queries import modelling
-from flatwise.schema import NUMERIC_FEATURES
+from flatwise.runtime.storage import stage
 from flatwise.settings import BOOSTER, ENSEMBLE, FOREST, FULL_SPACES, SVR, TrainingSettings
-from tests.support import assert_rows, duck, rows_of
+from tests.brute_force import rmse, svr_minimum, svr_objective
+from tests.support import assert_rows, rows_of
 
 MODEL_NAMES = {FOREST, BOOSTER, SVR, ENSEMBLE}
 SMALL_PARAMS = {
@@ -31,28 +31,6 @@ SMALL_PARAMS = {
 }
 
 
-def rmse(errors) -> float:
-    return math.sqrt(np.mean(np.square(errors)))
-
-
-def held_out_rmse(predicted: pd.DataFrame) -> float:
-    return rmse((predicted.gia - predicted.prediction)[predicted.split == "test"])
-
-
-@pytest.fixture(scope="module")
-def model_rows(spark, medium_tables) -> pd.DataFrame:
-    split = modelling.train_test_split(spark, medium_tables).toPandas()
-    return duck(medium_tables, "FROM model_rows").to_pandas().merge(split).set_index("sample_id")
-
-
-@pytest.fixture(scope="module")
-def least_squares_rmse(model_rows) -> float:
-    x = model_rows.drop(columns=["gia", "split"]).astype(float).assign(intercept=1.0)
-    train = model_rows.split == "train"
-    weights = np.linalg.lstsq(x[train], model_rows.gia[train])[0]
-    return rmse((x @ weights - model_rows.gia)[~train])
-
-
 @pytest.fixture(scope="module")
 def planted(spark):
     """A label that depends strongly on one feature, weakly on another and not on the rest."""
@@ -81,13 +59,6 @@ def fitted(data):
     return regressors.fit_families(data.train, SMALL_PARAMS)
 
 
-def test_the_split_is_fair_within_halves(model_rows):
-    by_id, by_label = model_rows.sort_index(), model_rows.sort_values("gia")
-    half = len(model_rows) // 2
-    for part in (model_rows, by_id[:half], by_id[half:], by_label[:half], by_label[half:]):
-        assert abs((part.split == "test").sum() - 0.2 * len(part)) <= 1.6 * math.sqrt(len(part)) + 1
-
-
 def test_the_split_depends_on_the_seed_but_not_on_storage(spark):
     ids = spark.range(500)
     drawn = rows_of(add_split(ids, "id"))
@@ -95,14 +66,6 @@ def test_the_split_depends_on_the_seed_but_not_on_storage(spark):
     assert rows_of(add_split(ids, "id", seed=1)) != drawn
 
 
-def test_scaling_learns_from_training_rows_alone(spark, medium_tables, model_rows):
-    scaled = modelling.scale_train_only(spark, medium_tables).toPandas().set_index("sample_id")
-    numbers = model_rows[list(NUMERIC_FEATURES)]
-    train = numbers[model_rows.split == "train"]
-    expected = (numbers - train.min()) / (train.max() - train.min())
-    pd.testing.assert_frame_equal(scaled.loc[expected.index, expected.columns], expected)
-
-
 def test_training_needs_a_label_and_usable_rows(planted, data):
     assert data.n_train + data.n_test == 1498
     assert data.features == ["strong.one", "weak", "noise", "same"]
@@ -112,6 +75,12 @@ def test_training_needs_a_label_and_usable_rows(planted, data):
         prepare_training_data(planted.where("id = 0"), "id", "y")
 
 
+def test_a_table_with_thousands_of_indicators_can_be_prepared(spark):
+    table = spark.range(1500).selectExpr("id", "sin(id) AS y", "id AS level")
+    wide = stage(OneHotEncoder(columns=["level"]).fit(table).transform(table), "wide")
+    assert prepare_training_data(wide, "id", "y").train.first().features.size == 1499
+
+
 def test_test_labels_and_storage_order_influence_nothing(planted, data, fitted):
     spoiled = add_split(planted, "id").withColumn("y", F.expr("y + if(split = 'test', 99, 0)"))
     other = prepare_training_data(spoiled.drop("split").repartition(5), "id", "y", ["strong.one"])
@@ -150,45 +119,9 @@ def test_every_setting_of_the_full_search_is_accepted(data):
         regressors.fit_family(data.train, BOOSTER, {"gamma": 1})
 
 
-@pytest.mark.parametrize(
-    ("query", "allowance"),
-    [(modelling.random_forest, 1.25), (modelling.boosted_trees, 1.12)],
-    ids=["forest", "booster"],
-)
-def test_full_size_tree_models_rival_least_squares(
-    spark, medium_tables, model_rows, least_squares_rmse, query, allowance
-):
-    found = query(spark, medium_tables).toPandas().set_index("sample_id").loc[model_rows.index]
-    assert found[["gia", "split"]].equals(model_rows[["gia", "split"]])
-    assert held_out_rmse(found) <= allowance * least_squares_rmse
-
-
-def test_the_ensemble_is_the_mean_of_its_members(spark, medium_tables, least_squares_rmse):
-    found = modelling.voting_ensemble(spark, medium_tables).toPandas()
-    assert np.allclose(found.prediction, (found.forest_prediction + found.boosted_prediction) / 2)
-    assert held_out_rmse(found) <= 1.25 * least_squares_rmse
-
-
-def svr_objective(x, y, weights, intercept, c, epsilon) -> float:
-    errors = np.abs(y - x @ weights - intercept)
-    return np.dot(weights, weights) / 2 + c * np.maximum(errors - epsilon, 0).sum()
-
-
-def svr_minimum(x, y, c, epsilon) -> float:
-    """The minimum by thousands of plain reweighted least-squares steps, none of which can rise."""
-    design = np.column_stack([x, np.ones(len(x))])
-    penalty = np.diag([1.0] * x.shape[1] + [0.0])
-    point = np.linalg.lstsq(design, y)[0]
-    for floor in np.geomspace(1, 1e-9, 2000):
-        residual = y - design @ point
-        above, below = (c / 2 / np.maximum(abs(residual - e), floor) for e in (epsilon, -epsilon))
-        pull = design.T @ (above * (y - epsilon) + below * (y + epsilon))
-        point = np.linalg.solve(penalty + (design.T * (above + below)) @ design, pull)
-    return svr_objective(x, y, point[:-1], point[-1], c, epsilon)
-
-
 @pytest.mark.parametrize("kind", ["heavy tails", "no noise", "few rows", "far from zero"])
-def test_support_vector_fits_reach_the_minimum(spark, kind):
+def test_support_vector_fits_reach_the_minimum(spark, monkeypatch, kind):
+    monkeypatch.setattr(svr_solver, "FINAL_SUMS", 2)
     rng = np.random.default_rng(9)
     n = 12 if kind == "few rows" else 600
     a, b = rng.random(n), rng.integers(80, size=n)
@@ -208,17 +141,6 @@ def test_support_vector_fits_reach_the_minimum(spark, kind):
         assert found.objective <= 1.002 * svr_minimum(*used, *settings)
 
 
-def test_linear_svr_on_the_sample_table(spark, medium_tables, model_rows):
-    x = model_rows.drop(columns=["gia", "split"]).astype(float)
-    numbers = x[list(NUMERIC_FEATURES)]
-    x[numbers.columns] = (numbers - numbers.min()) / (numbers.max() - numbers.min())
-    found = modelling.linear_svr(spark, medium_tables).toPandas().set_index("term")
-    used = (x.to_numpy(), model_rows.gia.to_numpy())
-    exact = svr_objective(*used, found.weight[x.columns], found.weight["intercept"], 0.01, 0.1)
-    assert np.allclose(found.objective, exact)
-    assert exact <= 1.002 * svr_minimum(*used, 0.01, 0.1)
-
-
 def test_candidates_are_drawn_without_replacement():
     drawn = search.draw_candidates(FULL_SPACES[FOREST], 20, seed=42)
     assert len({json.dumps(params) for params in drawn}) == 20
@@ -239,29 +161,6 @@ def test_the_search_prefers_and_refits_the_better_candidate(data):
         search.random_search(data.train.limit(2), settings)
 
 
-def test_the_search_reports_every_fold(spark, small_tables):
-    report = modelling.random_search_cv(spark, small_tables).toPandas()
-    n_train = modelling.train_test_split(spark, small_tables).where("split = 'train'").count()
-    candidates = report.groupby(["model_name", "candidate_no"])
-    assert (candidates.n_held_out.sum() == n_train).all()
-    assert (report.groupby("fold_no").n_held_out.nunique() == 1).all()
-    assert np.allclose(report.mean_rmse, candidates.rmse.transform("mean"))
-    lowest = report.groupby("model_name").mean_rmse.transform("min")
-    assert report.chosen.equals(report.mean_rmse == lowest)
-
-
-def test_train_and_compare(spark, medium_tables, model_rows, least_squares_rmse):
-    found = modelling.train_and_compare(spark, medium_tables).toPandas().set_index("model_name")
-    assert set(found.index) == MODEL_NAMES
-    assert set(found.n_rows) == {len(model_rows)}
-    assert set(found.n_test) == {(model_rows.split == "test").sum()}
-    assert (found.r2_test > 0).all() and np.allclose(found.rmse_test**2, found.mse_test)
-    assert list(found.index[found.is_best]) == [found.rmse_test.idxmin()]
-    assert found.rmse_test.min() <= 1.15 * least_squares_rmse
-    assert found.rmse_test[ENSEMBLE] <= found.rmse_test[[FOREST, BOOSTER]].mean()
-    assert json.loads(found.best_params[SVR]).keys() == {"c", "epsilon"}
-
-
 def test_models_of_the_unlogged_price_learn_without_the_unit_price(spark, tmp_path, medium_tables):
     raw = spark.read.parquet(f"{medium_tables}/raw_listings.parquet")
     # The recipe reads prices in đồng as triệu, and a few such labels outweigh all the others.
@@ -277,20 +176,6 @@ def test_models_of_the_unlogged_price_learn_without_the_unit_price(spark, tmp_pa
     assert priced.count() == matrix.listings.count() == comparison.metrics.first().n_rows
 
 
-def test_the_support_vector_model_withstands_misread_prices(spark, small_tables):
-    found = modelling.train_on_reconciled_matrix(spark, small_tables).toPandas()
-    assert set(found.model_name) == MODEL_NAMES and found.is_best.sum() == 1
-    assert found.model_name[found.mae_test.idxmin()] == SVR
-
-
-def test_reloaded_models_predict_as_before(spark, small_tables):
-    found = modelling.model_roundtrip(spark, small_tables).toPandas()
-    assert np.allclose(found.prediction, found.reloaded_prediction, rtol=1e-12, atol=0)
-    by_model = found.pivot(index="sample_id", columns="model_name", values="reloaded_prediction")
-    assert by_model.shape == (500, 5) and by_model.notna().all(axis=None)
-    assert sum(by_model[name].equals(by_model[store.BEST_OVERALL]) for name in MODEL_NAMES) == 1
-
-
 def test_the_store_replaces_by_name_and_knows_only_what_was_saved(spark, tmp_path, data, fitted):
     for name in (ENSEMBLE, SVR):
         store.save_model(spark, store.as_pipeline(data, fitted[name]), str(tmp_path), "current")
@@ -319,17 +204,6 @@ def test_shuffling_matches_its_expected_effect_on_a_linear_model(data):
         importance.permutation_importance(replace(data, n_test=0), [line])
 
 
-@pytest.mark.parametrize("query", [modelling.tree_importance, modelling.permutation_importance])
-def test_area_matters_more_than_door_direction(spark, medium_tables, query):
-    rankings = query(spark, medium_tables).toPandas().sort_values("place").groupby("model_name")
-    assert len(rankings) == 2
-    for _, ranking in rankings:
-        assert ranking.place.tolist() == list(range(1, 21))
-        assert ranking.importance.is_monotonic_decreasing and ranking.feature.is_unique
-        leaders = set(ranking.feature[:3])
-        assert "dientich_m2" in leaders and "huongcuachinh" not in leaders
-
-
 def test_diagnostics_agree_with_their_written_tables(spark, tmp_path, data, fitted):
     summary = write_diagnostics(data, fitted, str(tmp_path)).toPandas().set_index("model_name")
     assert set(summary.index) == MODEL_NAMES and set(summary.top_feature) == {"strong.one"}

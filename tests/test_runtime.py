@@ -5,11 +5,11 @@ import re
 import pytest
 from pyspark import SparkContext
 
-from flatwise.queries import parsing, preprocessing, recipes, rows, statistics
+from flatwise.queries import modelling, parsing, preprocessing, recipes, rows, statistics
 from flatwise.runtime import storage
 from flatwise.runtime.parallel import run_concurrently, spread
 from flatwise.runtime.session import session_settings
-from tests.support import plan_of
+from tests.support import assert_rows, plan_of, rows_of
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
@@ -53,6 +53,38 @@ def test_only_scans_that_leave_cores_idle_are_spread(spark, medium_tables):
     assert busy == cores
 
 
+def lose_executor_state(spark) -> None:
+    """Forget all shuffle output and cached blocks, as when every executor is lost."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in list(spark._jsc.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(rdd_id, True)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [preprocessing.encode_label, rows.duplicate_report, modelling.linear_svr],
+    ids=lambda query: query.__name__,
+)
+def test_results_survive_the_loss_of_executor_state(spark, monkeypatch, medium_tables, query):
+    expected = rows_of(query(spark, medium_tables))
+
+    def then_lose_state(action):
+        def run(*arguments):
+            outcome = action(*arguments)
+            lose_executor_state(spark)
+            return outcome
+
+        return run
+
+    frame = type(spark.range(0))
+    for name in ("checkpoint", "collect", "toArrow"):
+        monkeypatch.setattr(frame, name, then_lose_state(getattr(frame, name)))
+    result = query(spark, medium_tables)
+    for _ in range(2):
+        assert_rows(result, expected)
+
+
 def test_filters_and_columns_reach_the_scan(spark, small_tables):
     plan = plan_of(rows.filter_range(spark, small_tables))
     assert "GreaterThanOrEqual(dientich_m2,30.0)" in plan

@@ -4,6 +4,7 @@ import csv
 import io
 import itertools
 import json
+import random
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -92,7 +93,7 @@ def test_bad_files_do_not_stop_a_delivery(spark, tmp_path):
 def split_by_hand(body: str) -> list[list[str]] | None:
     """CSV rows read one character at a time; None for an unclosed quote."""
     rows, row, field, state = [], [], "", "start"
-    text = body.removeprefix(MARK) + "\n"
+    text = body.removeprefix(MARK) + "\r\n"
     for letter, following in zip(text, text[1:] + " "):
         if state == "quoted":
             field, state = (field, "closed") if letter == '"' else (field + letter, state)
@@ -125,6 +126,16 @@ def records_by_hand(name: str, body: str | None) -> list[dict] | None:
     return [{key: cells.get(index) for key, cells in document.items()} for index in indexes]
 
 
+def test_random_csv_text_splits_as_by_hand():
+    rng = random.Random(11)
+    for _ in range(5000):
+        body = "gia,gia_m2\n" + "".join(rng.choices('aa",\n\r ', k=rng.randrange(12)))
+        by_hand = records_by_hand("made-up.csv", body)
+        status, records = read_document("csv", body, COLUMNS)
+        assert (status == "unreadable") == (by_hand is None), body
+        assert records == [[record.get(name) for name in COLUMNS] for record in by_hand or ()], body
+
+
 def test_the_sample_delivery_loads_as_by_hand(spark, medium_tables):
     expected, report = {"csv": [], "json": []}, []
     for file_id, name, body in rows_of(duck(medium_tables, "FROM listing_files")):

@@ -134,12 +134,12 @@ def test_co_moments_withstand_offsets_and_sorted_rows(spark, width):
     columns = ["0.1d", "1e9 + id / 1000", "1e-9 * sin(id)"]
     columns += [f"cos({n} * id)" for n in range(3, width)]
     table = spark.range(0, 30_000, 1, 5).selectExpr(*columns)
-    n_rows, moments = co_moments(table)
+    n_rows, moments = co_moments(table, table.columns)
     expected = np.cov(table.toPandas().to_numpy()[:, 1:].T, ddof=0) * n_rows
     scale = np.sqrt(np.outer(expected.diagonal(), expected.diagonal()))
     assert n_rows == 30_000 and not moments[0].any()
     assert moments[1:, 1:] / scale == pytest.approx(expected / scale, abs=1e-5)
-    assert co_moments(table.where(F.lit(False)))[0] == 0
+    assert co_moments(table.where(F.lit(False)), table.columns)[0] == 0
 
 
 def test_a_constant_feature_has_no_correlation_or_line(spark):
