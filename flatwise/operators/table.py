@@ -11,6 +11,9 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, St
 from flatwise.functions.columns import column, finite, quoted
 from flatwise.functions.text import strip
 
+# Spark chains the conditions that it pushes into a scan, and thousands overflow its stack.
+_MOST_PUSHED_CONDITIONS = 50
+
 
 def _of_type(df: DataFrame, kinds: type | tuple, among: Iterable[str] | None) -> list[str]:
     types = {field.name: field.dataType for field in df.schema}
@@ -87,9 +90,15 @@ def filter_values(df: DataFrame, name: str, values: Iterable, exclude: bool = Fa
 def drop_missing(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Remove rows that miss a value in any of these columns, of which there may be thousands."""
     names = existing_columns(df, columns)
-    sizes = [f"abs({quoted(name)})" for name in _of_type(df, (DoubleType, FloatType), names)]
-    present = df.dropna(subset=[quoted(name) for name in names]) if names else df
-    return present.where(f"greatest(0d, {', '.join(sizes)}) < double('inf')") if sizes else present
+    floats = set(_of_type(df, (DoubleType, FloatType), names))
+    is_complete = " AND ".join(
+        f"abs({quoted(name)}) < double('inf')" if name in floats else f"{quoted(name)} IS NOT NULL"
+        for name in names
+    )
+    if len(names) <= _MOST_PUSHED_CONDITIONS:
+        return df.where(is_complete or "true")
+    flagged = with_columns_once(df, {"_complete": F.expr(is_complete)})
+    return flagged.where("_complete").drop("_complete")
 
 
 def top_k(df: DataFrame, measure: str, k: int, tie_break: str) -> DataFrame:

@@ -75,10 +75,13 @@ def test_training_needs_a_label_and_usable_rows(planted, data):
         prepare_training_data(planted.where("id = 0"), "id", "y")
 
 
-def test_a_table_with_thousands_of_indicators_can_be_prepared(spark):
-    table = spark.range(1500).selectExpr("id", "sin(id) AS y", "id AS level")
-    wide = stage(OneHotEncoder(columns=["level"]).fit(table).transform(table), "wide")
-    assert prepare_training_data(wide, "id", "y").train.first().features.size == 1499
+@pytest.mark.parametrize("n_levels", [40, 1500])
+def test_a_table_with_many_indicators_can_be_prepared(spark, n_levels):
+    table = stage(spark.range(n_levels).selectExpr("id", "sin(id) AS y", "id AS level"), "narrow")
+    wide = OneHotEncoder(columns=["level"]).fit(table).transform(table)
+    stored_or_not = stage(wide, "wide") if n_levels > 1000 else wide
+    vector = prepare_training_data(stored_or_not, "id", "y").train.first().features
+    assert vector.size == n_levels - 1
 
 
 def test_test_labels_and_storage_order_influence_nothing(planted, data, fitted):
@@ -120,8 +123,7 @@ def test_every_setting_of_the_full_search_is_accepted(data):
 
 
 @pytest.mark.parametrize("kind", ["heavy tails", "no noise", "few rows", "far from zero"])
-def test_support_vector_fits_reach_the_minimum(spark, monkeypatch, kind):
-    monkeypatch.setattr(svr_solver, "FINAL_SUMS", 2)
+def test_support_vector_fits_reach_the_minimum(spark, kind):
     rng = np.random.default_rng(9)
     n = 12 if kind == "few rows" else 600
     a, b = rng.random(n), rng.integers(80, size=n)
@@ -132,7 +134,7 @@ def test_support_vector_fits_reach_the_minimum(spark, monkeypatch, kind):
     table = spark.createDataFrame(pd.DataFrame({"x": x.tolist(), "label": y, "fold": fold}))
 
     problems = [Problem(c, e, held) for c in (0.01, 10) for e in (0, 0.1) for held in (-1, 1)]
-    solutions = solve(table.withColumn("features", array_to_vector("x")), problems)
+    solutions = solve(table.coalesce(2).withColumn("features", array_to_vector("x")), problems)
     for problem, found in zip(problems, solutions):
         used = (x[fold != problem.held_out], y[fold != problem.held_out])
         settings = (problem.c, problem.epsilon)
@@ -141,6 +143,14 @@ def test_support_vector_fits_reach_the_minimum(spark, monkeypatch, kind):
         assert found.objective <= 1.002 * svr_minimum(*used, *settings)
 
 
+def test_support_vector_sums_may_be_merged_in_two_steps(data, monkeypatch):
+    problems = [Problem(c=1.0, epsilon=0.01)]
+    (direct,) = solve(data.train, problems)
+    monkeypatch.setattr(svr_solver, "FINAL_SUMS", 2)
+    (merged,) = solve(data.train.repartition(5), problems)
+    assert merged.weights == pytest.approx(direct.weights, abs=1e-9)
+
+
 def test_candidates_are_drawn_without_replacement():
     drawn = search.draw_candidates(FULL_SPACES[FOREST], 20, seed=42)
     assert len({json.dumps(params) for params in drawn}) == 20

@@ -129,6 +129,14 @@ def test_variance_inflation_with_sums_and_constants(spark, small_tables):
     assert_rows(statistics.variance_inflation_wide(spark, small_tables), expected)
 
 
+def test_variance_inflation_of_dozens_of_columns_with_gaps(spark):
+    rng = np.random.default_rng(12)
+    features = pd.DataFrame(rng.normal(size=(400, 40)).cumsum(axis=1)).add_prefix("x")
+    features.iloc[0, 3], features.iloc[1, 30] = np.nan, np.inf
+    found = correlation.variance_inflation(spark.createDataFrame(features), list(features))
+    assert_rows(found, inflation_by_regression(features[2:]))
+
+
 @pytest.mark.parametrize("width", [NARROW_COLUMNS, NARROW_COLUMNS + 1])
 def test_co_moments_withstand_offsets_and_sorted_rows(spark, width):
     columns = ["0.1d", "1e9 + id / 1000", "1e-9 * sin(id)"]
