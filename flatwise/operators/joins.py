@@ -12,7 +12,7 @@ from flatwise.runtime.storage import pin
 BROADCAST_BYTES = 64 << 20
 
 # Beyond that size, the rows of the most frequent keys are shared among several tasks.
-HOT_KEYS = 256
+HOT_KEYS = 2_000
 ROWS_PER_SALT = 100_000
 SKEW_PROBE_FRACTION = 0.01
 
@@ -42,7 +42,9 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
     hottest = probe.agg(salts).where("_salts > 1").orderBy(F.desc("_salts")).limit(HOT_KEYS)
     hot = F.broadcast(pin(hottest))
 
-    row_hash = F.xxhash64(*(quoted(name) for name, kind in rows.dtypes if "map<" not in kind))
+    # The partition number parts exact copies. Unlike a random salt, it is the same on a retry.
+    hashable = (quoted(name) for name, kind in rows.dtypes if "map<" not in kind)
+    row_hash = F.xxhash64(F.spark_partition_id(), *hashable)
     n_salts = F.coalesce("_salts", F.lit(1))
     salted = _join(rows, hot, on, "left").withColumn("_salt", F.pmod(row_hash, n_salts))
     copies = _join(table, hot, on, "left").withColumn(

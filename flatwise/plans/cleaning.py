@@ -157,8 +157,8 @@ def clean_listings(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> Cl
         return outlier_flags(rows, ["gia_m2"], "iqr", rules.outlier_threshold)["gia_m2"]
 
     if not rules.drop_reposts:
-        lessons = [learn_fills, partial(learn_fences, plausible)]
-        fills, is_outlier = run_concurrently(raw.sparkSession, lessons)
+        fits = [learn_fills, partial(learn_fences, plausible)]
+        fills, is_outlier = run_concurrently(raw.sparkSession, fits)
         return Cleaning(rules, fills, parsed, complete_listings(plausible, fills), is_outlier)
 
     # Reposts are recognised after filling, and must not count towards the fences.

@@ -120,7 +120,11 @@ def report_tables(listings: DataFrame) -> dict[str, Callable[[], DataFrame]]:
 
 
 def write_report(listings: DataFrame, report_dir: str) -> None:
-    """Write every table of the study as `<name>.csv`. They are computed side by side."""
+    """Write every table of the study as `<name>.csv`.
+
+    The tables are computed side by side, each by aggregating the few columns that it needs, so
+    `listings` should be a stored table.
+    """
 
     def write(name: str, compute: Callable[[], DataFrame]) -> None:
         write_csv(compute(), f"{report_dir}/{name}.csv")

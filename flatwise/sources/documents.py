@@ -140,6 +140,6 @@ def read_document(
         return "unsupported", []
     try:
         records = READERS[file_format](body, columns) if body else []
-    except (ValueError, RecursionError):
+    except (ValueError, RecursionError, csv.Error):
         return "unreadable", []
     return ("loaded" if records else "empty"), records

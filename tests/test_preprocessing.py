@@ -62,6 +62,20 @@ def test_operators_chain_on_a_table_that_is_not_about_flats(spark):
     )
 
 
+def test_messy_figures_are_parsed_and_then_filled(spark):
+    texts = [
+        (0, "80m2", "50 triệu"),
+        (1, "100.5 m2", "50,5 tr/m2"),
+        (2, "60,5", "2 tỷ/m2"),
+        (3, "", "25000 nghìn/m2"),
+        (4, "N/A", None),
+    ]
+    parsed = extract.extract_listing_fields(spark.createDataFrame(texts, ["id", "dientich", "gia"]))
+    filled = impute(parsed, {"dientich_m2": "mean", "gia_trieu": "mean"})
+    assert in_order(filled, "dientich_m2") == pytest.approx([80, 100.5, 60.5, 241 / 3, 241 / 3])
+    assert in_order(filled, "gia_trieu") == [50, 50.5, 2000, 25, 531.375]
+
+
 def test_columns_with_odd_names_are_renamed_dropped_and_filtered(spark):
     odd = spark.createDataFrame([(1.0, "a"), (math.nan, None)], [" a.b ", "c`d"])
     renamed = table.rename_columns(odd, {"c`d": "e f", "absent": "g"})

@@ -169,6 +169,11 @@ def test_an_unknown_format_is_an_error(spark, tmp_path):
         sinks.write_table(spark.range(1), f"{tmp_path}/out.txt")
 
 
+def test_another_table_is_not_taken_for_listings(spark):
+    with pytest.raises(ValueError, match="raw listings"):
+        listings.as_raw_listings(spark.range(1))
+
+
 def test_csv_keeps_every_text_and_replaces_earlier_output(spark, tmp_path):
     letters = ["a", '"', "\\", "\r", "\n", ",", " ", "\0", "#", MARK]
     texts = ["".join(some) for n in (1, 2, 3) for some in itertools.product(letters, repeat=n)]
