@@ -8,10 +8,12 @@ from functools import partial
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.pipeline import PipelineSharedReadWrite
 from pyspark.ml.util import MLWriter
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from flatwise.functions.columns import quoted
 from flatwise.models.features import TrainingData
-from flatwise.models.regressors import Averager, Regressor
+from flatwise.models.regressors import Averager, Regressor, predict
 from flatwise.runtime.metadata import read_metadata, write_metadata
 from flatwise.runtime.parallel import run_concurrently
 from flatwise.sources.sinks import require_replaceable
@@ -92,3 +94,27 @@ def save_regressors(
     models |= {BEST_OVERALL: models[winner], SCALER: data.scaler}
     saves = (partial(save_model, spark, model, models_dir, name) for name, model in models.items())
     run_concurrently(spark, saves)
+
+
+def compare_with_saved(
+    data: TrainingData, regressors: Mapping[str, Regressor], models_dir: str, rows: DataFrame
+) -> DataFrame:
+    """Per row and `model_name`, the fitted `prediction` and the `reloaded_prediction`, in one scan.
+
+    The unscaled row travels along as a struct, so that each saved model starts from it alone.
+    """
+    spark = rows.sparkSession
+    loads = (partial(load_model, spark, models_dir, name) for name in regressors)
+    vectors = data.vectorize(rows.withColumn("_unscaled", F.struct("*")))
+    fitted = F.array(*(regressor.name for regressor in regressors.values())).alias("_fitted")
+    carried = predict(vectors, regressors.values()).select("_unscaled", fitted)
+    for place, model in enumerate(run_concurrently(spark, loads)):
+        scored = model.transform(carried.select("*", "_unscaled.*"))
+        carried = scored.selectExpr(*carried.columns, f"prediction AS _reloaded_{place}")
+
+    pairs = (f"'{name}', _fitted[{at}], _reloaded_{at}" for at, name in enumerate(regressors))
+    stacked = f"stack({len(regressors)}, {', '.join(pairs)})"
+    return carried.selectExpr(
+        f"_unscaled.{quoted(data.id_column)}",
+        f"{stacked} AS (model_name, prediction, reloaded_prediction)",
+    )

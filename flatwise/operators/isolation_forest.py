@@ -17,7 +17,7 @@ from flatwise.functions.columns import column, finite, uniform_draw
 from flatwise.operators.impute import column_medians
 from flatwise.operators.quantiles import column_quantiles
 from flatwise.runtime.parallel import ship_with_tasks
-from flatwise.runtime.storage import checkpoint
+from flatwise.runtime.storage import stage
 
 ship_with_tasks(__name__)
 
@@ -156,6 +156,6 @@ def isolate_outliers(
 ) -> Isolation:
     """Flag the share `contamination` of rows that are most unusual across `columns` together."""
     score = isolation_score(df, columns, id_column, n_trees, sample_size, seed)
-    scored = checkpoint(df.withColumn("score", score))
+    scored = stage(df.withColumn("score", score), "isolation-scores")
     (cut,) = column_quantiles(scored, ["score"], [1 - contamination]).get("score", [1.0])
     return Isolation(scored.withColumn("is_outlier", F.col("score") > cut))

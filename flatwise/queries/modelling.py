@@ -5,7 +5,6 @@ the full search, call the same plans with `TrainingSettings()`.
 """
 
 from dataclasses import replace
-from functools import partial, reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +29,7 @@ from flatwise.plans.diagnostics import write_diagnostics
 from flatwise.plans.reconciled import build_model_matrix, reconcile_listings
 from flatwise.plans.study import run_study
 from flatwise.queries.tables import output_dir, read, table_path
-from flatwise.runtime.parallel import run_concurrently, spread
+from flatwise.runtime.parallel import spread
 from flatwise.schema import LABEL, LISTING_ID, NUMERIC_FEATURES
 from flatwise.settings import (
     BOOSTER,
@@ -145,20 +144,8 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     regressors = fit_families(data.train, QUICK_PARAMS)
     winner = training.compare(data, regressors, QUICK_PARAMS).winner
     store.save_regressors(data, regressors, winner, folder)
-
-    # The unscaled row travels along as a struct, so that the reloaded model starts from it.
-    vectors = data.vectorize(data.rows.withColumn("unscaled", F.struct("*")))
-
-    def side_by_side(name: str, regressor: Regressor) -> DataFrame:
-        fitted = predict(vectors, [regressor]).selectExpr("unscaled.*", f"{regressor.name} fitted")
-        reloaded = store.load_model(spark, folder, name).transform(fitted)
-        return reloaded.selectExpr(
-            SAMPLE_ID, f"'{name}' model_name", "fitted prediction", "prediction reloaded_prediction"
-        )
-
     saved = {**regressors, store.BEST_OVERALL: regressors[winner]}
-    parts = run_concurrently(spark, (partial(side_by_side, *entry) for entry in saved.items()))
-    return reduce(DataFrame.unionByName, parts)
+    return store.compare_with_saved(data, saved, folder, spread(data.rows))
 
 
 def score_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

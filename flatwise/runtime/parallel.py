@@ -19,13 +19,15 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
-def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Submit independent Spark actions side by side and return their results in order.
+def run_concurrently(
+    spark: SparkSession, actions: Iterable[Callable[[], Result]], limit: int = CONCURRENT_JOBS
+) -> list[Result]:
+    """Submit independent Spark actions, `limit` at a time, and return their results in order.
 
     The jobs keep the caller's job group and tags, so cancelling the caller cancels them too.
     After a failure, actions that have not started are abandoned.
     """
-    pool = ThreadPoolExecutor(CONCURRENT_JOBS)
+    pool = ThreadPoolExecutor(limit)
     try:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

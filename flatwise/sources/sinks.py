@@ -16,6 +16,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# A CSV file with quoted line breaks is read by one task, so no file may grow large.
+CSV_FILE_ROWS = 500_000
+
 # How the names start that Spark and its committers leave in an output folder.
 _TABLE_FILES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", "__magic")
 _ENTRIES_INSPECTED = 16
@@ -36,7 +39,8 @@ def _replacing(df: DataFrame, path: str) -> DataFrameWriter:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a folder of headered UTF-8 CSV files."""
-    _replacing(df, path).options(**CSV_DIALECT, lineSep="\n").csv(path)
+    options = {**CSV_DIALECT, "lineSep": "\n", "maxRecordsPerFile": CSV_FILE_ROWS}
+    _replacing(df, path).options(**options).csv(path)
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

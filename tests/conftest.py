@@ -43,3 +43,8 @@ def awkward_tables(tmp_path_factory) -> str:
     for name, rows in awkward_rows().items():
         write_table(folder / f"{name}.parquet", name, rows)
     return str(folder)
+
+
+@pytest.fixture(scope="module", params=["medium_tables", "awkward_tables"])
+def tables(request) -> str:
+    return request.getfixturevalue(request.param)

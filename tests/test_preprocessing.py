@@ -160,10 +160,10 @@ def test_z_scores_use_the_sample_deviation(spark):
     assert in_order(outliers.blank_outliers(given, ["x"], "z-score", 1.4)) == [1, 2, 3, None]
 
 
-def test_approximate_fences_are_within_their_rank_error(spark, medium_tables):
-    for row in preprocessing.outliers_iqr_approx(spark, medium_tables).collect():
+def test_approximate_fences_are_within_their_rank_error(spark, tables):
+    for row in preprocessing.outliers_iqr_approx(spark, tables).collect():
         sql = f"SELECT {row.column_name} x FROM typed_listings WHERE isfinite(x)"
-        values = duck(medium_tables, sql)["x"].to_numpy()
+        values = duck(tables, sql)["x"].to_numpy()
         assert row.n_present == len(values)
         for p, estimate in ((0.25, row.q1), (0.75, row.q3)):
             assert (values < estimate).sum() <= (p + 0.001) * len(values) + 1

@@ -116,17 +116,15 @@ SQL_OF = {
 }
 
 
-@pytest.fixture(scope="module", params=["medium_tables", "awkward_tables"])
-def comparisons(request, spark):
+@pytest.fixture(scope="module")
+def comparisons(request, spark, tables):
     """Start all selected comparisons at once: on small tables a query mostly waits for Spark."""
-    tables = request.getfixturevalue(request.param)
 
     def compare(query) -> None:
         assert_matches_sql(query(spark, tables), tables, SQL_OF[query])
 
-    items = request.session.items
-    cases = (item.callspec.params for item in items if item.module is request.module)
-    selected = [case["query"] for case in cases if case["comparisons"] == request.param]
+    items = (item for item in request.session.items if item.module is request.module)
+    selected = dict.fromkeys(item.callspec.params["query"] for item in items)
     pool = ThreadPoolExecutor(4)
     yield {query: pool.submit(compare, query) for query in selected}
     pool.shutdown(cancel_futures=True)

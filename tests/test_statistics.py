@@ -17,8 +17,8 @@ from tests.support import assert_rows, duck
 
 
 @pytest.fixture(scope="module")
-def sales(medium_tables) -> pd.DataFrame:
-    return duck(medium_tables, f"WITH {SALES} FROM sales").to_pandas()
+def sales(tables) -> pd.DataFrame:
+    return duck(tables, f"WITH {SALES} FROM sales").to_pandas()
 
 
 def beta_below(x: float, a: float, b: float) -> float:
@@ -39,7 +39,7 @@ def welch(a: pd.Series, b: pd.Series) -> tuple[float, float, float]:
     return t, dof, tail if t > 0 else 1 - tail
 
 
-def test_anova(spark, medium_tables, sales):
+def test_anova(spark, tables, sales):
     expected = []
     for name in exploration.GROUPINGS:
         used = sales.dropna(subset=name)
@@ -49,7 +49,7 @@ def test_anova(spark, medium_tables, sales):
         p = beta_below(within / (within + between), (n - k) / 2, (k - 1) / 2)
         tier = "strong" if p < 0.001 else "weak" if p < 0.05 else "none"
         expected.append((name, k, n, between / (k - 1) / (within / (n - k)), p, tier))
-    assert_rows(statistics.anova_oneway(spark, medium_tables), expected, tolerance=1e-7)
+    assert_rows(statistics.anova_oneway(spark, tables), expected, tolerance=1e-7)
 
 
 def test_anova_of_degenerate_groups(spark):
@@ -62,23 +62,23 @@ def test_anova_of_degenerate_groups(spark):
     )
 
 
-def test_corner_premium(spark, medium_tables, sales):
+def test_corner_premium(spark, tables, sales):
     flag = sales.cangoc.fillna("KXĐ")
     corner, plain = sales.log_gia[flag == "Phải"], sales.log_gia[flag == "KXĐ"]
     gap = 100 * (math.expm1(corner.median()) / math.expm1(plain.median()) - 1)
     t, dof, p = welch(corner, plain)
     share = 100 * len(plain) / len(sales)
     expected = (len(corner), len(plain), share, gap, t, dof, p, bool(p < 0.05 and gap > 0))
-    assert_rows(statistics.corner_premium_test(spark, medium_tables), [expected], tolerance=1e-7)
+    assert_rows(statistics.corner_premium_test(spark, tables), [expected], tolerance=1e-7)
 
 
-def test_direction_premium(spark, medium_tables, sales):
+def test_direction_premium(spark, tables, sales):
     direction = sales.huongbancong.str.strip()
     cool = sales.log_gia[direction.isin(["Đông", "Nam", "Đông Nam"])]
     sunny = sales.log_gia[direction.isin(["Tây", "Bắc", "Tây Bắc", "Tây Nam"])]
     t, dof, p = welch(cool, sunny)
     expected = (len(cool), len(sunny), cool.mean(), sunny.mean(), t, dof, p, bool(p < 0.05))
-    assert_rows(statistics.direction_premium_test(spark, medium_tables), [expected], tolerance=1e-7)
+    assert_rows(statistics.direction_premium_test(spark, tables), [expected], tolerance=1e-7)
 
 
 @pytest.mark.parametrize(
@@ -117,9 +117,9 @@ def inflation_by_regression(features: pd.DataFrame) -> list[tuple]:
     return rows
 
 
-def test_variance_inflation(spark, medium_tables, sales):
+def test_variance_inflation(spark, tables, sales):
     expected = inflation_by_regression(sales[list(exploration.OVERLAPPING_FEATURES)].dropna())
-    assert_rows(statistics.variance_inflation(spark, medium_tables), expected)
+    assert_rows(statistics.variance_inflation(spark, tables), expected)
 
 
 def test_variance_inflation_with_sums_and_constants(spark, small_tables):
@@ -179,12 +179,12 @@ def assert_exact_density(curve: pd.DataFrame, values: np.ndarray) -> None:
     assert curve.density.to_numpy() == pytest.approx(exact, abs=1e-4 * exact.max())
 
 
-def test_density_curves(spark, medium_tables):
-    curves = statistics.density_curves(spark, medium_tables).toPandas().groupby("column_name")
+def test_density_curves(spark, tables):
+    curves = statistics.density_curves(spark, tables).toPandas().groupby("column_name")
     assert len(curves) == 5
     for name, curve in curves:
         sql = f"SELECT {name} x FROM typed_listings WHERE isfinite(x)"
-        assert_exact_density(curve, duck(medium_tables, sql)["x"].to_numpy())
+        assert_exact_density(curve, duck(tables, sql)["x"].to_numpy())
 
 
 def test_density_with_a_kernel_far_narrower_than_the_grid(spark):
@@ -200,9 +200,9 @@ def test_the_last_bin_is_closed_and_a_constant_sits_in_the_middle(spark):
     assert counts == [0, 4, 0, 3, 0, 1]
 
 
-def test_sketched_distinct_counts(spark, medium_tables):
-    listings = duck(medium_tables, "FROM raw_listings").to_pandas()
-    sketches = statistics.profile_columns_approx(spark, medium_tables).collect()
+def test_sketched_distinct_counts(spark, tables):
+    listings = duck(tables, "FROM raw_listings").to_pandas()
+    sketches = statistics.profile_columns_approx(spark, tables).collect()
     assert [row.column_name for row in sketches] == list(listings)
     for name, n_rows, n_missing, estimate in sketches:
         assert (n_rows, n_missing) == (len(listings), listings[name].isna().sum())
@@ -214,8 +214,8 @@ def test_sketches_count_the_empty_text_but_not_null(spark):
     assert_rows(profile.sketch_columns(table), [("blank", 1, 0, 1), ("nothing", 1, 1, 0)])
 
 
-def test_sketched_quartiles_by_district(spark, medium_tables, sales):
-    found = statistics.group_quartiles_approx(spark, medium_tables).collect()
+def test_sketched_quartiles_by_district(spark, tables, sales):
+    found = statistics.group_quartiles_approx(spark, tables).collect()
     assert {row.quan: row.n_rows for row in found} == sales.quan.value_counts().to_dict()
     for district, n, *estimates in found:
         values = sales.gia_m2[sales.quan == district]
