@@ -1,6 +1,7 @@
 """Three rules that find the district in an address. Each gives 'Khác' (other) when it fails."""
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -85,33 +86,37 @@ def district_by_number(address: str | Column, aliases: Aliases = DISTRICT_ALIASE
     return F.coalesce(_with_mentions(address, aliases, resolve), last_titled, F.lit(OTHER))
 
 
+def waterfall(text: Column, mentioned: Column, district_of: Callable[[Column], Column]) -> Column:
+    """`district_by_waterfall` for a lower-cased address whose aliases were already found."""
+    prefixes = literal_array(f"{prefix} " for prefix in DISTRICT_PREFIXES)
+
+    def named_or_numbered(part: Column) -> Column:
+        named = district_of(_first_in(part, mentioned))
+        return F.coalesce(named, _numbered_district(part, _STRICT_NUMBER))
+
+    def is_announced(alias: Column) -> Column:
+        return F.exists(prefixes, lambda prefix: text.contains(F.concat(prefix, alias)))
+
+    trusted = F.concat(
+        F.filter(mentioned, is_announced),
+        F.array_intersect(literal_array(UNPREFIXED_ALIASES), mentioned),
+    )
+    return F.coalesce(
+        _search_tail(text, named_or_numbered),
+        _numbered_district(text, _STRICT_NUMBER),
+        district_of(F.get(trusted, 0)),
+        F.lit(OTHER),
+    )
+
+
 def district_by_waterfall(address: str | Column, aliases: Aliases = DISTRICT_ALIASES) -> Column:
     """Read aliases and numbers from the end of the address, so street names cannot mislead.
 
     Away from the end, an alias counts only after a word such as 'quận', or if it is one of the
     few that are never anything but a district.
     """
-    prefixes = literal_array(f"{prefix} " for prefix in DISTRICT_PREFIXES)
-
-    def resolve(text: Column, mentioned: Column) -> Column:
-        def named_or_numbered(part: Column) -> Column:
-            named = lookup(_first_in(part, mentioned), aliases)
-            return F.coalesce(named, _numbered_district(part, _STRICT_NUMBER))
-
-        def is_announced(alias: Column) -> Column:
-            return F.exists(prefixes, lambda prefix: text.contains(F.concat(prefix, alias)))
-
-        trusted = F.concat(
-            F.filter(mentioned, is_announced),
-            F.array_intersect(literal_array(UNPREFIXED_ALIASES), mentioned),
-        )
-        return F.coalesce(
-            _search_tail(text, named_or_numbered),
-            _numbered_district(text, _STRICT_NUMBER),
-            lookup(F.get(trusted, 0), aliases),
-        )
-
-    return F.coalesce(_with_mentions(address, aliases, resolve), F.lit(OTHER))
+    resolve = partial(waterfall, district_of=partial(lookup, labels=aliases))
+    return _with_mentions(address, aliases, resolve)
 
 
 DISTRICT_RULES = {

@@ -17,9 +17,6 @@ from flatwise.operators.table import existing_columns, text_columns
 from flatwise.runtime.parallel import shuffle_width
 from flatwise.settings import CleaningRules
 
-# The most aliases that are compiled into a district expression.
-MAX_ALIASES = 100_000
-
 
 def extract_listing_fields(
     df: DataFrame,
@@ -89,20 +86,6 @@ def add_ordinal_codes(listings: DataFrame) -> DataFrame:
     )
 
 
-def extend_aliases(
-    additions: DataFrame, defaults: Mapping[str, str] = vocabulary.DISTRICT_ALIASES
-) -> dict[str, str]:
-    """The district dictionary followed by a table of `phrase_no`, `phrase` and `district`.
-
-    A phrase that is already known keeps its place and takes the new district. The dictionary
-    travels with the plan, so addresses are never joined or shuffled to meet it.
-    """
-    rows = additions.select("phrase_no", "phrase", "district").take(MAX_ALIASES + 1)
-    if len(rows) > MAX_ALIASES:
-        raise ValueError(f"A district dictionary may hold at most {MAX_ALIASES} aliases")
-    return {**defaults, **{phrase: district for _, phrase, district in sorted(rows)}}
-
-
 def compare_district_rules(df: DataFrame, address: str = "diachi") -> DataFrame:
     """Count listings and distinct addresses for each combination of the rules' answers.
 

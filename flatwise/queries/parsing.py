@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from flatwise.functions import categories, districts, prices
 from flatwise.functions.numbers import parse_area, parse_rooms
 from flatwise.operators import extract, repair
+from flatwise.operators.aliases import add_district_with_aliases
 from flatwise.operators.table import with_columns_once
 from flatwise.plans import reconciled
 from flatwise.queries.tables import read
@@ -86,13 +87,10 @@ def district_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def district_custom_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's district with the user's own aliases, and whether they changed it."""
-    aliases = extract.extend_aliases(read(spark, data_dir, "district_aliases"))
+    addresses = spread(_texts(spark, data_dir, "diachi"))
+    located = add_district_with_aliases(addresses, read(spark, data_dir, "district_aliases"))
     changed = F.col("quan") != districts.district_by_waterfall("diachi")
-    return (
-        spread(_texts(spark, data_dir, "diachi"))
-        .withColumn("quan", districts.district_by_waterfall("diachi", aliases))
-        .select(LISTING_ID, "quan", changed.alias("changed"))
-    )
+    return located.select(LISTING_ID, "quan", changed.alias("changed"))
 
 
 def district_method_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
