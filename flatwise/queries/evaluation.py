@@ -1,4 +1,4 @@
-"""Judging earlier models by the predictions that they left behind."""
+"""Measuring earlier models by the predictions that they left behind."""
 
 from pyspark.sql import DataFrame, SparkSession
 

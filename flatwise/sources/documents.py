@@ -1,7 +1,7 @@
 """Splitting one delivered file into records, inside a task.
 
 Spark's readers apply one header to all files and read on past damage, while a delivery needs
-each file judged by itself. The standard library's readers do that several times faster than the
+each file checked by itself. The standard library's readers do that several times faster than the
 same rules written as Spark expressions.
 """
 
