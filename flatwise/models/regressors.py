@@ -142,9 +142,9 @@ def fit_booster(
     return Regressor(BOOSTER, [booster.fit(train)])
 
 
-def fit_svr(train: DataFrame, c: float = 1.0, epsilon: float = 0.1) -> Regressor:
-    """Fit a linear support-vector regression."""
-    return Regressor(SVR, [LinearSVR(c=c, epsilon=epsilon, output=SVR).fit(train)])
+def fit_svr(train: DataFrame, **params: float) -> Regressor:
+    """Fit a linear support-vector regression with the settings `c` and `epsilon`."""
+    return Regressor(SVR, [LinearSVR(**params, output=SVR).fit(train)])
 
 
 def fit_family(train: DataFrame, family: str, params: Params, seed: int = 42) -> Regressor:

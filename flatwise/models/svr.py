@@ -33,7 +33,7 @@ class LinearSVR(Stage, Estimator):
     c = setting("c", "the weight of the errors against the size of the coefficients")
     epsilon = setting("epsilon", "the size up to which an error costs nothing")
     output = setting("output", "the name of the prediction column")
-    defaults = {"c": 1.0, "epsilon": 0.1, "output": "prediction"}
+    defaults = {"c": Problem.c, "epsilon": Problem.epsilon, "output": "prediction"}
 
     def _fit(self, dataset: DataFrame) -> LinearSVRModel:
         (solution,) = solve(dataset, [Problem(self.get("c"), self.get("epsilon"))])

@@ -41,8 +41,8 @@ _LEAST_DAMPING = 0.1
 class Problem:
     """The settings of one fit. Rows whose `fold` equals `held_out` take no part in it."""
 
-    c: float
-    epsilon: float
+    c: float = 1.0
+    epsilon: float = 0.1
     held_out: int = -1
 
 

@@ -6,7 +6,7 @@ from itertools import groupby
 from typing import Any
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatwise.functions.columns import column, finite, quoted
@@ -64,9 +64,17 @@ STRATEGIES = (*LEARNED_STRATEGIES, "ffill", "drop")
 
 
 def fill_missing(df: DataFrame, fills: Mapping[str, Any]) -> DataFrame:
-    """Put each column's given value into its gaps. Integer columns widen to hold a fraction."""
+    """Put each column's given value into its gaps.
+
+    Integer columns widen to hold a fraction, and a text is cast to the type of its column.
+    """
+
+    def fill(name: str) -> Column:
+        value = F.lit(fills[name])
+        return value.cast(df.schema[name].dataType) if isinstance(fills[name], str) else value
+
     names = existing_columns(df, fills)
-    filled = {name: F.coalesce(column(name), F.lit(fills[name])) for name in names}
+    filled = {name: F.coalesce(column(name), fill(name)) for name in names}
     return nonfinite_to_null(df, names).withColumns(filled)
 
 

@@ -59,6 +59,8 @@ def attach(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     The table is broadcast only if its measured size allows. It is read more than once, so it
     should be pinned or stored.
     """
+    if not on:
+        raise ValueError("Name at least one key column")
     if table.isLocal() or measured_bytes(table) <= BROADCAST_BYTES:
         return _join(rows, F.broadcast(table), on, how)
     if rows.isStreaming:

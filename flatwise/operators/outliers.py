@@ -61,11 +61,11 @@ def outlier_flags(
     require_choice("outlier method", method, METHODS)
     names = numeric_columns(df, columns)
     tests = METHODS[method](df, names, threshold) if names else {}
-    never = F.lit(False)
-    return {
-        name: F.coalesce(tests.get(name, never) & (F.abs(column(name)) < float("inf")), never)
-        for name in names
-    }
+    flags = dict.fromkeys(names, F.lit(False))
+    for name, test in tests.items():
+        is_present = F.abs(column(name).cast("double")) < float("inf")
+        flags[name] = (test & is_present).eqNullSafe(True)
+    return flags
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,7 @@ class OutlierRemoval:
 def remove_outliers(
     df: DataFrame, columns: Iterable[str], method: str = "iqr", threshold: float = DEFAULT_THRESHOLD
 ) -> OutlierRemoval:
-    """Remove outlying rows one column after another, each judged among the rows still left."""
+    """Remove outlying rows one column after another, each measured on the rows still left."""
     require_choice("outlier method", method, METHODS)
     names = numeric_columns(df, columns)
     if not names:

@@ -33,10 +33,11 @@ class ScalerModel(Stage, Model):
         return lines
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        lines = self._lines(dataset).items()
-        return dataset.withColumns(
-            {name: (finite(name) - offset) / divisor for name, (offset, divisor) in lines}
-        )
+        scaled = {
+            name: (finite(column(name).cast("double")) - offset) / divisor
+            for name, (offset, divisor) in self._lines(dataset).items()
+        }
+        return dataset.withColumns(scaled)
 
     def inverse_transform(self, dataset: DataFrame) -> DataFrame:
         """Bring scaled columns back to their original units."""

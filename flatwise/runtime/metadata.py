@@ -6,6 +6,8 @@ PySpark's own writer starts a job with one Python call per core to store this on
 import json
 import time
 from collections.abc import Mapping
+from datetime import date, datetime
+from decimal import Decimal
 from typing import Any
 
 from pyspark.ml.util import Identifiable
@@ -14,6 +16,15 @@ from pyspark.sql import SparkSession
 from flatwise.runtime.filesystem import entries, read_text, write_text
 
 
+def _as_text(value: object) -> str:
+    """Dates, times and decimals as text that Spark casts back to the same value."""
+    if isinstance(value, datetime):
+        return value.astimezone().isoformat()
+    if isinstance(value, date | Decimal):
+        return str(value)
+    raise TypeError(f"A setting of type {type(value).__name__} cannot be saved")
+
+
 def write_metadata(
     spark: SparkSession, path: str, stage: Identifiable, settings: Mapping[str, Any]
 ) -> None:
@@ -26,7 +37,7 @@ def write_metadata(
         "paramMap": dict(settings),
         "defaultParamMap": {},
     }
-    write_text(spark, f"{path}/metadata/part-00000", json.dumps(metadata) + "\n")
+    write_text(spark, f"{path}/metadata/part-00000", json.dumps(metadata, default=_as_text) + "\n")
 
 
 def read_metadata(spark: SparkSession, path: str) -> dict[str, Any]:

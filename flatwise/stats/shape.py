@@ -33,6 +33,10 @@ _CELLS_PER_BANDWIDTH = 64
 _KERNEL_REACH = 10
 
 
+def _present_values(df: DataFrame, value: str, keys: list[str]) -> DataFrame:
+    return drop_missing(df.selectExpr(*keys, f"double({quoted(value)}) AS value"), ["value"])
+
+
 def bin_ranges(df: DataFrame, value: str, by: Sequence[str], *extra: str) -> DataFrame:
     """Each group's `lo` and `hi`, widened by 0.5 when they are equal, and `extra` aggregates."""
     low, high = f"min({quoted(value)})", f"max({quoted(value)})"
@@ -61,7 +65,7 @@ def histogram(
     `with_moments` repeats the skewness and kurtosis of the unbinned values in the group's rows.
     """
     keys = [quoted(name) for name in by]
-    values = drop_missing(df.select(*keys, column(value).cast("double").alias("value")), ["value"])
+    values = _present_values(df, value, keys)
     moments = ("skewness", "kurtosis") if with_moments else ()
     ranges = bin_ranges(values, "value", by, *(SHAPE_MOMENTS if with_moments else ()))
 
@@ -91,7 +95,7 @@ def density_curve(
     is spread only over the points within the kernel's reach. A constant group has no curve.
     """
     keys = [quoted(name) for name in by]
-    values = drop_missing(df.select(*keys, column(value).cast("double").alias("value")), ["value"])
+    values = _present_values(df, value, keys)
     grid = {
         "n": "count(*)",
         "lo": "min(value)",
@@ -123,7 +127,7 @@ def density_curve(
 def box_summary(df: DataFrame, value: str = "value", by: Sequence[str] = BY_COLUMN) -> DataFrame:
     """Exact quartiles, whiskers at the furthest values within the fences, and counts beyond."""
     keys = [quoted(name) for name in by]
-    values = drop_missing(df.select(*keys, column(value).cast("double").alias("value")), ["value"])
+    values = _present_values(df, value, keys)
     low, high = fences(F.col("q1"), F.col("q3"))
     quartiles = pin(group_quantiles(values, "value", QUARTILES, by))
     return (
@@ -141,7 +145,11 @@ def box_summary(df: DataFrame, value: str = "value", by: Sequence[str] = BY_COLU
 
 def box_by_group(df: DataFrame, categories: Sequence[str], target: str) -> DataFrame:
     """`box_summary` of the target for each level of each category, placed by rising median."""
-    levels = melt_texts(df, categories, keep=[target]).withColumnRenamed("value", "category")
-    boxes = box_summary(levels.where("category IS NOT NULL"), target, ["column_name", "category"])
+    levels = (
+        melt_texts(df.withColumn("_y", column(target)), categories, keep=["_y"])
+        .where("value IS NOT NULL")
+        .withColumnRenamed("value", "category")
+    )
+    boxes = box_summary(levels, "_y", ["column_name", "category"])
     placed = number_rows(pin(boxes), F.struct("median", "category"), by=["column_name"])
     return placed.selectExpr(*boxes.columns[:2], "int(place) AS place", *boxes.columns[2:])

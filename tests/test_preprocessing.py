@@ -119,6 +119,23 @@ def test_tied_texts_give_the_first_by_code_point(spark):
     assert in_order(impute(words(spark, None, None, emoji, letter), {"x": "mode"}))[0] == letter
 
 
+def test_a_saved_imputer_keeps_dates_times_and_decimals(spark, tmp_path):
+    moment = "'2024-02-29 23:30:00.000001'"
+    values = (f"timestamp{moment}", f"timestamp_ntz{moment}", "date'2024-02-29'", "0.10bd", "true")
+    given = spark.range(2).selectExpr(*(f"if(id=0, {v}, NULL) c{n}" for n, v in enumerate(values)))
+    imputer = Imputer(strategies=dict.fromkeys(given.columns, "mode")).fit(given)
+    save_model(spark, imputer, str(tmp_path), "modes")
+    filled = load_model(spark, str(tmp_path), "modes").transform(given)
+    assert filled.dtypes == given.dtypes and filled.distinct().count() == 1
+
+
+def test_the_smallest_long_is_an_ordinary_number(spark):
+    given = spark.createDataFrame(list(enumerate([-(2**63), 0, 0, 0, 0])), "id long, x long")
+    assert in_order(outliers.blank_outliers(given, ["x"])) == [None, 0, 0, 0, 0]
+    scaler = Scaler(columns=["x"], method="minmax").fit(given)
+    assert in_order(scaler.transform(given)) == [0, 1, 1, 1, 1]
+
+
 def test_a_drop_affects_only_the_strategies_after_it(spark):
     rows = [(1, None, 9.0), (2, "a", None), (3, "a", 1.0)]
     given = spark.createDataFrame(rows, "id long, key string, x double")
