@@ -39,6 +39,13 @@ def entries(spark: SparkSession, path: str) -> Iterator[str]:
             yield listing.next().getPath().getName()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not taken yet."""
+    filesystem, location = _locate(spark, path)
+    if exists(spark, new_path) or not filesystem.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"{path} could not be renamed to {new_path}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file without running a job. The file must not exist yet."""
     filesystem, location = _locate(spark, path)
