@@ -1,8 +1,8 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
 A line is normalised to its words, which are runs of letters and digits, in lower case. Two lines
-are linked when the SimHashes of their distinct words differ in few bits and their normal forms
-have a high edit similarity. Of each connected group only the first occurrence stays.
+are linked when the SimHashes of their distinct words differ in few bits and few edits of whole words
+turn one into the other. Of each connected group only the first occurrence stays.
 
 An occurrence is known by its `place`: its document and its line number.
 """
@@ -19,8 +19,12 @@ from flatwise.llm.sieve import Sieve
 from flatwise.llm.simhash import BITS, near_pairs, simhashes
 from flatwise.runtime.storage import stage
 
-# An edit distance costs length times limit, so small limits are tried before the full one.
-_TRIAL_LIMITS = (32, 1024)
+# The code points that stand for words: four hexadecimal digits, below the surrogates.
+_SYMBOL_RANGE = (0x1000, 0xD800)
+
+# An edit distance takes quadratic time. Summing it over pieces of this length gives an upper bound
+# in linear time, which settles most long lines.
+_PIECE_WORDS = 512
 
 
 @dataclass(frozen=True)
@@ -28,7 +32,7 @@ class LineSimilarity:
     """When two lines are linked."""
 
     max_distance: int = 3
-    # One minus the edit distance over the length of the longer line.
+    # One minus the edits over the words of the longer line.
     min_similarity: float = 0.8
 
     def __post_init__(self) -> None:
@@ -38,8 +42,8 @@ class LineSimilarity:
 
 def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Every `line` and its `place`."""
-    numbered = F.posexplode(F.split(column(text_column), "\n")).alias("line_no", "line")
-    lines = docs.select(document_key(id_column, text_column), numbered)
+    texts = docs.select(document_key(id_column, text_column), column(text_column).alias("text"))
+    lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     return lines.selectExpr("struct(document, line_no) AS place", "line")
 
 
@@ -56,17 +60,26 @@ def _fingerprints(lines: DataFrame) -> DataFrame:
     )
 
 
+def _symbols(words: Column) -> Column:
+    """Words as a text of one character each, chosen by hash, so that an edit is that of a word."""
+    first, end = _SYMBOL_RANGE
+    codes = F.transform(words, lambda word: F.hex(first + F.pmod(F.xxhash64(word), end - first)))
+    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
+
+
 def _verified(pairs: DataFrame, min_similarity: float) -> DataFrame:
     """The places of the pairs of a `left` and a `right` wording that are few enough edits apart."""
-    longer = F.greatest(F.length("left.normal"), F.length("right.normal"))
+    left, right = F.col("left.symbols"), F.col("right.symbols")
+    longer = F.greatest(F.length(left), F.length(right))
     allowed = F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
 
-    def within(limit: Column) -> Column:
-        return F.call_function("levenshtein", "left.normal", "right.normal", limit) >= 0
+    def add_piece(edits: Column, start: Column) -> Column:
+        length = F.lit(_PIECE_WORDS)
+        return edits + F.levenshtein(left.substr(start, length), right.substr(start, length))
 
-    close = within(allowed)
-    for limit in reversed(_TRIAL_LIMITS):
-        close = F.when((allowed > limit) & within(F.lit(limit)), True).otherwise(close)
+    at_most = F.aggregate(F.sequence(F.lit(1), longer, F.lit(_PIECE_WORDS)), F.lit(0), add_piece)
+    within_limit = F.call_function("levenshtein", left, right, allowed) >= 0
+    close = F.when((longer > _PIECE_WORDS) & (at_most <= allowed), True).otherwise(within_limit)
     return pairs.where(close).selectExpr("left.place AS left", "right.place AS right")
 
 
@@ -79,7 +92,7 @@ def _across(neighbours: DataFrame, table: DataFrame, value: Column | str) -> Dat
 
 
 def _fuzzy_groups(wordings: DataFrame, near: DataFrame, min_similarity: float) -> DataFrame:
-    """The connected components of the distinct `wording`s, each a `place` and a `normal` form.
+    """The connected components of the distinct `wording`s, each a `place` and its `symbols`.
 
     Wordings are first tried against the lead of their fingerprint, and leads against each other.
     That connects a large family in linear time. Only wordings that this leaves in different
@@ -116,9 +129,9 @@ def _repeats(lines: DataFrame, rules: LineSimilarity) -> DataFrame:
     has_rival = forms.groupBy("simhash").count().where("count > 1").select("simhash")
     contested = stage(forms.join(has_rival.union(has_neighbour), "simhash", "left_semi"), "forms")
 
-    wording = F.struct("place", F.array_join(_words("line"), " ").alias("normal")).alias("wording")
-    wordings = Sieve(contested.select("place")).passing(lines).join(contested, "place")
-    wordings = stage(wordings.select("simhash", wording), "wordings")
+    wording = F.struct("place", _symbols(_words("line")).alias("symbols")).alias("wording")
+    spelled = Sieve(contested.select("place")).passing(lines).select("place", wording)
+    wordings = stage(spelled.join(contested, "place").select("simhash", "wording"), "wordings")
     roots = _fuzzy_groups(wordings, near, rules.min_similarity)
 
     # With the firsts stored, adaptive execution can split the join for a very common line.

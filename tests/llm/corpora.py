@@ -8,6 +8,9 @@ from collections.abc import Hashable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatwise.operators.table import local_table
+from flatwise.runtime.storage import stage
+
 # Names that the operators use for columns of their own.
 CLASHING = ("row", "document", "id", "count", "offset", "size", "position", "_word", "a.b")
 
@@ -36,8 +39,8 @@ def table(
     spark: SparkSession, rows: Iterable[tuple], schema: str = "doc_id long, text string"
 ) -> DataFrame:
     """The rows in a few partitions, with extra columns under the `CLASHING` names."""
-    given = spark.createDataFrame(spark.sparkContext.parallelize(list(rows), 3), schema)
-    return given.withColumns({name: F.lit("extra") for name in CLASHING}).cache()
+    given = local_table(spark, rows, schema).coalesce(3)
+    return stage(given.withColumns({name: F.lit("extra") for name in CLASHING}), "given")
 
 
 def smallest_reachable(nodes: Iterable, links: Iterable[tuple]) -> dict:

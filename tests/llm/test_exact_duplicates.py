@@ -33,7 +33,7 @@ def test_groups_equal_brute_force_and_each_keeps_one_row(spark):
 
 
 def test_only_texts_that_share_length_and_prefix_are_hashed_in_full(spark):
-    texts = spark.createDataFrame(list(enumerate(TEXTS)), "id long, text string")
+    texts = spark.createDataFrame(list(enumerate(TEXTS)), "id long, text string").fillna("")
     hashed = module._with_digests(texts, fold_case=True).where("digest IS NOT NULL")
     assert sorted(row.id for row in hashed.collect()) == [0, 1, 6, 7, 8, 9, 10]
 

@@ -35,13 +35,11 @@ ROWS = [
 
 
 def fingerprint(normal):
-    hashes = {xxh64_intdigest(word.encode(), SPARK_HASH_SEED) for word in normal.split()}
+    hashes = {xxh64_intdigest(word.encode(), SPARK_HASH_SEED) for word in normal}
     return sum((2 * sum(h >> bit & 1 for h in hashes) > len(hashes)) << bit for bit in range(64))
 
 
 def edit_distance(a, b):
-    while a and b and a[0] == b[0]:
-        a, b = a[1:], b[1:]
     above = range(len(b) + 1)
     for row, x in enumerate(a, start=1):
         costs = [row]
@@ -52,7 +50,7 @@ def edit_distance(a, b):
 
 
 def normal_form(line):
-    return " ".join(re.findall(r"[^\W_]+", line.lower()))
+    return tuple(re.findall(r"[^\W_]+", line.lower()))
 
 
 def brute_force(documents, max_distance):

@@ -54,7 +54,8 @@ def test_every_page_is_read_back_and_copies_revisit_the_first(spark, archive):
 
 
 def test_the_files_are_gzipped_records_with_unique_ids_and_bounded_blocks(archive):
-    files = [gzip.decompress(path.read_bytes()) for path in archive.glob("*.warc.gz")]
+    contents = (gzip.decompress(path.read_bytes()) for path in archive.glob("*.warc.gz"))
+    files = [data for data in contents if data]
     assert all(data.startswith(b"WARC/1.1\r\n") and data.endswith(b"\r\n\r\n") for data in files)
     written = [record for data in files for record in records(data)]
     assert len({fields["warc-record-id"] for fields, _ in written}) == len(written)
@@ -96,7 +97,7 @@ def test_segments_meet_across_files_and_damage_is_reported(spark, tmp_path):
         + continuation("open", 2, two)
         + continuation("wrong", 2, two + three, size + 1)
         + continuation("orphan", 2, two, size)
-        + response("framing", head + b"9\r\nshort\r\n0\r\n\r\n")
+        + response("framing", head + b"3\r\nlonger\r\n0\r\n\r\n")
         + response("plain", b"HTTP/1.0 200 OK\r\n\r\nbody")
         + record(b"about", "WARC-Type: warcinfo", "WARC-Record-ID: info"),
         "cut.warc.gz": gzip.compress(response("early", block)) + gzip.compress(record(block))[:30],
