@@ -144,7 +144,11 @@ class Cleaning:
 
 def clean_listings(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> Cleaning:
     """Run the recipe. Modes come from all listings, and the fences from those of plausible area."""
-    raw = as_raw_listings(raw)
+    return clean_raw_listings(as_raw_listings(raw), rules)
+
+
+def clean_raw_listings(raw: DataFrame, rules: CleaningRules) -> Cleaning:
+    """`clean_listings` for a table of just the raw columns and a `listing_id` of any type."""
     if rules.drop_reposts:
         raw = raw.withColumn("stated", fingerprint(_STATED_TEXTS))
     parsed = stage(parse_listings(raw, rules), "parsed")

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flatwise.functions.districts import district_by_number
 from flatwise.operators.table import filter_values, with_columns_once
+from flatwise.plans.delivery import clean_delivery
 from flatwise.queries.tables import output_dir, read
 from flatwise.runtime.parallel import spread
 from flatwise.runtime.storage import checkpoint
+from flatwise.schema import LISTING_ID
 from flatwise.sources.deliveries import check_delivery, file_format, load_delivery
 from flatwise.sources.sinks import read_written_csv, write_csv
 from flatwise.vocabulary import OTHER
@@ -16,7 +18,7 @@ def _load_files(spark: SparkSession, data_dir: str, wanted: str) -> DataFrame:
     files = spread(read(spark, data_dir, "listing_files").where(file_format() == wanted))
     delivery = load_delivery(files)
     write_csv(delivery.report, f"{output_dir(spark, f'load_{wanted}_files')}/report.csv")
-    return delivery.records
+    return delivery.records.drop(LISTING_ID)
 
 
 def load_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +36,12 @@ def file_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_delivery(spread(read(spark, data_dir, "listing_files"))).drop("file_name")
 
 
+def clean_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean listings of all delivered files, resent ones left out; written with a report."""
+    files = spread(read(spark, data_dir, "listing_files"))
+    return clean_delivery(files, output_dir(spark, "clean_delivered_files"))
+
+
 def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the raw listings as CSV and return what the next stage reads from those files."""
     listings = spread(read(spark, data_dir, "raw_listings"))

@@ -39,6 +39,18 @@ def entries(spark: SparkSession, path: str) -> Iterator[str]:
             yield listing.next().getPath().getName()
 
 
+def files_under(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The URI of every file at or below the matching paths, even those that Spark's scans hide."""
+    filesystem, location = _locate(spark, pattern)
+    waiting = list(filesystem.globStatus(location) or ())
+    while waiting:
+        entry = waiting.pop()
+        if entry.isDirectory():
+            waiting += filesystem.listStatus(entry.getPath())
+        else:
+            yield entry.getPath().toUri().toString()
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder a name that is not taken yet."""
     filesystem, location = _locate(spark, path)

@@ -85,18 +85,21 @@ def _all_objects(values: Iterable) -> bool:
     return all(isinstance(value, dict) for value in values)
 
 
-def json_objects(body: str, name_of: Callable[[str], str] = str) -> list[dict]:
-    """The records of an array of objects, or of an object from column to row index to value.
-
-    Of keys that get the same name the last counts. Raises ValueError for any other document.
-    """
-    document = json.loads(
-        body,
+def _parse_json(text: str):
+    return json.loads(
+        text,
         parse_int=_Number,
         parse_float=_Number,
         parse_constant=_reject,
         object_pairs_hook=_in_order_of_last_mention,
     )
+
+
+def _records_of(document, name_of: Callable[[str], str] = str) -> list[dict]:
+    """The records of an array of objects, or of an object from column to row index to value.
+
+    Of keys that get the same name the last counts. Raises ValueError for any other document.
+    """
     name_of = cache(name_of)
     if isinstance(document, list) and _all_objects(document):
         return [dict(zip(map(name_of, record), record.values())) for record in document]
@@ -113,6 +116,33 @@ def json_objects(body: str, name_of: Callable[[str], str] = str) -> list[dict]:
     return list(records.values())
 
 
+def table_records(body: str) -> list[dict]:
+    """The records of one JSON document, or of one flat record per line. Else raises ValueError."""
+
+    def is_flat_record(value) -> bool:
+        return isinstance(value, dict) and not any(isinstance(v, dict | list) for v in value.values())
+
+    body = body.removeprefix("\N{BYTE ORDER MARK}")
+    try:
+        documents = [_parse_json(body)]
+    except json.JSONDecodeError:
+        documents = [_parse_json(line) for line in body.split("\n") if line.strip()]
+    if all(map(is_flat_record, documents)):
+        return [record for record in documents if record or len(documents) > 1]
+    if len(documents) > 1:
+        raise ValueError("A line is not a flat record")
+    return _records_of(documents[0])
+
+
+def json_type(value) -> str | None:
+    """The narrowest SQL type that holds a JSON value without loss; None for null."""
+    if isinstance(value, _Number):
+        if not value.lstrip("-").isdigit():
+            return "double"
+        return "long" if len(value) <= 20 and -(1 << 63) <= int(value) < 1 << 63 else "string"
+    return None if value is None else "boolean" if isinstance(value, bool) else "string"
+
+
 def json_cell(value) -> str | None:
     """A string or null as it is, and any other value as its JSON text.
 
@@ -125,7 +155,7 @@ def json_cell(value) -> str | None:
 
 def json_records(body: str, columns: Sequence[str]) -> list[Record]:
     """The cells of each of the document's records that are named as `columns`."""
-    records = json_objects(body, header_name)
+    records = _records_of(_parse_json(body), header_name)
     return [[json_cell(record.get(name)) for name in columns] for record in records]
 
 

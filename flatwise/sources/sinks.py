@@ -1,7 +1,5 @@
 """Writers that replace their earlier output, so that a job can simply be run again."""
 
-from itertools import islice
-
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
@@ -21,15 +19,13 @@ CSV_FILE_ROWS = 500_000
 
 # How the names start that Spark and its committers leave in an output folder.
 _TABLE_FILES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", "__magic")
-_ENTRIES_INSPECTED = 16
 
 
 def require_replaceable(spark: SparkSession, path: str, prefixes: tuple[str, ...]) -> None:
-    """Fail if `path` seems to hold something other than earlier output, as after a typo."""
-    inspected = islice(entries(spark, path), _ENTRIES_INSPECTED)
-    foreign = [name for name in inspected if not name.startswith(prefixes)]
-    if foreign:
-        raise FileExistsError(f"Refusing to replace {path}: it holds {foreign[0]!r}")
+    """Fail if `path` holds anything other than earlier output, as after a typo."""
+    for name in entries(spark, path):
+        if not name.startswith(prefixes):
+            raise FileExistsError(f"Refusing to replace {path}: it holds {name!r}")
 
 
 def _replacing(df: DataFrame, path: str) -> DataFrameWriter:

@@ -7,13 +7,16 @@ import json
 import random
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PythonException
 
+from flatwise.plans.cleaning import clean_listings
+from flatwise.plans.delivery import clean_folder
 from flatwise.queries import files
 from flatwise.schema import RAW_COLUMNS
 from flatwise.sources import listings, sinks, tables
 from flatwise.sources.deliveries import check_delivery, load_delivery, read_delivery
-from flatwise.sources.documents import read_document
+from flatwise.sources.documents import read_document, table_records
+from flatwise.sources.json_tables import read_json
 from flatwise.vocabulary import MISSING_TOKENS
 from tests.support import assert_rows, duck, rows_of
 
@@ -197,25 +200,29 @@ def test_writers_refuse_to_replace_what_is_not_output(spark, tmp_path, target):
     assert (tmp_path / "thesis.txt").read_text() == "the only copy"
 
 
+def test_one_foreign_file_among_many_parts_stops_the_overwrite(spark, tmp_path):
+    for name in [*(f"part-{number:05d}.csv" for number in range(200)), "notes.txt"]:
+        (tmp_path / name).touch()
+    with pytest.raises(FileExistsError, match="notes"):
+        sinks.write_csv(spark.range(1), str(tmp_path))
+
+
+FIRST, SECOND = '{"a": 1, "d": true, "e": "x, \\"y\\""}', '{"a": 2, "b.c": 2.5, "d": false}'
 TABLE_FILES = {
-    "table.csv": (None, 'a,b.c,d,e\n1,N/A,True,"x, ""y"""\n2,2.5,false,\n'),
-    "records.json": (
-        "records",
-        '[{"a": 1, "d": true, "e": "x, \\"y\\""},\n {"a": 2, "b.c": 2.5, "d": false}]',
-    ),
+    "table.csv": 'a,b.c,d,e\n1,N/A,True,"x, ""y"""\n2,2.5,false,\n',
+    "records.json": f"[{FIRST},\n {SECOND}]",
+    "lines.json": f"{FIRST}\r\n\n{SECOND}\n",
     "columns.json": (
-        "columns",
         '{"a": {"0": 1, "1": 2}, "b.c": {"0": null, "1": 2.5}, "d": {"0": true, "1": false},'
-        ' "e": {"0": "x, \\"y\\""}}',
+        ' "e": {"0": "x, \\"y\\""}}'
     ),
 }
 
 
 @pytest.mark.parametrize("name", TABLE_FILES)
 def test_any_table_is_read_with_its_types(spark, tmp_path, name):
-    layout, body = TABLE_FILES[name]
-    (tmp_path / name).write_text(body)
-    found = tables.read_table(spark, str(tmp_path / name), json_layout=layout)
+    (tmp_path / name).write_text(TABLE_FILES[name])
+    found = tables.read_table(spark, str(tmp_path / name))
     assert found.dtypes == [("a", "bigint"), ("b.c", "double"), ("d", "boolean"), ("e", "string")]
     assert_rows(found, [(1, None, True, 'x, "y"'), (2, 2.5, False, None)])
 
@@ -226,16 +233,90 @@ def test_a_written_table_reads_back(spark, tmp_path, extension):
     given = spark.createDataFrame(rows, "a long, b double, c string")
     path = f"{tmp_path}/table.{extension}"
     sinks.write_table(given, path)
-    assert_rows(tables.read_table(spark, path, json_layout="lines"), rows_of(given))
+    assert_rows(tables.read_table(spark, path), rows_of(given))
+
+
+@pytest.mark.parametrize("by_line", [False, True])
+def test_json_keeps_texts_and_every_digit(spark, tmp_path, by_line):
+    record = {"id": 2**63 - 1, "code": "007", "ratio": 0.1 + 0.2, "note": "", "gap": None}
+    (tmp_path / "one.json").write_text(json.dumps(record))
+    assert read_json(spark, str(tmp_path), by_line).first().asDict() == record
+
 
+@pytest.mark.parametrize(
+    "body", [f"[{FIRST},", f"{FIRST}\n{SECOND[:-1]}", "[1]", "7", f'{{"data": [{FIRST}]}}', "[]\n[]"]
+)
+def test_a_broken_or_unknown_json_layout_is_refused(body):
+    with pytest.raises(ValueError):
+        table_records(body)
 
-@pytest.mark.parametrize("whole_file_bytes", [1000, 0], ids=["checked whole", "streamed"])
-def test_raw_listings_stay_text_and_get_ids_in_file_order(
-    spark, tmp_path, monkeypatch, whole_file_bytes
-):
-    monkeypatch.setattr(listings, "WHOLE_FILE_BYTES", whole_file_bytes)
+
+def test_one_broken_json_file_fails_the_whole_table(spark, tmp_path):
+    (tmp_path / "good.json").write_text(FIRST)
+    (tmp_path / "cut.json").write_text(SECOND[:-1])
+    with pytest.raises(PythonException):
+        tables.read_table(spark, str(tmp_path))
+
+
+def test_a_large_file_changes_no_rule_for_itself_or_others(spark, tmp_path):
+    bodies = {
+        "a_large.csv": f"Extra,Gia\n{'x' * (65 << 20)},1\nlonger,than,header\n",
+        "b_unclosed.csv": 'Gia\n"2\n3\n',
+        "c_reordered.csv": "DienTich,Gia\n50,4\n",
+        "d_with_ids.csv": "Gia,listing_id\n5,7\n",
+        "sub/folder.csv": "Gia\n6\n",
+        "sub/_hidden.csv": "Gia\n8\n",
+    }
+    (tmp_path / "in put/sub").mkdir(parents=True)
+    for name, body in bodies.items():
+        (tmp_path / "in put" / name).write_text(body)
+    raw = listings.read_raw_listings(spark, f"{tmp_path}/in put", f"{tmp_path}/report")
+    expected = [((3 << 32) + 1, "4"), (7, "5"), ((6 << 32) + 1, "6")]
+    assert_rows(raw.select("listing_id", "gia"), expected)
+    report = sorted(tables.read_csv(spark, f"{tmp_path}/report").collect())
+    statuses = ["unreadable", "unreadable", "loaded", "loaded", "skipped", "loaded"]
+    assert [row.status for row in report] == statuses
+
+
+def test_a_folder_is_cleaned_as_a_whole_without_its_resent_files(spark, tmp_path):
+    offers = "Gia,DienTich,PhongNgu\n2 tỷ,50,3\n9 tỷ,500,3\n2 tỷ,50,3\n"
+    bodies = {
+        "a.csv": offers,
+        "b.json": '[{"Gia": "2,4 tỷ", "DienTich": 60}]',
+        "c.txt": offers,
+        "later/a.csv": offers,
+    }
+    (tmp_path / "in/later").mkdir(parents=True)
+    for name, body in bodies.items():
+        (tmp_path / "in" / name).write_text(body)
+    clean = clean_folder(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    expected = [(1, 1, 2.0, 3.0), (1, 3, 2.0, 3.0), (2, 1, 2.4, 3.0)]
+    assert_rows(clean.select("file_id", "record_no", "gia", "phongngu"), expected)
+    written = sinks.read_written_csv(spark, f"{tmp_path}/out/clean.csv", clean.schema)
+    assert_rows(written, rows_of(clean))
+    report = sorted(tables.read_csv(spark, f"{tmp_path}/out/report.csv").collect())
+    assert [row.status for row in report] == ["loaded", "loaded", "unsupported", "resent"]
+    with pytest.raises(ValueError, match="no listings"):
+        clean_folder(spark, f"{tmp_path}/in/c.txt", f"{tmp_path}/out")
+
+
+def test_the_sample_delivery_is_cleaned_like_a_table_of_its_records(spark, small_tables):
+    counted = "SELECT min(file_id), file_name, body FROM listing_files GROUP BY ALL"
+    places, records = [], []
+    for file_id, name, body in rows_of(duck(small_tables, counted)):
+        _, own = read_document(name.rpartition(".")[2], body, RAW_COLUMNS)
+        places += [(file_id, number + 1) for number in range(len(own))]
+        records += own
+    schema = ", ".join(f"{name} string" for name in ("listing_id", *RAW_COLUMNS))
+    raw = spark.createDataFrame([(str(n), *record) for n, record in enumerate(records)], schema)
+    expected = [(*places[n], *values) for n, *values in rows_of(clean_listings(raw).table)]
+    assert_rows(files.clean_delivered_files(spark, small_tables), expected)
+
+
+@pytest.mark.parametrize("split_csv", [False, True])
+def test_raw_listings_stay_text_and_get_ids_in_file_order(spark, tmp_path, split_csv):
     (tmp_path / "tin.csv").write_bytes(f'{MARK}MaCanHo, Gia/m2\n007,"3,5"\n008,N/A\n'.encode())
-    raw = listings.read_raw_listings(spark, str(tmp_path))
+    raw = listings.read_raw_listings(spark, str(tmp_path), split_csv=split_csv)
     assert raw.columns == ["listing_id", *RAW_COLUMNS]
     found = raw.orderBy("listing_id").select("macanho", "gia_m2", "gia").collect()
     assert found == [("007", "3,5", None), ("008", None, None)]
