@@ -1,4 +1,4 @@
-"""Dates read from text."""
+"""Dates read from text and from timestamps."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,3 +17,8 @@ def parse_date(text: str | Column, pattern: str | None = None) -> Column:
     if pattern is not None:
         return F.try_to_date(text, pattern)
     return F.regexp_extract(text, _ISO_DATE, 0).try_cast("date")
+
+
+def utc_day(instant: str | Column) -> Column:
+    """The date of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(column(instant)) / 86400).cast("int"))

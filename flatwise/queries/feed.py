@@ -32,7 +32,8 @@ def stream_drop_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_district_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily prices per square metre in each district, late crawls included."""
     prices = views.daily_district_prices(_feed(spark, data_dir))
-    return catch_up(SummaryTable(prices, output_dir(spark, "stream_district_prices")))
+    folder = output_dir(spark, "stream_district_prices")
+    return catch_up(SummaryTable(prices, folder, views.DAILY_PRICE_KEYS))
 
 
 def stream_score_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,15 @@
 """Stored outputs of streams. Started again on the same folder, each resumes where it stopped."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from flatwise.runtime.session import is_single_machine, session_settings
-from flatwise.sources.versions import add_version, live_versions
+from flatwise.sources.versions import CHANGES, FULL, add_version, live_versions
 
 _STATE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -50,23 +53,43 @@ class AppendedTable(_Output):
         return self.stream.sparkSession.read.schema(self.stream.schema).parquet(self.table_dir)
 
 
+@dataclass(frozen=True)
 class SummaryTable(_Output):
-    """A streaming aggregate that is stored anew after each batch.
+    """A streaming aggregate by `keys`, of which each batch stores only the rows that it changed.
 
-    The counts live in Spark's state, so a batch that runs twice only stores the same rows twice.
+    Once more than `max_changes` batches have piled up they are folded into a new full version, and
+    `superseded_versions` then names what may expire. The counts live in Spark's state, so a batch
+    that runs twice only stores the same rows twice.
     """
 
+    keys: Sequence[str]
+    max_changes: int = 16
+
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Run every `interval`, such as '1 minute', or without one until the feed is caught up."""
-        writer = self.stream.writeStream.outputMode("complete").foreachBatch(
-            lambda summary, _: add_version(summary, self.table_dir)
-        )
+        writer = self.stream.writeStream.outputMode("update").foreachBatch(self._store)
         return self._start(writer, interval)
 
+    def _store(self, changed: DataFrame, batch_no: int) -> None:
+        n_versions = len(live_versions(changed.sparkSession, self.table_dir))
+        numbered = changed.withColumn("_batch", F.lit(batch_no).cast("long"))
+        add_version(numbered, self.table_dir, CHANGES if n_versions else FULL)
+        if n_versions > self.max_changes:
+            add_version(self._latest(), self.table_dir, FULL)
+
+    def _latest(self) -> DataFrame:
+        spark = self.stream.sparkSession
+        versions = live_versions(spark, self.table_dir)
+        schema = StructType([*self.stream.schema]).add("_batch", "long")
+        rows = spark.read.schema(schema).parquet(*versions)
+        if len(versions) <= 1:
+            return rows
+        newest = F.max_by(F.struct("*"), "_batch").alias("_row")
+        return rows.groupBy(*self.keys).agg(newest).select("_row.*")
+
     def read(self) -> DataFrame:
         """The summary as of the last finished batch."""
-        spark = self.stream.sparkSession
-        return spark.read.schema(self.stream.schema).parquet(*live_versions(spark, self.table_dir))
+        return self._latest().drop("_batch")
 
 
 def catch_up(output: AppendedTable | SummaryTable) -> DataFrame:

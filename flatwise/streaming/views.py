@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatwise.functions.columns import fingerprint
+from flatwise.functions.dates import utc_day
 from flatwise.functions.districts import find_district
 from flatwise.functions.numbers import parse_area
 from flatwise.functions.prices import TRIEU_PER_TY, TY, parse_price
@@ -15,7 +16,7 @@ from flatwise.schema import LISTING_ID, RAW_COLUMNS
 from flatwise.settings import CleaningRules
 from flatwise.streaming.feed import first_arrivals
 
-_UTC_DAY = "date_from_unix_date(int(floor(unix_seconds(crawled_at) / 86400)))"
+DAILY_PRICE_KEYS = ("crawl_day", "quan")
 
 
 def parsed_crawls(feed: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
@@ -44,14 +45,14 @@ def daily_district_prices(feed: DataFrame, rules: CleaningRules = CleaningRules(
         .transform(filter_range, "unit_price", UNIT_PRICE_FLOOR_TRIEU)
         .select(
             "crawl_id",
-            F.expr(_UTC_DAY).alias("crawl_day"),
+            utc_day("crawled_at").alias("crawl_day"),
             find_district("diachi", rules.district_rule, rules.district_aliases).alias("quan"),
             "unit_price",
         )
     )
     return (
         first_arrivals(offers, "crawl_id")
-        .groupBy("crawl_day", "quan")
+        .groupBy(*DAILY_PRICE_KEYS)
         .agg(
             F.count("*").alias("n_crawls"),
             F.avg("unit_price").alias("mean_unit_price"),

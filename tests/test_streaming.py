@@ -1,6 +1,8 @@
 """Streams and merges give the same result however crawls are cut, ordered or interrupted."""
 
 import random
+from datetime import UTC, datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,6 +17,8 @@ from flatwise.streaming.outputs import AppendedTable, SummaryTable, catch_up
 from tests.awkward_tables import awkward_rows, write_table
 from tests.support import assert_matches_sql, assert_rows, rows_of
 
+DailyPrices = partial(SummaryTable, keys=views.DAILY_PRICE_KEYS)
+
 
 @pytest.fixture(scope="module")
 def deliveries() -> list[list[dict]]:
@@ -35,7 +39,7 @@ def inbox(tmp_path):
     [
         (views.parsed_crawls, AppendedTable, feed_sql.PARSED_CRAWLS),
         (views.new_listing_texts, AppendedTable, feed_sql.DISTINCT_TEXTS),
-        (views.daily_district_prices, SummaryTable, feed_sql.DAILY_DISTRICT_PRICES),
+        (views.daily_district_prices, DailyPrices, feed_sql.DAILY_DISTRICT_PRICES),
     ],
     ids=["fields", "texts", "prices"],
 )
@@ -57,7 +61,7 @@ def test_a_batch_that_fails_after_writing_is_not_counted_twice(
     spark, tmp_path, monkeypatch, awkward_tables
 ):
     feed = read_feed(spark, f"{awkward_tables}/listing_feed.parquet")
-    summary = SummaryTable(views.daily_district_prices(feed), str(tmp_path))
+    summary = DailyPrices(views.daily_district_prices(feed), str(tmp_path))
     add_version = outputs.add_version
 
     def write_then_fail(*arguments) -> None:
@@ -70,6 +74,26 @@ def test_a_batch_that_fails_after_writing_is_not_counted_twice(
     assert_matches_sql(catch_up(summary), awkward_tables, feed_sql.DAILY_DISTRICT_PRICES)
 
 
+def test_a_batch_stores_only_the_days_it_changed(spark, tmp_path, inbox):
+    def deliver(name: str, days: dict[int, int]) -> SummaryTable:
+        offer = {"listing_id": 1, "gia": "2 tỷ", "dientich": "50"}
+        crawls = [
+            {**offer, "crawl_id": crawl_id, "crawled_at": datetime(2024, 1, day, tzinfo=UTC)}
+            for crawl_id, day in days.items()
+        ]
+        write_table(inbox / f"{name}.parquet", "listing_feed", crawls)
+        prices = views.daily_district_prices(read_feed(spark, str(inbox)))
+        catch_up(summary := DailyPrices(prices, f"{tmp_path}/out", max_changes=1))
+        return summary
+
+    deliver("first", {1: 1, 2: 2, 3: 3})
+    table_dir = deliver("second", {4: 2}).table_dir
+    assert [spark.read.parquet(path).count() for path in live_versions(spark, table_dir)] == [3, 1]
+    counts = deliver("third", {5: 2, 6: 9}).read().selectExpr("day(crawl_day)", "n_crawls")
+    assert_rows(counts, [(1, 1), (2, 3), (3, 1), (9, 1)])
+    assert len(list(superseded_versions(spark, table_dir))) == 3
+
+
 def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path, inbox):
     flood = [{"crawl_id": n, "listing_id": n, "gia": "2 tỷ"} for n in range(30_000)]
     write_table(inbox / "flood.parquet", "listing_feed", flood)
@@ -83,7 +107,7 @@ def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path, in
 
 @pytest.mark.parametrize(
     ("view", "output"),
-    [(views.parsed_crawls, AppendedTable), (views.daily_district_prices, SummaryTable)],
+    [(views.parsed_crawls, AppendedTable), (views.daily_district_prices, DailyPrices)],
 )
 def test_an_empty_inbox_gives_an_empty_table(spark, tmp_path, inbox, view, output):
     assert catch_up(output(view(read_feed(spark, str(inbox))), f"{tmp_path}/out")).count() == 0
