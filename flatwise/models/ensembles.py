@@ -1,0 +1,164 @@
+"""Random forests and boosted trees over binned rows.
+
+MLlib's trees know no smallest split and no leaf penalties, and cannot share passes between fits.
+Every random draw here comes from the seed and a row's key, never from the cluster's size.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+from pyspark import RDD
+from pyspark.sql import SparkSession
+
+from flatwise.models.tree_growth import TreePlan, grow
+from flatwise.models.tree_rows import (
+    BinnedRows,
+    Block,
+    Level,
+    histograms,
+    map_blocks,
+    subtract_trees,
+    sum_blocks,
+)
+from flatwise.models.trees import TreeEnsemble, Trees
+from flatwise.operators.stage import require_choice
+from flatwise.runtime.parallel import run_concurrently
+from flatwise.runtime.storage import shared_dir
+from flatwise.settings import BOOSTER, FOREST
+
+# The fold that a fit on all rows holds out.
+NO_FOLD = -1
+
+# The trees of a forest grow in batches of this size, side by side.
+TREES_PER_BATCH = 50
+
+# Boosting stores its residuals anew after so many rounds, and checkpoints them after so many.
+_ROUNDS_PER_UPDATE = 8
+_ROUNDS_PER_CHECKPOINT = 8 * _ROUNDS_PER_UPDATE
+
+_FEATURES_TRIED = {
+    "all": lambda count: count,
+    "onethird": lambda count: count / 3,
+    "sqrt": math.sqrt,
+    "log2": math.log2,
+}
+
+
+@dataclass(frozen=True)
+class Forest:
+    """The settings of a random forest. A `depth` of None sets no limit."""
+
+    trees: int = 200
+    depth: int | None = 10
+    min_split: int = 2
+    min_leaf: int = 1
+    features: str = "sqrt"
+
+    def __post_init__(self) -> None:
+        require_choice("choice of features", self.features, _FEATURES_TRIED)
+        if min(self.trees, self.min_leaf, 1 if self.depth is None else self.depth) < 1:
+            raise ValueError("Trees, depth and leaves must be at least 1")
+
+
+@dataclass(frozen=True)
+class Booster:
+    """The settings of gradient boosting with squared error; shares are drawn for each round."""
+
+    rounds: int = 200
+    depth: int = 3
+    rate: float = 0.1
+    row_share: float = 1.0
+    column_share: float = 1.0
+    l1: float = 0.0
+    l2: float = 0.0
+    min_leaf: int = 1
+
+    def __post_init__(self) -> None:
+        if min(self.rounds, self.depth, self.min_leaf) < 1 or min(self.l1, self.l2) < 0:
+            raise ValueError("Rounds, depth and leaves must be at least 1, and penalties at least 0")
+        if not (0 < self.row_share <= 1 and 0 < self.column_share <= 1):
+            raise ValueError("The shares of rows and columns must lie in (0, 1]")
+
+
+def _measure(blocks: RDD, recent: Sequence[Trees], level: Level) -> np.ndarray:
+    """The histograms of what is left of the targets after the `recent` trees."""
+    if not recent:
+        return sum_blocks(blocks, partial(histograms, level=level))
+    earlier = Trees.joined(recent)
+    return sum_blocks(blocks, lambda block: histograms(subtract_trees(block, earlier), level))
+
+
+def grow_forest(rows: BinnedRows, forest: Forest, seed: int, held_out: int = NO_FOLD) -> TreeEnsemble:
+    """Fit trees on bootstrap samples. Sizes of splits and leaves count a row as often as drawn."""
+    plan = partial(
+        TreePlan,
+        depth=forest.depth or math.inf,
+        n_tried=max(int(_FEATURES_TRIED[forest.features](len(rows.edges))), 1),
+        bootstrap=True,
+        min_split=forest.min_split,
+        min_leaf=forest.min_leaf,
+        held_out=held_out,
+    )
+
+    def batch(first: int) -> Trees:
+        plans = [plan((seed, tree)) for tree in range(forest.trees)[first : first + TREES_PER_BATCH]]
+        grown = grow(plans, rows.n_bins, partial(_measure, rows.blocks, ()))
+        return grown._replace(tree=grown.tree + first)
+
+    batches = (partial(batch, first) for first in range(0, forest.trees, TREES_PER_BATCH))
+    trees = rows.on_feature_scale(Trees.joined(run_concurrently(SparkSession.active(), batches)))
+    return TreeEnsemble.of(trees, base=0.0, weight=1 / forest.trees, output=FOREST)
+
+
+def _mean_labels(blocks: RDD, held_out: np.ndarray) -> np.ndarray:
+    """For each fold of `held_out`, the mean label of the other rows."""
+
+    def totals(block: Block) -> np.ndarray:
+        used = block.fold != held_out[:, None]
+        return np.stack([(used * block.target).sum(axis=1), used.sum(axis=1)])
+
+    return np.divide(*sum_blocks(blocks, totals))
+
+
+def grow_boosters(
+    rows: BinnedRows, fits: Sequence[tuple[Booster, int]], seed: int
+) -> list[TreeEnsemble]:
+    """Fit a booster for each pair of settings and held-out fold. They all share every pass."""
+    shared_dir(SparkSession.active())
+    bases = _mean_labels(rows.blocks, np.array([held_out for _, held_out in fits]))
+    stored = [map_blocks(rows.blocks, lambda b: b._replace(target=b.target - bases[:, None]))]
+
+    def plan(model: int, round_no: int) -> TreePlan:
+        booster, held_out = fits[model]
+        n_tried = max(round(booster.column_share * len(rows.edges)), 1)
+        same = {name: getattr(booster, name) for name in ("row_share", "min_leaf", "l1", "l2", "rate")}
+        return TreePlan((seed, round_no), booster.depth, n_tried, model=model, held_out=held_out, **same)
+
+    recent, rounds = [], []
+    try:
+        for round_no in range(1, max(booster.rounds for booster, _ in fits) + 1):
+            models = np.flatnonzero([booster.rounds >= round_no for booster, _ in fits])
+            plans = [plan(model, round_no) for model in models]
+            grown = grow(plans, rows.n_bins, partial(_measure, stored[-1], recent))
+            rounds.append(grown._replace(tree=models[grown.tree]))
+            recent.append(rounds[-1])
+            if len(stored) > 1:
+                stored.pop(0).unpersist()
+            if round_no % _ROUNDS_PER_UPDATE == 0:
+                update, recent = partial(subtract_trees, trees=Trees.joined(recent)), []
+                stored.append(map_blocks(stored[-1], update))
+            if round_no % _ROUNDS_PER_CHECKPOINT == 0:
+                stored[-1].checkpoint()
+    finally:
+        for residuals in stored:
+            residuals.unpersist()
+
+    trees = rows.on_feature_scale(Trees.joined(rounds))
+    by_round = trees._replace(tree=np.arange(len(rounds)).repeat([len(r.tree) for r in rounds]))
+    return [
+        TreeEnsemble.of(by_round.only(trees.tree == model), base=base, weight=1.0, output=BOOSTER)
+        for model, base in enumerate(bases.tolist())
+    ]

@@ -20,7 +20,9 @@ TRAIN = "train"
 TEST = "test"
 
 # Training makes hundreds of passes, so tasks should be neither trivial nor too large to cache.
+# A small table is cut into up to `_FEW_TASKS` parts, whatever the cluster, so sums never change.
 _SMALLEST_TASK_ROWS = 10_000
+_FEW_TASKS = 32
 _LARGEST_TASK_CELLS = 16_000_000
 
 
@@ -61,7 +63,8 @@ class TrainingData:
     """A model table that is ready to be learned from.
 
     `rows` holds the usable rows, unscaled, with their `split`. `train` holds only training rows,
-    as `features`, `label` and `fold_draw`, a random number from which folds are cut.
+    as `features`, `label` and two random numbers: `fold_draw`, from which folds are cut, and
+    `row_key`, from which trees draw their samples.
     """
 
     rows: DataFrame
@@ -98,8 +101,8 @@ def prepare_training_data(
 ) -> TrainingData:
     """Split the table, learn min-max scaling from its training rows alone, and vectorise those.
 
-    The vectors are laid out by id and checkpointed. Bootstrap samples follow row order, so this
-    makes models independent of how the table is stored and of tasks that run twice.
+    The vectors are laid out by id and checkpointed. This makes models independent of how the
+    table is stored, of the number of cores and of tasks that run twice.
     """
     spark = table.sparkSession
     assembler = FeatureAssembler(columns=feature_names(table, id_column, label))
@@ -117,7 +120,7 @@ def prepare_training_data(
 
     n_train = sizes[TRAIN]
     partitions = max(
-        min(spark.sparkContext.defaultParallelism, math.ceil(n_train / _SMALLEST_TASK_ROWS)),
+        min(_FEW_TASKS, math.ceil(n_train / _SMALLEST_TASK_ROWS)),
         math.ceil(n_train * len(table.columns) / _LARGEST_TASK_CELLS),
     )
     ordered = train_rows.repartition(partitions, column(id_column)).sortWithinPartitions(
@@ -127,6 +130,7 @@ def prepare_training_data(
         "features",
         column(label).cast("double").alias("label"),
         uniform_draw(id_column, "fold", seed).alias("fold_draw"),
+        F.xxhash64(column(id_column)).alias("row_key"),
     )
     return TrainingData(
         rows, checkpoint(train), id_column, label, scaler, assembler, n_train, sizes.get(TEST, 0)

@@ -1,20 +1,19 @@
 """The model families: random forest, boosted trees, linear SVR, and the mean of the first two."""
 
-import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
 from pyspark.ml import Transformer
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flatwise.models.ensembles import NO_FOLD, Booster, Forest, grow_boosters, grow_forest
 from flatwise.models.svr import LinearSVR
+from flatwise.models.tree_rows import binned
 from flatwise.operators.stage import Stage, require_choice, setting
-from flatwise.runtime.parallel import CONCURRENT_JOBS, run_concurrently
-from flatwise.runtime.storage import shared_dir
+from flatwise.runtime.parallel import run_concurrently
 from flatwise.settings import BOOSTER, ENSEMBLE, FOREST, SVR
 
 Params = Mapping[str, Any]
@@ -22,15 +21,10 @@ Params = Mapping[str, Any]
 # Settings that give usable models in seconds, for jobs that run no search.
 QUICK_PARAMS: Mapping[str, Params] = {
     FOREST: {"trees": 24, "depth": 8, "min_leaf": 4, "features": "onethird"},
-    BOOSTER: {"trees": 14, "depth": 4, "rate": 0.4, "min_leaf": 8},
+    BOOSTER: {"rounds": 14, "depth": 4, "rate": 0.4, "min_leaf": 8},
     SVR: {"c": 0.01, "epsilon": 0.1},
 }
 
-_TREES_PER_GROVE = 25
-
-# With this many rows for every core, a single fit keeps the cluster busy.
-_SATURATING_ROWS = 250_000
-
 
 class Averager(Stage, Transformer):
     """Adds the weighted mean of several prediction columns."""
@@ -60,86 +54,18 @@ def predict(vectors: DataFrame, regressors: Iterable[Regressor]) -> DataFrame:
     return vectors
 
 
-def fits_at_once(train: DataFrame) -> int:
-    """How many fits are worth running side by side. Each caches its own copy of the rows."""
-    capacity = train.sparkSession.sparkContext.defaultParallelism * _SATURATING_ROWS
-    return min(math.ceil(capacity / max(train.count(), 1)), CONCURRENT_JOBS)
-
-
-def fit_forest(
-    train: DataFrame,
-    seed: int = 42,
-    trees: int = 200,
-    depth: int = 10,
-    min_split: int = 2,
-    min_leaf: int = 1,
-    features: str = "sqrt",
-    bins: int = 32,
-) -> Regressor:
-    """Fit a random forest on bootstrap samples, trying a subset of `features` at each split.
-
-    MLlib has no smallest split, so `min_split` is kept by asking for leaves of half its size.
-    MLlib also ships every unfinished tree with each task, so while cores are idle a large forest
-    is grown as several groves side by side. Its trees are independent either way.
-    """
-    n_groves = math.ceil(trees / _TREES_PER_GROVE)
-    if n_groves > 1:
-        n_groves = min(n_groves, fits_at_once(train))
-    sizes = [len(range(grove, trees, n_groves)) for grove in range(n_groves)]
-    outputs = [FOREST] if n_groves == 1 else [f"{FOREST}_{grove}" for grove in range(n_groves)]
-    growers = [
-        RandomForestRegressor(
-            numTrees=size,
-            maxDepth=depth,
-            minInstancesPerNode=max(min_leaf, math.ceil(min_split / 2)),
-            featureSubsetStrategy=features,
-            maxBins=bins,
-            # MLlib adds the partition number to the seed, so the groves' seeds lie far apart.
-            seed=seed + (grove << 24),
-            cacheNodeIds=True,
-            predictionCol=output,
-        )
-        for grove, (size, output) in enumerate(zip(sizes, outputs))
-    ]
-    shared_dir(train.sparkSession)
-    groves = run_concurrently(train.sparkSession, (partial(g.fit, train) for g in growers))
-    if n_groves == 1:
-        return Regressor(FOREST, groves)
-    return Regressor(FOREST, [*groves, Averager(weights=dict(zip(outputs, sizes)), output=FOREST)])
-
-
-def fit_booster(
-    train: DataFrame,
-    seed: int = 42,
-    trees: int = 200,
-    depth: int = 3,
-    rate: float = 0.1,
-    row_share: float = 1.0,
-    column_share: float = 1.0,
-    l1: float = 0.0,
-    l2: float = 0.0,
-    min_leaf: int = 1,
-    bins: int = 32,
-) -> Regressor:
-    """Fit gradient-boosted trees with squared error; each tree adds `rate` of the residual.
-
-    MLlib cannot penalise leaf values. The penalties `l1` and `l2` act mainly by muting leaves
-    with few rows, so they are approximated by asking for at least `l1 + l2` rows per leaf.
-    """
-    booster = GBTRegressor(
-        maxIter=trees,
-        maxDepth=depth,
-        # MLlib fits each tree to twice the residual.
-        stepSize=rate / 2,
-        subsamplingRate=row_share,
-        featureSubsetStrategy=str(float(column_share)),
-        minInstancesPerNode=max(min_leaf, math.ceil(l1 + l2)),
-        maxBins=bins,
-        seed=seed,
-        predictionCol=BOOSTER,
-    )
-    shared_dir(train.sparkSession)
-    return Regressor(BOOSTER, [booster.fit(train)])
+def fit_forest(train: DataFrame, seed: int = 42, **params: Any) -> Regressor:
+    """Fit a random forest with the settings of `Forest`."""
+    forest = Forest(**params)
+    with binned(train) as rows:
+        return Regressor(FOREST, [grow_forest(rows, forest, seed)])
+
+
+def fit_booster(train: DataFrame, seed: int = 42, **params: Any) -> Regressor:
+    """Fit gradient-boosted trees with the settings of `Booster`."""
+    booster = Booster(**params)
+    with binned(train) as rows:
+        return Regressor(BOOSTER, grow_boosters(rows, [(booster, NO_FOLD)], seed))
 
 
 def fit_svr(train: DataFrame, **params: float) -> Regressor:

@@ -21,7 +21,7 @@ from flatwise.sources.sinks import require_replaceable
 SCALER = "scaler"
 BEST_OVERALL = "best_overall"
 
-_MODEL_FOLDERS = ("metadata", "stages", "data", "treesMetadata")
+_MODEL_FOLDERS = ("metadata", "stages", "data")
 
 
 def _stage_paths(path: str, uids: list[str]) -> list[str]:

@@ -8,7 +8,6 @@ The loss equals (|r − ε| + |r + ε|) / 2 − ε for the residual r. Each of t
 into a parabola over a band, which narrows until it no longer matters for the objective.
 """
 
-import logging
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
@@ -18,13 +17,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flatwise.models.trees import as_matrix
 from flatwise.runtime.parallel import ship_with_tasks
 from flatwise.runtime.storage import cached
 
 ship_with_tasks(__name__)
 
-logger = logging.getLogger(__name__)
-
 # How far the objective may stay above its minimum, as a share of it.
 TOLERANCE = 5e-4
 MAX_PASSES = 200
@@ -36,6 +34,11 @@ _SUMS = "sums array<double>"
 _NARROWING = 0.25
 _LEAST_DAMPING = 0.1
 
+# A few wild labels can make up nearly all of the objective, and would excuse a poor fit of all
+# other rows. So towards the tolerance a row's loss counts for at most this many bands.
+_COUNTED_BANDS = 100
+_LEAST_COUNTED_SHARE = 1e-7
+
 
 @dataclass(frozen=True)
 class Problem:
@@ -71,7 +74,8 @@ class _Trial:
     def sums(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         """What a batch of rows adds to `_Local`, for this band and then for the next narrower."""
         residual = y - x @ self.point
-        loss = np.maximum(np.abs(residual) - self.problem.epsilon, 0).sum()
+        losses = np.maximum(np.abs(residual) - self.problem.epsilon, 0)
+        loss, counted = losses.sum(), np.minimum(losses, _COUNTED_BANDS * self.band).sum()
         from_kinks = np.stack([residual - self.problem.epsilon, residual + self.problem.epsilon])
         distance = np.abs(from_kinks)
         parts = []
@@ -81,7 +85,7 @@ class _Trial:
             lift = (np.maximum(band - distance, 0) ** 2).sum() / (4 * band)
             slack = (distance - slope * from_kinks).sum() / 2
             hessian = (x * curvature.mean(axis=0)[:, None]).T @ x
-            parts += [[loss, loss + lift, slack], -slope.mean(axis=0) @ x, hessian.ravel()]
+            parts += [[loss, loss + lift, counted, slack], -slope.mean(axis=0) @ x, hessian.ravel()]
         return self.problem.c * np.concatenate(parts)
 
 
@@ -96,10 +100,10 @@ class _Local:
         penalised = np.arange(size) < size - 1
         weights = point * penalised
         self.point = point
-        self.exact, self.smoothed = weights @ weights / 2 + sums[:2]
-        self.slack = sums[2]
-        gradient = weights + sums[3 : 3 + size]
-        hessian = np.diag(penalised) + sums[3 + size :].reshape(size, size)
+        self.exact, self.smoothed, self.counted = weights @ weights / 2 + sums[:3]
+        self.slack = sums[3]
+        gradient = weights + sums[4 : 4 + size]
+        hessian = np.diag(penalised) + sums[4 + size :].reshape(size, size)
         self.step = -np.linalg.solve(hessian, gradient)
         self.progress = -gradient @ self.step
 
@@ -119,7 +123,7 @@ class _Descent:
         here, narrower = (_Local(trial.point, half) for half in np.split(sums, 2))
         if self.best is None or here.exact < self.best.exact:
             self.best = here
-        allowance = TOLERANCE * here.exact
+        allowance = TOLERANCE * max(here.counted, _LEAST_COUNTED_SHARE * here.exact)
         is_sharp = here.slack <= allowance
 
         if here.exact == 0 or (is_sharp and here.progress <= allowance / 20):
@@ -143,10 +147,6 @@ class _Descent:
         return Solution(weights, intercept, float(self.best.exact))
 
 
-def _as_matrix(lists: pa.ListArray) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
-
-
 def _add_up(vectors: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """A task's output: one row with the sum of its vectors, if it had any."""
     total = sum(vectors)
@@ -158,19 +158,19 @@ def _evaluate(rows: DataFrame, n_tasks: int, trials: Sequence[_Trial]) -> np.nda
     """Sum `_Trial.sums` over all rows: within tasks, then among groups of tasks, then finally."""
 
     def batch_sums(batch: pa.RecordBatch) -> np.ndarray:
-        x = np.column_stack([_as_matrix(batch["x"]), np.ones(len(batch))])
+        x = np.column_stack([as_matrix(batch["x"]), np.ones(len(batch))])
         y, fold = batch["y"].to_numpy(), batch["fold"].to_numpy()
         held_out = {trial.problem.held_out for trial in trials}
         subsets = {number: (x[fold != number], y[fold != number]) for number in held_out}
         return np.concatenate([trial.sums(*subsets[trial.problem.held_out]) for trial in trials])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _add_up(_as_matrix(batch["sums"]).sum(axis=0) for batch in batches)
+        return _add_up(as_matrix(batch["sums"]).sum(axis=0) for batch in batches)
 
     partial_sums = rows.mapInArrow(lambda batches: _add_up(map(batch_sums, batches)), _SUMS)
     if n_tasks > FINAL_SUMS:
         partial_sums = partial_sums.repartition(FINAL_SUMS).mapInArrow(merge, _SUMS)
-    final = _as_matrix(partial_sums.toArrow()["sums"].combine_chunks())
+    final = as_matrix(partial_sums.toArrow()["sums"].combine_chunks())
     return final.sum(axis=0).reshape(len(trials), -1)
 
 
@@ -195,6 +195,6 @@ def solve(train: DataFrame, problems: Sequence[Problem]) -> list[Solution]:
             trials = [descent.trial for descent in running]
             for descent, sums in zip(running, _evaluate(rows, n_tasks, trials)):
                 descent.advance(sums)
-        else:
-            logger.warning("Support-vector regression did not converge in %d passes", MAX_PASSES)
+    if any(descent.trial is not None for descent in descents):
+        raise RuntimeError(f"Support-vector regression did not converge in {MAX_PASSES} passes")
     return [descent.solution() for descent in descents]

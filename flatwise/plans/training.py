@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from flatwise.functions.text import lookup
 from flatwise.models.evaluation import export_metrics, predictions, rank_models, regression_metrics
 from flatwise.models.features import TrainingData, prepare_training_data
 from flatwise.models.regressors import Params, Regressor, with_ensemble
-from flatwise.models.search import random_search, search_report
+from flatwise.models.search import SearchResult, random_search, search_report
 from flatwise.models.store import save_model, save_regressors
 from flatwise.operators.impute import ImputerModel
 from flatwise.plans.reconciled import LEAKING_FEATURE, MATRIX_NUMBERS, ModelMatrix
@@ -26,6 +26,9 @@ ENSEMBLE_PARAMS = "Ensemble (Soft Voting)"
 
 RECONCILED_TRAINING = TrainingSettings(spaces=RECONCILED_SPACES, candidates=4, folds=3)
 
+# Prices outside this range are mostly deposits, rents or misread units.
+ORDINARY_PRICES_TY = (0.8, 10.0)
+
 
 @dataclass(frozen=True)
 class Comparison:
@@ -75,38 +78,78 @@ def compare(
     return Comparison(data, regressors, metrics.coalesce(1), metrics.where("is_best").first()[0])
 
 
-def tune_and_compare(data: TrainingData, settings: TrainingSettings, output_dir: str) -> Comparison:
-    """Search each family, add the ensemble, and compare the winners on the test rows.
+def _compare_winners(
+    data: TrainingData, searches: Mapping[str, SearchResult], regressors: Mapping[str, Regressor]
+) -> Comparison:
+    return compare(data, regressors, {name: found.best_params for name, found in searches.items()})
 
-    Everything is stored as by `Comparison.save`, and every fold's score in `metrics/search.csv`.
-    """
-    spark = data.rows.sparkSession
-    searches = random_search(data.train, settings)
-    regressors = with_ensemble(search.best for search in searches.values())
-    chosen = {family: search.best_params for family, search in searches.items()}
-    comparison = compare(data, regressors, chosen)
+
+def _store(comparison: Comparison, searches: Mapping[str, SearchResult], output_dir: str) -> None:
+    spark = comparison.metrics.sparkSession
     scores = search_report(spark, searches).coalesce(1)
     writes = [
         lambda: comparison.save(output_dir),
         lambda: write_csv(scores, f"{output_dir}/metrics/search.csv"),
     ]
     run_concurrently(spark, writes)
+
+
+def tune_and_compare(data: TrainingData, settings: TrainingSettings, output_dir: str) -> Comparison:
+    """Search each family, add the ensemble, and compare the winners on the test rows.
+
+    Everything is stored as by `Comparison.save`, and every fold's score in `metrics/search.csv`.
+    """
+    searches = random_search(data.train, settings)
+    regressors = with_ensemble(search.best for search in searches.values())
+    comparison = _compare_winners(data, searches, regressors)
+    _store(comparison, searches, output_dir)
     return comparison
 
 
+def _beside_baseline(comparison: Comparison) -> DataFrame:
+    """The test metrics of models of the price, with what shows how extreme prices sway them."""
+    data = comparison.data
+    mean_price = data.train.select(F.avg("label")).first()[0]
+    n_extreme = data.rows.where(~F.col(LABEL).between(*ORDINARY_PRICES_TY)).count()
+    is_ordinary = F.col("actual").between(*ORDINARY_PRICES_TY)
+    context = (
+        predictions(data, comparison.regressors, data.test_rows)
+        .groupBy("model_name")
+        .agg(
+            F.lit(n_extreme).cast("long").alias("n_extreme"),
+            F.sqrt(F.avg(F.pow(F.col("actual") - mean_price, 2))).alias("baseline_rmse"),
+            F.avg(F.when(is_ordinary, F.expr("abs(actual - predicted)"))).alias("mae_ordinary"),
+        )
+    )
+    return comparison.metrics.join(context, "model_name").select(
+        *("model_name", "n_rows", "n_extreme", "n_test"),
+        *("mae_test", "mse_test", "rmse_test", "r2_test", "baseline_rmse", "mae_ordinary"),
+        *("best_params", "is_best"),
+    )
+
+
 def train_on_matrix(
-    matrix: ModelMatrix, output_dir: str, settings: TrainingSettings = RECONCILED_TRAINING
+    matrix: ModelMatrix,
+    output_dir: str,
+    settings: TrainingSettings = RECONCILED_TRAINING,
+    screen_prices: bool = False,
 ) -> Comparison:
-    """`tune_and_compare` for the unlogged price on the reconciled matrix, without the unit price.
+    """Tune, compare and store models of the unlogged price on the matrix, without the unit price.
 
-    A label that is on no ordinal scale counts as average, so its listing is still learned from.
-    The stages that lead from reconciled listings to the models' input are saved as 'encoding'.
+    A few misread prices outweigh all others in any squared error. The metrics count them and give
+    the error on the rest; `screen_prices` leaves them out altogether. A label that is on no
+    ordinal scale counts as average, so its listing is still learned from. The stages that lead
+    from reconciled listings to the models' input are saved as 'encoding'.
     """
     to_average = ImputerModel(fills={f"num__{name}": 0.0 for name in MATRIX_NUMBERS})
-    table = stage(to_average.transform(matrix.table).drop(LEAKING_FEATURE), "matrix")
+    table = to_average.transform(matrix.table).drop(LEAKING_FEATURE)
+    if screen_prices:
+        table = table.where(F.col(LABEL).between(*ORDINARY_PRICES_TY))
+    data = split_model_table(stage(table, "matrix"), settings=settings)
+    searches = random_search(data.train, settings)
+    comparison = _compare_winners(data, searches, {n: found.best for n, found in searches.items()})
+    comparison = replace(comparison, metrics=pin(_beside_baseline(comparison)).coalesce(1))
+    _store(comparison, searches, output_dir)
     encoding = PipelineModel([*matrix.encoding.stages, to_average])
-    steps = [
-        lambda: tune_and_compare(split_model_table(table, settings=settings), settings, output_dir),
-        lambda: save_model(table.sparkSession, encoding, f"{output_dir}/models", "encoding"),
-    ]
-    return run_concurrently(table.sparkSession, steps)[0]
+    save_model(table.sparkSession, encoding, f"{output_dir}/models", "encoding")
+    return comparison

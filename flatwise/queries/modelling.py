@@ -1,10 +1,11 @@
 """Training, tuning, storing and explaining price models.
 
-Jobs that search use `QUICK_TRAINING`, and those that merely need some model `QUICK_PARAMS`. For
-the full search, call the same plans with `TrainingSettings()`.
+Jobs that merely need some model use `QUICK_PARAMS`. Jobs that search use `QUICK_TRAINING`, unless
+the session's `spark.flatwise.training` holds `TrainingSettings` as JSON; `{}` is the full search.
 """
 
-from dataclasses import replace
+import json
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from flatwise.models.regressors import (
     fit_families,
     fit_forest,
     predict,
+    with_ensemble,
 )
 from flatwise.models.search import random_search, search_report
 from flatwise.models.svr import LinearSVR
@@ -26,23 +28,30 @@ from flatwise.operators.scale import Scaler
 from flatwise.operators.table import local_table
 from flatwise.plans import scoring, training
 from flatwise.plans.diagnostics import write_diagnostics
+from flatwise.plans.monitoring import monthly_errors
 from flatwise.plans.reconciled import build_model_matrix, reconcile_listings
 from flatwise.plans.study import run_study
 from flatwise.queries.tables import output_dir, read, table_path
-from flatwise.runtime.parallel import spread
+from flatwise.runtime.parallel import run_concurrently, spread
 from flatwise.schema import LABEL, LISTING_ID, NUMERIC_FEATURES
 from flatwise.settings import (
     BOOSTER,
     ENSEMBLE,
     FOREST,
-    QUICK_SPACES,
     QUICK_TRAINING,
-    RECONCILED_SPACES,
     SVR,
     StudySettings,
+    TrainingSettings,
 )
 
 SAMPLE_ID = "sample_id"
+TRAINING_SETTING = "spark.flatwise.training"
+
+
+def search_budget(spark: SparkSession) -> TrainingSettings:
+    """The candidates, folds and spaces of the jobs that search."""
+    given = spark.conf.get(TRAINING_SETTING, None)
+    return QUICK_TRAINING if given is None else TrainingSettings(**json.loads(given))
 
 
 def _usable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +59,8 @@ def _usable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _training_data(spark: SparkSession, data_dir: str) -> TrainingData:
-    return training.split_model_table(read(spark, data_dir, "model_rows"), SAMPLE_ID)
+    rows = read(spark, data_dir, "model_rows")
+    return training.split_model_table(rows, SAMPLE_ID, search_budget(spark))
 
 
 def _tree_models(data: TrainingData) -> dict[str, Regressor]:
@@ -94,7 +104,7 @@ def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's log price by 200 boosted trees of depth 3, fitted on the training rows."""
     data = _training_data(spark, data_dir)
-    return _predict_all(data, fit_booster(data.train, trees=200, depth=3, rate=0.1))
+    return _predict_all(data, fit_booster(data.train, rounds=200, depth=3, rate=0.1))
 
 
 def voting_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,22 +130,36 @@ def linear_svr(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate's error on every fold, and each family's choice."""
     data = _training_data(spark, data_dir)
-    return search_report(spark, random_search(data.train, QUICK_TRAINING))
+    return search_report(spark, random_search(data.train, search_budget(spark)))
 
 
 def train_and_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tuned models and their ensemble side by side. Models and metrics are stored."""
     data, folder = _training_data(spark, data_dir), output_dir(spark, "train_and_compare")
-    return training.tune_and_compare(data, QUICK_TRAINING, folder).metrics
+    return training.tune_and_compare(data, search_budget(spark), folder).metrics
 
 
 def train_on_reconciled_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Models of the price in tỷ on the reconciled matrix: four candidates each, three folds."""
     reconciled = reconcile_listings(spread(read(spark, data_dir, "raw_listings"))).table
-    spaces = {**QUICK_SPACES, SVR: RECONCILED_SPACES[SVR]}
-    settings = replace(training.RECONCILED_TRAINING, spaces=spaces)
     folder = output_dir(spark, "train_on_reconciled_matrix")
-    return training.train_on_matrix(build_model_matrix(reconciled), folder, settings).metrics
+    return training.train_on_matrix(build_model_matrix(reconciled), folder).metrics
+
+
+def export_tree_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every node of a forest and of a penalised booster, fitted on all usable, unscaled rows."""
+    rows = read(spark, data_dir, "model_rows")
+    data = features.prepare_training_data(rows, SAMPLE_ID, LABEL, test_share=0)
+    shares = {"row_share": 0.7, "column_share": 0.7}
+    fits = [
+        partial(fit_forest, data.train, trees=200, depth=10, min_split=15, min_leaf=4),
+        partial(fit_booster, data.train, rounds=500, depth=3, rate=0.02, l1=0.1, l2=10, **shares),
+    ]
+    forest, booster = (
+        model.stages[0].node_table(spark, data.features).selectExpr(f"'{model.name}' model_name", "*")
+        for model in run_concurrently(spark, fits)
+    )
+    return forest.union(booster)
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,9 +196,10 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_diagnostics_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each model's predictions, residuals and importances, and return them in brief."""
+    """Write each tuned model's predictions, residuals and importances; return them in brief."""
     data, folder = _training_data(spark, data_dir), output_dir(spark, "model_diagnostics_report")
-    return write_diagnostics(data, fit_families(data.train, QUICK_PARAMS), folder)
+    searches = random_search(data.train, search_budget(spark)).values()
+    return write_diagnostics(data, with_ensemble(search.best for search in searches), folder)
 
 
 def saved_price_model(spark: SparkSession, data_dir: str, folder: str) -> PipelineModel:
@@ -192,11 +217,17 @@ def score_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.distinct()
 
 
+def monitor_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved price model's errors on later crawls, by month and district."""
+    model = saved_price_model(spark, data_dir, output_dir(spark, "monitor_price_model"))
+    return monthly_errors(spread(read(spark, data_dir, "listing_feed")), model)
+
+
 def price_study_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole study on the raw listings, with each model's accuracy as the result."""
     settings = StudySettings(
         input_path=table_path(data_dir, "raw_listings"),
         output_dir=output_dir(spark, "price_study"),
-        training=QUICK_TRAINING,
+        training=search_budget(spark),
     )
     return run_study(spark, settings)

@@ -15,10 +15,15 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# TCP delays every small exchange with a Python worker, and tree training makes thousands. On a
+# cluster this setting also needs `spark.python.unix.domain.socket.dir` to be a short path.
+SINGLE_MACHINE_DEFAULTS = {"spark.python.unix.domain.socket.enabled": "true"}
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave `master` out to take it from `spark-submit`."""
-    builder = SparkSession.builder.appName("flatwise").config(map={**DEFAULTS, **(conf or {})})
+    defaults = DEFAULTS | (SINGLE_MACHINE_DEFAULTS if str(master).startswith("local") else {})
+    builder = SparkSession.builder.appName("flatwise").config(map={**defaults, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

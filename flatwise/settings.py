@@ -13,6 +13,9 @@ BOOSTER = "BoostedTrees"
 SVR = "SVR"
 ENSEMBLE = "Voting_Ensemble"
 
+# The most indicator columns that one-hot encoding makes unless it is allowed more.
+MAX_LEVELS = 10_000
+
 # For each model family, the values that the search may try for each of its settings.
 Spaces = Mapping[str, Mapping[str, Sequence[Any]]]
 
@@ -25,7 +28,7 @@ FULL_SPACES: Spaces = {
         "features": ("sqrt", "log2"),
     },
     BOOSTER: {
-        "trees": (500, 1000, 1500),
+        "rounds": (500, 1000, 1500),
         "depth": (3, 5, 6),
         "rate": (0.01, 0.02),
         "row_share": (0.6, 0.7),
@@ -36,17 +39,24 @@ FULL_SPACES: Spaces = {
     SVR: {"c": (0.01, 0.1, 1.0), "epsilon": (0.01, 0.1)},
 }
 
-# For models of the unlogged price on the reconciled matrix. Depth 30 is Spark's largest.
+# For models of the unlogged price on the reconciled matrix. A depth of None sets no limit.
 RECONCILED_SPACES: Spaces = {
-    FOREST: {"trees": (100, 150), "depth": (10, 20, 30), "min_split": (2, 5), "features": ("all",)},
-    BOOSTER: {"trees": (200,), "depth": (3, 4, 5), "rate": (0.05, 0.1)},
+    FOREST: {
+        "trees": (100, 150),
+        "depth": (10, 20, None),
+        "min_split": (2, 5),
+        "min_leaf": (1,),
+        "features": ("all",),
+    },
+    BOOSTER: {"rounds": (200,), "depth": (3, 4, 5), "rate": (0.05, 0.1)},
     SVR: {"c": (0.1, 1.0, 10.0), "epsilon": (0.01, 0.1)},
 }
 
-# Small ensembles, for a first look at new data.
+# For a first look at new data: the smallest forests of the full space, and its smallest boosters
+# in a tenth of the rounds at ten times the rate. Every other setting has its full range.
 QUICK_SPACES: Spaces = {
-    FOREST: {"trees": (16, 24), "depth": (7, 8), "min_leaf": (4, 8), "features": ("onethird",)},
-    BOOSTER: {"trees": (10, 14), "depth": (3, 4), "rate": (0.4, 0.6), "min_leaf": (8,)},
+    FOREST: {**FULL_SPACES[FOREST], "trees": (200,), "depth": (10,)},
+    BOOSTER: {**FULL_SPACES[BOOSTER], "rounds": (50,), "depth": (3,), "rate": (0.1, 0.2)},
     SVR: FULL_SPACES[SVR],
 }
 
@@ -90,6 +100,9 @@ class StudySettings:
     output_dir: str
     cleaning: CleaningRules = field(default_factory=CleaningRules)
     training: TrainingSettings = field(default_factory=TrainingSettings)
+    # For CSV files too large for one task; see `read_raw_listings`.
+    split_csv: bool = False
+    max_levels: int = MAX_LEVELS
 
     @classmethod
     def from_file(cls, path: str) -> "StudySettings":

@@ -26,7 +26,7 @@ from tests.support import assert_rows, rows_of
 MODEL_NAMES = {FOREST, BOOSTER, SVR, ENSEMBLE}
 SMALL_PARAMS = {
     FOREST: {"trees": 30, "depth": 5, "features": "all"},
-    BOOSTER: {"trees": 4, "depth": 3, "rate": 0.6},
+    BOOSTER: {"rounds": 4, "depth": 3, "rate": 0.6},
     SVR: {"c": 1.0, "epsilon": 0.01},
 }
 
@@ -96,28 +96,11 @@ def test_test_labels_and_storage_order_influence_nothing(planted, data, fitted):
     assert_rows(after, rows_of(before))
 
 
-def test_groves_add_up_to_one_forest(data, fitted):
-    *groves, _ = fitted[FOREST].stages
-    trees = [tree for grove in groves for tree in grove.trees]
-    assert len(groves) == 2 and len(trees) == 30
-    row = regressors.predict(data.train, [fitted[FOREST]]).first()
-    votes = [tree.predict(row.features) for tree in trees]
-    assert len(set(votes)) == 30 and row[FOREST] == pytest.approx(np.mean(votes))
-
-
-def test_each_boosted_tree_adds_its_rate_of_the_residual(spark):
-    rows = [([float(a), float(b)], 10.0 * a + b) for a in (0, 1) for b in (0, 1)]
-    table = spark.createDataFrame(rows, "x array<double>, label double")
-    train = table.withColumn("features", array_to_vector("x"))
-    booster = regressors.fit_booster(train, trees=2, depth=1, rate=0.2)
-    errors = regressors.predict(train, [booster]).selectExpr(f"abs(label - {BOOSTER})")
-    assert_rows(errors, [(0.5 * 0.8,)] * 4)
-
-
 def test_every_setting_of_the_full_search_is_accepted(data):
     for family, space in FULL_SPACES.items():
         (params,) = search.draw_candidates(space, 1, seed=0)
-        regressors.fit_family(data.train, family, params | ({} if family == SVR else {"trees": 2}))
+        fewer = dict.fromkeys(params.keys() & {"trees", "rounds"}, 2)
+        regressors.fit_family(data.train, family, params | fewer)
     with pytest.raises(TypeError, match="gamma"):
         regressors.fit_family(data.train, BOOSTER, {"gamma": 1})
 
@@ -151,6 +134,18 @@ def test_support_vector_sums_may_be_merged_in_two_steps(data, monkeypatch):
     assert merged.weights == pytest.approx(direct.weights, abs=1e-9)
 
 
+def test_a_few_wild_labels_do_not_end_a_support_vector_fit_early(spark):
+    rows = spark.range(0, 300, 1, 1).selectExpr("array(id / 300) x", "if(id < 3, 6e6, id / 150) label")
+    (found,) = solve(rows.withColumn("features", array_to_vector("x")), [Problem(1.0, 0.01)])
+    assert (*found.weights, found.intercept) == pytest.approx((2, 0), abs=0.03)
+
+
+def test_an_unconverged_support_vector_fit_is_an_error(data, monkeypatch):
+    monkeypatch.setattr(svr_solver, "MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="converge"):
+        solve(data.train, [Problem()])
+
+
 def test_candidates_are_drawn_without_replacement():
     drawn = search.draw_candidates(FULL_SPACES[FOREST], 20, seed=42)
     assert len({json.dumps(params) for params in drawn}) == 20
@@ -159,10 +154,15 @@ def test_candidates_are_drawn_without_replacement():
 
 
 def test_the_search_prefers_and_refits_the_better_candidate(data):
-    spaces = {FOREST: {"depth": (1, 5), "trees": (5,)}, SVR: {"c": (1e-6, 1), "epsilon": (0.01,)}}
+    spaces = {
+        FOREST: {"depth": (1, 5), "trees": (5,)},
+        BOOSTER: {"l2": (1e6, 1), "rounds": (3,)},
+        SVR: {"c": (1e-6, 1), "epsilon": (0.01,)},
+    }
     settings = TrainingSettings(spaces=spaces, folds=3)
     found = search.random_search(data.train, settings)
     assert (found[FOREST].best_params["depth"], found[SVR].best_params["c"]) == (5, 1)
+    assert found[BOOSTER].best_params["l2"] == 1
     for family, result in found.items():
         direct = regressors.fit_family(data.train, family, result.best_params)
         searched, plain = (regressors.predict(data.train, [r]) for r in (result.best, direct))
@@ -174,16 +174,19 @@ def test_the_search_prefers_and_refits_the_better_candidate(data):
 def test_models_of_the_unlogged_price_learn_without_the_unit_price(spark, tmp_path, medium_tables):
     raw = spark.read.parquet(f"{medium_tables}/raw_listings.parquet")
     # The recipe reads prices in đồng as triệu, and a few such labels outweigh all the others.
-    matrix = build_model_matrix(reconcile_listings(raw).table.where("gia < 15"))
+    matrix = build_model_matrix(reconcile_listings(raw).table)
     spaces = {f: {key: [value] for key, value in SMALL_PARAMS[f].items()} for f in SMALL_PARAMS}
-    comparison = train_on_matrix(matrix, str(tmp_path), TrainingSettings(spaces=spaces, folds=2))
+    settings = TrainingSettings(spaces=spaces, folds=2)
+    comparison = train_on_matrix(matrix, str(tmp_path), settings, screen_prices=True)
     assert "num__gia_m2" not in comparison.data.features
     assert all(0.3 < row.r2_test < 0.9 for row in comparison.metrics.collect())
 
     encoding = store.load_model(spark, f"{tmp_path}/models", "encoding")
     best = store.load_model(spark, f"{tmp_path}/models", store.BEST_OVERALL)
     priced = best.transform(encoding.transform(matrix.listings)).where("prediction IS NOT NULL")
-    assert priced.count() == matrix.listings.count() == comparison.metrics.first().n_rows
+    assert priced.count() == matrix.listings.count()
+    ordinary = matrix.listings.where("gia BETWEEN 0.8 AND 10").count()
+    assert comparison.metrics.select("n_rows", "n_extreme").first() == (ordinary, 0)
 
 
 def test_the_store_replaces_by_name_and_knows_only_what_was_saved(spark, tmp_path, data, fitted):

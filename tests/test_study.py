@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from flatwise.__main__ import main
+from flatwise.functions.prices import TY
 from flatwise.models.store import load_model
+from flatwise.operators.extract import extract_listing_fields
 from flatwise.plans.exploration import report_tables
 from flatwise.plans.scoring import PRICE_MODEL
 from flatwise.plans.study import run_study
@@ -20,12 +22,13 @@ from flatwise.settings import FOREST, SVR, StudySettings, TrainingSettings
 from flatwise.streaming.feed import read_feed
 from flatwise.streaming.outputs import AppendedTable, catch_up
 from flatwise.streaming.views import price_estimates
+from tests.brute_force import rmse
 from tests.support import assert_rows, duck, rows_of
 
 TINY_SEARCH = {
     "spaces": {
         "RandomForest": {"trees": [10], "depth": [4, 5], "features": ["all"]},
-        "BoostedTrees": {"trees": [3], "depth": [2, 3], "rate": [0.6]},
+        "BoostedTrees": {"rounds": [3], "depth": [2, 3], "rate": [0.6]},
         "SVR": {"c": [0.1, 1], "epsilon": [0.1]},
     },
     "folds": 2,
@@ -129,6 +132,26 @@ def test_estimates_for_new_crawls_beat_the_mean(spark, small_tables, query):
     assert ((actual - predicted) ** 2).sum() < ((actual - mean_label) ** 2).sum()
 
 
+def test_monitoring_equals_the_errors_of_the_scored_crawls(spark, small_tables):
+    crawls = spark.read.parquet(f"{small_tables}/listing_feed.parquet")
+    stated = extract_listing_fields(crawls, TY, price=("gia", "price"))
+    stated = stated.selectExpr("crawl_id", "unix_seconds(crawled_at) AS at", "price", "quan")
+    scored = modelling.score_new_listings(spark, small_tables).join(stated.distinct(), "crawl_id")
+    used = scored.toPandas().dropna().query("0.8 <= price <= 10")
+    # The baseline is the mean of the whole model table, so no row of it was held out.
+    mean_label = duck(small_tables, recipes_sql.MODEL_TABLE).to_pandas().gia.mean()
+
+    expected = []
+    months = pd.to_datetime(used["at"], unit="s").dt.date.map(lambda day: day.replace(day=1))
+    for key, rows in used.groupby([months, "quan"]):
+        actual, predicted = np.log1p(rows.price), rows.predicted_log
+        mape = 100 * (rows.predicted_ty / rows.price - 1).abs().mean()
+        errors = ((actual - predicted).abs().mean(), rmse(actual - predicted), mape)
+        figures = (actual.mean(), predicted.mean(), *errors, rmse(actual - mean_label))
+        expected.append((*key, len(rows), *map(float, figures)))
+    assert_rows(modelling.monitor_price_model(spark, small_tables), expected)
+
+
 def test_the_command_line_stops_on_empty_input(spark, tmp_path):
     (tmp_path / "raw.json").write_text("[]")
     settings = {"input_path": f"{tmp_path}/raw.json", "output_dir": f"{tmp_path}/output"}
