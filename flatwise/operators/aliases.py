@@ -2,6 +2,7 @@
 
 The table has `phrase_no`, `phrase` and `district`. Its phrases follow the default dictionary in
 the order of their numbers; one that is already known keeps its place and takes the new district.
+Of the table's own rows with one phrase, that with the lowest number counts.
 """
 
 from pyspark.sql import DataFrame
@@ -26,7 +27,8 @@ def _merged_dictionary(additions: DataFrame, defaults: Aliases) -> DataFrame:
     entries = known.unionByName(additions.withColumn("origin", F.lit(1)))
     rank = F.struct("origin", "phrase_no")
     return entries.groupBy("phrase").agg(
-        F.min(rank).alias("rank"), F.max_by("district", rank).alias("district")
+        F.min(rank).alias("rank"),
+        F.expr("min_by(district, struct(-origin, phrase_no)) AS district"),
     )
 
 
@@ -73,7 +75,9 @@ def add_district_with_aliases(
     additions = additions.select("phrase_no", "phrase", "district")
     small = fetch_if_small(additions)
     if small is not None:
-        own = {phrase: district for _, phrase, district in sorted(small.collect())}
+        own = {}
+        for _, phrase, district in sorted(small.collect()):
+            own.setdefault(phrase, district)
         return df.withColumn(output, district_by_waterfall(address, {**defaults, **own}))
 
     keyed = df.withColumn("_address", fingerprint([address]))

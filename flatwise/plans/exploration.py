@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from flatwise.functions.measures import area_per_bedroom, clip_upper, price_segment
 from flatwise.functions.prices import TRIEU_PER_TY
-from flatwise.operators.table import count_where, melt_numbers, nonfinite_to_null
+from flatwise.operators.table import count_where, existing_columns, melt_numbers, nonfinite_to_null
 from flatwise.runtime.parallel import run_concurrently
-from flatwise.schema import CATEGORIES, ROOM_COLUMNS
+from flatwise.runtime.storage import cached
+from flatwise.schema import CATEGORIES, MEASURES, ROOM_COLUMNS
 from flatwise.sources.sinks import write_csv
 from flatwise.stats import correlation, frequencies, hypothesis, profile, shape
 
@@ -122,12 +123,13 @@ def report_tables(listings: DataFrame) -> dict[str, Callable[[], DataFrame]]:
 def write_report(listings: DataFrame, report_dir: str) -> None:
     """Write every table of the study as `<name>.csv`.
 
-    The tables are computed side by side, each by aggregating the few columns that it needs, so
-    `listings` should be a stored table.
+    `listings` is read once, into Spark's columnar cache. The tables are then computed side by side,
+    each by aggregating the few cached columns that it needs.
     """
 
     def write(name: str, compute: Callable[[], DataFrame]) -> None:
         write_csv(compute(), f"{report_dir}/{name}.csv")
 
-    writes = (partial(write, *table) for table in report_tables(listings).items())
-    run_concurrently(listings.sparkSession, writes)
+    with cached(listings.select(*existing_columns(listings, (*MEASURES, *CATEGORIES)))) as rows:
+        writes = (partial(write, *table) for table in report_tables(rows).items())
+        run_concurrently(listings.sparkSession, writes)

@@ -1,6 +1,7 @@
 """Ready-made jobs over a folder of Parquet tables.
 
-Each takes `(spark, data_dir)` and returns a DataFrame. Whatever it writes goes to a new folder
-on shared storage, whose path is logged. A module's `_sql` twin states the same results in DuckDB
-SQL, which the tests compare with.
+Each takes `(spark, data_dir)` and returns a DataFrame. With `spark.flatwise.outputDir` set, it
+writes to the folder of its name there, replacing its earlier output or resuming its stream.
+Otherwise it writes to a new scratch folder, whose path is logged. A module's `_sql` twin states
+the same results in DuckDB SQL, which the tests compare with.
 """

@@ -33,12 +33,13 @@ def normalize_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listing's asking price in triệu and in tỷ."""
-    return _texts(spark, data_dir, "gia").select(
+    """Each listing's asking price in triệu and in tỷ; both are null if either overflows."""
+    parsed = _texts(spark, data_dir, "gia").select(
         LISTING_ID,
         prices.parse_price("gia", prices.TRIEU).alias("gia_trieu"),
         prices.parse_price("gia", prices.TY).alias("gia_ty"),
     )
+    return parsed.withColumn("gia_ty", F.when(F.isnotnull("gia_trieu"), F.col("gia_ty")))
 
 
 def normalize_unit_price(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ FROM raw_listings
 """
 
 PRICES = f"""
-SELECT listing_id, {sql.price("gia", 1)} AS gia_trieu, {sql.price("gia")} AS gia_ty
+SELECT listing_id, {sql.price("gia", 1)} AS gia_trieu,
+    if(gia_trieu IS NULL, NULL, {sql.price("gia")}) AS gia_ty
 FROM raw_listings
 """
 

@@ -8,6 +8,8 @@ from flatwise.runtime.storage import scratch_path
 
 logger = logging.getLogger(__name__)
 
+OUTPUT_SETTING = "spark.flatwise.outputDir"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """The path of a named table in the data folder."""
@@ -20,7 +22,8 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def output_dir(spark: SparkSession, job: str) -> str:
-    """A new folder for the files of one run of a job."""
-    path = scratch_path(spark, job)
+    """The job's folder under the session's output root; without one, a new scratch folder."""
+    root = spark.conf.get(OUTPUT_SETTING, None)
+    path = f"{root.rstrip('/')}/{job}" if root else scratch_path(spark, job)
     logger.info("%s writes to %s", job, path)
     return path

@@ -1,6 +1,7 @@
 """Intermediate results that survive the loss of executors.
 
 Everything here is kept in the shared folder that the cluster names in `spark.checkpoint.dir`.
+Each application has a subfolder of its own, which is needed only until the application ends.
 """
 
 import functools

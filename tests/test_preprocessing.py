@@ -1,14 +1,12 @@
 """Table operators, imputation, outliers, scalers and encoders on small tables."""
 
 import math
-from datetime import date
 
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
-from flatwise.functions.text import map_values
 from flatwise.models.store import load_model, save_model
 from flatwise.operators import extract, isolation_forest, label_codes, outliers, repair, table
 from flatwise.operators.impute import Imputer, impute
@@ -33,33 +31,19 @@ def in_order(df, name="x"):
     return [row[name] for row in sorted(df.collect(), key=lambda row: row["id"])]
 
 
-def test_operators_chain_on_a_table_that_is_not_about_flats(spark):
-    # Made-up staff records.
-    staff = spark.createDataFrame(
-        [
-            (20, 400, "Huế", "2022-05-09", "low"),
-            (32, 520, "Vinh", "2021-11-30", "high"),
-            (None, 460, "Cà Mau", "soon", " mid"),
-            (26, 490, None, "2022-07-04", "high"),
-            (72, 9000, "Huế", "2020-02-29", "low"),
-        ],
-        "age int, pay long, town string, hired string, grade string",
-    )
-    dated = extract.add_date_parts(staff, ["hired"])
-    filled = impute(dated, {"age": "mean", "town": "mode"})
-    graded = filled.withColumn("grade", map_values("grade", {"low": 1, "mid": 2, "high": 3}))
-    kept = outliers.remove_outliers(graded, ["pay", "town", "absent"]).kept
-    steps = [Scaler(columns=["age", "pay"], method="minmax"), OneHotEncoder(columns=["town"])]
-    result = Pipeline(stages=steps).fit(kept).transform(kept)
-    assert_rows(
-        result.select("age", "pay", "hired", "hired_month", "grade", "town_Huế", "town_Vinh"),
-        [
-            (0.0, 0.0, date(2022, 5, 9), 5, 1, True, False),
-            (12 / 17.5, 1.0, date(2021, 11, 30), 11, 3, False, True),
-            (1.0, 0.5, None, None, 2, False, False),
-            (6 / 17.5, 0.75, date(2022, 7, 4), 7, 3, True, False),
-        ],
-    )
+def test_what_one_season_teaches_is_applied_unchanged_to_the_next(spark):
+    # Made-up river gauge readings: a dry season to learn from, and a flood to apply it to.
+    schema = "depth double, gauge string"
+    dry = spark.createDataFrame([(1.0, "weir"), (3.0, "weir"), (1.0, "ford"), (3.0, "mill")], schema)
+    flood = spark.createDataFrame([(12.0, "mill"), (math.inf, "ford"), (0.5, "new bridge")], schema)
+    steps = [
+        Imputer(strategies={"depth": "median"}),
+        Scaler(columns=["depth"], method="standard"),
+        OneHotEncoder(columns=["gauge"], drop_first=False, indicator_type="int"),
+    ]
+    found = Pipeline(stages=steps).fit(dry).transform(flood)
+    assert found.columns == ["depth", "gauge_ford", "gauge_mill", "gauge_weir"]
+    assert_rows(found, [(10.0, 0, 1, 0), (0.0, 1, 0, 0), (-1.5, 0, 0, 0)])
 
 
 def test_messy_figures_are_parsed_and_then_filled(spark):
