@@ -16,10 +16,10 @@ def follow(rows: DataFrame, name: str, roots: DataFrame) -> DataFrame:
 
 
 def _flatten(trees: DataFrame) -> DataFrame:
-    """Point every node straight at the root of its tree. Each pass halves the depth."""
+    """Point every node straight at the root of its tree. Each pass leaves a third of the depth."""
     while True:
-        jumped = follow(trees.withColumn("parent", F.col("root")), "root", trees)
-        jumped = stage(jumped, "trees")
+        once = follow(trees, "root", trees).withColumn("parent", F.col("root"))
+        jumped = stage(follow(once, "root", trees), "trees")
         trees = jumped.select("node", "root")
         if jumped.where("root != parent").isEmpty():
             return trees

@@ -53,7 +53,8 @@ def _words(line: str) -> Column:
 
 def _fingerprints(lines: DataFrame) -> DataFrame:
     """The `place`, `simhash` and `form` of every line with words; equal lines share the last two."""
-    flat = lines.select("place.document.*", "place.line_no", _words("line").alias("words"))
+    hashes = F.transform(_words("line"), lambda word: F.xxhash64(word))
+    flat = lines.select("place.document.*", "place.line_no", hashes.alias("words"))
     flat = flat.withColumn("form", F.xxhash64("words"))
     return simhashes(flat, ["id", "text_hash", "line_no", "form"], F.col("words")).selectExpr(
         "struct(struct(id, text_hash) AS document, line_no) AS place", "simhash", "form"
@@ -67,9 +68,9 @@ def _symbols(words: Column) -> Column:
     return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
 
 
-def _verified(pairs: DataFrame, min_similarity: float) -> DataFrame:
-    """The places of the pairs of a `left` and a `right` wording that are few enough edits apart."""
-    left, right = F.col("left.symbols"), F.col("right.symbols")
+def _close(one: str, other: str, min_similarity: float) -> Column:
+    """Whether two wordings are few enough edits apart."""
+    left, right = F.col(one).symbols, F.col(other).symbols
     longer = F.greatest(F.length(left), F.length(right))
     allowed = F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
 
@@ -79,60 +80,64 @@ def _verified(pairs: DataFrame, min_similarity: float) -> DataFrame:
 
     at_most = F.aggregate(F.sequence(F.lit(1), longer, F.lit(_PIECE_WORDS)), F.lit(0), add_piece)
     within_limit = F.call_function("levenshtein", left, right, allowed) >= 0
-    close = F.when((longer > _PIECE_WORDS) & (at_most <= allowed), True).otherwise(within_limit)
-    return pairs.where(close).selectExpr("left.place AS left", "right.place AS right")
+    return F.when((longer > _PIECE_WORDS) & (at_most <= allowed), True).otherwise(within_limit)
 
 
-def _across(neighbours: DataFrame, table: DataFrame, value: Column | str) -> DataFrame:
-    """Replace the `left` and `right` fingerprint of each pair by the values `table` has for it."""
+def _across(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """Replace the `left` and `right` key of each pair by its values in a table of keys and values."""
     for side in ("left", "right"):
-        values = table.select("simhash", value).toDF(side, "value")
-        neighbours = neighbours.join(values, side).withColumn(side, F.col("value")).drop("value")
-    return neighbours
+        joined = pairs.join(values.toDF(side, "value"), side)
+        pairs = joined.withColumn(side, F.col("value")).drop("value")
+    return pairs
 
 
-def _fuzzy_groups(wordings: DataFrame, near: DataFrame, min_similarity: float) -> DataFrame:
-    """The connected components of the distinct `wording`s, each a `place` and its `symbols`.
+def _links(wordings: DataFrame, near: DataFrame, min_similarity: float) -> DataFrame:
+    """Enough links to connect the distinct `wording`s, each a `place` and its `symbols`.
 
-    Wordings are first tried against the lead of their fingerprint, and leads against each other.
-    That connects a large family in linear time. Only wordings that this leaves in different
-    groups are then compared one by one, so no link is missed.
+    A fingerprint's first wording speaks for all its wordings that are close to it, and any other
+    for itself. Speakers are compared first, which connects a large family in linear time. Only if
+    two speakers are not close are their wordings compared one by one, so no connection is missed.
     """
     leads = stage(wordings.groupBy("simhash").agg(F.min("wording").alias("lead")), "leads")
-    led = wordings.join(leads, "simhash")
-    with_lead = led.where("wording != lead").selectExpr("lead AS left", "wording AS right")
-    first_pairs = with_lead.unionByName(_across(near, leads, "lead"))
-    roots = connected_components(_verified(first_pairs, min_similarity))
-
-    grouped = follow(wordings.withColumn("root", F.col("wording.place")), "root", roots)
-    grouped = stage(grouped.withColumn("cell", F.struct("simhash", "root")), "groups")
-    itself = leads.selectExpr("simhash AS left", "simhash AS right")
-    pairs = _across(near.unionByName(itself), grouped.select("simhash", "cell").distinct(), "cell")
-    apart = pairs.where("left < right AND left.root != right.root")
-    by_cell = grouped.selectExpr("cell AS simhash", "wording")
-    later = stage(_verified(_across(apart, by_cell, "wording"), min_similarity), "links")
-    if later.isEmpty():
-        return roots
-    return connected_components(later.unionByName(roots.selectExpr("root AS left", "node AS right")))
+    follows_lead = (F.col("wording") == F.col("lead")) | _close("wording", "lead", min_similarity)
+    speaker = F.when(follows_lead, F.col("lead.place")).otherwise(F.col("wording.place"))
+    members = wordings.join(leads, "simhash").select("simhash", "wording", speaker.alias("speaker"))
+    members = stage(members, "wordings")
+
+    itself = leads.selectExpr("simhash AS left", "simhash AS right", "true AS same")
+    neighbours = near.withColumn("same", F.lit(False)).unionByName(itself)
+    speakers = members.where("wording.place = speaker").select("simhash", "wording")
+    close = _close("left", "right", min_similarity)
+    places = F.col("left.place").alias("left"), F.col("right.place").alias("right")
+    tried = _across(neighbours, speakers).where("NOT same OR left.place < right.place")
+    tried = stage(tried.withColumn("close", close).select(*places, "close"), "speakers")
+
+    one_by_one = _across(tried.where("NOT close"), members.select("speaker", "wording"))
+    return (
+        members.selectExpr("speaker AS left", "wording.place AS right")
+        .unionByName(tried.where("close").drop("close"))
+        .unionByName(one_by_one.where(close).select(*places))
+    )
 
 
 def _repeats(lines: DataFrame, rules: LineSimilarity) -> DataFrame:
     """The `place` of every line that must go, and the `first` place of its group."""
     occurrences = stage(_fingerprints(lines), "lines")
-    counts = stage(occurrences.groupBy("simhash").count(), "fingerprints")
+    tallies = map(F.expr, ("count(*) > 1 AS recurs", "min(form) < max(form) AS varies"))
+    counts = stage(occurrences.groupBy("simhash").agg(*tallies), "fingerprints")
     near = stage(near_pairs(counts, rules.max_distance), "near")
     has_neighbour = near.select(F.explode(F.array("left", "right")).alias("simhash"))
 
-    suspects = Sieve(counts.where("count > 1").select("simhash").union(has_neighbour))
+    suspects = Sieve(counts.where("recurs").select("simhash").union(has_neighbour))
     suspects = suspects.passing(occurrences)
     forms = stage(suspects.groupBy("simhash", "form").agg(F.min("place").alias("place")), "forms")
-    has_rival = forms.groupBy("simhash").count().where("count > 1").select("simhash")
+    has_rival = counts.where("varies").select("simhash")
     contested = stage(forms.join(has_rival.union(has_neighbour), "simhash", "left_semi"), "forms")
 
     wording = F.struct("place", _symbols(_words("line")).alias("symbols")).alias("wording")
     spelled = Sieve(contested.select("place")).passing(lines).select("place", wording)
     wordings = stage(spelled.join(contested, "place").select("simhash", "wording"), "wordings")
-    roots = _fuzzy_groups(wordings, near, rules.min_similarity)
+    roots = connected_components(_links(wordings, near, rules.min_similarity))
 
     # With the firsts stored, adaptive execution can split the join for a very common line.
     firsts = stage(follow(forms.withColumnRenamed("place", "first"), "first", roots), "firsts")

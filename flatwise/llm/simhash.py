@@ -1,4 +1,4 @@
-"""64-bit SimHash (Charikar, 2002), and the search for fingerprints that differ in few bits."""
+"""SimHash (Charikar, 2002), and the search for fingerprints that differ in few bits."""
 
 import math
 from collections.abc import Sequence
@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from flatwise.functions.columns import constant
 from flatwise.runtime.storage import stage
 
-BITS = 64
+# All the bits of a long but its sign, so that no sum overflows.
+BITS = 63
+_NARROW_LANE = 3
+_WIDE_LANE = 21
 
 # Shuffling a fingerprint costs about as much as this many comparisons of two.
 SHUFFLE_COST = 150
@@ -18,28 +21,43 @@ SHUFFLE_COST = 150
 STRIP_FINGERPRINTS = 4096
 
 
+def _lanes(value: int, width: int) -> int:
+    """`value` repeated every `width` bits."""
+    return sum(value << shift for shift in range(0, BITS, width))
+
+
 def simhashes(rows: DataFrame, keys: Sequence[str], features: Column) -> DataFrame:
-    """The `simhash` of the distinct `features` of each row; rows without features are left out.
+    """The `simhash` of each row's distinct hashed `features`; rows without any are left out.
 
-    Rows that are equal in `keys` must have equal features, and give one result. Each sum counts
-    the votes for two bits, in its lower and upper half, and is complete before the shuffle.
+    Rows that are equal in `keys` must have equal features, two million at most in all, and give
+    one result. Many bits' votes are counted by one addition, each in its own lane of a long: first
+    for seven features at a time in narrow lanes, and then for the whole row in wide ones.
     """
-    hashes = F.array_distinct(F.transform(features, lambda feature: F.xxhash64(feature)))
-    half = BITS // 2
-    votes = (
-        F.expr(f"sum(shiftrightunsigned(feature, {bit}) & {1 << half | 1}) AS votes_{bit}")
-        for bit in range(half)
+    batch = (1 << _NARROW_LANE) - 1
+    hashes = (f"coalesce(get(features, at + {n}), 0) AS hash_{n}" for n in range(batch))
+    narrow = (
+        " + ".join(f"(hash_{n} >> {bit} & {_lanes(1, _NARROW_LANE)})" for n in range(batch))
+        + f" AS narrow_{bit}"
+        for bit in range(_NARROW_LANE)
     )
-    majorities = (
-        f"shiftleft(bigint(2 * (shiftright(votes_{bit % half}, {bit // half * half})"
-        f" & {(1 << half) - 1}) > voters), {bit})"
-        for bit in range(BITS)
+    wide = (
+        f"sum(narrow_{bit % _NARROW_LANE} >> {bit - bit % _NARROW_LANE}"
+        f" & {_lanes(batch, _WIDE_LANE)}) AS votes_{bit}"
+        for bit in range(_WIDE_LANE)
     )
+    # With this much added, a lane's top bit is set just if more than half of the votes were for 1.
+    top, ones = _WIDE_LANE - 1, _lanes(1, _WIDE_LANE)
+    lift = f"({(1 << top) - 1} - sum(voters) div 2) * {ones} AS lift"
+    majorities = (f"((votes_{bit} + lift >> {top} & {ones}) << {bit})" for bit in range(_WIDE_LANE))
+    starts = f"explode(sequence(0, nullif(size(features), 0) - 1, {batch})) AS at"
     return (
-        rows.select(*keys, F.explode(hashes).alias("feature"))
+        rows.select(*keys, F.array_distinct(features).alias("features"))
+        .selectExpr("*", starts)
+        .selectExpr(*keys, f"least(size(features) - at, {batch}) AS voters", *hashes)
+        .selectExpr(*keys, "voters", *narrow)
         .groupBy(*keys)
-        .agg(F.count("*").alias("voters"), *votes)
-        .select(*keys, F.expr(" | ".join(majorities)).alias("simhash"))
+        .agg(F.expr(lift), *map(F.expr, wide))
+        .selectExpr(*keys, f"{' | '.join(majorities)} AS simhash")
     )
 
 
@@ -58,8 +76,7 @@ def pigeonhole_masks(max_distance: int, n_fingerprints: int) -> list[int]:
     intact = min(range(1, BITS - max_distance + 1), key=cost)
     n_blocks = max_distance + intact
     blocks = [sum(1 << bit for bit in range(first, BITS, n_blocks)) for first in range(n_blocks)]
-    unsigned = map(sum, combinations(blocks, intact))
-    return [int.from_bytes(mask.to_bytes(BITS // 8), signed=True) for mask in unsigned]
+    return [sum(chosen) for chosen in combinations(blocks, intact)]
 
 
 def near_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:

@@ -36,7 +36,7 @@ ROWS = [
 
 def fingerprint(normal):
     hashes = {xxh64_intdigest(word.encode(), SPARK_HASH_SEED) for word in normal}
-    return sum((2 * sum(h >> bit & 1 for h in hashes) > len(hashes)) << bit for bit in range(64))
+    return sum((2 * sum(h >> bit & 1 for h in hashes) > len(hashes)) << bit for bit in range(63))
 
 
 def edit_distance(a, b):
@@ -95,14 +95,14 @@ def test_very_long_lines_are_compared_whole_and_traced_to_the_first(spark):
 @pytest.mark.parametrize("n_fingerprints", [0, 10**8, 10**12])
 def test_any_three_bits_miss_one_mask_at_every_size(n_fingerprints):
     masks = simhash.pigeonhole_masks(3, n_fingerprints)
-    assert n_fingerprints / 2 ** min((mask % 2**64).bit_count() for mask in masks) < 1000
-    for bits in combinations([1 << bit for bit in range(64)], 3):
+    assert n_fingerprints / 2 ** min(mask.bit_count() for mask in masks) < 1000
+    for bits in combinations([1 << bit for bit in range(63)], 3):
         assert any(not mask & sum(bits) for mask in masks)
 
 
 def test_crowded_buckets_are_tiled_without_losing_a_pair(spark, monkeypatch):
     monkeypatch.setattr(simhash, "STRIP_FINGERPRINTS", 16)
-    prints = sorted(-n for n in random.Random(0).sample(range(1, 1 << 12), 150))
+    prints = sorted(random.Random(0).sample(range(1 << 12), 150))
     found = simhash.near_pairs(spark.createDataFrame([(n,) for n in prints], "simhash long"), 3)
     assert_rows(found, [(a, b) for a, b in combinations(prints, 2) if (a ^ b).bit_count() <= 3])
 
