@@ -132,11 +132,11 @@ def _repeats(lines: DataFrame, rules: LineSimilarity) -> DataFrame:
     suspects = suspects.passing(occurrences)
     forms = stage(suspects.groupBy("simhash", "form").agg(F.min("place").alias("place")), "forms")
     has_rival = counts.where("varies").select("simhash")
-    contested = stage(forms.join(has_rival.union(has_neighbour), "simhash", "left_semi"), "forms")
+    contested = forms.join(has_rival.union(has_neighbour), "simhash", "left_semi")
 
     wording = F.struct("place", _symbols(_words("line")).alias("symbols")).alias("wording")
     spelled = Sieve(contested.select("place")).passing(lines).select("place", wording)
-    wordings = stage(spelled.join(contested, "place").select("simhash", "wording"), "wordings")
+    wordings = stage(spelled.join(forms, "place").select("simhash", "wording"), "wordings")
     roots = connected_components(_links(wordings, near, rules.min_similarity))
 
     # With the firsts stored, adaptive execution can split the join for a very common line.

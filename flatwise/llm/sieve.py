@@ -22,7 +22,7 @@ class Sieve:
         word = F.shiftright(bit, 6)
         flag = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
         words = keys.groupBy(word.alias("_word")).agg(F.bit_or(flag).alias("_flags"))
-        self._words = F.broadcast(stage(words, "sieve"))
+        self._words = F.broadcast(stage(words.repartition(1), "sieve"))
         self._is_set: Column = (word == F.col("_word")) & (F.col("_flags").bitwiseAND(flag) != 0)
 
     def passing(self, rows: DataFrame) -> DataFrame:
