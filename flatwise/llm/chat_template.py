@@ -31,7 +31,7 @@ class ChatTemplate:
         controls = self._controls
         others = "".join(control[1:] for control in controls) + "0123456789;"
         if not all(control and control[0] not in others + "&" for control in controls[1:]):
-            raise ValueError("A control string must start with a character found nowhere else in them")
+            raise ValueError("A control string's first character cannot also be inside one")
         if "&" in others:
             raise ValueError("A control string cannot hold '&', which escapes them")
 
@@ -70,5 +70,6 @@ class ChatTemplate:
     def texts_under(self, formatted: Column, spans: Column) -> Column:
         """The unescaped text from `start` to `end` of each span."""
         return F.transform(
-            spans, lambda span: self.unescape(formatted.substr(span.start + 1, span.end - span.start))
+            spans,
+            lambda span: self.unescape(formatted.substr(span.start + 1, span.end - span.start)),
         )

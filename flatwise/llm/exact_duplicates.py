@@ -17,7 +17,7 @@ def _shared(probes: DataFrame, *keys: str) -> Sieve:
 
 
 def _with_digests(texts: DataFrame, fold_case: bool) -> DataFrame:
-    """Replace `text` by its SHA-256 `digest`, or by null if length and prefix already set it apart."""
+    """Replace `text` by its SHA-256 `digest`, or by null if length and prefix set it apart."""
 
     def normal(text: Column) -> Column:
         return ascii_lower(text) if fold_case else text
@@ -73,4 +73,5 @@ def drop_exact_duplicates(
     """The rows that `exact_duplicates` keeps, with all their columns."""
     key = document_key(id_column, text_column)
     texts = docs.select(key, column(text_column).alias("text"))
-    return keep_chosen(docs, exact_duplicates(texts, fold_case=fold_case, id_column="document"), key)
+    verdicts = exact_duplicates(texts, fold_case=fold_case, id_column="document")
+    return keep_chosen(docs, verdicts, key)

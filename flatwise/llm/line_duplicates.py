@@ -1,7 +1,7 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
 A line is normalised to its words, which are runs of letters and digits, in lower case. Two lines
-are linked when the SimHashes of their distinct words differ in few bits and few edits of whole words
+are linked when the SimHashes of their distinct words differ in few bits and few edits of words
 turn one into the other. Of each connected group only the first occurrence stays.
 
 An occurrence is known by its `place`: its document and its line number.
@@ -52,7 +52,7 @@ def _words(line: str) -> Column:
 
 
 def _fingerprints(lines: DataFrame) -> DataFrame:
-    """The `place`, `simhash` and `form` of every line with words; equal lines share the last two."""
+    """The `place`, `simhash` and `form` of every line with words; `form` hashes all of it."""
     hashes = F.transform(_words("line"), lambda word: F.xxhash64(word))
     flat = lines.select("place.document.*", "place.line_no", hashes.alias("words"))
     flat = flat.withColumn("form", F.xxhash64("words"))
@@ -84,7 +84,7 @@ def _close(one: str, other: str, min_similarity: float) -> Column:
 
 
 def _across(pairs: DataFrame, values: DataFrame) -> DataFrame:
-    """Replace the `left` and `right` key of each pair by its values in a table of keys and values."""
+    """Replace the `left` and `right` key of each pair by what a two-column table has for it."""
     for side in ("left", "right"):
         joined = pairs.join(values.toDF(side, "value"), side)
         pairs = joined.withColumn(side, F.col("value")).drop("value")
@@ -151,7 +151,7 @@ def repeated_lines(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """The lines that `drop_repeated_lines` removes, numbered from 0, with those that stay for them."""
+    """The lines that `drop_repeated_lines` removes, numbered from 0, beside those that stay."""
     return _repeats(_lines(docs, id_column, text_column), rules).selectExpr(
         "place.document.id AS doc_id",
         "place.line_no",

@@ -100,7 +100,8 @@ def _links(texts: DataFrame, seats: DataFrame, rules: Similarity) -> DataFrame:
     """For each tile and each set with links in it: its `document`, its `hub` and `n_links`."""
     ratio, width = rules.ratio, shuffle_width(texts.sparkSession)
     tiles = seats.repartition(width, *_TILE).groupBy(*_TILE)
-    survivors = stage(tiles.applyInArrow(lambda tile: screen(tile, ratio), seats.schema), "screened")
+    screened = tiles.applyInArrow(lambda tile: screen(tile, ratio), seats.schema)
+    survivors = stage(screened, "screened")
 
     shingled = (
         Sieve(survivors.select("document"))
@@ -110,7 +111,8 @@ def _links(texts: DataFrame, seats: DataFrame, rules: Similarity) -> DataFrame:
     )
     earlier = Window.partitionBy("document").orderBy("block")
     earlier = F.collect_set("block").over(earlier.rangeBetween(Window.unboundedPreceding, -1))
-    loaded = survivors.withColumn("earlier_blocks", F.sort_array(earlier)).join(shingled, "document")
+    loaded = survivors.withColumn("earlier_blocks", F.sort_array(earlier))
+    loaded = loaded.join(shingled, "document")
 
     key = survivors.schema["document"].dataType
     schema = StructType().add("document", key).add("hub", key).add("n_links", LongType())

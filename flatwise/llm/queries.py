@@ -142,7 +142,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.length("payload").cast("long").alias("payload_bytes"),
         F.sha2("payload", 256).alias("payload_digest"),
     )
-    records = with_originals(stage(described, "pages"), "page_id", "payload_bytes", "payload_digest")
+    stored = stage(described, "pages")
+    records = with_originals(stored, "page_id", "payload_bytes", "payload_digest")
     return records.select(
         "page_id",
         F.coalesce("payload_bytes", "original.payload_bytes").alias("payload_bytes"),

@@ -75,6 +75,7 @@ ARCHIVED_PAGES = """
         FROM pages
     )
     SELECT page_id, payload_bytes, payload_digest,
-        if(revisits, 'revisit', 'response') AS record_type, if(revisits, original, NULL) AS refers_to
+        if(revisits, 'revisit', 'response') AS record_type,
+        if(revisits, original, NULL) AS refers_to
     FROM payloads
 """

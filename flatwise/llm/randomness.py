@@ -137,7 +137,8 @@ def discover_random(tokens: DataFrame, false_discovery_rate: float) -> DataFrame
         "sqrt(pow(symbol_score, 2) + class_chi_squared + pow(runs_score, 2) + pow(serial_score, 2))"
     )
     score = departure - ORDINARY_DEPARTURE * F.sqrt("length")
-    step = F.greatest(F.least(F.ceil(score * _STEPS_PER_UNIT), F.lit(_LAST_STEP)), F.lit(-_LAST_STEP))
+    limit = F.lit(_LAST_STEP)
+    step = F.greatest(F.least(F.ceil(score * _STEPS_PER_UNIT), limit), -limit)
     grid = (NormalDist().cdf(step / _STEPS_PER_UNIT) for step in range(-_LAST_STEP, _LAST_STEP + 1))
     tested = with_test_scores(tokens).select(
         *(name for name in tokens.columns if name != "token"),

@@ -5,7 +5,7 @@ are found by self-joins that double their reach, so a depth of d takes about log
 joins move ids only, and no tree is ever gathered in one task.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatwise.functions.columns import finite
@@ -30,7 +30,7 @@ def chain_turns(turns: DataFrame) -> DataFrame:
 def _keyed(messages: DataFrame) -> DataFrame:
     """The messages that have an id, with `node` and `parent` as keys across all conversations."""
 
-    def key(name: str):
+    def key(name: str) -> Column:
         same_type = F.col(name).cast(messages.schema["message_id"].dataType)
         return F.when(same_type.isNotNull(), F.struct("conv_id", same_type.alias("id")))
 
@@ -116,7 +116,9 @@ def format_reply_trees(
     keyed = _keyed(messages)
     version = F.struct("score", "parent")
     links = keyed.groupBy("node").agg(F.max(version).alias("best"))
-    links = links.selectExpr("node", "best.parent AS ancestor", "1L AS n_turns", "best.score AS total")
+    links = links.selectExpr(
+        "node", "best.parent AS ancestor", "1L AS n_turns", "best.score AS total"
+    )
     levels = _climb(stage(links, "ancestors"))
 
     said = keyed.groupBy("node").agg(F.max(F.struct(version, "role", "text")).alias("said"))

@@ -13,7 +13,7 @@ from flatwise.runtime.storage import stage
 
 @dataclass(frozen=True)
 class Shape:
-    """A kind of secret. The secret is `group` of the pattern, which must end where the match does."""
+    """A kind of secret. The secret is `group` of the pattern, which must end with the match."""
 
     kind: str
     pattern: str
@@ -25,7 +25,8 @@ class Shape:
 KNOWN_SHAPES = (
     Shape(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        "(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_chars=8,
     ),
@@ -58,7 +59,7 @@ def _matches(text: Column, shape: Shape) -> Column:
 
 
 def _located(texts: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
-    """The leftmost non-overlapping matches of each shape, with `start` and `end` of the `secret`."""
+    """Each shape's leftmost non-overlapping matches, with `start` and `end` of the `secret`."""
     matches = F.inline(F.concat(*(_matches(F.col("text"), shape) for shape in shapes)))
     end = F.sum("advance").over(Window.partitionBy("document", "kind").orderBy("number"))
     return (

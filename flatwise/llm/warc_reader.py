@@ -106,7 +106,7 @@ def _reassemble(segments: DataFrame) -> DataFrame:
     fault = (
         F.when(~in_sequence, "segments are missing or contradict each other")
         .when(F.col("total_length").isNull(), "the last segment is missing")
-        .when(F.col("total_length") != F.length("block"), "the segments have the wrong total length")
+        .when(F.expr("total_length != length(block)"), "the segments have the wrong total length")
     )
     content = decode("block", "first.record_type", "first.content_type", fault)
     return (

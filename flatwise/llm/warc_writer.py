@@ -116,7 +116,7 @@ def write_warc(
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     page = F.struct(column(id_column).alias("id"), column(url_column).alias("url"))
-    payloads = pages.select(page.alias("page"), text_of(html_column).cast("binary").alias("payload"))
+    payloads = pages.select(page, text_of(html_column).cast("binary")).toDF("page", "payload")
     digested = payloads.withColumn("digest", F.sha2("payload", 256))
     planned = _planned_records(digested, layout.min_revisit_bytes).select(
         F.col("page.id").cast("string").alias("page_id"),

@@ -7,7 +7,7 @@ from flatwise.llm.exact_duplicates import drop_exact_duplicates, exact_duplicate
 from tests.llm.corpora import ascii_lower, prose, table
 
 LONG = prose(100_000, 1)
-TEXTS = ["Same", "sAME", "same ", "sane", "Été", "été", "", None, LONG + "a", LONG + "b", LONG + "A"]
+TEXTS = ["Same", "sAME", "same ", "sane", "Été", "été", "", None, *(LONG + end for end in "abA")]
 ROWS = [
     *enumerate(TEXTS),
     *((n, "a crowd") for n in range(100, 300)),

@@ -92,7 +92,8 @@ def test_the_scores_of_random_tokens_are_standard_normal(spark):
 def test_few_discoveries_are_false_among_many_names(spark):
     names = [prose(7, n).title().replace(" ", "") for n in range(3000)]
     keys = ["".join(DRAW.choices(ALPHABETS["base62"], k=40)) for _ in range(100)]
-    tokens = spark.createDataFrame([(t, t in keys) for t in names + keys], "token string, key boolean")
+    rows = [(token, token in keys) for token in names + keys]
+    tokens = spark.createDataFrame(rows, "token string, key boolean")
     discovered = Counter(row.key for row in discover_random(tokens, 0.05).collect())
     assert discovered[True] >= 95
     assert discovered[False] <= 0.05 * discovered.total()

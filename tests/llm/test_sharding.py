@@ -4,7 +4,6 @@ from bisect import bisect_left
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from flatwise.llm import sharding
 from flatwise.llm.sharding import assign_shards, write_shards
