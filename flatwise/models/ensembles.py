@@ -78,7 +78,7 @@ class Booster:
 
     def __post_init__(self) -> None:
         if min(self.rounds, self.depth, self.min_leaf) < 1 or min(self.l1, self.l2) < 0:
-            raise ValueError("Rounds, depth and leaves must be at least 1, and penalties at least 0")
+            raise ValueError("Rounds, depth and leaves must be at least 1, and penalties 0 or more")
         if not (0 < self.row_share <= 1 and 0 < self.column_share <= 1):
             raise ValueError("The shares of rows and columns must lie in (0, 1]")
 
@@ -91,7 +91,9 @@ def _measure(blocks: RDD, recent: Sequence[Trees], level: Level) -> np.ndarray:
     return sum_blocks(blocks, lambda block: histograms(subtract_trees(block, earlier), level))
 
 
-def grow_forest(rows: BinnedRows, forest: Forest, seed: int, held_out: int = NO_FOLD) -> TreeEnsemble:
+def grow_forest(
+    rows: BinnedRows, forest: Forest, seed: int, held_out: int = NO_FOLD
+) -> TreeEnsemble:
     """Fit trees on bootstrap samples. Sizes of splits and leaves count a row as often as drawn."""
     plan = partial(
         TreePlan,
@@ -104,7 +106,8 @@ def grow_forest(rows: BinnedRows, forest: Forest, seed: int, held_out: int = NO_
     )
 
     def batch(first: int) -> Trees:
-        plans = [plan((seed, tree)) for tree in range(forest.trees)[first : first + TREES_PER_BATCH]]
+        numbers = range(first, min(first + TREES_PER_BATCH, forest.trees))
+        plans = [plan((seed, tree)) for tree in numbers]
         grown = grow(plans, rows.n_bins, partial(_measure, rows.blocks, ()))
         return grown._replace(tree=grown.tree + first)
 
@@ -134,8 +137,10 @@ def grow_boosters(
     def plan(model: int, round_no: int) -> TreePlan:
         booster, held_out = fits[model]
         n_tried = max(round(booster.column_share * len(rows.edges)), 1)
-        same = {name: getattr(booster, name) for name in ("row_share", "min_leaf", "l1", "l2", "rate")}
-        return TreePlan((seed, round_no), booster.depth, n_tried, model=model, held_out=held_out, **same)
+        same = {key: getattr(booster, key) for key in ("row_share", "min_leaf", "l1", "l2", "rate")}
+        return TreePlan(
+            (seed, round_no), booster.depth, n_tried, model=model, held_out=held_out, **same
+        )
 
     recent, rounds = [], []
     try:

@@ -25,7 +25,7 @@ ship_with_tasks(__name__)
 
 # How far the objective may stay above its minimum, as a share of it.
 TOLERANCE = 5e-4
-MAX_PASSES = 200
+MAX_PASSES = 600
 
 # The most partial sums that are fetched from the cluster in one pass.
 FINAL_SUMS = 32

@@ -70,7 +70,7 @@ class _Growth:
         return Trees(tree, np.full(n, depth), *splits, *sums, np.zeros(n), np.zeros(n))
 
     def splittable(self, depth: int) -> np.ndarray:
-        """The nodes at a depth that their settings allow to be split, in the order of their trees."""
+        """The nodes at a depth that may be split, in the order of their trees."""
         nodes = np.flatnonzero(self.trees.depth == depth)
         tree = self.trees.tree[nodes]
         least_rows = np.maximum(self._of("min_split"), 2 * self._of("min_leaf"))[tree]
@@ -108,7 +108,7 @@ class _Growth:
         )
 
     def split(self, nodes: np.ndarray, level: Level, sums: np.ndarray) -> None:
-        """Give each of `nodes` its best split, if any is allowed and gains; ties go to the first."""
+        """Give each of `nodes` its best allowed split, if that gains; ties go to the first."""
         tried = np.indices(level.first_cell.shape)[1] if level.tried is None else level.tried
         starts, lengths = level.first_cell.ravel(), self.n_bins[tried].ravel()
         for length in set(self.n_bins):

@@ -95,7 +95,7 @@ def histograms(block: Block, level: Level) -> np.ndarray:
 
 
 def subtract_trees(block: Block, trees: Trees) -> Block:
-    """The block with the value of each tree taken off the targets of the model that `tree` names."""
+    """The block with each tree's value taken off the targets of the model that `tree` names."""
     target, rows = block.target.copy(), np.arange(len(block.key))
     for root in trees.roots:
         leaves = trees.routes.leaves(block.bins, rows, np.full(len(rows), root))
@@ -149,7 +149,8 @@ def _edges(sample: np.ndarray) -> np.ndarray:
 def binned(train: DataFrame) -> Iterator[BinnedRows]:
     """Bin rows of `features`, `label`, a random `row_key` and perhaps `fold`, for many fits."""
     fold = F.col("fold") if "fold" in train.columns else F.lit(0)
-    rows = train.select(vector_to_array("features").alias("x"), "label", fold.alias("fold"), "row_key")
+    x = vector_to_array("features").alias("x")
+    rows = train.select(x, "label", fold.alias("fold"), "row_key")
     sample = rows.orderBy("row_key").limit(EDGE_SAMPLE_ROWS).select("x").toArrow()
     if not len(sample):
         raise ValueError("There are no rows to fit")

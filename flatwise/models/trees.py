@@ -127,7 +127,8 @@ class TreeEnsemble(Stage, Model):
             roots, values, *splits = shipped.value
             x, totals = as_matrix(features), []
             for rows in np.array_split(np.arange(len(x)), len(x) * len(roots) // PAIRS_AT_ONCE + 1):
-                leaves = Routes(*splits).leaves(x, rows.repeat(len(roots)), np.tile(roots, len(rows)))
+                pairs = rows.repeat(len(roots)), np.tile(roots, len(rows))
+                leaves = Routes(*splits).leaves(x, *pairs)
                 totals.append(values[leaves].reshape(len(rows), len(roots)).sum(axis=1))
             return pa.array(np.concatenate(totals))
 

@@ -17,7 +17,8 @@ def monthly_errors(feed: DataFrame, model: PipelineModel) -> DataFrame:
     except that `mape` is in percent of the price. `baseline_rmse` is that of the mean label.
     """
     normalizer, *pricing = model.stages
-    asked = with_columns_once(feed.where("crawled_at IS NOT NULL"), {"price": parse_price("gia", TY)})
+    dated = feed.where("crawled_at IS NOT NULL")
+    asked = with_columns_once(dated, {"price": parse_price("gia", TY)})
     listings = normalizer.transform(filter_range(asked, "price", *ORDINARY_PRICES_TY))
     crawls = (
         PipelineModel(pricing)

@@ -156,7 +156,9 @@ def export_tree_models(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(fit_booster, data.train, rounds=500, depth=3, rate=0.02, l1=0.1, l2=10, **shares),
     ]
     forest, booster = (
-        model.stages[0].node_table(spark, data.features).selectExpr(f"'{model.name}' model_name", "*")
+        model.stages[0]
+        .node_table(spark, data.features)
+        .select(F.lit(model.name).alias("model_name"), "*")
         for model in run_concurrently(spark, fits)
     )
     return forest.union(booster)

@@ -120,7 +120,8 @@ def table_records(body: str) -> list[dict]:
     """The records of one JSON document, or of one flat record per line. Else raises ValueError."""
 
     def is_flat_record(value) -> bool:
-        return isinstance(value, dict) and not any(isinstance(v, dict | list) for v in value.values())
+        nested = dict | list
+        return isinstance(value, dict) and not any(isinstance(v, nested) for v in value.values())
 
     body = body.removeprefix("\N{BYTE ORDER MARK}")
     try:

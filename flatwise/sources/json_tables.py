@@ -43,4 +43,5 @@ def read_json(
     if len(columns) > max_columns:
         raise ValueError(f"{path} has more than {max_columns} columns; raise max_columns")
     by_name = rows.select(F.map_from_arrays("cells.name", "cells.text").alias("record"))
-    return by_name.select(*(F.col("record")[name].cast(kind).alias(name) for _, name, kind in columns))
+    typed = (F.col("record")[name].cast(kind).alias(name) for _, name, kind in columns)
+    return by_name.select(*typed)

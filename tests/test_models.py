@@ -135,7 +135,8 @@ def test_support_vector_sums_may_be_merged_in_two_steps(data, monkeypatch):
 
 
 def test_a_few_wild_labels_do_not_end_a_support_vector_fit_early(spark):
-    rows = spark.range(0, 300, 1, 1).selectExpr("array(id / 300) x", "if(id < 3, 6e6, id / 150) label")
+    label = "if(id < 3, 6e6, id / 150) AS label"
+    rows = spark.range(0, 300, 1, 1).selectExpr("array(id / 300) AS x", label)
     (found,) = solve(rows.withColumn("features", array_to_vector("x")), [Problem(1.0, 0.01)])
     assert (*found.weights, found.intercept) == pytest.approx((2, 0), abs=0.03)
 

@@ -34,7 +34,8 @@ def in_order(df, name="x"):
 def test_what_one_season_teaches_is_applied_unchanged_to_the_next(spark):
     # Made-up river gauge readings: a dry season to learn from, and a flood to apply it to.
     schema = "depth double, gauge string"
-    dry = spark.createDataFrame([(1.0, "weir"), (3.0, "weir"), (1.0, "ford"), (3.0, "mill")], schema)
+    readings = [(1.0, "weir"), (3.0, "weir"), (1.0, "ford"), (3.0, "mill")]
+    dry = spark.createDataFrame(readings, schema)
     flood = spark.createDataFrame([(12.0, "mill"), (math.inf, "ford"), (0.5, "new bridge")], schema)
     steps = [
         Imputer(strategies={"depth": "median"}),

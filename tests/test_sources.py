@@ -244,7 +244,8 @@ def test_json_keeps_texts_and_every_digit(spark, tmp_path, by_line):
 
 
 @pytest.mark.parametrize(
-    "body", [f"[{FIRST},", f"{FIRST}\n{SECOND[:-1]}", "[1]", "7", f'{{"data": [{FIRST}]}}', "[]\n[]"]
+    "body",
+    [f"[{FIRST},", f"{FIRST}\n{SECOND[:-1]}", "[1]", "7", f'{{"data": [{FIRST}]}}', "[]\n[]"],
 )
 def test_a_broken_or_unknown_json_layout_is_refused(body):
     with pytest.raises(ValueError):

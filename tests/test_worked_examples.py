@@ -1,4 +1,4 @@
-"""Recipes and statistics on a few made-up listings, with every expected value worked out by hand."""
+"""Recipes and statistics on a few made-up listings, with expected values worked out by hand."""
 
 import math
 from pathlib import Path
@@ -51,7 +51,7 @@ def folder(tmp_path_factory) -> str:
         "past_predictions": ("split actual predicted", PREDICTED, {"model_name": "m"}),
     }
     for name, (fields, values, same) in tables.items():
-        records = [dict(zip(fields.split(), row), case_id=n, **same) for n, row in enumerate(values)]
+        records = [dict(zip(fields.split(), r), case_id=n, **same) for n, r in enumerate(values)]
         write_table(path / f"{name}.parquet", name, records)
     return str(path)
 
@@ -158,7 +158,8 @@ def test_a_second_run_replaces_the_clean_table_at_a_known_path(spark, folder, ou
     # Listings 2 and 3 have no plausible area, and the unit price of 6 is beyond the fence of 0.065.
     for _ in range(2):
         recipes.clean_listings(spark, folder)
-    assert written(output / "clean_listings/clean.csv").gia.to_dict() == {1: 2, 4: 2, 5: 4.5, 7: 3.5}
+    clean = written(output / "clean_listings/clean.csv")
+    assert list(clean.gia.items()) == [(1, 2), (4, 2), (5, 4.5), (7, 3.5)]
 
 
 def test_the_model_table(spark, folder):
