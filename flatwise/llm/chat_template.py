@@ -6,8 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from flatwise.functions.columns import let
+
 _ESCAPE = "&#"
 
+# In this encoding every code point takes the same number of bytes.
+_FIXED_WIDTH, _POINT_BYTES = "UTF-32", 4
+
 
 def _escaped(control: str) -> str:
     """A control string with its first character as a numeric reference."""
@@ -68,8 +73,20 @@ class ChatTemplate:
         )
 
     def texts_under(self, formatted: Column, spans: Column) -> Column:
-        """The unescaped text from `start` to `end` of each span."""
-        return F.transform(
-            spans,
-            lambda span: self.unescape(formatted.substr(span.start + 1, span.end - span.start)),
+        """The unescaped text from `start` to `end` of each span.
+
+        A substring of text is found by counting from its beginning, which for all the turns of a
+        conversation takes quadratic time. Spans are therefore cut from bytes of a fixed width.
+        """
+        # Decoding would take a leading U+FEFF for a byte-order mark, so a space goes before it.
+        space = F.encode(F.lit(" "), _FIXED_WIDTH)
+
+        def text_under(points: Column, span: Column) -> Column:
+            start, length = span.start * _POINT_BYTES, (span.end - span.start) * _POINT_BYTES
+            spaced = F.decode(F.concat(space, points.substr(start + 1, length)), _FIXED_WIDTH)
+            return self.unescape(F.substr(spaced, F.lit(2)))
+
+        return let(
+            F.encode(formatted, _FIXED_WIDTH),
+            lambda points: F.transform(spans, lambda span: text_under(points, span)),
         )
