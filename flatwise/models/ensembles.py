@@ -5,7 +5,7 @@ Every random draw here comes from the seed and a row's key, never from the clust
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -126,10 +126,13 @@ def _mean_labels(blocks: RDD, held_out: np.ndarray) -> np.ndarray:
     return np.divide(*sum_blocks(blocks, totals))
 
 
-def grow_boosters(
+def boosters_as_finished(
     rows: BinnedRows, fits: Sequence[tuple[Booster, int]], seed: int
-) -> list[TreeEnsemble]:
-    """Fit a booster for each pair of settings and held-out fold. They all share every pass."""
+) -> Iterator[tuple[int, TreeEnsemble]]:
+    """Fit a booster for each pair of settings and held-out fold. They all share every pass.
+
+    Each is handed over, with its place in `fits`, as soon as its last round is grown.
+    """
     shared_dir(SparkSession.active())
     bases = _mean_labels(rows.blocks, np.array([held_out for _, held_out in fits]))
     stored = [map_blocks(rows.blocks, lambda b: b._replace(target=b.target - bases[:, None]))]
@@ -142,6 +145,16 @@ def grow_boosters(
             (seed, round_no), booster.depth, n_tried, model=model, held_out=held_out, **same
         )
 
+    def finished(rounds: Sequence[Trees]) -> Iterator[tuple[int, TreeEnsemble]]:
+        models = [model for model, fit in enumerate(fits) if fit[0].rounds == len(rounds)]
+        if not models:
+            return
+        trees = rows.on_feature_scale(Trees.joined(rounds))
+        by_round = trees._replace(tree=np.arange(len(rounds)).repeat([len(r.tree) for r in rounds]))
+        for model in models:
+            own, base = by_round.only(trees.tree == model), float(bases[model])
+            yield model, TreeEnsemble.of(own, base=base, weight=1.0, output=BOOSTER)
+
     recent, rounds = [], []
     try:
         for round_no in range(1, max(booster.rounds for booster, _ in fits) + 1):
@@ -157,13 +170,15 @@ def grow_boosters(
                 stored.append(map_blocks(stored[-1], update))
             if round_no % _ROUNDS_PER_CHECKPOINT == 0:
                 stored[-1].checkpoint()
+            yield from finished(rounds)
     finally:
         for residuals in stored:
             residuals.unpersist()
 
-    trees = rows.on_feature_scale(Trees.joined(rounds))
-    by_round = trees._replace(tree=np.arange(len(rounds)).repeat([len(r.tree) for r in rounds]))
-    return [
-        TreeEnsemble.of(by_round.only(trees.tree == model), base=base, weight=1.0, output=BOOSTER)
-        for model, base in enumerate(bases.tolist())
-    ]
+
+def grow_boosters(
+    rows: BinnedRows, fits: Sequence[tuple[Booster, int]], seed: int
+) -> list[TreeEnsemble]:
+    """All of `boosters_as_finished`, in the order of `fits`."""
+    models = dict(boosters_as_finished(rows, fits, seed))
+    return [models[place] for place in range(len(fits))]

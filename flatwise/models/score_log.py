@@ -1,0 +1,54 @@
+"""Cross-validation scores on shared storage, so that a search that was stopped can go on."""
+
+import hashlib
+import json
+import uuid
+from dataclasses import asdict, dataclass
+
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from flatwise.models.regressors import Params
+from flatwise.runtime.filesystem import exists, read_text, rename, write_text
+
+
+@dataclass(frozen=True)
+class FoldScore:
+    """How a candidate did on the rows of one held-out fold."""
+
+    n_held_out: int
+    rmse: float
+
+
+class ScoreLog:
+    """One small JSON file per candidate and fold, for one search at a time.
+
+    A file is named by a digest of all that decides its score: the training rows with their folds,
+    the seed, the family and its settings. Scores of other rows or settings are never found.
+    """
+
+    def __init__(self, folder: str, folded: DataFrame, seed: int) -> None:
+        row_hash = F.xxhash64(vector_to_array("features"), "label", "fold", "row_key")
+        checksum = F.sum(row_hash.cast("decimal(38, 0)")).cast("string")
+        self._spark, self._folder = folded.sparkSession, folder
+        self._search = [*folded.select(F.count("*"), checksum).first(), seed]
+
+    def _path(self, family: str, params: Params, fold: int) -> str:
+        fit = json.dumps([*self._search, dict(params), fold], sort_keys=True)
+        return f"{self._folder}/{family}/{hashlib.sha256(fit.encode()).hexdigest()}.json"
+
+    def read(self, family: str, params: Params, fold: int) -> FoldScore | None:
+        """The score that an earlier run stored, if any."""
+        path = self._path(family, params, fold)
+        if not exists(self._spark, path):
+            return None
+        return FoldScore(**json.loads(read_text(self._spark, path))["score"])
+
+    def write(self, family: str, params: Params, fold: int, score: FoldScore) -> None:
+        """Store a score. Its file gets its name only once it is whole."""
+        path = self._path(family, params, fold)
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        entry = {"params": dict(params), "fold": fold, "score": asdict(score)}
+        write_text(self._spark, draft, json.dumps(entry))
+        rename(self._spark, draft, path)

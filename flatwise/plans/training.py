@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatwise.functions.text import lookup
@@ -98,14 +98,39 @@ def tune_and_compare(data: TrainingData, settings: TrainingSettings, output_dir:
     """Search each family, add the ensemble, and compare the winners on the test rows.
 
     Everything is stored as by `Comparison.save`, and every fold's score in `metrics/search.csv`.
+    A run that was stopped goes on from what it left in `scores`.
     """
-    searches = random_search(data.train, settings)
+    searches = random_search(data.train, settings, f"{output_dir}/scores")
     regressors = with_ensemble(search.best for search in searches.values())
     comparison = _compare_winners(data, searches, regressors)
     _store(comparison, searches, output_dir)
     return comparison
 
 
+def rank_candidates(data: TrainingData, settings: TrainingSettings, output_dir: str) -> DataFrame:
+    """Carry a search through to saved winners, and `place` each candidate within its family.
+
+    Only a winner has `rmse_test`, its error on the test rows after a refit on all training rows.
+    Outputs and resuming are those of `tune_and_compare`, without the ensemble.
+    """
+    searches = random_search(data.train, settings, f"{output_dir}/scores")
+    comparison = _compare_winners(data, searches, {n: found.best for n, found in searches.items()})
+    _store(comparison, searches, output_dir)
+    place = F.row_number().over(
+        Window.partitionBy("model_name").orderBy("mean_rmse", "candidate_no")
+    )
+    return (
+        search_report(data.rows.sparkSession, searches)
+        .where("fold_no = 0")
+        .join(comparison.metrics.select("model_name", "n_rows", "rmse_test"), "model_name")
+        .select(
+            *("model_name", "candidate_no", "params", "n_rows", "mean_rmse"),
+            place.alias("place"),
+            F.when(F.col("chosen"), F.col("rmse_test")).alias("rmse_test"),
+        )
+    )
+
+
 def _beside_baseline(comparison: Comparison) -> DataFrame:
     """The test metrics of models of the price, with what shows how extreme prices sway them."""
     data = comparison.data

@@ -133,6 +133,12 @@ def random_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_report(spark, random_search(data.train, search_budget(spark)))
 
 
+def resumable_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candidate's place in its family. Under an output root, a stopped search goes on."""
+    data, folder = _training_data(spark, data_dir), output_dir(spark, "resumable_model_search")
+    return training.rank_candidates(data, search_budget(spark), folder)
+
+
 def train_and_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tuned models and their ensemble side by side. Models and metrics are stored."""
     data, folder = _training_data(spark, data_dir), output_dir(spark, "train_and_compare")
