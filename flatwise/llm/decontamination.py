@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from flatwise.functions.columns import column
-from flatwise.llm.documents import text_of, whole_row
+from flatwise.llm.documents import limit_text_batches, text_of, whole_row
 from flatwise.llm.offsets import with_offsets
 from flatwise.runtime.parallel import ship_with_tasks
 from flatwise.runtime.storage import stage
@@ -165,6 +165,7 @@ def _with_findings(
     docs: DataFrame, benchmark: DataFrame, rules: OverlapRules, text_column: str
 ) -> DataFrame:
     """Each `row` of `docs` beside its `findings`."""
+    limit_text_batches(docs.sparkSession)
     item_id = F.coalesce(column(rules.item_column).cast("string"), F.lit(""))
     texts = F.array(*(text_of(name).cast("binary") for name in rules.item_texts))
     items = benchmark.select(item_id.alias("item_id"), F.explode(texts).alias("text"))

@@ -6,7 +6,7 @@ share only the id are several, and a null id is an id like any other, which sort
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatwise.functions.columns import column
@@ -16,6 +16,19 @@ from flatwise.runtime.storage import stage
 # A run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
+
+def limit_text_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python in small batches, unless a size was chosen for it.
+
+    A batch is copied several times outside the JVM's heap, and the allocators keep that memory
+    for later tasks. The setting stays, as it is read only when a result is computed.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
 
 def text_of(name: str) -> Column:
     """A text column in which null reads as the empty text."""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from flatwise.llm.components import connected_components, follow
-from flatwise.llm.documents import document_key, keep_chosen, text_of
+from flatwise.llm.documents import document_key, keep_chosen, limit_text_batches, text_of
 from flatwise.llm.shingles import shingle_sets, signatures
 from flatwise.llm.sieve import Sieve
 from flatwise.llm.tiles import screen, verify
@@ -122,6 +122,7 @@ def _links(texts: DataFrame, seats: DataFrame, rules: Similarity) -> DataFrame:
 
 def _classes(docs: DataFrame, rules: Similarity, id_column: str, text_column: str) -> DataFrame:
     """For each row: its `document`, `n_shingles`, `n_links` and the `first` one it can reach."""
+    limit_text_batches(docs.sparkSession)
     text = text_of(text_column).cast("binary").alias("text")
     texts = docs.select(document_key(id_column, text_column), text)
     summaries = signatures(texts, rules.shingle_words, rules.ratio)

@@ -3,12 +3,12 @@
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatwise.functions.columns import column, uniform_draw
 from flatwise.llm.byte_network import ByteNetwork, Texts, train
-from flatwise.llm.documents import text_of
+from flatwise.llm.documents import limit_text_batches, text_of
 from flatwise.llm.offsets import total_before
 
 
@@ -40,6 +40,7 @@ class QualityModel:
         network = self.network
         if network is None:
             return F.lit(self.constant_score)
+        limit_text_batches(SparkSession.active())
 
         @F.arrow_udf("double")
         def quality(texts: pa.Array) -> pa.Array:
