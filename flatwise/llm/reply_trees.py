@@ -2,7 +2,7 @@
 
 Messages have the columns `conv_id`, `message_id`, `parent_id`, `role`, `text` and `score`. Paths
 are found by self-joins that double their reach, so a depth of d takes about log2(d) of them. The
-joins move ids only, and no tree is ever gathered in one task.
+joins move ids only, and no large tree is ever gathered in one task.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,17 +12,27 @@ from flatwise.functions.columns import finite
 from flatwise.llm.chat_template import ChatTemplate
 from flatwise.llm.documents import text_of
 from flatwise.llm.offsets import total_before
+from flatwise.llm.sieve import Sieve
 from flatwise.runtime.storage import stage
 
+# The texts of a tree with at most this many messages go to one task. Results do not depend on it.
+SMALL_TREE_MESSAGES = 256
+
+_PATH = ("conv_id", "leaf_id", "score")
+
 
 def chain_turns(turns: DataFrame) -> DataFrame:
     """Make messages of rows with `conv_id`, `turn`, `role` and `text`; each answers the one before.
 
     Every row counts, repeated ones too. Ties in `turn` are ordered by role and text, nulls last.
+    Only tied texts take part in the order, so the ids are found without shuffling the others.
     """
-    order = (F.asc_nulls_last("turn"), F.asc_nulls_last("role"), text_of("text"))
+    ties = turns.groupBy("conv_id", "turn").count().where("count > 1").drop("count")
+    marked = Sieve(ties).mark(turns.select("conv_id", "turn", "role", "text"), "tied")
+    tied_text = F.when(F.col("tied"), text_of("text"))
+    order = (F.asc_nulls_last("turn"), F.asc_nulls_last("role"), tied_text)
     place = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-    return turns.select("conv_id", place.alias("message_id"), "role", "text").selectExpr(
+    return marked.select("conv_id", place.alias("message_id"), "role", "text").selectExpr(
         "*", "nullif(message_id - 1, 0) AS parent_id", "0d AS score"
     )
 
@@ -35,6 +45,7 @@ def _keyed(messages: DataFrame) -> DataFrame:
         return F.when(same_type.isNotNull(), F.struct("conv_id", same_type.alias("id")))
 
     return messages.where("message_id IS NOT NULL").select(
+        "conv_id",
         key("message_id").alias("node"),
         key("parent_id").alias("parent"),
         F.coalesce(finite(F.col("score").cast("double")), F.lit(0.0)).alias("score"),
@@ -93,7 +104,52 @@ def _paths(leaves: DataFrame, levels: list[DataFrame]) -> DataFrame:
         )
         steps = steps.join(jumps, "node", "left").selectExpr("leaf", "score", here_and_above)
         steps = steps.where("node IS NOT NULL")
-    return steps
+    return steps.selectExpr("leaf.conv_id", "leaf.id AS leaf_id", "score", "height", "node")
+
+
+def _with_texts(steps: DataFrame, keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add what is `said` to the steps in small trees, and to those in the others.
+
+    The texts of a small tree are shuffled once, by conversation, which already brings those of
+    each path together. The others are joined message by message, over all tasks.
+    """
+    sizes = keyed.groupBy("conv_id").count()
+    large = Sieve(sizes.where(f"count > {SMALL_TREE_MESSAGES} OR conv_id IS NULL").drop("count"))
+    texts = keyed.selectExpr("conv_id", "node", "struct(score, parent, role, text) AS said")
+    best_version = F.max("said").alias("said")
+
+    upwards = F.sort_array(F.collect_list(F.struct("height", "node.id"))).id
+    paths = large.rest(steps).groupBy(*_PATH).agg(upwards.alias("upwards"))
+    by_conversation = (
+        large.rest(texts)
+        .join(paths, "conv_id")
+        .withColumn("height", F.array_position("upwards", F.col("node.id")) - 1)
+        .where("height >= 0")
+        .groupBy(*_PATH, "height")
+        .agg(best_version)
+    )
+    by_message = large.passing(texts).groupBy("node").agg(best_version)
+    return by_conversation, large.passing(steps).join(by_message, "node")
+
+
+def _formatted(steps: DataFrame, template: ChatTemplate) -> DataFrame:
+    """One row per path, from what is `said` at each `height` of it."""
+    heading, text = template.heading(F.col("said.role")), template.escape(F.col("said.text"))
+    turns = steps.select(
+        *_PATH,
+        "height",
+        F.concat(heading, text, F.lit(template.turn_end)).alias("turn"),
+        F.when(F.col("said.role") == "assistant", F.length(heading)).alias("loss_from"),
+    ).withColumn("before", total_before(F.length("turn"), _PATH, [F.desc("height")]))
+    end = F.col("before") + F.length("turn") - len(template.turn_end)
+    span = F.struct((F.col("before") + F.col("loss_from")).alias("start"), end.alias("end"))
+    in_order = F.sort_array(F.collect_list(F.struct("before", "turn")))
+    spans = F.sort_array(F.collect_list(F.when(F.col("loss_from").isNotNull(), span)))
+    return turns.groupBy(*_PATH).agg(
+        F.count("*").alias("n_turns"),
+        F.array_join(in_order.turn, "").alias("formatted"),
+        spans.alias("loss_spans"),
+    )
 
 
 def format_reply_trees(
@@ -114,35 +170,11 @@ def format_reply_trees(
     if branches is not None and branches < 1:
         raise ValueError("Choose at least one branch")
     keyed = _keyed(messages)
-    version = F.struct("score", "parent")
-    links = keyed.groupBy("node").agg(F.max(version).alias("best"))
+    links = keyed.groupBy("node").agg(F.max(F.struct("score", "parent")).alias("best"))
     links = links.selectExpr(
         "node", "best.parent AS ancestor", "1L AS n_turns", "best.score AS total"
     )
     levels = _climb(stage(links, "ancestors"))
-
-    said = keyed.groupBy("node").agg(F.max(F.struct(version, "role", "text")).alias("said"))
-    heading, text = template.heading(F.col("said.role")), template.escape(F.col("said.text"))
-    before = total_before(F.length("turn"), ["leaf"], [F.desc("height")])
-    turns = (
-        _paths(_best_leaves(levels, branches), levels)
-        .join(said, "node")
-        .select(
-            "leaf",
-            "score",
-            "height",
-            F.concat(heading, text, F.lit(template.turn_end)).alias("turn"),
-            F.when(F.col("said.role") == "assistant", F.length(heading)).alias("loss_from"),
-        )
-        .withColumn("before", before)
-    )
-    end = F.col("before") + F.length("turn") - len(template.turn_end)
-    span = F.struct((F.col("before") + F.col("loss_from")).alias("start"), end.alias("end"))
-    in_order = F.sort_array(F.collect_list(F.struct("before", "turn")))
-    spans = F.sort_array(F.collect_list(F.when(F.col("loss_from").isNotNull(), span)))
-    conversations = turns.groupBy("leaf", "score").agg(
-        F.count("*").alias("n_turns"),
-        F.array_join(in_order.turn, "").alias("formatted"),
-        spans.alias("loss_spans"),
-    )
-    return conversations.selectExpr("leaf.conv_id", "leaf.id AS leaf_id", "* EXCEPT (leaf)")
+    steps = stage(_paths(_best_leaves(levels, branches), levels), "paths")
+    of_small_trees, of_large_trees = _with_texts(steps, keyed)
+    return _formatted(of_small_trees, template).unionByName(_formatted(of_large_trees, template))
