@@ -120,10 +120,11 @@ def _with_texts(steps: DataFrame, keyed: DataFrame) -> tuple[DataFrame, DataFram
 
     upwards = F.sort_array(F.collect_list(F.struct("height", "node.id"))).id
     paths = large.rest(steps).groupBy(*_PATH).agg(upwards.alias("upwards"))
+    # An inner join would push a filter into `texts`, whose shuffles both parts should share.
     by_conversation = (
         large.rest(texts)
-        .join(paths, "conv_id")
-        .withColumn("height", F.array_position("upwards", F.col("node.id")) - 1)
+        .join(paths, "conv_id", "left")
+        .withColumn("height", F.expr("coalesce(array_position(upwards, node.id), 0) - 1"))
         .where("height >= 0")
         .groupBy(*_PATH, "height")
         .agg(best_version)
