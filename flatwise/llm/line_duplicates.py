@@ -1,8 +1,8 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
 A line is normalised to its words, which are runs of letters and digits, in lower case. Two lines
-are linked when the SimHashes of their distinct words differ in few bits and few edits of words
-turn one into the other. Of each connected group only the first occurrence stays.
+are linked when few edits of words turn one into the other. Of each connected group only the first
+occurrence stays.
 
 An occurrence is known by its `place`: its document and its line number.
 """
@@ -17,26 +17,24 @@ from flatwise.llm.components import connected_components, follow
 from flatwise.llm.documents import document_key, whole_row
 from flatwise.llm.sieve import Sieve
 from flatwise.llm.simhash import BITS, near_pairs, simhashes
+from flatwise.llm.word_edits import are_close, close_groups, symbols, word_codes
 from flatwise.runtime.storage import stage
 
-# The code points that stand for words: four hexadecimal digits, below the surrogates.
-_SYMBOL_RANGE = (0x1000, 0xD800)
-
-# An edit distance takes quadratic time. Summing it over pieces of this length gives an upper bound
-# in linear time, which settles most long lines.
-_PIECE_WORDS = 512
+_WORD = r"[\p{L}\p{N}\p{M}]+"
 
 
 @dataclass(frozen=True)
 class LineSimilarity:
     """When two lines are linked."""
 
-    max_distance: int = 3
+    # If given, their SimHashes must also be within this many bits. That is cheaper to search for,
+    # but most short lines that differ in a word are then not linked.
+    max_distance: int | None = None
     # One minus the edits over the words of the longer line.
     min_similarity: float = 0.8
 
     def __post_init__(self) -> None:
-        if not 0 <= self.max_distance < BITS or not 0 < self.min_similarity <= 1:
+        if not 0 <= (self.max_distance or 0) < BITS or not 0 < self.min_similarity <= 1:
             raise ValueError(f"The distance must be under {BITS} and the similarity in (0, 1]")
 
 
@@ -48,7 +46,7 @@ def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 
 def _words(line: str) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
+    return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
 
 
 def _fingerprints(lines: DataFrame) -> DataFrame:
@@ -61,26 +59,9 @@ def _fingerprints(lines: DataFrame) -> DataFrame:
     )
 
 
-def _symbols(words: Column) -> Column:
-    """Words as a text of one character each, chosen by hash, so that an edit is that of a word."""
-    first, end = _SYMBOL_RANGE
-    codes = F.transform(words, lambda word: F.hex(first + F.pmod(F.xxhash64(word), end - first)))
-    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
-
-
 def _close(one: str, other: str, min_similarity: float) -> Column:
     """Whether two wordings are few enough edits apart."""
-    left, right = F.col(one).symbols, F.col(other).symbols
-    longer = F.greatest(F.length(left), F.length(right))
-    allowed = F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
-
-    def add_piece(edits: Column, start: Column) -> Column:
-        length = F.lit(_PIECE_WORDS)
-        return edits + F.levenshtein(left.substr(start, length), right.substr(start, length))
-
-    at_most = F.aggregate(F.sequence(F.lit(1), longer, F.lit(_PIECE_WORDS)), F.lit(0), add_piece)
-    within_limit = F.call_function("levenshtein", left, right, allowed) >= 0
-    return F.when((longer > _PIECE_WORDS) & (at_most <= allowed), True).otherwise(within_limit)
+    return are_close(F.col(one).symbols, F.col(other).symbols, min_similarity)
 
 
 def _across(pairs: DataFrame, values: DataFrame) -> DataFrame:
@@ -120,8 +101,8 @@ def _links(wordings: DataFrame, near: DataFrame, min_similarity: float) -> DataF
     )
 
 
-def _repeats(lines: DataFrame, rules: LineSimilarity) -> DataFrame:
-    """The `place` of every line that must go, and the `first` place of its group."""
+def _repeats_by_simhash(lines: DataFrame, rules: LineSimilarity) -> DataFrame:
+    """The repeats if only lines with near fingerprints can be linked."""
     occurrences = stage(_fingerprints(lines), "lines")
     tallies = map(F.expr, ("count(*) > 1 AS recurs", "min(form) < max(form) AS varies"))
     counts = stage(occurrences.groupBy("simhash").agg(*tallies), "fingerprints")
@@ -134,7 +115,8 @@ def _repeats(lines: DataFrame, rules: LineSimilarity) -> DataFrame:
     has_rival = counts.where("varies").select("simhash")
     contested = forms.join(has_rival.union(has_neighbour), "simhash", "left_semi")
 
-    wording = F.struct("place", _symbols(_words("line")).alias("symbols")).alias("wording")
+    spelling = symbols(word_codes(_words("line")))
+    wording = F.struct("place", spelling.alias("symbols")).alias("wording")
     spelled = Sieve(contested.select("place")).passing(lines).select("place", wording)
     wordings = stage(spelled.join(forms, "place").select("simhash", "wording"), "wordings")
     roots = connected_components(_links(wordings, near, rules.min_similarity))
@@ -144,6 +126,33 @@ def _repeats(lines: DataFrame, rules: LineSimilarity) -> DataFrame:
     return suspects.join(firsts, ["simhash", "form"]).where("place != first")
 
 
+def _repeats_by_edits(lines: DataFrame, min_similarity: float) -> DataFrame:
+    """The repeats if all lines that are few edits apart are linked."""
+    worded = lines.where(F.col("line").rlike(_WORD)).select("place", _words("line").alias("words"))
+    form, codes = F.xxhash64("words").alias("form"), word_codes(F.col("words")).alias("codes")
+    occurrences = stage(worded.select("place", form, codes), "lines")
+    recurring = occurrences.groupBy("form").count().where("count > 1").select("form")
+    recurring = stage(recurring, "forms")
+
+    sieve, spelled = Sieve(recurring), occurrences.drop("place")
+    once_each = stage(sieve.passing(spelled).distinct(), "wordings")
+    roots = close_groups(sieve.rest(spelled).unionByName(once_each), min_similarity)
+
+    linked = roots.select(F.explode(F.array("node", "root")))
+    suspects = Sieve(recurring.union(linked)).passing(occurrences.drop("codes"))
+    grouped = stage(follow(suspects, "form", roots).distinct(), "suspects")
+    # With the firsts stored, adaptive execution can split the join for a very common line.
+    firsts = stage(grouped.groupBy("form").agg(F.min("place").alias("first")), "firsts")
+    return grouped.join(firsts, "form").where("place != first")
+
+
+def _repeats(lines: DataFrame, rules: LineSimilarity) -> DataFrame:
+    """The `place` of every line that must go, and the `first` place of its group."""
+    if rules.max_distance is None:
+        return _repeats_by_edits(lines, rules.min_similarity)
+    return _repeats_by_simhash(lines, rules)
+
+
 def repeated_lines(
     docs: DataFrame,
     rules: LineSimilarity = LineSimilarity(),

@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 from xxhash import xxh64_intdigest
 
-from flatwise.llm import simhash
+from flatwise.llm import simhash, word_edits
 from flatwise.llm.line_duplicates import LineSimilarity, drop_repeated_lines, repeated_lines
 from tests.llm.corpora import prose, smallest_reachable, table, words
 from tests.support import assert_rows
@@ -86,6 +86,40 @@ def test_the_texts_equal_brute_force(spark, max_distance):
     assert found == Counter(expected[row] for row in ROWS)
 
 
+def test_one_changed_word_is_found_in_lines_of_any_length(spark):
+    lengths = [4, 5, 6, 10, 15, 20, 40, 80]
+    originals = [words(n, n) for n in lengths]
+    changed = [[*line[:2], "changed", *line[3:]] for line in originals]
+    rows = [(n, "\n".join(map(" ".join, lines))) for n, lines in enumerate([originals, changed])]
+    expected = [(1, line_no, 0, line_no) for line_no, n in enumerate(lengths) if n >= 5]
+    assert_rows(repeated_lines(table(spark, rows)), expected)
+
+
+@pytest.mark.parametrize("percent", [60, 80, 90])
+def test_the_groups_equal_brute_force_on_edits_alone(spark, monkeypatch, percent):
+    monkeypatch.setattr(word_edits, "STRIP_GROUPS", 4)
+    draw, vocabulary, lines = random.Random(percent), words(7, "few"), []
+    for length in [*range(1, 27), 40]:
+        family = [draw.choices(vocabulary, k=length)]
+        for _ in range(9):
+            line = list(draw.choice(family))
+            for _ in range(draw.randint(1, 1 + length * (100 - percent) // 50)):
+                at = draw.randint(0, len(line))
+                line[at : at + draw.randint(0, 1)] = draw.choices(vocabulary, k=draw.randint(0, 1))
+            family.append(line or family[0])
+        lines += family
+    draw.shuffle(lines)
+    links = [
+        (i, j)
+        for (i, a), (j, b) in combinations(enumerate(lines), 2)
+        if 100 * edit_distance(a, b) <= (100 - percent) * max(len(a), len(b))
+    ]
+    firsts = smallest_reachable(range(len(lines)), links)
+    docs = table(spark, list(enumerate(map(" ".join, lines))))
+    found = repeated_lines(docs, LineSimilarity(min_similarity=percent / 100))
+    assert_rows(found, [(n, 0, first, 0) for n, first in firsts.items() if n != first])
+
+
 def test_very_long_lines_are_compared_whole_and_traced_to_the_first(spark):
     other_half = LONG_LINE[: len(LONG_LINE) // 2] + prose(20_000, "other")
     rows = [(1, f"title\n{LONG_LINE}"), (2, LONG_LINE + " the end"), (3, other_half)]
