@@ -1,5 +1,6 @@
 """Finding credentials in texts, by their known shapes and by their randomness."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatwise.llm.documents import document_key, text_of
-from flatwise.llm.randomness import discover_random
+from flatwise.llm.randomness import ALPHABETS, discover_random
 from flatwise.runtime.storage import stage
 
 
@@ -37,6 +38,11 @@ KNOWN_SHAPES = (
 # The tokens that are tested for randomness. Shorter ones cannot give enough evidence.
 LONG_TOKEN = Shape("random", "[A-Za-z0-9+/_-]{20,}={0,2}")
 
+# Where a long token mixes alphabets, its longest runs in each of them are tested in its place.
+_RUNS = tuple(
+    Shape(name, f"[{re.escape(alphabet)}]{{20,}}={{0,2}}") for name, alphabet in ALPHABETS.items()
+)
+
 
 def _matches(text: Column, shape: Shape) -> Column:
     """A shape's matches in a text, each with how far its end lies beyond that of the one before."""
@@ -72,6 +78,22 @@ def _located(texts: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
     )
 
 
+def _in_one_alphabet(tokens: DataFrame) -> DataFrame:
+    """Located tokens, with each that fits no alphabet replaced by its distinct `_RUNS`."""
+    fits = F.col("secret").rlike(f"^(?:{'|'.join(run.pattern for run in _RUNS)})$")
+    mixed = tokens.where(~fits).selectExpr(
+        "struct(document, kind, start) AS document", "secret AS text"
+    )
+    runs = _located(mixed, _RUNS).selectExpr(
+        "document.document",
+        "document.kind",
+        "document.start + start AS start",
+        "document.start + `end` AS `end`",
+        "secret",
+    )
+    return tokens.where(fits).unionByName(runs.distinct())
+
+
 def find_secrets(
     docs: DataFrame,
     *,
@@ -83,8 +105,9 @@ def find_secrets(
     """One row per secret: `doc_id`, `kind`, and `start` and exclusive `end` in code points.
 
     Matches of `shapes` are always reported. Long tokens that pass the tests of `randomness` are
-    added with the kind 'random', their `encoding` and their `p_value`. Spans of different kinds
-    may overlap. Texts are read once and whole; only the matches are shuffled.
+    added with the kind 'random', their `encoding` and their `p_value`. A token that fits no single
+    encoding, such as a URL path, is tested by its long runs in each. Such runs may overlap, and so
+    may spans of different kinds. Texts are read once and whole; only the matches are shuffled.
 
     Null and empty texts, and empty tables, give no rows. Rows that repeat id and text report their
     secrets once, and a null id is reported as null. Other columns play no part.
@@ -96,6 +119,7 @@ def find_secrets(
 
     is_candidate = F.col("kind") == LONG_TOKEN.kind
     span = [F.col("document.id").alias("doc_id"), "kind", "start", "end"]
-    tokens = located.where(is_candidate).select(*span, F.expr("rtrim('=', secret)").alias("token"))
+    candidates = _in_one_alphabet(located.where(is_candidate))
+    tokens = candidates.select(*span, F.expr("rtrim('=', secret)").alias("token"))
     random = discover_random(tokens, false_discovery_rate)
     return located.where(~is_candidate).select(*span).unionByName(random, allowMissingColumns=True)

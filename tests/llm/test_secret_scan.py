@@ -81,6 +81,17 @@ def test_long_words_names_paths_and_sequences_are_left_alone(found):
     assert not [row for row in found if row.doc_id == 7 and row.kind == "random"]
 
 
+def test_keys_are_found_inside_tokens_that_mix_alphabets(spark):
+    # Made up for the test: a key in a URL path, and a padded key after a prefix.
+    in_path, padded = KEYS["base62"], f"{KEYS['base64'][1:15]}/{KEYS['base64'][16:]}"
+    text = f"😀 https://example.com/my-team/hooks/{in_path} and live_{padded} end"
+    rows = [(1, text), (1, text), (2, "/usr/share/my-editor/AbstractSingletonProxyFactoryBean")]
+    spans = Counter(row[:4] for row in find_secrets(table(spark, rows)).collect())
+    for key in (in_path, padded):
+        assert spans[1, "random", text.index(key), text.index(key) + len(key)] == 1
+    assert {doc_id for doc_id, *_ in spans} == {1}
+
+
 def test_the_scores_of_random_tokens_are_standard_normal(spark):
     tokens = [("".join(DRAW.choices(symbols, k=64)),) for symbols in [*ALPHABETS.values()] * 150]
     scores = with_test_scores(spark.createDataFrame(tokens, "token string")).collect()
