@@ -16,14 +16,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from flatwise.functions.columns import constant
 from flatwise.models.trees import PAIRS_AT_ONCE, Routes, Trees, as_matrix
+from flatwise.operators.quantiles import group_quantiles
 from flatwise.runtime.parallel import ship_with_tasks
+from flatwise.runtime.storage import stage
 
 ship_with_tasks(__name__)
 
 MAX_BINS = 32
-# Where bins part is learned from this many random rows; all rows are then put into the bins.
-EDGE_SAMPLE_ROWS = 10_000
 
 # Beyond this many tasks, their sums are merged on the cluster before they are fetched.
 DIRECT_SUMS = 32
@@ -135,14 +136,39 @@ class BinnedRows:
         return trees._replace(threshold=threshold)
 
 
-def _edges(sample: np.ndarray) -> np.ndarray:
-    """Midpoints between distinct values: all of them if few, else those nearest to quantiles."""
-    values, counts = np.unique(sample, return_counts=True)
-    midpoints = values[:-1] / 2 + values[1:] / 2
-    if len(values) <= MAX_BINS:
-        return midpoints
-    places = counts.cumsum().searchsorted(len(sample) * np.arange(1, MAX_BINS) / MAX_BINS)
-    return midpoints[np.unique(places.clip(max=len(midpoints) - 1))]
+def _quantile_cuts(values: DataFrame, features: list[int]) -> dict[int, list[float]]:
+    """For each of `features`, the exact quantiles that cut its values into `MAX_BINS` parts."""
+    if not features:
+        return {}
+    shares = {f"cut_{n}": n / MAX_BINS for n in range(1, MAX_BINS)}
+    chosen = values.where(F.col("feature").isin(features))
+    found = group_quantiles(chosen, "value", shares, ["feature"]).select("feature", *shares)
+    return {feature: cuts for feature, *cuts in found.collect()}
+
+
+def _edges(rows: DataFrame) -> list[np.ndarray]:
+    """Midpoints between each feature's distinct values: all if few, else those at its quantiles.
+
+    Every row counts, and at most `MAX_BINS` ranges per feature are fetched.
+    """
+    values = rows.select(F.posexplode("x").alias("feature", "value"))
+    distinct = stage(values.distinct(), "feature-values")
+    features = sorted(distinct.groupBy("feature").agg(F.count("*"), F.max("value")).collect())
+    if not features:
+        raise ValueError("There are no rows to fit")
+    cuts = _quantile_cuts(values, [feature for feature, size, _ in features if size > MAX_BINS])
+
+    value = F.col("value")
+    own_cuts = constant([cuts.get(row.feature) for row in features], "array<array<double>>")
+    own_cuts = F.get(own_cuts, "feature")
+    # Nothing lies above a feature's largest value, so a cut there goes just below it instead.
+    is_top = value == F.get(F.array(*(F.lit(top) for *_, top in features)), "feature")
+    passed = F.size(F.filter(own_cuts, lambda cut: (cut < value) | is_top))
+    bins = distinct.groupBy("feature", F.when(own_cuts.isNull(), value).otherwise(passed))
+    ranges = bins.agg(F.array(F.min("value"), F.max("value")).alias("range"))
+    in_order = ranges.groupBy("feature").agg(F.sort_array(F.collect_list("range")))
+    bounds = (np.array(found).T for _, found in sorted(in_order.collect()))
+    return [highs[:-1] / 2 + lows[1:] / 2 for lows, highs in bounds]
 
 
 @contextmanager
@@ -151,10 +177,7 @@ def binned(train: DataFrame) -> Iterator[BinnedRows]:
     fold = F.col("fold") if "fold" in train.columns else F.lit(0)
     x = vector_to_array("features").alias("x")
     rows = train.select(x, "label", fold.alias("fold"), "row_key")
-    sample = rows.orderBy("row_key").limit(EDGE_SAMPLE_ROWS).select("x").toArrow()
-    if not len(sample):
-        raise ValueError("There are no rows to fit")
-    edges = [_edges(values) for values in as_matrix(sample["x"].combine_chunks()).T]
+    edges = _edges(rows)
     kinds = Block(bins=np.uint8, target=np.float64, fold=np.int32, key=np.uint64)._asdict()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

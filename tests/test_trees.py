@@ -46,6 +46,20 @@ def exhaustive_tree(here, used, target, booster, depth):
     return here * booster.rate * np.divide(*pull_and_weight(here))
 
 
+def test_edges_come_from_all_rows_so_a_rare_level_can_be_split_off(spark):
+    n = 32_000
+    # An indicator of the last three rows, a ramp, a constant, and a ramp that soon levels off.
+    x = f"cast(array(int(id >= {n - 3}), id, 7, least(id, 40)) AS array<double>) AS x"
+    train = spark.range(n, numPartitions=2).selectExpr(x, "id AS row_key")
+    train = train.withColumns({"features": array_to_vector("x"), "label": F.col("x")[0]})
+    with binned(train) as rows:
+        expected = [[0.5], [1000 * part - 0.5 for part in range(1, 32)], [], [39.5]]
+        assert [edges.tolist() for edges in rows.edges] == expected
+        (model,) = grow_boosters(rows, [(Booster(rounds=1, depth=1), NO_FOLD)], seed=0)
+    root = model.trees.roots[0]
+    assert (model.trees.feature[root], model.trees.threshold[root]) == (0, 0.5)
+
+
 def test_l2_shrinks_a_leaf_and_l1_silences_it(spark):
     # The residuals of the three groups sum to -12, 2 and 10.
     x, y = np.repeat([[0.0], [1.0], [2.0]], 2, axis=0), np.repeat([4.0, 11.0, 15.0], 2)
