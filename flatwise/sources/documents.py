@@ -116,19 +116,26 @@ def _records_of(document, name_of: Callable[[str], str] = str) -> list[dict]:
     return list(records.values())
 
 
-def table_records(body: str) -> list[dict]:
-    """The records of one JSON document, or of one flat record per line. Else raises ValueError."""
+def _is_flat_record(value) -> bool:
+    return isinstance(value, dict) and not any(isinstance(v, dict | list) for v in value.values())
 
-    def is_flat_record(value) -> bool:
-        nested = dict | list
-        return isinstance(value, dict) and not any(isinstance(v, nested) for v in value.values())
 
+def line_record(line: str) -> dict:
+    """The flat record that one line of a longer file holds. Else raises ValueError."""
+    record = _parse_json(line)
+    if not _is_flat_record(record):
+        raise ValueError("A line is not a flat record")
+    return record
+
+
+def table_records(body: str) -> list[dict]:
+    """The records of one JSON document, or of one flat record per line. Else raises ValueError."""
     body = body.removeprefix("\N{BYTE ORDER MARK}")
     try:
         documents = [_parse_json(body)]
     except json.JSONDecodeError:
         documents = [_parse_json(line) for line in body.split("\n") if line.strip()]
-    if all(map(is_flat_record, documents)):
+    if all(map(_is_flat_record, documents)):
         return [record for record in documents if record or len(documents) > 1]
     if len(documents) > 1:
         raise ValueError("A line is not a flat record")

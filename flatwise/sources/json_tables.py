@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatwise.runtime.storage import stage
-from flatwise.sources.documents import json_cell, json_type, table_records
+from flatwise.sources.documents import json_cell, json_type, line_record, table_records
 
 MAX_JSON_COLUMNS = 10_000
 
@@ -16,6 +16,24 @@ _NARROWEST_TYPE = """
     END"""
 
 
+def _texts(spark: SparkSession, path: str) -> DataFrame:
+    """As `value`, each line of the JSON Lines files and every other file whole, with `is_line`.
+
+    In one document, no line that ends an object is followed by one that starts another. So a file
+    holds a record per line if all its lines start with a brace and at least two end with one.
+    """
+    file, value = F.col("_metadata.file_path"), F.col("value")
+    trimmed = F.btrim(value, F.lit(" \t\r"))
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(trimmed != "")
+    has_lines = F.bool_and(trimmed.startswith("{")) & (F.count_if(trimmed.endswith("}")) > 1)
+    layouts = lines.groupBy(file.alias("file")).agg(has_lines.alias("has_lines"))
+    # Spark applies a condition on the path to its list of files, and never opens the others.
+    is_split = file.isin([row.file for row in layouts.where("has_lines").collect()])
+    whole = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(~is_split)
+    split = lines.where(is_split).select(value, F.lit(True).alias("is_line"))
+    return split.union(whole.select(value, F.lit(False)))
+
+
 def read_json(
     spark: SparkSession, path: str, by_line: bool = False, max_columns: int = MAX_JSON_COLUMNS
 ) -> DataFrame:
@@ -24,19 +42,23 @@ def read_json(
     A column of whole numbers is long, of any numbers double, of booleans boolean, and otherwise
     text; JSON strings always stay text. A broken or otherwise shaped file fails the whole read.
 
-    A task holds a file whole. If all files have one record per line, say so with `by_line`, and
-    files of any size are shared among tasks.
+    Files with a record per line are recognised, and shared among tasks whatever their size. A task
+    holds any other file whole. If all have a record per line, `by_line` spares the scan to tell.
     """
 
     @F.udf("array<array<struct<name:string,type:string,text:string>>>", useArrow=True)
-    def records(body: str) -> list[list[dict]]:
+    def records(body: str, is_line: bool) -> list[list[dict]]:
         return [
             [{"name": n, "type": json_type(v), "text": json_cell(v)} for n, v in record.items()]
-            for record in table_records(body)
+            for record in ([line_record(body)] if is_line else table_records(body))
         ]
 
-    bodies = spark.read.text(path, wholetext=not by_line, recursiveFileLookup=True)
-    rows = stage(bodies.select(F.explode(records("value")).alias("cells")), "json-records")
+    if by_line:
+        texts = spark.read.text(path, recursiveFileLookup=True).withColumn("is_line", F.lit(False))
+    else:
+        texts = _texts(spark, path)
+    parsed = F.explode(records("value", "is_line")).alias("cells")
+    rows = stage(texts.select(parsed), "json-records")
     cells = rows.select(F.posexplode("cells").alias("place", "cell"))
     found = cells.groupBy("cell.name").agg(F.max("place"), F.expr(_NARROWEST_TYPE))
     columns = sorted((place, name, kind) for name, place, kind in found.take(max_columns + 1))

@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException, PythonException
 from flatwise.plans.cleaning import clean_listings
 from flatwise.plans.delivery import clean_folder
 from flatwise.queries import files
+from flatwise.runtime.session import session_settings
 from flatwise.schema import RAW_COLUMNS
 from flatwise.sources import listings, sinks, tables
 from flatwise.sources.deliveries import check_delivery, load_delivery, read_delivery
@@ -252,6 +253,25 @@ def test_a_broken_or_unknown_json_layout_is_refused(body):
         table_records(body)
 
 
+def test_a_json_lines_file_is_shared_among_tasks_beside_other_layouts(spark, tmp_path):
+    lines = "".join(f'{{"a": {n}}}\r\n' for n in range(3000))
+    (tmp_path / "all 100% lines.json").write_text(f"{MARK}{lines}\n{{}}")
+    (tmp_path / "columns.json").write_text('{"a":\n{"0": -1, "1": -2}}')
+    (tmp_path / "records.json").write_text('[\n{"a": -3}\n]')
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8192"}):
+        found = read_json(spark, str(tmp_path))
+    # Each task that parsed records has stored a file of its own.
+    assert len(found.inputFiles()) > 5
+    assert_rows(found, [(n,) for n in [*range(-3, 3000), None]])
+
+
+@pytest.mark.parametrize("last", [SECOND[:-1], '{"a": {"0": 1}}'])
+def test_one_broken_or_nested_line_fails_the_whole_table(spark, tmp_path, last):
+    (tmp_path / "lines.json").write_text(f"{FIRST}\n{SECOND}\n{last}")
+    with pytest.raises(PythonException):
+        read_json(spark, str(tmp_path))
+
+
 def test_one_broken_json_file_fails_the_whole_table(spark, tmp_path):
     (tmp_path / "good.json").write_text(FIRST)
     (tmp_path / "cut.json").write_text(SECOND[:-1])
