@@ -1,22 +1,31 @@
 """The model families: random forest, boosted trees, linear SVR, and the mean of the first two."""
 
+import threading
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from contextlib import ExitStack
+from dataclasses import asdict, dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import Any
 
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatwise.models.ensembles import NO_FOLD, Booster, Forest, grow_boosters, grow_forest
-from flatwise.models.svr import LinearSVR
-from flatwise.models.tree_rows import binned
+from flatwise.models.boosting import Booster, grow_boosters
+from flatwise.models.fit_log import FitLog
+from flatwise.models.forests import Forest, grow_forest
+from flatwise.models.svr import LinearSVRModel
+from flatwise.models.svr_solver import Problem, solve
+from flatwise.models.tree_rows import NO_FOLD, BinnedRows, binned
 from flatwise.operators.stage import Stage, require_choice, setting
 from flatwise.runtime.parallel import run_concurrently
 from flatwise.settings import BOOSTER, ENSEMBLE, FOREST, SVR
 
 Params = Mapping[str, Any]
+# A model's settings, and the fold that it must not see.
+Fit = tuple[Params, int]
 
 # Settings that give usable models in seconds, for jobs that run no search.
 QUICK_PARAMS: Mapping[str, Params] = {
@@ -54,34 +63,62 @@ def predict(vectors: DataFrame, regressors: Iterable[Regressor]) -> DataFrame:
     return vectors
 
 
-def fit_forest(train: DataFrame, seed: int = 42, **params: Any) -> Regressor:
-    """Fit a random forest with the settings of `Forest`."""
-    forest = Forest(**params)
-    with binned(train) as rows:
-        return Regressor(FOREST, [grow_forest(rows, forest, seed)])
+class Fitter(ExitStack):
+    """Fits models on one table inside a `with` block. Trees share one binned copy of the rows.
 
+    With a `progress_dir`, boosters save their rounds in its `log` and go on from them.
+    """
 
-def fit_booster(train: DataFrame, seed: int = 42, **params: Any) -> Regressor:
-    """Fit gradient-boosted trees with the settings of `Booster`."""
-    booster = Booster(**params)
-    with binned(train) as rows:
-        return Regressor(BOOSTER, grow_boosters(rows, [(booster, NO_FOLD)], seed))
+    def __init__(self, train: DataFrame, seed: int = 42, progress_dir: str | None = None) -> None:
+        super().__init__()
+        self.train, self._seed = train, seed
+        self.log = FitLog(progress_dir, train, seed) if progress_dir else None
+        self._binned: BinnedRows | None = None
+        self._binning = threading.Lock()
 
+    def _rows(self) -> BinnedRows:
+        with self._binning:
+            self._binned = self._binned or self.enter_context(binned(self.train))
+            return self._binned
 
-def fit_svr(train: DataFrame, **params: float) -> Regressor:
-    """Fit a linear support-vector regression with the settings `c` and `epsilon`."""
-    return Regressor(SVR, [LinearSVR(**params, output=SVR).fit(train)])
+    def _forests(self, fits: Sequence[Fit]) -> list[Transformer]:
+        forests = [(Forest(**params), fold) for params, fold in fits]
+        return [grow_forest(self._rows(), forest, self._seed, fold) for forest, fold in forests]
+
+    def _boosters(self, fits: Sequence[Fit]) -> list[Transformer]:
+        models = []
+        for params, alike in groupby(fits, itemgetter(0)):
+            booster, folds = Booster(**params), [fold for _, fold in alike]
+            models += grow_boosters(self._rows(), booster, self._seed, folds, self.log)
+        return models
+
+    def _support_vectors(self, fits: Sequence[Fit]) -> list[Transformer]:
+        solutions = solve(self.train, [Problem(**params, held_out=fold) for params, fold in fits])
+        return [LinearSVRModel(**asdict(solution), output=SVR) for solution in solutions]
+
+    def models(self, family: str, fits: Sequence[Fit]) -> list[Transformer]:
+        """A model for each fit. Linear fits share their passes, as do boosters of equal settings.
+
+        The settings are those of `Forest`, of `Booster`, or `c` and `epsilon`; others are an error.
+        """
+        learners = {FOREST: self._forests, BOOSTER: self._boosters, SVR: self._support_vectors}
+        require_choice("model family", family, learners)
+        return learners[family](fits)
+
+    def regressor(self, family: str, params: Params) -> Regressor:
+        """The model of all rows."""
+        return Regressor(family, self.models(family, [(params, NO_FOLD)]))
+
+    def discard_progress(self, family: str, params: Params) -> None:
+        """Give up what this run saved of unfinished fits, now that their outcome is stored."""
+        if self.log and family == BOOSTER:
+            self.log.discard_rounds(asdict(Booster(**params)))
 
 
 def fit_family(train: DataFrame, family: str, params: Params, seed: int = 42) -> Regressor:
     """Fit the named family. A setting that it does not have is an error."""
-    fits = {
-        FOREST: partial(fit_forest, seed=seed),
-        BOOSTER: partial(fit_booster, seed=seed),
-        SVR: fit_svr,
-    }
-    require_choice("model family", family, fits)
-    return fits[family](train, **params)
+    with Fitter(train, seed) as fitter:
+        return fitter.regressor(family, params)
 
 
 def with_ensemble(regressors: Iterable[Regressor]) -> dict[str, Regressor]:
@@ -98,5 +135,6 @@ def fit_families(
     train: DataFrame, params: Mapping[str, Params], seed: int = 42
 ) -> dict[str, Regressor]:
     """Fit several families side by side with fixed settings, and add their ensemble."""
-    fits = (partial(fit_family, train, family, params[family], seed) for family in params)
-    return with_ensemble(run_concurrently(train.sparkSession, fits))
+    with Fitter(train, seed) as fitter:
+        fits = (partial(fitter.regressor, *entry) for entry in params.items())
+        return with_ensemble(run_concurrently(train.sparkSession, fits))

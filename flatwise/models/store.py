@@ -1,5 +1,6 @@
 """Saving fitted models under a name and loading them again, in Spark ML's own format."""
 
+import json
 import pkgutil
 import re
 from collections.abc import Mapping
@@ -13,15 +14,19 @@ from pyspark.sql import functions as F
 
 from flatwise.functions.columns import quoted
 from flatwise.models.features import TrainingData
-from flatwise.models.regressors import Averager, Regressor, predict
+from flatwise.models.fit_log import describe_input
+from flatwise.models.regressors import Averager, Fitter, Params, Regressor, predict
+from flatwise.runtime.filesystem import exists, publish, read_bytes
 from flatwise.runtime.metadata import read_metadata, write_metadata
 from flatwise.runtime.parallel import run_concurrently
+from flatwise.settings import BOOSTER, ENSEMBLE, FOREST
 from flatwise.sources.sinks import require_replaceable
 
 SCALER = "scaler"
 BEST_OVERALL = "best_overall"
+MANIFEST = "manifest.json"
 
-_MODEL_FOLDERS = ("metadata", "stages", "data")
+_MODEL_FOLDERS = ("metadata", "stages", "data", MANIFEST, f".{MANIFEST}")
 
 
 def _stage_paths(path: str, uids: list[str]) -> list[str]:
@@ -85,15 +90,58 @@ def as_pipeline(data: TrainingData, regressor: Regressor) -> PipelineModel:
     return PipelineModel([data.scaler, data.assembler, *regressor.stages, output])
 
 
-def save_regressors(
-    data: TrainingData, regressors: Mapping[str, Regressor], winner: str, models_dir: str
-) -> None:
-    """Save the scaler, each regressor under its name, and the winner again as 'best_overall'."""
-    spark = data.rows.sparkSession
-    models = {name: as_pipeline(data, regressor) for name, regressor in regressors.items()}
-    models |= {BEST_OVERALL: models[winner], SCALER: data.scaler}
-    saves = (partial(save_model, spark, model, models_dir, name) for name, model in models.items())
-    run_concurrently(spark, saves)
+class ModelShelf:
+    """A folder of models, each with a manifest of the rows and settings that it was fitted on.
+
+    The manifest lies inside its model and is written last. So it vouches for a whole model, and it
+    goes when that model is replaced.
+    """
+
+    def __init__(self, data: TrainingData, models_dir: str, seed: int = 42) -> None:
+        self._spark, self._data, self._folder = data.rows.sparkSession, data, models_dir
+        self._input = describe_input(data.train, seed)
+        self._input |= {"features": data.features, "scaling": data.scaler.get("statistics")}
+
+    def _manifest(self, name: str, settings: Mapping[str, Params]) -> tuple[str, bytes]:
+        content = {"input": self._input, "settings": {k: dict(v) for k, v in settings.items()}}
+        text = json.dumps(content, indent=2, sort_keys=True)
+        return f"{_model_path(self._folder, name)}/{MANIFEST}", text.encode()
+
+    def _holds(self, name: str, settings: Mapping[str, Params]) -> bool:
+        path, content = self._manifest(name, settings)
+        return exists(self._spark, path) and read_bytes(self._spark, path) == content
+
+    def _put(self, name: str, model: Transformer, settings: Mapping[str, Params]) -> None:
+        if not self._holds(name, settings):
+            save_model(self._spark, model, self._folder, name)
+            publish(self._spark, *self._manifest(name, settings))
+
+    def regressor(self, fitter: Fitter, family: str, params: Params) -> Regressor:
+        """The family's saved model if it has these rows and settings; else fit and save one."""
+        if self._holds(family, {family: params}):
+            _, _, *stages, _ = load_model(self._spark, self._folder, family).stages
+            return Regressor(family, stages)
+        fitted = fitter.regressor(family, params)
+        self._put(family, as_pipeline(self._data, fitted), {family: params})
+        fitter.discard_progress(family, params)
+        return fitted
+
+    def put_all(
+        self, regressors: Mapping[str, Regressor], params: Mapping[str, Params], winner: str
+    ) -> None:
+        """Save the scaler, each regressor under its name, and the winner again as 'best_overall'.
+
+        What the folder already holds is left untouched.
+        """
+
+        def put(name: str, regressor: Regressor) -> None:
+            families = (FOREST, BOOSTER) if regressor.name == ENSEMBLE else (regressor.name,)
+            settings = {family: params[family] for family in families}
+            self._put(name, as_pipeline(self._data, regressor), settings)
+
+        named = {**regressors, BEST_OVERALL: regressors[winner]}
+        saves = [partial(put, *entry) for entry in named.items()]
+        run_concurrently(self._spark, [*saves, partial(self._put, SCALER, self._data.scaler, {})])
 
 
 def compare_with_saved(

@@ -1,4 +1,4 @@
-"""Growing a batch of trees level by level, from one distributed histogram per level.
+"""Growing a batch of trees level by level. Splits are chosen in tasks, where the sums are.
 
 A node with n drawn rows whose targets sum to S scores T² / (n + L2), where T is S moved towards 0
 by L1, and its value is T / (n + L2) (Chen and Guestrin, KDD 2016). A split must raise the summed
@@ -6,156 +6,170 @@ score. Without penalties this is the usual reduction of the squared error.
 """
 
 import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from operator import methodcaller
+from typing import NamedTuple
 
 import numpy as np
+from pyspark import RDD
 
-from flatwise.models.tree_rows import Level
-from flatwise.models.trees import Trees
+from flatwise.models.tree_samples import Pass, Sample, cuts_of, scramble
+from flatwise.models.trees import Trees, pick
+from flatwise.runtime.parallel import ship_with_tasks
+from flatwise.runtime.working_set import WorkingSet
 
-# The cells of one pass. A level with more takes several passes.
-MAX_CELLS = 1 << 22
+ship_with_tasks(__name__)
+
+# The histogram cells of one pass. A level with more takes several passes.
+MAX_CELLS = 1 << 20
+# About how many cells, of all blocks together, one task adds up.
+CELLS_PER_REDUCER = 1 << 21
 
 # A gain below this share of the node's own score is a rounding error.
 _LEAST_GAIN = 1e-12
-# In a bootstrap sample the number of times a row is drawn has this distribution function.
-_POISSON = np.cumsum([1 / (math.e * math.factorial(times)) for times in range(12)])
 
 
-@dataclass(frozen=True)
-class TreePlan:
-    """The settings of one tree. They and the rows decide it, whichever batch it grows in."""
+class TreeRules(NamedTuple):
+    """The settings of a tree. With its key and the rows they decide it, wherever it grows."""
 
-    seed: tuple[int, int]
+    n_bins: np.ndarray
     depth: float
-    # How many features are tried: drawn for each split if `bootstrap`, else once for the tree.
+    # How many features are tried, and whether they are drawn anew for each split.
     n_tried: int
-    bootstrap: bool = False
-    row_share: float = 1.0
+    draws_per_split: bool = False
     min_split: int = 2
     min_leaf: int = 1
     l1: float = 0.0
     l2: float = 0.0
     rate: float = 1.0
-    model: int = 0
-    held_out: int = -1
-
-
-class _Growth:
-    """A batch of trees while it grows. Thresholds are bin numbers."""
-
-    def __init__(self, plans: Sequence[TreePlan], n_bins: np.ndarray) -> None:
-        self.plans, self.n_bins = plans, n_bins
-        self.random = [np.random.default_rng(plan.seed) for plan in plans]
-        self.row_seeds = np.array([draw.integers(1 << 63) for draw in self.random], np.uint64)
-        self.own_order = [draw.permutation(len(n_bins)) for draw in self.random]
-        self.trees = self._leaves(np.arange(len(plans)), 0, np.zeros((2, len(plans))))
-
-    def _of(self, name: str) -> np.ndarray:
-        return np.array([getattr(plan, name) for plan in self.plans])
-
-    def _pull_and_weight(self, tree: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """T and n + L2 for `sums`, which holds n and S."""
-        l1, l2 = self._of("l1")[tree], self._of("l2")[tree]
-        return sums[1] - np.clip(sums[1], -l1, l1), np.maximum(sums[0], 1) + l2
-
-    def _score(self, tree: np.ndarray, sums: np.ndarray) -> np.ndarray:
-        pull, weight = self._pull_and_weight(tree, sums)
-        return pull * pull / weight
-
-    def _leaves(self, tree: np.ndarray, depth: int, sums: np.ndarray) -> Trees:
-        n = len(tree)
-        splits = np.zeros(n, int), np.full(n, np.inf), np.arange(n)
-        return Trees(tree, np.full(n, depth), *splits, *sums, np.zeros(n), np.zeros(n))
-
-    def splittable(self, depth: int) -> np.ndarray:
-        """The nodes at a depth that may be split, in the order of their trees."""
-        nodes = np.flatnonzero(self.trees.depth == depth)
-        tree = self.trees.tree[nodes]
-        least_rows = np.maximum(self._of("min_split"), 2 * self._of("min_leaf"))[tree]
-        return nodes[(depth < self._of("depth")[tree]) & (self.trees.n_rows[nodes] >= least_rows)]
-
-    def _tried(self, tree: int, n_nodes: int, width: int) -> np.ndarray:
-        """The features to try at some nodes of a tree, repeated to fill `width`."""
-        plan = self.plans[tree]
-        if plan.n_tried == len(self.n_bins):
-            order = np.tile(np.arange(width), (n_nodes, 1))
-        elif plan.bootstrap:
-            order = self.random[tree].random((n_nodes, len(self.n_bins))).argsort(axis=1)
-        else:
-            order = np.tile(self.own_order[tree], (n_nodes, 1))
-        return order[:, np.arange(width) % plan.n_tried].astype(np.int32)
-
-    def level(self, nodes: np.ndarray) -> Level:
-        """The request for the histograms of `nodes`."""
-        per_tree = zip(*np.unique(self.trees.tree[nodes], return_counts=True))
-        width = self._of("n_tried").max()
-        tried = np.concatenate([self._tried(tree, count, width) for tree, count in per_tree])
-        ends = self.n_bins[tried].cumsum().reshape(tried.shape)
-        slot = np.full(len(self.trees.tree), -1, np.int32)
-        slot[nodes] = np.arange(len(nodes))
-        return Level(
-            self._of("model"),
-            self._of("held_out"),
-            self.row_seeds,
-            np.array([_POISSON if plan.bootstrap else [1 - plan.row_share] for plan in self.plans]),
-            self.trees.routes,
-            slot,
-            None if self._of("n_tried").min() == len(self.n_bins) else tried,
-            (ends - self.n_bins[tried]).astype(np.int32),
-            int(ends[-1, -1]),
-        )
-
-    def split(self, nodes: np.ndarray, level: Level, sums: np.ndarray) -> None:
-        """Give each of `nodes` its best allowed split, if that gains; ties go to the first."""
-        tried = np.indices(level.first_cell.shape)[1] if level.tried is None else level.tried
-        starts, lengths = level.first_cell.ravel(), self.n_bins[tried].ravel()
-        for length in set(self.n_bins):
-            cells = starts[lengths == length, None] + np.arange(length)
-            sums[:, cells] = sums[:, cells].cumsum(axis=2)
-
-        trees, first = self.trees, level.first_cell[:, 0]
-        tree, whole = trees.tree[nodes], sums[:, first + self.n_bins[tried[:, 0]] - 1]
-        trees.n_rows[nodes], trees.target_sum[nodes] = whole
-        slots = np.arange(len(nodes)).repeat(np.diff(first, append=level.n_cells))
-        least = np.where(whole[0] < self._of("min_split")[tree], np.inf, self._of("min_leaf")[tree])
-        cells = np.flatnonzero(np.minimum(sums[0], whole[0, slots] - sums[0]) >= least[slots])
-        slots, left, own = slots[cells], sums[:, cells], self._score(tree, whole)
-        gains = np.zeros(level.n_cells)
-        gains[cells] = self._score(tree[slots], left) - own[slots]
-        gains[cells] += self._score(tree[slots], whole[:, slots] - left)
-
-        best = np.maximum.reduceat(gains, first)
-        winners = (gains[cells] == best[slots]) & (best > _LEAST_GAIN * own)[slots]
-        slots, places = np.unique(slots[winners], return_index=True)
-        cells, parents = cells[winners][places], nodes[slots]
-        segments = starts.searchsorted(cells, side="right") - 1
-        trees.feature[parents] = tried.ravel()[segments]
-        trees.threshold[parents], trees.gain[parents] = cells - starts[segments], best[slots]
-        trees.left[parents] = len(trees.tree) + 2 * np.arange(len(parents))
-        sides = np.stack([sums[:, cells], whole[:, slots] - sums[:, cells]], axis=2).reshape(2, -1)
-        children = self._leaves(tree[slots].repeat(2), trees.depth[nodes[0]] + 1, sides)
-        self.trees = Trees.joined([trees, children])
-
-    def finished(self) -> Trees:
-        """The trees, with a value at every node."""
-        trees = self.trees
-        pull, weight = self._pull_and_weight(trees.tree, np.stack([trees.n_rows, trees.target_sum]))
-        return trees._replace(value=self._of("rate")[trees.tree] * pull / weight)
+
+    def may_split(self, depth: np.ndarray, n_rows: np.ndarray) -> np.ndarray:
+        """Whether nodes are shallow and large enough."""
+        return (depth < self.depth) & (n_rows >= max(self.min_split, 2 * self.min_leaf))
+
+    def _pull(self, total: np.ndarray) -> np.ndarray:
+        return total - total.clip(-self.l1, self.l1) if self.l1 else total
+
+    def score(self, sums: np.ndarray) -> np.ndarray:
+        """The score of nodes whose `sums` are n and S."""
+        return np.square(self._pull(sums[1])) / (np.maximum(sums[0], 1) + self.l2)
+
+    def value(self, n_rows: np.ndarray, total: np.ndarray) -> np.ndarray:
+        """What a leaf adds to a prediction."""
+        return self.rate * self._pull(total) / (np.maximum(n_rows, 1) + self.l2)
+
+
+class Buds(NamedTuple):
+    """Nodes to grow from: their `tree`, their `depth`, and the key of their `draw` of features."""
+
+    tree: np.ndarray
+    depth: np.ndarray
+    draw: np.ndarray
+
+
+def tree_keys(seed: int, numbers: np.ndarray) -> np.ndarray:
+    """The keys from which the trees with these numbers draw their rows and features."""
+    return scramble(scramble(np.array([seed])) + numbers.astype(np.uint64))
+
+
+def _drawn_cuts(rules: TreeRules, allowed: np.ndarray, draw: np.ndarray) -> np.ndarray:
+    """Per node, whether each cut is one of the features that it drew.
+
+    A draw for one split goes on until it holds a feature that has an `allowed` cut.
+    """
+    n_cuts = rules.n_bins - 1
+    lots = scramble(draw[:, None] + np.arange(2, len(n_cuts) + 2, dtype=np.uint64))
+    last_lot = np.sort(lots, axis=1)[:, rules.n_tried - 1]
+    if rules.draws_per_split:
+        usable = np.logical_or.reduceat(allowed, n_cuts.cumsum() - n_cuts, axis=1) & (n_cuts > 0)
+        last_lot = np.maximum(last_lot, np.where(usable, lots, ~np.uint64(0)).min(axis=1))
+    return pick(lots <= last_lot[:, None], np.arange(len(n_cuts)).repeat(n_cuts), axis=1)
+
+
+def best_splits(rules: TreeRules, sums: np.ndarray, draw: np.ndarray) -> np.ndarray:
+    """Per node: n and S, the n and S that go left, the first best cut, and its gain or 0."""
+    whole = sums[:, :, -1]
+    allowed = (sums[0] >= rules.min_leaf) & (sums[0] <= whole[0, :, None] - rules.min_leaf)
+    if rules.n_tried < len(rules.n_bins):
+        allowed[:, :-1] &= _drawn_cuts(rules, allowed, draw)
+    places = np.flatnonzero(allowed)
+    left = pick(sums.reshape(2, -1), places, axis=1)
+    right = pick(whole, places // allowed.shape[1], axis=1) - left
+    scores = np.zeros(allowed.shape)
+    scores.ravel()[places] = rules.score(left) + rules.score(right)
+
+    nodes, cut, own = np.arange(len(draw)), scores.argmax(axis=1), rules.score(whole)
+    gain = scores[nodes, cut] - own
+    gain[~(gain > _LEAST_GAIN * own)] = 0
+    return np.array([*whole, *sums[:, nodes, cut], cut, gain])
+
+
+def splits_in_task(rules: TreeRules, sample: Sample, step: Pass) -> np.ndarray:
+    """`best_splits` for nodes whose rows are all in one sample."""
+    sample.measure(step)
+    return best_splits(rules, sample.sums, step.draw)
+
+
+def splits_across_tasks(rules: TreeRules, samples: WorkingSet, step: Pass) -> np.ndarray:
+    """`best_splits` by one job. Sums are shuffled by node, and only the splits are fetched."""
+    n_nodes, draw = len(step.draw), step.draw
+    cells_per_node = samples.n_partitions * int(rules.n_bins.sum())
+    share = max(CELLS_PER_REDUCER // cells_per_node, 1)
+    ranges = [slice(first, first + share) for first in range(0, n_nodes, share)]
+
+    def by_range(sample: Sample) -> Iterator[tuple[int, np.ndarray]]:
+        return ((number, sample.sums[:, nodes]) for number, nodes in enumerate(ranges))
+
+    def choose(summed: tuple[int, np.ndarray]) -> np.ndarray:
+        return best_splits(rules, summed[1], draw[ranges[summed[0]]])
+
+    def reduce(measured: RDD) -> list[np.ndarray]:
+        summed = measured.flatMap(by_range).reduceByKey(np.add, len(ranges), partitionFunc=int)
+        return summed.map(choose).collect()
+
+    samples.change(methodcaller("measure", step))
+    return np.concatenate(samples.read(reduce), axis=1)
 
 
 def grow(
-    plans: Sequence[TreePlan], n_bins: np.ndarray, measure: Callable[[Level], np.ndarray]
-) -> Trees:
-    """Grow one tree per plan, numbered alike. `measure` sums a level's histograms over all rows."""
-    growth = _Growth(plans, n_bins)
-    widest_node = min(max(plan.n_tried for plan in plans) * n_bins.max(), n_bins.sum())
-    step, nodes, depth = max(MAX_CELLS // widest_node, 1), np.arange(len(plans)), 0
-    while len(nodes):
-        for some in np.split(nodes, range(step, len(nodes), step)):
-            level = growth.level(some)
-            growth.split(some, level, measure(level))
-        depth += 1
-        nodes = growth.splittable(depth)
-    return growth.finished()
+    rules: TreeRules, buds: Buds, find_splits: Callable[[Pass], np.ndarray], more_than: int = 0
+) -> tuple[Trees, np.ndarray]:
+    """The trees that grow from `buds`, which are their first nodes, and every node's draw.
+
+    Below the buds, only nodes with `more_than` so many rows are split. Thresholds are bin numbers.
+    """
+    trees, draws = Trees.of_leaves(buds.tree, buds.depth), buds.draw
+    features, thresholds = cuts_of(rules.n_bins)
+    limit = math.ceil(MAX_CELLS / rules.n_bins.sum())
+    waiting = sources = np.arange(len(draws))
+    parents = np.full(len(draws), -1)
+    while len(waiting):
+        nodes, waiting = waiting[:limit], waiting[limit:]
+        counted = np.unique(sources[:limit])
+        source = counted.searchsorted(sources[:limit])
+        found = find_splits(Pass(trees.routes, counted, source, parents[:limit], draws[nodes]))
+        trees.n_rows[nodes], trees.target_sum[nodes] = found[:2]
+
+        places = np.flatnonzero(found[-1])
+        split, found = nodes[places], found[:, places]
+        whole, left, cut = found[:2], found[2:4], found[4].astype(int)
+        children = len(draws) + np.arange(2 * len(split))
+        trees.feature[split], trees.threshold[split] = features[cut], thresholds[cut]
+        trees.left[split], trees.gain[split] = children[::2], found[-1]
+
+        above = split.repeat(2)
+        new = Trees.of_leaves(trees.tree[above], trees.depth[above] + 1)
+        new.n_rows[::2], new.target_sum[::2] = left
+        new.n_rows[1::2], new.target_sum[1::2] = whole - left
+        trees, drawn = Trees.joined([trees, new]), draws[above]
+        if rules.draws_per_split:
+            drawn = scramble(drawn + np.arange(len(above), dtype=np.uint64) % 2)
+        draws = np.concatenate([draws, drawn])
+
+        is_open = rules.may_split(new.depth, new.n_rows) & (new.n_rows > more_than)
+        smaller = (children[::2] + (2 * left[0] > whole[0])).repeat(2)
+        measured_above = np.where(children == smaller, -1, places.repeat(2))
+        sources = np.concatenate([smaller[is_open], waiting])
+        parents = np.concatenate([measured_above[is_open], np.full(len(waiting), -1)])
+        waiting = np.concatenate([children[is_open], waiting])
+    return trees._replace(value=rules.value(trees.n_rows, trees.target_sum)), draws

@@ -1,12 +1,14 @@
-"""Training rows as blocks of bin numbers on the executors, and the histograms summed over them.
+"""Training rows as blocks of bin numbers on the executors.
 
 A fit makes one pass per tree level, often thousands. The blocks are therefore an RDD, on which a
 pass costs no query planning.
 """
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -17,111 +19,57 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from flatwise.functions.columns import constant
-from flatwise.models.trees import PAIRS_AT_ONCE, Routes, Trees, as_matrix
+from flatwise.models.trees import Trees, as_matrix
 from flatwise.operators.quantiles import group_quantiles
-from flatwise.runtime.parallel import ship_with_tasks
+from flatwise.runtime.parallel import run_concurrently, ship_with_tasks
 from flatwise.runtime.storage import stage
 
 ship_with_tasks(__name__)
 
 MAX_BINS = 32
 
-# Beyond this many tasks, their sums are merged on the cluster before they are fetched.
-DIRECT_SUMS = 32
+# The fold that a fit on all rows holds out.
+NO_FOLD = -1
+
+# A task sums this many rows sooner than a job starts, so they are not worth dividing.
+TASK_ROWS = 1 << 16
 
 
 class Block(NamedTuple):
-    """Some training rows. `target` has one row for each model that is being fitted."""
+    """The training rows of one partition."""
 
     bins: np.ndarray
-    target: np.ndarray
+    label: np.ndarray
     fold: np.ndarray
     key: np.ndarray
 
 
-class Level(NamedTuple):
-    """What one pass must know about a batch of growing trees, whose roots are its first nodes."""
-
-    # Per tree: which row of the targets it fits, and which fold it must not see.
-    model: np.ndarray
-    held_out: np.ndarray
-    # Per tree: the seed of its draw, and the chances of drawing a row at most 0, 1, ... times.
-    seed: np.ndarray
-    at_most: np.ndarray
-    routes: Routes
-    # Per node: its place among those that may still be split, or -1.
-    slot: np.ndarray
-    # Per slot: the features to try, None meaning all, and the first histogram cell of each.
-    tried: np.ndarray | None
-    first_cell: np.ndarray
-    n_cells: int
-
-
-def _uniform(keys: np.ndarray, seed: np.uint64) -> np.ndarray:
-    """A number in [0, 1) for each key, by the finaliser of SplitMix64."""
-    mixed = keys + seed
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        mixed = (mixed ^ (mixed >> shift)) * np.uint64(factor)
-    return (mixed >> 11) / float(1 << 53)
-
-
-def _draws(block: Block, level: Level, tree: int) -> tuple[np.ndarray, ...]:
-    """The rows that a tree has drawn, beside its number and how often it drew each."""
-    times = level.at_most[tree].searchsorted(_uniform(block.key, level.seed[tree]), side="right")
-    rows = np.flatnonzero(times * (block.fold != level.held_out[tree]))
-    return rows, np.full(len(rows), tree), times[rows].astype(float)
-
-
-def histograms(block: Block, level: Level) -> np.ndarray:
-    """The number of drawn rows, and the sum of their targets, in every cell of a level."""
-    sums, n_trees = np.zeros((2, level.n_cells)), len(level.model)
-    step = max(PAIRS_AT_ONCE // len(block.key), 1)
-    for first in range(0, n_trees, step):
-        drawn = (_draws(block, level, tree) for tree in range(first, min(first + step, n_trees)))
-        rows, trees, times = map(np.concatenate, zip(*drawn))
-        slots = level.slot[level.routes.leaves(block.bins, rows, trees)]
-        rows, trees, times, slots = (array[slots >= 0] for array in (rows, trees, times, slots))
-        if not len(rows):
-            continue
-        if level.tried is None:
-            bins = block.bins.take(rows, axis=0)
-        else:
-            bins = block.bins.take(rows[:, None] * block.bins.shape[1] + level.tried[slots])
-        lowest = level.first_cell[slots.min(), 0]
-        cells = np.add(level.first_cell.take(slots, axis=0) - lowest, bins, dtype=np.intp).ravel()
-        for total, weights in zip(sums, (times, times * block.target[level.model[trees], rows])):
-            found = np.bincount(cells, weights.repeat(bins.shape[1]))
-            total[lowest : lowest + len(found)] += found
-    return sums
-
-
-def subtract_trees(block: Block, trees: Trees) -> Block:
-    """The block with each tree's value taken off the targets of the model that `tree` names."""
-    target, rows = block.target.copy(), np.arange(len(block.key))
-    for root in trees.roots:
-        leaves = trees.routes.leaves(block.bins, rows, np.full(len(rows), root))
-        target[trees.tree[root]] -= trees.value[leaves]
-    return block._replace(target=target)
-
-
-def map_blocks(blocks: RDD, change: Callable[[Block], Block]) -> RDD:
-    """Changed blocks, kept on the executors as plain tuples."""
-    changed = blocks.map(lambda fields: tuple(change(Block(*fields))))
-    return changed.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def sum_blocks(blocks: RDD, measure: Callable[[Block], np.ndarray]) -> np.ndarray:
-    """One pass: the sum of `measure` over all blocks."""
-    sums = blocks.mapPartitions(lambda part: [sum(measure(Block(*fields)) for fields in part)])
-    return sums.treeReduce(np.add) if sums.getNumPartitions() > DIRECT_SUMS else sum(sums.collect())
+def rounded(values: np.ndarray, grain: float) -> np.ndarray:
+    """The nearest multiples of `grain`."""
+    return np.rint(values / grain) * grain
+
+
+def _grain(n_rows: int, mean_size: float) -> float:
+    """A power of two whose multiples add up without rounding, in any order.
+
+    So trees do not depend on how rows are divided, nor on whether a sum was counted or found by
+    subtraction. Labels keep at least 27 bits; beyond some 2**25 rows, sums round as usual.
+    """
+    return math.ulp(32 * min(n_rows, 1 << 20) * (mean_size or 1.0))
 
 
 @dataclass(frozen=True)
 class BinnedRows:
-    """The `blocks` of a training table, and for each feature the `edges` between its bins."""
+    """The `blocks` of a training table, and for each feature the `edges` between its bins.
+
+    Labels are multiples of `grain`. One task grows a node alone if it has at most `task_rows`.
+    """
 
     blocks: RDD
     edges: list[np.ndarray]
+    n_rows: int
+    grain: float
+    task_rows: int
 
     @property
     def n_bins(self) -> np.ndarray:
@@ -172,13 +120,15 @@ def _edges(rows: DataFrame) -> list[np.ndarray]:
 
 
 @contextmanager
-def binned(train: DataFrame) -> Iterator[BinnedRows]:
+def binned(train: DataFrame, task_rows: int = TASK_ROWS) -> Iterator[BinnedRows]:
     """Bin rows of `features`, `label`, a random `row_key` and perhaps `fold`, for many fits."""
     fold = F.col("fold") if "fold" in train.columns else F.lit(0)
     x = vector_to_array("features").alias("x")
     rows = train.select(x, "label", fold.alias("fold"), "row_key")
-    edges = _edges(rows)
-    kinds = Block(bins=np.uint8, target=np.float64, fold=np.int32, key=np.uint64)._asdict()
+    measures = [partial(_edges, rows), rows.selectExpr("count(*)", "avg(abs(label))").first]
+    edges, (n_rows, mean_size) = run_concurrently(train.sparkSession, measures)
+    grain = _grain(n_rows, mean_size)
+    kinds = Block(bins=np.uint8, label=np.float64, fold=np.int16, key=np.uint64)._asdict()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for x, *others in (batch.columns for batch in batches):
@@ -186,13 +136,15 @@ def binned(train: DataFrame) -> Iterator[BinnedRows]:
             arrays = zip(kinds.items(), [bins, *(column.to_numpy() for column in others)])
             yield pa.record_batch({name: [a.astype(kind).tobytes()] for (name, kind), a in arrays})
 
-    def unpack(packed: Row) -> tuple:
-        bins, label, *others = map(np.frombuffer, packed, kinds.values())
-        return bins.reshape(len(label), -1), label[None], *others
+    def unpack(batches: Iterable[Row]) -> Iterator[tuple]:
+        if packed := [b"".join(parts) for parts in zip(*batches)]:
+            bins, label, *others = map(np.frombuffer, packed, kinds.values())
+            yield bins.reshape(len(label), -1), rounded(label, grain), *others
 
     packed = rows.mapInArrow(pack, ", ".join(f"{name} binary" for name in kinds))
-    blocks = packed.rdd.map(unpack).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = packed.coalesce(math.ceil(n_rows / task_rows)).rdd.mapPartitions(unpack)
     try:
-        yield BinnedRows(blocks, edges)
+        stored = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        yield BinnedRows(stored, edges, n_rows, grain, task_rows)
     finally:
         blocks.unpersist()

@@ -1,6 +1,6 @@
 """Regression trees as flat arrays, and the pipeline stage that predicts with them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.ml import Model
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.util import MLWriter
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatwise.functions.columns import literal_array
@@ -23,6 +23,11 @@ PAIRS_AT_ONCE = 1 << 15
 _DEEPEST_NUMBERED = 62
 
 
+def pick(values: np.ndarray, places: np.ndarray, axis: int | None = None) -> np.ndarray:
+    """`values` at valid `places`. NumPy wraps places around faster than it checks them."""
+    return values.take(places, axis=axis, mode="wrap")
+
+
 class Routes(NamedTuple):
     """A row goes to node `left` if its `feature` is at most `threshold`, else to the node after.
 
@@ -33,18 +38,23 @@ class Routes(NamedTuple):
     threshold: np.ndarray
     left: np.ndarray
 
-    def leaves(self, x: np.ndarray, rows: np.ndarray, roots: np.ndarray) -> np.ndarray:
-        """Where each of `rows` of the matrix `x` ends up, starting from the root paired with it."""
-        reached, places = roots.copy(), np.arange(len(rows))
-        nodes, cells, starts = roots, x.ravel(), rows * x.shape[1]
-        while len(nodes):
-            goes_right = cells.take(starts + self.feature.take(nodes)) > self.threshold.take(nodes)
-            below = self.left.take(nodes) + goes_right
-            moving, nodes = below != nodes, below
-            if 2 * np.count_nonzero(moving) <= len(nodes):
-                reached[places] = nodes
-                nodes, starts, places = nodes[moving], starts[moving], places[moving]
-        return reached
+    def leaves_by_tree(self, x: np.ndarray, roots: np.ndarray) -> Iterator[np.ndarray]:
+        """For each of `roots` in turn, the leaf that every row of the matrix `x` reaches."""
+        columns, step = np.ascontiguousarray(x.T), PAIRS_AT_ONCE // len(x) + 1
+        starts, left = self.feature.astype(np.intp) * len(x), self.left.astype(np.intp)
+        for first in range(0, len(roots), step):
+            nodes = roots[first : first + step].repeat(len(x))
+            reached, places = nodes.copy(), np.arange(len(nodes))
+            rows = np.tile(np.arange(len(x)), len(nodes) // len(x))
+            while len(nodes):
+                goes_right = pick(columns, pick(starts, nodes) + rows) > pick(self.threshold, nodes)
+                below = pick(left, nodes) + goes_right
+                moving, nodes = below != nodes, below
+                if 2 * np.count_nonzero(moving) <= len(nodes):
+                    reached[places] = nodes
+                    moving = np.flatnonzero(moving)
+                    nodes, rows, places = nodes[moving], rows[moving], places[moving]
+            yield from reached.reshape(-1, len(x))
 
 
 class Trees(NamedTuple):
@@ -60,18 +70,39 @@ class Trees(NamedTuple):
     value: np.ndarray
     gain: np.ndarray
 
+    @classmethod
+    def of_leaves(cls, tree: np.ndarray, depth: np.ndarray) -> "Trees":
+        """New nodes without splits or rows."""
+        n = len(tree)
+        splits = np.zeros(n, np.int32), np.full(n, np.inf), np.arange(n, dtype=np.int32)
+        return cls(tree.astype(np.int32), depth.astype(np.int32), *splits, *np.zeros((4, n)))
+
     @classmethod
     def joined(cls, parts: Sequence["Trees"]) -> "Trees":
         """The nodes of all parts. Their numbers in `tree` stay as they are."""
-        starts = np.cumsum([0, *(len(part.tree) for part in parts)])
-        moved = (part._replace(left=part.left + start) for part, start in zip(parts, starts))
-        return cls(*map(np.concatenate, zip(*moved)))
+        whole, start = cls(*map(np.concatenate, zip(*parts))), 0
+        for part in parts:
+            whole.left[start : start + len(part.left)] += start
+            start += len(part.left)
+        return whole
 
     def only(self, chosen: np.ndarray) -> "Trees":
         """The nodes that a mask chooses, which must be those of whole trees."""
-        renumbered = self._replace(left=(np.cumsum(chosen) - 1)[self.left])
+        renumbered = self._replace(left=(np.cumsum(chosen, dtype=np.int32) - 1)[self.left])
         return Trees(*(array[chosen] for array in renumbered))
 
+    def grafted(self, grafts: Sequence[tuple[np.ndarray, "Trees"]]) -> "Trees":
+        """These trees with some leaves replaced by subtrees, whose first nodes stand for them."""
+        whole, start = Trees.joined([self, *(subtrees for _, subtrees in grafts)]), len(self.left)
+        stays = np.ones(len(whole.left), bool)
+        for leaves, subtrees in grafts:
+            tops = start + np.arange(len(leaves))
+            whole.left[tops] = np.where(whole.left[tops] == tops, leaves, whole.left[tops])
+            for array in whole:
+                array[leaves] = array[tops]
+            stays[tops], start = False, start + len(subtrees.left)
+        return whole.only(stays)
+
     @property
     def routes(self) -> Routes:
         """The splits alone."""
@@ -118,23 +149,29 @@ class TreeEnsemble(Stage, Model):
         self.tables = {"nodes": SparkSession.active().createDataFrame(nodes).coalesce(1)}
         return super().write()
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        arrays = (self.trees.roots, self.trees.value, *self.trees.routes)
-        shipped = dataset.sparkSession.sparkContext.broadcast(arrays)
+    def _over_leaves(self, values: np.ndarray, combine: np.ufunc) -> Column:
+        """The `values` of the leaves that `features` reaches, combined tree by tree."""
+        arrays = (self.trees.roots, values, *self.trees.routes)
+        shipped = SparkSession.active().sparkContext.broadcast(arrays)
 
         @F.arrow_udf("double")
-        def leaf_sum(features: pa.Array) -> pa.Array:
+        def over_leaves(features: pa.Array) -> pa.Array:
             roots, values, *splits = shipped.value
-            x, totals = as_matrix(features), []
-            for rows in np.array_split(np.arange(len(x)), len(x) * len(roots) // PAIRS_AT_ONCE + 1):
-                pairs = rows.repeat(len(roots)), np.tile(roots, len(rows))
-                leaves = Routes(*splits).leaves(x, *pairs)
-                totals.append(values[leaves].reshape(len(rows), len(roots)).sum(axis=1))
-            return pa.array(np.concatenate(totals))
-
-        total = leaf_sum(vector_to_array("features"))
+            combined = np.zeros(len(features))
+            for leaves in Routes(*splits).leaves_by_tree(as_matrix(features), roots):
+                combine(combined, pick(values, leaves), out=combined)
+            return pa.array(combined)
+
+        return over_leaves(vector_to_array("features"))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        total = self._over_leaves(self.trees.value, np.add)
         return dataset.withColumn(self.get("output"), self.get("base") + self.get("weight") * total)
 
+    def longest_path(self) -> Column:
+        """The most splits that `features` passes in any one tree."""
+        return self._over_leaves(self.trees.depth, np.maximum).cast("int")
+
     def importances(self, n_features: int) -> np.ndarray:
         """Each feature's share of the gain of all splits."""
         gains = np.bincount(self.trees.feature, self.trees.gain, n_features)

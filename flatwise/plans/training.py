@@ -3,6 +3,7 @@
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Window
@@ -11,15 +12,15 @@ from pyspark.sql import functions as F
 from flatwise.functions.text import lookup
 from flatwise.models.evaluation import export_metrics, predictions, rank_models, regression_metrics
 from flatwise.models.features import TrainingData, prepare_training_data
-from flatwise.models.regressors import Params, Regressor, with_ensemble
+from flatwise.models.regressors import Fitter, Params, Regressor, with_ensemble
 from flatwise.models.search import SearchResult, random_search, search_report
-from flatwise.models.store import save_model, save_regressors
+from flatwise.models.store import ModelShelf, save_model
 from flatwise.operators.impute import ImputerModel
 from flatwise.plans.reconciled import LEAKING_FEATURE, MATRIX_NUMBERS, ModelMatrix
-from flatwise.runtime.parallel import run_concurrently
+from flatwise.runtime.parallel import run_concurrently, spread
 from flatwise.runtime.storage import pin, stage
 from flatwise.schema import LABEL, LISTING_ID, NUMERIC_FEATURES
-from flatwise.settings import ENSEMBLE, RECONCILED_SPACES, TrainingSettings
+from flatwise.settings import ENSEMBLE, RECONCILED_SPACES, TUNED_PARAMS, TrainingSettings
 from flatwise.sources.sinks import write_csv
 
 ENSEMBLE_PARAMS = "Ensemble (Soft Voting)"
@@ -32,21 +33,40 @@ ORDINARY_PRICES_TY = (0.8, 10.0)
 
 @dataclass(frozen=True)
 class Comparison:
-    """Fitted models, their `metrics` on one split, and the name of the `winner` on test rows."""
+    """Fitted models, their `params` and `metrics`, and the name of the `winner` on test rows."""
 
     data: TrainingData
     regressors: Mapping[str, Regressor]
+    params: Mapping[str, Params]
     metrics: DataFrame
     winner: str
 
-    def save(self, output_dir: str) -> None:
-        """Store the scaler, the models and the winner in `models`, and the figures in `metrics`."""
-        models_dir = f"{output_dir}/models"
+
+class _Outputs:
+    """The folder of a training run: `models`, `metrics`, and the `progress` of unfinished work."""
+
+    def __init__(self, data: TrainingData, output_dir: str, seed: int) -> None:
+        self.shelf = ModelShelf(data, f"{output_dir}/models", seed)
+        self.progress_dir, self._metrics_dir = f"{output_dir}/progress", f"{output_dir}/metrics"
+        self._train = data.train
+
+    def search(self, settings: TrainingSettings) -> dict[str, SearchResult]:
+        """Search, or go on with the search that was stopped."""
+        return random_search(self._train, settings, self.progress_dir, self.shelf)
+
+    def store(
+        self, comparison: Comparison, searches: Mapping[str, SearchResult] | None = None
+    ) -> None:
+        """Write the models, the comparison, and every fold's score of a search."""
+        spark = comparison.metrics.sparkSession
         writes = [
-            lambda: save_regressors(self.data, self.regressors, self.winner, models_dir),
-            lambda: export_metrics(self.metrics, f"{output_dir}/metrics"),
+            lambda: self.shelf.put_all(comparison.regressors, comparison.params, comparison.winner),
+            lambda: export_metrics(comparison.metrics, self._metrics_dir),
         ]
-        run_concurrently(self.metrics.sparkSession, writes)
+        if searches:
+            scores = search_report(spark, searches).coalesce(1)
+            writes.append(partial(write_csv, scores, f"{self._metrics_dir}/search.csv"))
+        run_concurrently(spark, writes)
 
 
 def split_model_table(
@@ -65,7 +85,7 @@ def compare(
     if not data.n_test:
         raise ValueError("There are no test rows to compare the models on")
     texts = {name: json.dumps(params[name]) for name in params} | {ENSEMBLE: ENSEMBLE_PARAMS}
-    ranked = rank_models(regression_metrics(predictions(data, regressors, data.rows)))
+    ranked = rank_models(regression_metrics(predictions(data, regressors, spread(data.rows))))
     metrics = pin(
         ranked.select(
             "model_name",
@@ -75,7 +95,8 @@ def compare(
             "is_best",
         )
     )
-    return Comparison(data, regressors, metrics.coalesce(1), metrics.where("is_best").first()[0])
+    winner = metrics.where("is_best").first().model_name
+    return Comparison(data, regressors, params, metrics.coalesce(1), winner)
 
 
 def _compare_winners(
@@ -84,26 +105,36 @@ def _compare_winners(
     return compare(data, regressors, {name: found.best_params for name, found in searches.items()})
 
 
-def _store(comparison: Comparison, searches: Mapping[str, SearchResult], output_dir: str) -> None:
-    spark = comparison.metrics.sparkSession
-    scores = search_report(spark, searches).coalesce(1)
-    writes = [
-        lambda: comparison.save(output_dir),
-        lambda: write_csv(scores, f"{output_dir}/metrics/search.csv"),
-    ]
-    run_concurrently(spark, writes)
-
-
 def tune_and_compare(data: TrainingData, settings: TrainingSettings, output_dir: str) -> Comparison:
     """Search each family, add the ensemble, and compare the winners on the test rows.
 
-    Everything is stored as by `Comparison.save`, and every fold's score in `metrics/search.csv`.
-    A run that was stopped goes on from what it left in `scores`.
+    `models` gets the scaler, the models and the winner, and `metrics` the comparison and every
+    fold's score. A rerun on the same rows and settings fits nothing that was finished before: it
+    takes scores and boosting rounds from `progress`, and winners from `models`.
     """
-    searches = random_search(data.train, settings, f"{output_dir}/scores")
+    outputs = _Outputs(data, output_dir, settings.seed)
+    searches = outputs.search(settings)
     regressors = with_ensemble(search.best for search in searches.values())
     comparison = _compare_winners(data, searches, regressors)
-    _store(comparison, searches, output_dir)
+    outputs.store(comparison, searches)
+    return comparison
+
+
+def retrain_and_compare(
+    data: TrainingData, output_dir: str, params: Mapping[str, Params] = TUNED_PARAMS, seed: int = 42
+) -> Comparison:
+    """Fit each family with known settings, add the ensemble, and compare them on the test rows.
+
+    What `params` leaves out is as in `TUNED_PARAMS`. Outputs and resuming are those of
+    `tune_and_compare`, so a change to one family's settings refits that family alone.
+    """
+    merged = {f: {**TUNED_PARAMS.get(f, {}), **params.get(f, {})} for f in (*TUNED_PARAMS, *params)}
+    outputs = _Outputs(data, output_dir, seed)
+    with Fitter(data.train, seed, outputs.progress_dir) as fitter:
+        fits = (partial(outputs.shelf.regressor, fitter, *entry) for entry in merged.items())
+        regressors = with_ensemble(run_concurrently(data.rows.sparkSession, fits))
+    comparison = compare(data, regressors, merged)
+    outputs.store(comparison)
     return comparison
 
 
@@ -113,9 +144,10 @@ def rank_candidates(data: TrainingData, settings: TrainingSettings, output_dir:
     Only a winner has `rmse_test`, its error on the test rows after a refit on all training rows.
     Outputs and resuming are those of `tune_and_compare`, without the ensemble.
     """
-    searches = random_search(data.train, settings, f"{output_dir}/scores")
+    outputs = _Outputs(data, output_dir, settings.seed)
+    searches = outputs.search(settings)
     comparison = _compare_winners(data, searches, {n: found.best for n, found in searches.items()})
-    _store(comparison, searches, output_dir)
+    outputs.store(comparison, searches)
     place = F.row_number().over(
         Window.partitionBy("model_name").orderBy("mean_rmse", "candidate_no")
     )
@@ -171,10 +203,11 @@ def train_on_matrix(
     if screen_prices:
         table = table.where(F.col(LABEL).between(*ORDINARY_PRICES_TY))
     data = split_model_table(stage(table, "matrix"), settings=settings)
-    searches = random_search(data.train, settings)
+    outputs = _Outputs(data, output_dir, settings.seed)
+    searches = outputs.search(settings)
     comparison = _compare_winners(data, searches, {n: found.best for n, found in searches.items()})
     comparison = replace(comparison, metrics=pin(_beside_baseline(comparison)).coalesce(1))
-    _store(comparison, searches, output_dir)
+    outputs.store(comparison, searches)
     encoding = PipelineModel([*matrix.encoding.stages, to_average])
     save_model(table.sparkSession, encoding, f"{output_dir}/models", "encoding")
     return comparison

@@ -1,11 +1,11 @@
 """Training, tuning, storing and explaining price models.
 
-Jobs that merely need some model use `QUICK_PARAMS`. Jobs that search use `QUICK_TRAINING`, unless
-the session's `spark.flatwise.training` holds `TrainingSettings` as JSON; `{}` is the full search.
+Jobs that merely need some model use `QUICK_PARAMS`. Jobs whose result is the search make the full
+one, and those that go on to use its winners make that of `QUICK_TRAINING`. The session's
+`spark.flatwise.training` may hold other `TrainingSettings` as JSON; `{}` is the full search.
 """
 
 import json
-from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -13,20 +13,14 @@ from pyspark.sql import functions as F
 
 from flatwise.models import evaluation, features, importance, store
 from flatwise.models.features import FeatureAssembler, TrainingData
-from flatwise.models.regressors import (
-    QUICK_PARAMS,
-    Regressor,
-    fit_booster,
-    fit_families,
-    fit_forest,
-    predict,
-    with_ensemble,
-)
+from flatwise.models.regressors import QUICK_PARAMS, Regressor, fit_families, predict, with_ensemble
 from flatwise.models.search import random_search, search_report
 from flatwise.models.svr import LinearSVR
 from flatwise.operators.scale import Scaler
 from flatwise.operators.table import local_table
 from flatwise.plans import scoring, training
+from flatwise.plans.appraisal import appraise
+from flatwise.plans.cleaning import clean_listings
 from flatwise.plans.diagnostics import write_diagnostics
 from flatwise.plans.monitoring import monthly_errors
 from flatwise.plans.reconciled import build_model_matrix, reconcile_listings
@@ -46,12 +40,15 @@ from flatwise.settings import (
 
 SAMPLE_ID = "sample_id"
 TRAINING_SETTING = "spark.flatwise.training"
+MODELS_SETTING = "spark.flatwise.models"
 
 
-def search_budget(spark: SparkSession) -> TrainingSettings:
+def search_budget(
+    spark: SparkSession, usual: TrainingSettings = QUICK_TRAINING
+) -> TrainingSettings:
     """The candidates, folds and spaces of the jobs that search."""
     given = spark.conf.get(TRAINING_SETTING, None)
-    return QUICK_TRAINING if given is None else TrainingSettings(**json.loads(given))
+    return usual if given is None else TrainingSettings(**json.loads(given))
 
 
 def _usable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,14 +94,15 @@ def scale_train_only(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's log price by a forest of 200 trees of depth 10, fitted on the training rows."""
     data = _training_data(spark, data_dir)
-    forest = fit_forest(data.train, trees=200, depth=10, min_leaf=4, features="sqrt")
-    return _predict_all(data, forest)
+    params = {FOREST: {"trees": 200, "depth": 10, "min_leaf": 4, "features": "sqrt"}}
+    return _predict_all(data, fit_families(data.train, params)[FOREST])
 
 
 def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's log price by 200 boosted trees of depth 3, fitted on the training rows."""
     data = _training_data(spark, data_dir)
-    return _predict_all(data, fit_booster(data.train, rounds=200, depth=3, rate=0.1))
+    params = {BOOSTER: {"rounds": 200, "depth": 3, "rate": 0.1}}
+    return _predict_all(data, fit_families(data.train, params)[BOOSTER])
 
 
 def voting_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,8 +127,18 @@ def linear_svr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def random_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate's error on every fold, and each family's choice."""
-    data = _training_data(spark, data_dir)
-    return search_report(spark, random_search(data.train, search_budget(spark)))
+    data, budget = _training_data(spark, data_dir), search_budget(spark, TrainingSettings())
+    return search_report(spark, random_search(data.train, budget))
+
+
+def full_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places of all 46 candidates over five folds, whatever budget the session names.
+
+    The winners are saved. Under an output root, a search that was stopped goes on.
+    """
+    data = training.split_model_table(read(spark, data_dir, "model_rows"), SAMPLE_ID)
+    folder = output_dir(spark, "full_model_search")
+    return training.rank_candidates(data, TrainingSettings(), folder)
 
 
 def resumable_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,6 +153,28 @@ def train_and_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.tune_and_compare(data, search_budget(spark), folder).metrics
 
 
+def retrain_tuned_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row's log price by the four models at their tuned settings, which are also saved.
+
+    `spark.flatwise.models` may change settings, as in `{"SVR": {"c": 1}}`. Under an output root,
+    only models whose rows or settings changed are fitted again.
+    """
+    data, folder = _training_data(spark, data_dir), output_dir(spark, "retrain_tuned_models")
+    params, seed = json.loads(spark.conf.get(MODELS_SETTING, "{}")), search_budget(spark).seed
+    regressors = training.retrain_and_compare(data, folder, params, seed).regressors
+    names = {FOREST: "forest", BOOSTER: "boosted", SVR: "svr", ENSEMBLE: "ensemble"}
+    return predict(data.vectorize(spread(data.rows)), regressors.values()).select(
+        *(SAMPLE_ID, "split", LABEL),
+        *(F.col(model).alias(f"{name}_prediction") for model, name in names.items()),
+        regressors[FOREST].stages[0].longest_path().alias("forest_depth"),
+    )
+
+
+def appraise_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean listing's value by a model that never saw it, and its place in its district."""
+    return appraise(clean_listings(spread(read(spark, data_dir, "raw_listings"))))
+
+
 def train_on_reconciled_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Models of the price in tỷ on the reconciled matrix: four candidates each, three folds."""
     reconciled = reconcile_listings(spread(read(spark, data_dir, "raw_listings"))).table
@@ -157,15 +187,16 @@ def export_tree_models(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read(spark, data_dir, "model_rows")
     data = features.prepare_training_data(rows, SAMPLE_ID, LABEL, test_share=0)
     shares = {"row_share": 0.7, "column_share": 0.7}
-    fits = [
-        partial(fit_forest, data.train, trees=200, depth=10, min_split=15, min_leaf=4),
-        partial(fit_booster, data.train, rounds=500, depth=3, rate=0.02, l1=0.1, l2=10, **shares),
-    ]
+    params = {
+        FOREST: {"trees": 200, "depth": 10, "min_split": 15, "min_leaf": 4},
+        BOOSTER: {"rounds": 500, "depth": 3, "rate": 0.02, "l1": 0.1, "l2": 10.0, **shares},
+    }
+    models = fit_families(data.train, params)
     forest, booster = (
-        model.stages[0]
+        models[name].stages[0]
         .node_table(spark, data.features)
-        .select(F.lit(model.name).alias("model_name"), "*")
-        for model in run_concurrently(spark, fits)
+        .select(F.lit(name).alias("model_name"), "*")
+        for name in params
     )
     return forest.union(booster)
 
@@ -175,7 +206,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     data, folder = _training_data(spark, data_dir), output_dir(spark, "model_roundtrip")
     regressors = fit_families(data.train, QUICK_PARAMS)
     winner = training.compare(data, regressors, QUICK_PARAMS).winner
-    store.save_regressors(data, regressors, winner, folder)
+    store.ModelShelf(data, folder).put_all(regressors, QUICK_PARAMS, winner)
     saved = {**regressors, store.BEST_OVERALL: regressors[winner]}
     return store.compare_with_saved(data, saved, folder, spread(data.rows))
 

@@ -1,5 +1,6 @@
 """Paths and small files on any file system that Spark can reach."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import closing
 
@@ -58,15 +59,38 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"{path} could not be renamed to {new_path}")
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file without running a job. The file must not exist yet."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file without running a job. The file must not exist yet."""
     filesystem, location = _locate(spark, path)
     with closing(filesystem.create(location, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return stream.readAllBytes()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file. It must not exist yet."""
+    write_bytes(spark, path, text.encode())
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
+    return read_bytes(spark, path).decode()
+
+
+def publish(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that gets its name only once it is whole."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_bytes(spark, draft, content)
+    rename(spark, draft, path)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the caller has itself made in this run, and no other."""
     filesystem, location = _locate(spark, path)
-    with closing(filesystem.open(location)) as stream:
-        return stream.readAllBytes().decode()
+    filesystem.delete(location, True)

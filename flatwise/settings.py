@@ -52,12 +52,19 @@ RECONCILED_SPACES: Spaces = {
     SVR: {"c": (0.1, 1.0, 10.0), "epsilon": (0.01, 0.1)},
 }
 
-# For a first look at new data: the smallest forests of the full space, and its smallest boosters
-# in a tenth of the rounds at ten times the rate. Every other setting has its full range.
-QUICK_SPACES: Spaces = {
-    FOREST: {**FULL_SPACES[FOREST], "trees": (200,), "depth": (10,)},
-    BOOSTER: {**FULL_SPACES[BOOSTER], "rounds": (50,), "depth": (3,), "rate": (0.1, 0.2)},
-    SVR: FULL_SPACES[SVR],
+# The settings that have won the full search on real listings.
+TUNED_PARAMS: Mapping[str, Mapping[str, Any]] = {
+    FOREST: {"trees": 300, "depth": 20, "min_split": 5, "min_leaf": 4, "features": "sqrt"},
+    BOOSTER: {
+        "rounds": 1500,
+        "depth": 6,
+        "rate": 0.02,
+        "row_share": 0.7,
+        "column_share": 0.7,
+        "l1": 0.1,
+        "l2": 10.0,
+    },
+    SVR: {"c": 0.01, "epsilon": 0.1},
 }
 
 
@@ -89,7 +96,8 @@ class TrainingSettings:
             raise ValueError("Training needs a candidate, two folds and a test share inside (0, 1)")
 
 
-QUICK_TRAINING = TrainingSettings(spaces=QUICK_SPACES, candidates=2, folds=2)
+# For a first look at new data. Its models are of full size, but there are few of them.
+QUICK_TRAINING = TrainingSettings(candidates=2, folds=2)
 
 
 @dataclass(frozen=True)

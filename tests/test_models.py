@@ -15,6 +15,7 @@ from flatwise.models.regressors import Regressor
 from flatwise.models.svr import LinearSVRModel
 from flatwise.models.svr_solver import Problem, solve
 from flatwise.operators.indicators import OneHotEncoder
+from flatwise.plans.appraisal import predict_out_of_fold
 from flatwise.plans.diagnostics import write_diagnostics
 from flatwise.plans.reconciled import build_model_matrix, reconcile_listings
 from flatwise.plans.training import train_on_matrix
@@ -96,6 +97,17 @@ def test_test_labels_and_storage_order_influence_nothing(planted, data, fitted):
     assert_rows(after, rows_of(before))
 
 
+def test_a_fold_is_predicted_from_exactly_the_other_rows(spark):
+    labels = np.random.default_rng(1).integers(12, size=60) / 4
+    table = spark.createDataFrame(pd.DataFrame({"id": range(60), "same": 1.0, "y": labels}))
+    found = predict_out_of_fold(table, "id", "y", BOOSTER, {"rounds": 1}, folds=3).toPandas()
+    assert len(found) == 60 and found.groupby("y").fold_no.nunique().max() == 1
+    means_of_others = [found.y[found.fold_no != fold].mean() for fold in found.fold_no]
+    assert found.prediction.tolist() == pytest.approx(means_of_others)
+    with pytest.raises(ValueError, match="too few"):
+        predict_out_of_fold(table.where("y = 1"), "id", "y", BOOSTER, {})
+
+
 def test_every_setting_of_the_full_search_is_accepted(data):
     for family, space in FULL_SPACES.items():
         (params,) = search.draw_candidates(space, 1, seed=0)

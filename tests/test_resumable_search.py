@@ -1,16 +1,27 @@
-"""A search that is stopped keeps its scores, and uses them for the same rows and settings only."""
+"""Training that is stopped keeps its work, and uses it for the same rows and settings only."""
 
+import json
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from flatwise.models import ensembles, search
-from flatwise.models.ensembles import NO_FOLD
-from flatwise.models.store import load_model
-from flatwise.plans.training import rank_candidates, split_model_table
+from flatwise.models import boosting, search
+from flatwise.models.boosting import Booster, grow_boosters
+from flatwise.models.fit_log import FitLog, SavedRounds
+from flatwise.models.regressors import Fitter
+from flatwise.models.store import BEST_OVERALL, MANIFEST, load_model
+from flatwise.models.tree_rows import TASK_ROWS, binned
+from flatwise.plans.training import (
+    rank_candidates,
+    retrain_and_compare,
+    split_model_table,
+    tune_and_compare,
+)
 from flatwise.queries.tables import read
-from flatwise.settings import BOOSTER, FOREST, SVR, TrainingSettings
+from flatwise.settings import BOOSTER, ENSEMBLE, FOREST, SVR, TrainingSettings
+from tests.support import assert_rows, rows_of
 
 SPACES = {
     FOREST: {"trees": (3,), "depth": (1, 2), "features": ("all",)},
@@ -28,28 +39,95 @@ def data(spark, small_tables):
     return split_model_table(read(spark, small_tables, "model_rows"), "sample_id")
 
 
-def test_boosters_that_finished_before_a_stop_are_not_fitted_again(data, tmp_path, monkeypatch):
-    settings, grow, first_round = only(BOOSTER), ensembles.grow, []
-    unbroken = search.random_search(data.train, settings)[BOOSTER]
+@pytest.fixture
+def saved_rounds(monkeypatch):
+    """The trees saved, as a count per file. The application stops once, at the third file."""
+    counts, append = [], SavedRounds.append
 
-    def stop_once_in_round_three(plans, *arguments):
-        round_no = plans[0].seed[1]
-        if round_no == 1:
-            first_round.append(sorted(plan.held_out for plan in plans))
-        if round_no == 3 and len(first_round) == 1:
+    def stop_once(saved, trees):
+        counts.append(None if len(counts) == 2 else len(trees.roots))
+        if counts[-1] is None:
             raise InterruptedError
-        return grow(plans, *arguments)
+        append(saved, trees)
+
+    monkeypatch.setattr(SavedRounds, "append", stop_once)
+    monkeypatch.setattr(boosting, "ROUNDS_PER_TASK", 2)
+    monkeypatch.setattr(boosting, "ROUNDS_PER_SAVE", 2)
+    return counts
+
+
+@pytest.fixture
+def fitted_families(monkeypatch):
+    families, models = [], Fitter.models
+
+    def noting(fitter, family, fits):
+        families.append(family)
+        return models(fitter, family, fits)
+
+    monkeypatch.setattr(Fitter, "models", noting)
+    return families
+
+
+@pytest.mark.parametrize("task_rows", [TASK_ROWS, 300])
+def test_a_booster_goes_on_from_its_saved_rounds(data, tmp_path, saved_rounds, task_rows):
+    booster = Booster(rounds=7, depth=2, rate=0.3, row_share=0.7, column_share=0.7, l1=0.1, l2=1.0)
+    with binned(data.train.repartition(2), task_rows) as rows:
+        (unbroken,) = grow_boosters(rows, booster, 1)
+        with pytest.raises(InterruptedError):
+            grow_boosters(rows, booster, 1, log=FitLog(str(tmp_path), data.train, 1))
+        (resumed,) = grow_boosters(rows, booster, 1, log=FitLog(str(tmp_path), data.train, 1))
+    assert saved_rounds == [2, 2, None, 2, 1]
+    assert all(map(np.array_equal, resumed.trees, unbroken.trees))
 
-    monkeypatch.setattr(ensembles, "grow", stop_once_in_round_three)
+
+def test_a_search_stopped_in_mid_fit_ends_with_equal_scores(data, tmp_path, saved_rounds):
+    space = {"rounds": (6,), "depth": (2,), "row_share": (0.6,)}
+    settings = TrainingSettings(spaces={BOOSTER: space}, folds=3)
+    unbroken = search.random_search(data.train, settings)[BOOSTER]
     with pytest.raises(InterruptedError):
         search.random_search(data.train, settings, str(tmp_path))
     for _ in range(2):
         resumed = search.random_search(data.train, settings, str(tmp_path))[BOOSTER]
         assert (resumed.scores, resumed.chosen) == (unbroken.scores, unbroken.chosen)
-        assert resumed.best.stages[0].trees.value == pytest.approx(
-            unbroken.best.stages[0].trees.value
-        )
-    assert first_round == [[NO_FOLD, NO_FOLD, 0, 0, 1, 1], [NO_FOLD, NO_FOLD, 0, 1], [NO_FOLD]]
+        assert all(map(np.array_equal, resumed.best.stages[0].trees, unbroken.best.stages[0].trees))
+    # No round of the three folds or of the refit was grown twice, but the one that was lost.
+    assert saved_rounds == [6, 6, None, 6, 2, 2, 2]
+
+
+def test_a_rerun_fits_and_saves_no_winner_again(data, tmp_path, fitted_families):
+    settings = TrainingSettings(spaces=SPACES, candidates=2, folds=2)
+    first = rows_of(tune_and_compare(data, settings, str(tmp_path)).metrics)
+    assert set(fitted_families) == set(SPACES) and not list(tmp_path.rglob("*.arrow"))
+    written = {path: path.stat().st_mtime_ns for path in (tmp_path / "models").rglob("*")}
+    fitted_families.clear()
+    assert_rows(tune_and_compare(data, settings, str(tmp_path)).metrics, first)
+    assert not fitted_families
+    assert written == {path: path.stat().st_mtime_ns for path in (tmp_path / "models").rglob("*")}
+
+
+def test_retraining_fits_only_models_whose_rows_or_settings_changed(
+    spark, small_tables, data, tmp_path, fitted_families
+):
+    small = {FOREST: {"trees": 3, "depth": 3}, BOOSTER: {"rounds": 3, "rate": 0.4}}
+    longer = {**small, BOOSTER: {"rounds": 4, "rate": 0.4}}
+    fewer_rows = read(spark, small_tables, "model_rows").where("sample_id % 7 > 0")
+    runs = [
+        (data, small, [BOOSTER, FOREST, SVR]),
+        (data, longer, [BOOSTER]),
+        (split_model_table(fewer_rows, "sample_id"), longer, [BOOSTER, FOREST, SVR]),
+    ]
+    for table, params, expected in runs:
+        fitted_families.clear()
+        comparison = retrain_and_compare(table, str(tmp_path), params)
+        assert sorted(fitted_families) == expected
+        errors = dict(comparison.metrics.select("model_name", "rmse_test").collect())
+        for name, error in ((ENSEMBLE, errors[ENSEMBLE]), (BEST_OVERALL, min(errors.values()))):
+            predicted = load_model(spark, f"{tmp_path}/models", name).transform(table.test_rows)
+            (found,) = predicted.selectExpr("sqrt(avg(pow(gia - prediction, 2)))").first()
+            assert found == pytest.approx(error)
+    manifest = json.loads((tmp_path / "models" / BOOSTER / MANIFEST).read_text())
+    assert manifest["input"]["n_rows"] == table.n_train
+    assert manifest["settings"][BOOSTER].items() >= {"rounds": 4, "depth": 6, "l2": 10}.items()
 
 
 def test_scores_of_other_rows_or_settings_are_not_used(data, tmp_path):

@@ -1,14 +1,21 @@
 """Forests and boosters, against values worked out by hand and an exhaustive search for splits."""
 
+from pathlib import Path
+from urllib.parse import urlsplit
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from flatwise.models import ensembles, tree_growth, tree_rows
-from flatwise.models.ensembles import NO_FOLD, Booster, Forest, grow_boosters, grow_forest
-from flatwise.models.tree_rows import binned
+from flatwise.models import boosting, forests, tree_growth
+from flatwise.models.boosting import Booster, grow_boosters
+from flatwise.models.forests import Forest, grow_forest
+from flatwise.models.tree_rows import NO_FOLD, TASK_ROWS, binned
+from flatwise.models.tree_samples import Sample
+from flatwise.runtime import working_set
+from flatwise.runtime.storage import shared_dir
 from tests.test_runtime import lose_executor_state
 
 RANDOM = np.random.default_rng(3)
@@ -28,6 +35,11 @@ def predictions(model, train):
     return [prediction for _, prediction in sorted(found)]
 
 
+def nodes_of(spark, model):
+    """Every node with its split and sums, whatever the order in which they grew."""
+    return sorted(model.node_table(spark, "abcd").collect())
+
+
 def exhaustive_tree(here, used, target, booster, depth):
     """What the best tree adds to each row `here`, learning from the rows that are `used`."""
 
@@ -55,7 +67,7 @@ def test_edges_come_from_all_rows_so_a_rare_level_can_be_split_off(spark):
     with binned(train) as rows:
         expected = [[0.5], [1000 * part - 0.5 for part in range(1, 32)], [], [39.5]]
         assert [edges.tolist() for edges in rows.edges] == expected
-        (model,) = grow_boosters(rows, [(Booster(rounds=1, depth=1), NO_FOLD)], seed=0)
+        (model,) = grow_boosters(rows, Booster(rounds=1, depth=1), seed=0)
     root = model.trees.roots[0]
     assert (model.trees.feature[root], model.trees.threshold[root]) == (0, 0.5)
 
@@ -72,29 +84,35 @@ def test_l2_shrinks_a_leaf_and_l1_silences_it(spark):
         Booster(rounds=1, rate=1.0, l1=12.0): [10, 10, 10],
     }
     with binned(train) as rows:
-        models = grow_boosters(rows, [(booster, NO_FOLD) for booster in expected], seed=0)
+        models = [grow_boosters(rows, booster, seed=0)[0] for booster in expected]
     for model, by_group in zip(models, expected.values()):
         assert predictions(model, train) == pytest.approx(np.repeat(by_group, 2))
 
 
-def test_boosters_share_passes_survive_losses_and_equal_an_exhaustive_search(spark, monkeypatch):
+@pytest.mark.parametrize("task_rows, n_passes", [(150, 7 * 2 + 3), (TASK_ROWS, 0)])
+def test_boosters_share_passes_survive_losses_and_equal_an_exhaustive_search(
+    spark, monkeypatch, task_rows, n_passes
+):
     passes = []
 
     def losing_pass(*arguments):
         passes.append(len(passes))
         if len(passes) % 5 == 0:
             lose_executor_state(spark)
-        return tree_rows.sum_blocks(*arguments)
-
-    monkeypatch.setattr(ensembles, "sum_blocks", losing_pass)
-    monkeypatch.setattr(ensembles, "_ROUNDS_PER_UPDATE", 2)
-    monkeypatch.setattr(ensembles, "_ROUNDS_PER_CHECKPOINT", 4)
-    boosters = [Booster(7, 2, 0.3, l1=0.5, l2=4.0), Booster(3, 1, 0.8)]
-    fits = [(booster, fold) for booster in boosters for fold in (NO_FOLD, 1)]
+        return tree_growth.splits_across_tasks(*arguments)
+
+    monkeypatch.setattr(boosting, "splits_across_tasks", losing_pass)
+    monkeypatch.setattr(boosting, "ROUNDS_PER_TASK", 1)
+    monkeypatch.setattr(working_set, "STEPS_PER_CHECKPOINT", 3)
+    shared = Path(urlsplit(shared_dir(spark)).path)
+    checkpoints = set(shared.glob("rdd-*"))
+    boosters, folds = [Booster(7, 2, 0.3, l1=0.5, l2=4.0), Booster(3, 1, 0.8)], (NO_FOLD, 1)
+    fits = [(booster, fold) for booster in boosters for fold in folds]
     train = training_rows(spark, X, Y)
-    with binned(train) as rows:
-        models = grow_boosters(rows, fits, seed=0)
-    assert len(passes) == 1 + 7 * 2
+    with binned(train, task_rows) as rows:
+        models = [model for booster in boosters for model in grow_boosters(rows, booster, 0, folds)]
+    assert len(passes) == n_passes
+    assert set(shared.glob("rdd-*")) == checkpoints
 
     for model, (booster, fold) in zip(models, fits):
         used = FOLDS != fold
@@ -104,6 +122,48 @@ def test_boosters_share_passes_survive_losses_and_equal_an_exhaustive_search(spa
         assert np.array(predictions(model, train))[used] == pytest.approx(expected[used])
 
 
+def test_a_booster_does_not_depend_on_how_the_work_is_divided(spark, monkeypatch):
+    booster = Booster(3, 4, 0.5, row_share=0.7, column_share=0.5, l1=0.1, l2=1.0)
+    with binned(training_rows(spark, X, Y)) as rows:
+        (whole,) = grow_boosters(rows, booster, seed=5)
+    monkeypatch.setattr(tree_growth, "CELLS_PER_REDUCER", 200)
+    with binned(training_rows(spark, X, Y, partitions=3), task_rows=100) as rows:
+        _, divided = grow_boosters(rows, booster, seed=5, held_out=(0, NO_FOLD))
+    assert nodes_of(spark, divided) == nodes_of(spark, whole)
+    trees = whole.trees
+    assert trees.n_rows[trees.roots] == pytest.approx([0.7 * len(Y)] * 3, rel=0.12)
+    splits = np.isfinite(trees.threshold)
+    assert all(len(set(trees.feature[splits & (trees.tree == tree)])) <= 2 for tree in range(3))
+
+
+def test_only_the_smaller_sibling_is_counted_and_the_other_follows_exactly():
+    bins, target, n_bins = X.astype(np.uint8), np.rint(Y * 1024), np.array([2, 5, 20, 1])
+    sample = Sample(bins, n_bins, np.arange(300), np.zeros(300), np.ones(300), target)
+    rules, rows_read = tree_growth.TreeRules(n_bins, depth=5, n_tried=4), []
+
+    def find_splits(step):
+        found = tree_growth.splits_in_task(rules, sample, step)
+        rows_read.append(np.isin(sample.node, step.counted).sum())
+        return found
+
+    root = tree_growth.Buds(*np.zeros((3, 1), np.uint64))
+    trees, _ = tree_growth.grow(rules, root, find_splits)
+    assert len(rows_read) == 5 and rows_read[0] == 300 and max(rows_read[1:]) <= 150
+    sample.descend(trees.routes)
+    leaves = np.isinf(trees.threshold)
+    assert np.array_equal(np.bincount(sample.node)[leaves], trees.n_rows[leaves])
+    assert np.array_equal(np.bincount(sample.node, target)[leaves], trees.target_sum[leaves])
+
+
+@pytest.mark.parametrize("n_rows", [1, 3])
+def test_a_few_equal_rows_give_their_label(spark, n_rows):
+    train = training_rows(spark, np.ones((n_rows, 2)), np.full(n_rows, 1.1))
+    with binned(train) as rows:
+        models = [grow_forest(rows, Forest(9), seed=0), *grow_boosters(rows, Booster(2), seed=0)]
+    for model in models:
+        assert predictions(model, train) == pytest.approx([1.1] * n_rows, rel=1e-12)
+
+
 @pytest.fixture(scope="module")
 def forest(spark):
     with binned(training_rows(spark, X, Y)) as rows:
@@ -132,11 +192,28 @@ def test_a_forest_predicts_the_mean_of_its_trees(spark, forest):
     assert predictions(forest, training_rows(spark, X, Y)) == pytest.approx(expected)
 
 
-def test_a_forest_does_not_depend_on_how_the_work_is_divided(spark, forest, monkeypatch):
-    monkeypatch.setattr(ensembles, "TREES_PER_BATCH", 7)
-    monkeypatch.setattr(tree_growth, "MAX_CELLS", 400)
-    monkeypatch.setattr(tree_rows, "DIRECT_SUMS", 2)
-    train = training_rows(spark, X, Y, partitions=3)
-    with binned(train) as rows:
+@pytest.mark.parametrize("task_rows", [1, 60])
+def test_a_forest_does_not_depend_on_how_the_work_is_divided(spark, forest, monkeypatch, task_rows):
+    monkeypatch.setattr(forests, "BATCH_ENTRIES", 1000)
+    monkeypatch.setattr(forests, "GROUP_ROWS", 100)
+    monkeypatch.setattr(tree_growth, "MAX_CELLS", 250)
+    monkeypatch.setattr(tree_growth, "CELLS_PER_REDUCER", 400)
+    with binned(training_rows(spark, X, Y, partitions=3), task_rows) as rows:
         other = grow_forest(rows, Forest(12, None, min_split=25, min_leaf=3), seed=1)
-    assert predictions(other, train) == pytest.approx(predictions(forest, train))
+    assert nodes_of(spark, other) == nodes_of(spark, forest)
+
+
+def test_a_deep_forest_on_many_partitions_sends_only_its_nodes_to_the_driver(spark):
+    x = "transform(sequence(1, 20), n -> double(pmod(xxhash64(id, n), 32))) AS x"
+    train = spark.range(16_000, numPartitions=32).selectExpr(x, "xxhash64(id) AS row_key")
+    train = train.withColumns({"features": array_to_vector("x"), "label": F.expr("sin(row_key)")})
+    settings = spark.sparkContext._jsc.sc().conf()
+    # The sums of one level would take several hundred times as much.
+    settings.set("spark.driver.maxResultSize", "2m")
+    try:
+        with binned(train, task_rows=500) as rows:
+            assert rows.blocks.getNumPartitions() == 32
+            trees = grow_forest(rows, Forest(2, 20, min_leaf=2, features="all"), seed=0).trees
+    finally:
+        settings.remove("spark.driver.maxResultSize")
+    assert trees.depth.max() == 20 and len(trees.depth) > 2000
