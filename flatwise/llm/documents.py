@@ -4,6 +4,7 @@ A document is an id together with a text. So rows that repeat both are one docum
 share only the id are several, and a null id is an id like any other, which sorts first.
 """
 
+import re
 import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,11 @@ from flatwise.runtime.storage import stage
 # A run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# A run of digits, ASCII letters and anything outside ASCII.
+TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# The same rule on UTF-8 bytes: whatever is no part of a term becomes a space, and A to Z a to z.
+TERM_BYTES = bytes(byte if re.match(TERM, chr(byte)) else 32 for byte in range(256)).lower()
+
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 << 20
 

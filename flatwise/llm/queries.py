@@ -1,7 +1,7 @@
 """Ready-made corpus jobs over a folder of Parquet tables.
 
-The folder holds `documents`, `labels`, `benchmark`, `pages` and `conversations`. Most jobs return
-counts and digests in place of texts, so that two runs are cheap to compare.
+The folder holds `documents`, `labels`, `benchmark`, `pages`, `conversations` and `embeddings`. Most
+jobs return counts and digests in place of texts, so that two runs are cheap to compare.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,10 +11,14 @@ from flatwise.functions.columns import literal_array
 from flatwise.llm.chat_template import ChatTemplate
 from flatwise.llm.decontamination import find_contamination
 from flatwise.llm.documents import ascii_lower, text_of
+from flatwise.llm.embedding_duplicates import embedding_duplicates
 from flatwise.llm.exact_duplicates import exact_duplicates
+from flatwise.llm.lexical_search import search
 from flatwise.llm.line_duplicates import drop_repeated_lines
 from flatwise.llm.mixing import Mix, MixRules, mix_sources, weights_in_rotation
 from flatwise.llm.near_duplicates import near_duplicates
+from flatwise.llm.periodic_runs import find_periodic_runs
+from flatwise.llm.posting_lists import build_index
 from flatwise.llm.quality import QualityModel, fit_quality_model
 from flatwise.llm.reply_trees import chain_turns, format_reply_trees
 from flatwise.llm.secret_scan import KNOWN_SHAPES, LONG_TOKEN, find_secrets
@@ -31,6 +35,7 @@ N_SHARDS = 40
 # What a stored row takes besides its text.
 ROW_OVERHEAD_BYTES = 16
 MIN_QUALITY = 0.7
+HITS_PER_ITEM = 50
 
 
 def _is_held_out() -> Column:
@@ -171,3 +176,30 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         F.sha2("loss", 256).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's longest periodic run, and digests of all runs and of the collapsed text."""
+    ranked = F.transform("runs", lambda run: F.struct(-run.length, run.start, run.alias("run")))
+    lines = F.expr(r"transform(runs, r -> r.start || ',' || r.length || ',' || r.period || '\n')")
+    found = find_periodic_runs(docs).withColumn("longest", F.array_min(ranked).run)
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length div longest.period AS exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the 50 documents that match it best by BM25."""
+    index = build_index(spread(read(spark, data_dir, "documents").select("doc_id", "text")))
+    hits = search(index, read(spark, data_dir, "benchmark"), HITS_PER_ITEM, id_column="item_id")
+    return hits.withColumnRenamed("query_id", "item_id")
+
+
+def near_copy_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's group of those with its label and a cosine of 0.98 or more."""
+    return embedding_duplicates(read(spark, data_dir, "embeddings"), label_column="label")

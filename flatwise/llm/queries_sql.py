@@ -79,3 +79,43 @@ ARCHIVED_PAGES = """
         if(revisits, original, NULL) AS refers_to
     FROM payloads
 """
+
+RANKED_DOCUMENTS = f"""
+    WITH docs AS (SELECT doc_id, {_ALPHANUMERIC_WORDS} AS terms FROM documents),
+    corpus AS (
+        SELECT count(*) AS n_docs, sum(len(terms)) AS n_terms FROM docs WHERE len(terms) > 0
+    ), postings AS (
+        SELECT doc_id, n, term, count(*) AS tf, count(*) OVER (PARTITION BY term) AS df
+        FROM (SELECT doc_id, len(terms) AS n, unnest(terms) AS term FROM docs)
+        GROUP BY doc_id, n, term
+    ), asked AS (SELECT DISTINCT item_id, unnest({_ALPHANUMERIC_WORDS}) AS term FROM benchmark),
+    scores AS (
+        SELECT item_id, doc_id, sum(
+            floor(1000 * ln((2 * n_docs + 2) / (2 * df + 1)))::BIGINT
+            * (1000000000 * tf // (1000 * tf + 20 * (50 + 50 * n * n_docs // n_terms)))
+        )::BIGINT AS score
+        FROM asked JOIN postings USING (term), corpus GROUP BY item_id, doc_id
+    )
+    SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) AS rank,
+        doc_id, score
+    FROM scores WHERE score > 0 QUALIFY rank <= 50
+"""
+
+NEAR_COPY_VECTORS = """
+    WITH RECURSIVE usable AS MATERIALIZED (
+        SELECT vec_id, label, embedding::DOUBLE[] AS v FROM embeddings
+        WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+            AND len([x FOR x IN embedding IF x <> 0]) > 0
+    ), pairs AS MATERIALIZED (
+        SELECT a.vec_id, b.vec_id AS other, a.v, b.v AS w
+        FROM usable a JOIN usable b
+            ON a.label = b.label AND len(a.v) = len(b.v) AND a.vec_id <> b.vec_id
+    ), links AS (SELECT vec_id, other FROM pairs WHERE list_cosine_similarity(v, w) >= 0.98),
+    reach AS (
+        SELECT vec_id, vec_id AS reached FROM embeddings
+        UNION SELECT reach.vec_id, other FROM reach JOIN links ON reached = links.vec_id
+    )
+    SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reach.vec_id) AS n_links,
+        min(reached) AS component_id, vec_id = min(reached) AS kept
+    FROM reach GROUP BY vec_id
+"""

@@ -30,6 +30,8 @@ def texts(spark, medium_tables):
         (queries.exact_copies, queries_sql.EXACT_COPIES),
         (queries.near_copies, queries_sql.NEAR_COPIES),
         (queries.archived_pages, queries_sql.ARCHIVED_PAGES),
+        (queries.ranked_documents, queries_sql.RANKED_DOCUMENTS),
+        (queries.near_copy_vectors, queries_sql.NEAR_COPY_VECTORS),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
