@@ -6,14 +6,17 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flatwise.functions.categories import direction_side
 from flatwise.functions.measures import area_per_bedroom, clip_upper, price_segment
 from flatwise.functions.prices import TRIEU_PER_TY
-from flatwise.operators.table import count_where, existing_columns, melt_numbers, nonfinite_to_null
+from flatwise.operators.table import existing_columns, local_table, melt_numbers, nonfinite_to_null
 from flatwise.runtime.parallel import run_concurrently
-from flatwise.runtime.storage import cached
+from flatwise.runtime.storage import cached, pin
 from flatwise.schema import CATEGORIES, MEASURES, ROOM_COLUMNS
 from flatwise.sources.sinks import write_csv
 from flatwise.stats import correlation, frequencies, hypothesis, profile, shape
+from flatwise.stats.series import Part, Series, SeriesSummary
+from flatwise.stats.shape import BY_COLUMN, BY_LEVEL
 
 # Offers below these floors are deposits, rents or typing errors rather than sales.
 UNIT_PRICE_FLOOR_TRIEU = 10.0
@@ -34,6 +37,9 @@ TREND_FEATURES = (
     "phongtam_clipped",
 )
 _PRICE_FORMS = ("gia", "log_gia", "gia_m2_trieu", "log_gia_m2_trieu")
+_PROFILED = ("gia_m2_trieu", "gia", *ROOM_COLUMNS)
+_PROFILE_BINS = 30
+_SHAPE_BINS = 50
 
 
 def _meets_unit_price_floor() -> Column:
@@ -45,14 +51,9 @@ def _meets_price_floor() -> Column:
     return F.expr(f"gia >= {PRICE_FLOOR_TY}d AND gia < double('inf')")
 
 
-def analysis_table(listings: DataFrame) -> DataFrame:
-    """The listings that meet both floors, with logarithms, segment and room measures added."""
-    kept = nonfinite_to_null(
-        listings.where(_meets_unit_price_floor() & _meets_price_floor()),
-        ["dientich_m2", *ROOM_COLUMNS],
-    )
+def _with_analysis_columns(listings: DataFrame) -> DataFrame:
     in_trieu = F.col("gia_m2") * TRIEU_PER_TY
-    return kept.withColumns(
+    return nonfinite_to_null(listings, ["dientich_m2", *ROOM_COLUMNS]).withColumns(
         {
             "gia_m2_trieu": in_trieu,
             "log_gia_m2_trieu": F.log1p(in_trieu),
@@ -65,66 +66,108 @@ def analysis_table(listings: DataFrame) -> DataFrame:
     )
 
 
-def floor_report(listings: DataFrame) -> DataFrame:
-    """How many rows each floor removes, the unit price floor first."""
-    first, second = (m.eqNullSafe(True) for m in (_meets_unit_price_floor(), _meets_price_floor()))
-    steps = {
-        "read": F.lit(True),
-        "removed_unit_price_floor": ~first,
-        "removed_price_floor": first & ~second,
-        "kept": first & second,
-    }
-    return count_where(listings, steps)
+def analysis_table(listings: DataFrame) -> DataFrame:
+    """The listings that meet both floors, with logarithms, segment and room measures added."""
+    return _with_analysis_columns(listings.where(_meets_unit_price_floor() & _meets_price_floor()))
 
 
-def log_shape_report(analysis: DataFrame, bins: int = 50) -> DataFrame:
+def log_shape_report(analysis: DataFrame, bins: int = _SHAPE_BINS) -> DataFrame:
     """Histogram, skewness and kurtosis of price and unit price, before and after the logarithm."""
-    shapes = shape.histogram(melt_numbers(analysis, _PRICE_FORMS), bins=bins, with_moments=True)
-    return shapes.withColumnRenamed("column_name", "measure").drop("bin_high")
+    values = melt_numbers(analysis, _PRICE_FORMS)
+    return _by_measure(shape.histogram(values, bins=bins, with_moments=True))
+
+
+def _by_measure(histograms: DataFrame) -> DataFrame:
+    return histograms.withColumnRenamed("column_name", "measure").drop("bin_high")
+
+
+def _summarise(listings: DataFrame) -> SeriesSummary:
+    """Every series of the study. A price is profiled just before its floor, to show what goes."""
+    first_floor = _meets_unit_price_floor()
+    sales = partial(Series, where=first_floor & _meets_price_floor())
+    prices = [Series("gia_m2_trieu", "gia_m2_trieu"), Series("gia", "gia", first_floor)]
+    profiled = [*prices, *(sales(name, name) for name in ROOM_COLUMNS)]
+    return SeriesSummary(
+        _with_analysis_columns(listings),
+        profiled=Part(profiled, boxes=True, bins=_PROFILE_BINS, densities=True),
+        forms=Part([sales(name, name) for name in _PRICE_FORMS], bins=_SHAPE_BINS),
+        levels=Part([sales(name, TARGET, category=name) for name in GROUPINGS], boxes=True),
+        space=Part([sales("dt_per_pn", "dt_per_pn")], quartiles=True),
+        corners=Part([sales("cangoc", TARGET, category=hypothesis.corner_flag())], quartiles=True),
+        sides=Part([sales("huongbancong", TARGET, category=direction_side("huongbancong"))]),
+    )
+
+
+def _floor_report(profiled: DataFrame) -> DataFrame:
+    """How many rows each floor removes, from the rows on which each column was profiled."""
+    n_rows = dict(profiled.select("column_name", "n_rows").collect())
+    read, above_first, kept = (n_rows.get(name, 0) for name in _PROFILED[:3])
+    steps = {
+        "read": read,
+        "removed_unit_price_floor": read - above_first,
+        "removed_price_floor": above_first - kept,
+        "kept": kept,
+    }
+    return local_table(profiled.sparkSession, steps.items(), "measure string, n_rows long")
 
 
 def report_tables(listings: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """The name of every table of the study, and the function that computes it.
+    """Measure the listings, and name every table of the study with the function that finishes it.
 
-    Each price is profiled just before its own floor, to show what the floor is about to remove.
+    All tables together make six passes over the listings, and up to three more if values that
+    differ only in late digits decide a quartile.
     """
     analysis = analysis_table(listings)
-    in_trieu = listings.select((F.col("gia_m2") * TRIEU_PER_TY).alias("gia_m2_trieu"))
-    profiled = (
-        melt_numbers(in_trieu, ["gia_m2_trieu"])
-        .union(melt_numbers(listings.where(_meets_unit_price_floor()), ["gia"]))
-        .union(melt_numbers(analysis, ROOM_COLUMNS))
-    )
-    profiled_names = ["gia_m2_trieu", "gia", *ROOM_COLUMNS]
-    overlapping = (analysis, OVERLAPPING_FEATURES)
-    trends = (analysis, TREND_FEATURES, TARGET)
-    groups = (analysis, GROUPINGS, TARGET)
+    passes = [
+        partial(_summarise, listings),
+        partial(correlation.Correlations, analysis, OVERLAPPING_FEATURES),
+        lambda: pin(correlation.sums_with_target(analysis, TREND_FEATURES, TARGET)),
+    ]
+    summary, overlaps, sums = run_concurrently(listings.sparkSession, passes)
+    moments, quartiles, points = summary.moments, summary.quartiles, summary.points
+    counts = moments("levels").selectExpr("column_name", "category AS value", "n_rows")
+    is_segment = F.col("column_name") == "phan_khuc"
     return {
-        "box_by_group": partial(shape.box_by_group, *groups),
-        "profile_numeric": partial(profile.profile_numbers, profiled, profiled_names),
-        "box_summary": partial(shape.box_summary, profiled),
-        "numeric_histograms": partial(shape.histogram, profiled),
-        "density_curves": partial(shape.density_curve, profiled),
-        "log_shape_report": partial(log_shape_report, analysis),
-        "value_frequencies": partial(frequencies.value_frequencies, analysis, CATEGORIES),
-        "anova_oneway": partial(hypothesis.anova_oneway, *groups),
-        "area_per_bedroom": partial(profile.describe, analysis, ["dt_per_pn"]),
-        "corner_premium_test": partial(hypothesis.corner_premium_test, analysis),
-        "direction_premium_test": partial(hypothesis.direction_premium_test, analysis),
-        "target_correlations": partial(correlation.target_correlations, *trends),
-        "trend_lines": partial(correlation.trend_lines, *trends),
-        "correlation_matrix": partial(correlation.correlation_matrix, *overlapping),
-        "variance_inflation": partial(correlation.variance_inflation, *overlapping),
-        "segment_shares": partial(frequencies.value_frequencies, analysis, ["phan_khuc"]),
-        "floors": partial(floor_report, listings),
+        "profile_numeric": lambda: profile.profile_of(
+            summary.values("profiled"), _PROFILED, moments("profiled"), quartiles("profiled")
+        ),
+        "box_by_group": lambda: shape.placed_by_median(
+            shape.box_summary_of(points("levels").dropna(), quartiles("levels"), BY_LEVEL)
+        ),
+        "box_summary": lambda: shape.box_summary_of(
+            points("profiled"), quartiles("profiled"), BY_COLUMN
+        ),
+        "numeric_histograms": lambda: shape.histogram_of(
+            points("profiled"), moments("profiled"), BY_COLUMN, _PROFILE_BINS
+        ),
+        "density_curves": lambda: shape.density_curve_of(
+            points("profiled"), moments("profiled"), BY_COLUMN
+        ),
+        "log_shape_report": lambda: _by_measure(
+            shape.histogram_of(points("forms"), moments("forms"), BY_COLUMN, _SHAPE_BINS, True)
+        ),
+        "value_frequencies": lambda: frequencies.frequencies_of(counts.where(~is_segment)),
+        "segment_shares": lambda: frequencies.frequencies_of(counts.where(is_segment)),
+        "anova_oneway": lambda: hypothesis.anova_of(moments("levels")),
+        "area_per_bedroom": lambda: profile.description_of(
+            ["dt_per_pn"], moments("space"), quartiles("space")
+        ),
+        "corner_premium_test": lambda: hypothesis.corner_premium_of(
+            moments("corners"), quartiles("corners")
+        ),
+        "direction_premium_test": lambda: hypothesis.direction_premium_of(moments("sides")),
+        "target_correlations": lambda: correlation.target_correlations_of(sums),
+        "trend_lines": lambda: correlation.trend_lines_of(sums).coalesce(1),
+        "correlation_matrix": overlaps.pairs,
+        "variance_inflation": overlaps.inflation,
+        "floors": lambda: _floor_report(moments("profiled")).coalesce(1),
     }
 
 
 def write_report(listings: DataFrame, report_dir: str) -> None:
     """Write every table of the study as `<name>.csv`.
 
-    `listings` is read once, into Spark's columnar cache. The tables are then computed side by side,
-    each by aggregating the few cached columns that it needs.
+    `listings` is read once, into Spark's columnar cache, on which the passes are then made.
     """
 
     def write(name: str, compute: Callable[[], DataFrame]) -> None:

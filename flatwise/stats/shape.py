@@ -2,11 +2,14 @@
 
 Every function takes a numeric column and grouping columns, which default to those of a melted
 table. Missing values are left out. Rows are only scanned and aggregated, never sorted.
+
+The functions ending in `_of` start from figures that were measured before, and from points. A point
+stands for `weight` values from `value` to `largest`, whose mean is `centre`.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatwise.functions.columns import column, quoted
@@ -18,13 +21,29 @@ from flatwise.operators.table import drop_missing, melt_texts
 from flatwise.runtime.storage import pin
 
 BY_COLUMN = ("column_name",)
-
-# Uncorrected skewness and excess kurtosis of `value`; null for a constant.
-SHAPE_MOMENTS = (
+BY_LEVEL = ("column_name", "category")
+
+# Skewness and excess kurtosis are uncorrected, and null for a constant.
+_MOMENTS = (
+    "count(*) AS n_rows",
+    "count(value) AS n_present",
+    "count_if(value = 0) AS n_zero",
+    "avg(value) AS mean",
+    "stddev_samp(value) AS std",
+    "min(value) AS min_value",
+    "max(value) AS max_value",
     "if(min(value) < max(value), skewness(value), NULL) AS skewness",
     "if(min(value) < max(value), kurtosis(value), NULL) AS kurtosis",
 )
 
+# From the moments: the ends of a histogram, which a constant gets 0.5 to either side, and the width
+# of a density's kernel by Scott's rule.
+RANGE = (
+    "min_value - if(min_value = max_value, 0.5d, 0d) AS lo",
+    "max_value + if(min_value = max_value, 0.5d, 0d) AS hi",
+)
+BANDWIDTH = "nullif(std, 0d) * pow(n_present, -0.2d) AS bandwidth"
+
 # Values this close together act as one point of the density, at their mean. The error that
 # this causes falls with the square of the distance.
 _CELLS_PER_BANDWIDTH = 64
@@ -37,81 +56,98 @@ def _present_values(df: DataFrame, value: str, keys: list[str]) -> DataFrame:
     return drop_missing(df.selectExpr(*keys, f"double({quoted(value)}) AS value"), ["value"])
 
 
-def bin_ranges(df: DataFrame, value: str, by: Sequence[str], *extra: str) -> DataFrame:
-    """Each group's `lo` and `hi`, widened by 0.5 when they are equal, and `extra` aggregates."""
-    low, high = f"min({quoted(value)})", f"max({quoted(value)})"
-    margin = f"if({low} = {high}, 0.5d, 0d)"
-    limits = (f"{low} - {margin} AS lo", f"{high} + {margin} AS hi")
-    return pin(df.groupBy(*map(quoted, by)).agg(*map(F.expr, (*limits, *extra))))
+def _as_points(values: DataFrame) -> DataFrame:
+    return values.selectExpr("*", "value AS largest", "value AS centre", "1L AS weight")
+
+
+def summed_points(values: DataFrame, by: Sequence[str], *cuts: Column) -> DataFrame:
+    """One point for all values of a group that agree in `cuts`."""
+    parts = {"value": F.min, "largest": F.max, "centre": F.avg, "weight": F.count}
+    summed = values.groupBy(*by, *cuts).agg(*(of("value").alias(n) for n, of in parts.items()))
+    return summed.select(*by, *parts)
+
+
+def moments(values: DataFrame, by: Sequence[str] = BY_COLUMN) -> DataFrame:
+    """Each group's counts, centre, spread, extremes and shape. Only what is used is computed."""
+    return values.groupBy(*map(quoted, by)).agg(*map(F.expr, _MOMENTS))
+
+
+def bin_ranges(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """Each group's `lo` and `hi`."""
+    keys = [quoted(name) for name in by]
+    return pin(moments(_present_values(df, value, keys), by).selectExpr(*keys, *RANGE))
+
+
+def bin_no(value: str, bins: int) -> Column:
+    """The number of a value's bin among equal ones from `lo` to `hi`, the last one closed."""
+    place = f"floor(try_divide({bins}d * ({quoted(value)} - lo), hi - lo))"
+    return F.expr(f"int(least({place}, {bins - 1}))")
 
 
 def assign_bins(
     df: DataFrame, ranges: DataFrame, value: str, by: Sequence[str], bins: int
 ) -> DataFrame:
-    """Add each row's range and its `bin_no` among `bins` equal bins, the last one closed."""
-    bin_no = f"int(least(floor(try_divide({bins}d * ({quoted(value)} - lo), hi - lo)), {bins - 1}))"
-    return attach(df, ranges, by).withColumn("bin_no", F.expr(bin_no))
+    """Add each row's range and its `bin_no`."""
+    return attach(df, ranges, by).withColumn("bin_no", bin_no(value, bins))
 
 
-def histogram(
-    df: DataFrame,
-    value: str = "value",
-    by: Sequence[str] = BY_COLUMN,
-    bins: int = 30,
-    with_moments: bool = False,
+def histogram_of(
+    points: DataFrame, measured: DataFrame, by: Sequence[str], bins: int, with_moments: bool = False
 ) -> DataFrame:
-    """Count each group's values in equal bins from its minimum to its maximum, empty bins too.
-
-    `with_moments` repeats the skewness and kurtosis of the unbinned values in the group's rows.
-    """
-    keys = [quoted(name) for name in by]
-    values = _present_values(df, value, keys)
-    moments = ("skewness", "kurtosis") if with_moments else ()
-    ranges = bin_ranges(values, "value", by, *(SHAPE_MOMENTS if with_moments else ()))
-
-    hits = assign_bins(values, ranges, "value", by, bins)
+    """`histogram`, from points that lie within one bin each and their groups' `moments`."""
+    keys, shape = [quoted(name) for name in by], ("skewness", "kurtosis") if with_moments else ()
+    ranges = pin(measured.where("min_value IS NOT NULL").selectExpr(*keys, *RANGE, *shape))
     every_bin = ranges.withColumn("bin_no", F.expr(f"explode(sequence(0, {bins - 1}))"))
     return (
-        hits.unionByName(every_bin, allowMissingColumns=True)
-        .groupBy(*keys, "lo", "hi", *moments, "bin_no")
-        .agg(F.count("value").alias("n_rows"))
+        assign_bins(points, ranges, "value", by, bins)
+        .unionByName(every_bin, allowMissingColumns=True)
+        .groupBy(*keys, "lo", "hi", *shape, "bin_no")
+        .agg(F.expr("coalesce(sum(weight), 0) AS n_rows"))
         .selectExpr(
             *keys,
             "bin_no",
             f"lo + bin_no * (hi - lo) / {bins} AS bin_low",
             f"lo + (bin_no + 1) * (hi - lo) / {bins} AS bin_high",
             "n_rows",
-            *moments,
+            *shape,
         )
     )
 
 
-def density_curve(
-    df: DataFrame, value: str = "value", by: Sequence[str] = BY_COLUMN, points: int = 200
+def histogram(
+    df: DataFrame,
+    value: str = "value",
+    by: Sequence[str] = BY_COLUMN,
+    bins: int = 30,
+    with_moments: bool = False,
 ) -> DataFrame:
-    """A Gaussian kernel density at evenly spaced points over each group's range.
+    """Count each group's values in equal bins from its minimum to its maximum, empty bins too.
 
-    The bandwidth follows Scott's rule. Values are first counted into narrow cells, and each cell
-    is spread only over the points within the kernel's reach. A constant group has no curve.
+    `with_moments` repeats the skewness and kurtosis of the unbinned values in the group's rows.
     """
-    keys = [quoted(name) for name in by]
-    values = _present_values(df, value, keys)
-    grid = {
-        "n": "count(*)",
-        "lo": "min(value)",
-        "span": "max(value) - min(value)",
-        "bandwidth": "stddev_samp(value) * pow(count(*), -0.2d)",
-    }
-    grids = values.groupBy(*keys).agg(*(F.expr(sql).alias(name) for name, sql in grid.items()))
-    grids = pin(grids.where("span > 0 AND bandwidth > 0"))
-
-    last = points - 1
+    values = _present_values(df, value, [quoted(name) for name in by])
+    return histogram_of(_as_points(values), moments(values, by), by, bins, with_moments)
+
+
+def density_cell() -> Column:
+    """The number of the narrow cell that holds `value`, given `lo` and `bandwidth`."""
+    return F.expr(f"floor((value - lo) / bandwidth * {_CELLS_PER_BANDWIDTH})")
+
+
+def density_curve_of(
+    points: DataFrame, measured: DataFrame, by: Sequence[str], n_points: int = 200
+) -> DataFrame:
+    """`density_curve`, from points that lie within one cell each and their groups' `moments`."""
+    keys, last = [quoted(name) for name in by], n_points - 1
+    grid = ("n_present AS n", "min_value AS lo", "max_value - min_value AS span", BANDWIDTH)
+    grids = pin(measured.selectExpr(*keys, *grid).where("span > 0 AND bandwidth > 0"))
+
     first_point = f"greatest(floor((centre - {_KERNEL_REACH} * bandwidth - lo) / span * {last}), 0)"
     last_point = f"least(ceil((centre + {_KERNEL_REACH} * bandwidth - lo) / span * {last}), {last})"
     reached = (
-        attach(values, grids, by)
-        .groupBy(*keys, *grid, F.expr(f"floor((value - lo) / bandwidth * {_CELLS_PER_BANDWIDTH})"))
-        .agg(F.count("*").alias("weight"), F.avg("value").alias("centre"))
+        attach(points, grids, by)
+        .groupBy(*keys, "n", "lo", "span", "bandwidth", density_cell())
+        .agg(*map(F.expr, ("sum(weight * centre) / sum(weight) centre", "sum(weight) weight")))
         .withColumn("point_no", F.expr(f"explode(sequence(int({first_point}), int({last_point})))"))
     )
     every_point = grids.withColumn("point_no", F.expr(f"explode(sequence(0, {last}))"))
@@ -124,32 +160,59 @@ def density_curve(
     )
 
 
-def box_summary(df: DataFrame, value: str = "value", by: Sequence[str] = BY_COLUMN) -> DataFrame:
-    """Exact quartiles, whiskers at the furthest values within the fences, and counts beyond."""
-    keys = [quoted(name) for name in by]
-    values = _present_values(df, value, keys)
+def density_curve(
+    df: DataFrame, value: str = "value", by: Sequence[str] = BY_COLUMN, points: int = 200
+) -> DataFrame:
+    """A Gaussian kernel density at evenly spaced points over each group's range.
+
+    The bandwidth follows Scott's rule. Values are first counted into narrow cells, and each cell
+    is spread only over the points within the kernel's reach. A constant group has no curve.
+    """
+    values = _present_values(df, value, [quoted(name) for name in by])
+    return density_curve_of(_as_points(values), moments(values, by), by, points)
+
+
+def side_of_fences() -> Column:
+    """-1 if `value` lies below the fences of `q1` and `q3`, 1 if above them, and else 0."""
     low, high = fences(F.col("q1"), F.col("q3"))
-    quartiles = pin(group_quantiles(values, "value", QUARTILES, by))
+    return F.when(F.col("value") < low, -1).when(F.col("value") > high, 1).otherwise(0)
+
+
+def box_summary_of(points: DataFrame, quartiles: DataFrame, by: Sequence[str]) -> DataFrame:
+    """`box_summary`, from points that no fence runs through and their groups' quartiles."""
+    figures = [*map(quoted, by), "n_rows", *QUARTILES]
     return (
-        attach(values, quartiles, by)
-        .withColumns({"low": low, "high": high})
-        .groupBy(*keys, "n_rows", *QUARTILES)
+        attach(points, pin(quartiles.select(*figures)), by)
+        .withColumn("side", side_of_fences())
+        .groupBy(*figures)
         .agg(
-            F.expr("least(min(value) FILTER (WHERE value >= low), q1) AS whisker_low"),
-            F.expr("greatest(max(value) FILTER (WHERE value <= high), q3) AS whisker_high"),
-            F.expr("count_if(value < low) AS n_below"),
-            F.expr("count_if(value > high) AS n_above"),
+            F.expr("least(min(value) FILTER (WHERE side >= 0), q1) AS whisker_low"),
+            F.expr("greatest(max(largest) FILTER (WHERE side <= 0), q3) AS whisker_high"),
+            F.expr("sum(if(side < 0, weight, 0)) AS n_below"),
+            F.expr("sum(if(side > 0, weight, 0)) AS n_above"),
         )
     )
 
 
-def box_by_group(df: DataFrame, categories: Sequence[str], target: str) -> DataFrame:
-    """`box_summary` of the target for each level of each category, placed by rising median."""
-    levels = (
-        melt_texts(df.withColumn("_y", column(target)), categories, keep=["_y"])
-        .where("value IS NOT NULL")
-        .withColumnRenamed("value", "category")
-    )
-    boxes = box_summary(levels, "_y", ["column_name", "category"])
+def box_summary(df: DataFrame, value: str = "value", by: Sequence[str] = BY_COLUMN) -> DataFrame:
+    """Exact quartiles, whiskers at the furthest values within the fences, and counts beyond."""
+    values = _present_values(df, value, [quoted(name) for name in by])
+    return box_summary_of(_as_points(values), group_quantiles(values, "value", QUARTILES, by), by)
+
+
+def placed_by_median(boxes: DataFrame) -> DataFrame:
+    """Boxes by `column_name` and `category`, each with its `place` by rising median."""
     placed = number_rows(pin(boxes), F.struct("median", "category"), by=["column_name"])
     return placed.selectExpr(*boxes.columns[:2], "int(place) AS place", *boxes.columns[2:])
+
+
+def box_by_group(df: DataFrame, categories: Sequence[str], target: str) -> DataFrame:
+    """`box_summary` of the target for each level of each category, placed by rising median."""
+    return placed_by_median(box_summary(values_by_level(df, categories, target), by=BY_LEVEL))
+
+
+def values_by_level(df: DataFrame, categories: Sequence[str], target: str) -> DataFrame:
+    """The target as `value` beside each `column_name` and `category` that is not missing."""
+    with_target = drop_missing(df, [target]).withColumn("_y", column(target).cast("double"))
+    levels = melt_texts(with_target, categories, keep=["_y"]).where("value IS NOT NULL")
+    return levels.selectExpr("column_name", "value AS category", "_y AS value")
