@@ -1,28 +1,17 @@
 """From a delivery of CSV and JSON files to one clean table, with an account of every file."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatwise.plans.cleaning import clean_raw_listings
 from flatwise.schema import LISTING_ID, RAW_COLUMNS
 from flatwise.settings import CleaningRules
-from flatwise.sources.deliveries import load_delivery, mark_resent, read_delivery
+from flatwise.sources.deliveries import LoadedDelivery, load_delivery, load_folder, mark_resent
 from flatwise.sources.listings import require_rows
 from flatwise.sources.sinks import write_csv
 
 
-def clean_delivery(
-    files: DataFrame,
-    output_dir: str,
-    rules: CleaningRules = CleaningRules(),
-    name: str | Column = "file_name",
-) -> DataFrame:
-    """Clean the records of all files together, leaving out files that repeat a `name` and body.
-
-    Writes `report.csv`, with every file's status, and `clean.csv`, with the rows that are returned.
-    A delivery without any record is an error.
-    """
-    delivery = load_delivery(mark_resent(files, name))
+def _clean(delivery: LoadedDelivery, output_dir: str, rules: CleaningRules) -> DataFrame:
     write_csv(delivery.report, f"{output_dir}/report.csv")
     require_rows(delivery.records)
     raw = delivery.records.select(F.struct("file_id", "record_no").alias(LISTING_ID), *RAW_COLUMNS)
@@ -31,9 +20,20 @@ def clean_delivery(
     return clean
 
 
+def clean_delivery(
+    files: DataFrame, output_dir: str, rules: CleaningRules = CleaningRules()
+) -> DataFrame:
+    """Clean the records of all files together, leaving out files that repeat a name and body.
+
+    Writes `report.csv`, with every file's status, and `clean.csv`, with the rows that are returned.
+    A delivery without any record is an error.
+    """
+    return _clean(load_delivery(mark_resent(files)), output_dir, rules)
+
+
 def clean_folder(
     spark: SparkSession, path: str, output_dir: str, rules: CleaningRules = CleaningRules()
 ) -> DataFrame:
     """`clean_delivery` for the files under a folder; a resent one may lie in any subfolder."""
     base_name = F.substring_index("file_name", "/", -1)
-    return clean_delivery(read_delivery(spark, path), output_dir, rules, base_name)
+    return _clean(load_folder(spark, path, resent_by=base_name), output_dir, rules)

@@ -8,12 +8,13 @@ import functools
 import tempfile
 import threading
 import uuid
+import weakref
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flatwise.runtime.filesystem import qualified
+from flatwise.runtime.filesystem import qualified, remove_own
 from flatwise.runtime.session import is_single_machine
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -23,6 +24,7 @@ LOCAL_ROWS = 10_000
 LOCAL_BYTES = 16 << 20
 
 _choosing_folder = threading.Lock()
+_staged_at: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 @functools.cache
@@ -65,7 +67,19 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     """Evaluate `df` once into Parquet, so that later passes read only the columns they need."""
     path = scratch_path(df.sparkSession, label)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    staged = df.sparkSession.read.schema(df.schema).parquet(path)
+    _staged_at[staged] = path
+    return staged
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete tables that `stage` returned, once all that was derived from them is stored.
+
+    Any other table is left alone, so this can never touch a caller's data.
+    """
+    for table in tables:
+        if path := _staged_at.pop(table, None):
+            remove_own(table.sparkSession, path)
 
 
 def fetch_if_small(df: DataFrame) -> DataFrame | None:

@@ -108,8 +108,6 @@ class StudySettings:
     output_dir: str
     cleaning: CleaningRules = field(default_factory=CleaningRules)
     training: TrainingSettings = field(default_factory=TrainingSettings)
-    # For CSV files too large for one task; see `read_raw_listings`.
-    split_csv: bool = False
     max_levels: int = MAX_LEVELS
 
     @classmethod

@@ -2,14 +2,14 @@
 
 Spark's readers apply one header to all files and read on past damage, while a delivery needs
 each file checked by itself. The standard library's readers do that several times faster than the
-same rules written as Spark expressions.
+same rules written as Spark expressions, which `csv_records` has for files too large for a task.
 """
 
 import csv
 import io
 import json
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import cache
 
 from flatwise.runtime.parallel import ship_with_tasks
@@ -95,12 +95,12 @@ def _parse_json(text: str):
     )
 
 
-def _records_of(document, name_of: Callable[[str], str] = str) -> list[dict]:
+def _records_of(document) -> list[dict]:
     """The records of an array of objects, or of an object from column to row index to value.
 
     Of keys that get the same name the last counts. Raises ValueError for any other document.
     """
-    name_of = cache(name_of)
+    name_of = cache(header_name)
     if isinstance(document, list) and _all_objects(document):
         return [dict(zip(map(name_of, record), record.values())) for record in document]
     if not (isinstance(document, dict) and _all_objects(document.values())):
@@ -116,42 +116,7 @@ def _records_of(document, name_of: Callable[[str], str] = str) -> list[dict]:
     return list(records.values())
 
 
-def _is_flat_record(value) -> bool:
-    return isinstance(value, dict) and not any(isinstance(v, dict | list) for v in value.values())
-
-
-def line_record(line: str) -> dict:
-    """The flat record that one line of a longer file holds. Else raises ValueError."""
-    record = _parse_json(line)
-    if not _is_flat_record(record):
-        raise ValueError("A line is not a flat record")
-    return record
-
-
-def table_records(body: str) -> list[dict]:
-    """The records of one JSON document, or of one flat record per line. Else raises ValueError."""
-    body = body.removeprefix("\N{BYTE ORDER MARK}")
-    try:
-        documents = [_parse_json(body)]
-    except json.JSONDecodeError:
-        documents = [_parse_json(line) for line in body.split("\n") if line.strip()]
-    if all(map(_is_flat_record, documents)):
-        return [record for record in documents if record or len(documents) > 1]
-    if len(documents) > 1:
-        raise ValueError("A line is not a flat record")
-    return _records_of(documents[0])
-
-
-def json_type(value) -> str | None:
-    """The narrowest SQL type that holds a JSON value without loss; None for null."""
-    if isinstance(value, _Number):
-        if not value.lstrip("-").isdigit():
-            return "double"
-        return "long" if len(value) <= 20 and -(1 << 63) <= int(value) < 1 << 63 else "string"
-    return None if value is None else "boolean" if isinstance(value, bool) else "string"
-
-
-def json_cell(value) -> str | None:
+def _json_cell(value) -> str | None:
     """A string or null as it is, and any other value as its JSON text.
 
     An escape for half a surrogate pair cannot be stored, and becomes a question mark.
@@ -163,8 +128,8 @@ def json_cell(value) -> str | None:
 
 def json_records(body: str, columns: Sequence[str]) -> list[Record]:
     """The cells of each of the document's records that are named as `columns`."""
-    records = _records_of(_parse_json(body), header_name)
-    return [[json_cell(record.get(name)) for name in columns] for record in records]
+    records = _records_of(_parse_json(body))
+    return [[_json_cell(record.get(name)) for name in columns] for record in records]
 
 
 READERS = {"csv": csv_records, "json": json_records}

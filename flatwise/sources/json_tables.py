@@ -1,13 +1,18 @@
 """Reading a flat JSON table, with its layout, columns and types found from the files."""
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatwise.runtime.storage import stage
-from flatwise.sources.documents import json_cell, json_type, line_record, table_records
+from flatwise.operators.joins import attach
+from flatwise.runtime.storage import pin, release, stage
 
 MAX_JSON_COLUMNS = 10_000
 
+_RECORD = "map<string,variant>"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 _NARROWEST_TYPE = """
     CASE
         WHEN min(cell.type) = max(cell.type) THEN min(cell.type)
@@ -16,22 +21,121 @@ _NARROWEST_TYPE = """
     END"""
 
 
-def _texts(spark: SparkSession, path: str) -> DataFrame:
-    """As `value`, each line of the JSON Lines files and every other file whole, with `is_line`.
+def _texts(spark: SparkSession, path: str, by_line: bool) -> DataFrame:
+    """As `text`, each line of the JSON Lines files and every other file whole, with `is_line`.
 
     In one document, no line that ends an object is followed by one that starts another. So a file
     holds a record per line if all its lines start with a brace and at least two end with one.
     """
-    file, value = F.col("_metadata.file_path"), F.col("value")
-    trimmed = F.btrim(value, F.lit(" \t\r"))
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(trimmed != "")
+    trimmed = F.btrim("text", F.lit(" \t\r"))
+    scan = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS file", "_metadata.file_block_start", "value AS text"
+    )
+    lines = scan.where(trimmed != "")
+    if by_line:
+        return lines.selectExpr("file", "text", "true AS is_line")
     has_lines = F.bool_and(trimmed.startswith("{")) & (F.count_if(trimmed.endswith("}")) > 1)
-    layouts = lines.groupBy(file.alias("file")).agg(has_lines.alias("has_lines"))
-    # Spark applies a condition on the path to its list of files, and never opens the others.
-    is_split = file.isin([row.file for row in layouts.where("has_lines").collect()])
-    whole = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(~is_split)
-    split = lines.where(is_split).select(value, F.lit(True).alias("is_line"))
-    return split.union(whole.select(value, F.lit(False)))
+    layouts = lines.groupBy("file").agg(
+        has_lines.alias("is_line"), (has_lines | (F.count("*") == 1)).alias("is_whole")
+    )
+    marked = attach(lines, pin(layouts), ["file"])
+    place = F.struct("file_block_start", F.monotonically_increasing_id(), "text").alias("place")
+    joined = F.array_join(F.sort_array(F.collect_list("place")).text, "\n")
+    gathered = marked.where("NOT is_whole").select("file", place).groupBy("file")
+    whole = marked.where("is_whole").select("file", "text", "is_line")
+    return whole.union(gathered.agg(joined, F.lit(False)))
+
+
+def _parsed(kind: str, mark: str, opens_with: str) -> Column:
+    """`text` as the first of an array of values of a type, or null if it is not one.
+
+    Spark stops reading after one value. A mark behind it lets `_only` tell whether that was all.
+    """
+    marked = F.concat(F.lit("["), "text", F.lit(f",{mark}]"))
+    is_candidate = F.col("text").rlike(rf"\A\s*{opens_with}")
+    return F.when(is_candidate, F.from_json(marked, f"array<{kind}>", _STRICT))
+
+
+def _only(name: str, mark: str) -> Column:
+    """The value that `_parsed` found, unless anything but the mark followed it."""
+    return F.when((F.size(name) == 2) & (F.to_json(F.get(name, 1)) == mark), F.get(name, 0))
+
+
+def _cell(name: Column, value: Column) -> Column:
+    """A value's `name`, the narrowest `type` that loses nothing of it, and its `text`."""
+    found = F.schema_of_variant(value)
+    is_huge_integer = found.rlike(r"\ADECIMAL\((19|[23][0-9]),0\)")
+    kind = (
+        F.when(found == "BIGINT", "long")
+        .when(found == "BOOLEAN", "boolean")
+        .when((found == "DOUBLE") | (found.startswith("DECIMAL") & ~is_huge_integer), "double")
+        .when(found != "VOID", "string")
+    )
+    return F.struct(name.alias("name"), kind.alias("type"), value.cast("string").alias("text"))
+
+
+def _pieces(texts: DataFrame) -> DataFrame:
+    """The `cells` of each record, or for a file that is laid out by column, of each column.
+
+    A column has its `place` in the file, and the row `indexes` of its cells.
+    """
+    record_mark = f'{{"{uuid.uuid4().hex}":{{}}}}'
+    marks = {"record": record_mark, "records": f"[{record_mark}]", "columns": record_mark}
+    attempts = texts.withColumns(
+        {
+            "record": _parsed(_RECORD, marks["record"], r"\{"),
+            "records": _parsed(f"array<{_RECORD}>", marks["records"], r"\["),
+            "columns": F.when(
+                ~F.col("is_line"), _parsed(f"map<string,{_RECORD}>", marks["columns"], r"\{")
+            ),
+        }
+    )
+    found = attempts.withColumns({name: _only(name, mark) for name, mark in marks.items()})
+
+    def piece(cells: Column, place: Column | None = None, indexes: Column | None = None) -> Column:
+        place, indexes = F.lit(place).cast("int"), F.lit(indexes).cast("array<string>")
+        return F.struct(cells.alias("cells"), place.alias("place"), indexes.alias("indexes"))
+
+    def of_record(record: Column) -> Column:
+        return piece(F.transform(F.map_entries(record), lambda e: _cell(e.key, e.value)))
+
+    def of_column(entry: Column, place: Column) -> Column:
+        cells = F.transform(F.map_values(entry.value), lambda value: _cell(entry.key, value))
+        return piece(cells, place, F.map_keys(entry.value))
+
+    def has_row_indexes(cells: Column) -> Column:
+        return F.forall(F.map_keys(cells), lambda index: index.rlike(r"\A[0-9]+\z"))
+
+    def is_nested(value: Column) -> Column:
+        return F.schema_of_variant(value).contains("<")
+
+    is_table = ~F.col("is_line") & F.forall("records", lambda record: record.isNotNull())
+    pieces = (
+        F.when(is_table, F.transform("records", of_record))
+        .when(
+            F.forall(F.map_values("columns"), has_row_indexes),
+            F.transform(F.map_entries("columns"), of_column),
+        )
+        .when(~F.exists(F.map_values("record"), is_nested), F.array(of_record(F.col("record"))))
+        .otherwise(F.raise_error(F.concat("file", F.lit(" is broken or holds no flat JSON table"))))
+    )
+    return found.select("file", F.inline(pieces))
+
+
+def _records(pieces: DataFrame) -> DataFrame:
+    """The `cells` of every record. Those of columns are brought together by file and row index."""
+    of_columns = pieces.where("place IS NOT NULL")
+    if of_columns.isEmpty():
+        return pieces.select("cells")
+    by_row = (
+        of_columns.select("file", "place", F.inline(F.arrays_zip("indexes", "cells")))
+        .groupBy("file", F.ltrim("indexes", F.lit("0")))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "cells"))).cells.alias("cells"))
+    )
+    of_records = pieces.where("place IS NULL").select("cells")
+    records = stage(of_records.union(by_row.select("cells")), "json-records")
+    release(pieces)
+    return records
 
 
 def read_json(
@@ -40,30 +144,20 @@ def read_json(
     """Read files that each hold an array of records, an object of columns, or a record per line.
 
     A column of whole numbers is long, of any numbers double, of booleans boolean, and otherwise
-    text; JSON strings always stay text. A broken or otherwise shaped file fails the whole read.
+    text; JSON strings always stay text. Of a key that a record repeats, the last value counts. A
+    broken or otherwise shaped file fails the whole read.
 
     Files with a record per line are recognised, and shared among tasks whatever their size. A task
     holds any other file whole. If all have a record per line, `by_line` spares the scan to tell.
     """
-
-    @F.udf("array<array<struct<name:string,type:string,text:string>>>", useArrow=True)
-    def records(body: str, is_line: bool) -> list[list[dict]]:
-        return [
-            [{"name": n, "type": json_type(v), "text": json_cell(v)} for n, v in record.items()]
-            for record in ([line_record(body)] if is_line else table_records(body))
-        ]
-
-    if by_line:
-        texts = spark.read.text(path, recursiveFileLookup=True).withColumn("is_line", F.lit(False))
-    else:
-        texts = _texts(spark, path)
-    parsed = F.explode(records("value", "is_line")).alias("cells")
-    rows = stage(texts.select(parsed), "json-records")
+    rows = _records(stage(_pieces(_texts(spark, path, by_line)), "json-pieces"))
     cells = rows.select(F.posexplode("cells").alias("place", "cell"))
     found = cells.groupBy("cell.name").agg(F.max("place"), F.expr(_NARROWEST_TYPE))
     columns = sorted((place, name, kind) for name, place, kind in found.take(max_columns + 1))
     if len(columns) > max_columns:
         raise ValueError(f"{path} has more than {max_columns} columns; raise max_columns")
-    by_name = rows.select(F.map_from_arrays("cells.name", "cells.text").alias("record"))
-    typed = (F.col("record")[name].cast(kind).alias(name) for _, name, kind in columns)
-    return by_name.select(*typed)
+
+    kinds = {name: kind for _, name, kind in columns}
+    last_first = rows.selectExpr("reverse(cells.name) AS names", "reverse(cells.text) AS texts")
+    texts = (F.get("texts", F.array_position("names", name).cast("int") - 1) for name in kinds)
+    return last_first.select(*(t.cast(kinds[name]).alias(name) for name, t in zip(kinds, texts)))

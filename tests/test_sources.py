@@ -7,7 +7,7 @@ import json
 import random
 
 import pytest
-from pyspark.errors import AnalysisException, PythonException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from flatwise.plans.cleaning import clean_listings
 from flatwise.plans.delivery import clean_folder
@@ -15,8 +15,8 @@ from flatwise.queries import files
 from flatwise.runtime.session import session_settings
 from flatwise.schema import RAW_COLUMNS
 from flatwise.sources import listings, sinks, tables
-from flatwise.sources.deliveries import check_delivery, load_delivery, read_delivery
-from flatwise.sources.documents import read_document, table_records
+from flatwise.sources.deliveries import check_delivery, load_folder, read_delivery
+from flatwise.sources.documents import read_document
 from flatwise.sources.json_tables import read_json
 from flatwise.vocabulary import MISSING_TOKENS
 from tests.support import assert_rows, duck, rows_of
@@ -72,8 +72,9 @@ def test_each_file_is_read_or_refused_as_a_whole(file_format, cases):
         assert read_document(file_format, body, COLUMNS) == expected, body[:80]
 
 
-def test_bad_files_do_not_stop_a_delivery(spark, tmp_path):
-    bodies = {f"{n:02} tin.csv": body for n, body in enumerate(CSV_FILES)}
+@pytest.mark.parametrize("whole_file_bytes", [1 << 30, 0], ids=["whole", "shared among tasks"])
+def test_bad_files_do_not_stop_a_delivery(spark, tmp_path, whole_file_bytes):
+    bodies = {f"{n:02} [tin] 100%.csv": body for n, body in enumerate(CSV_FILES)}
     bodies |= {f"{n + 20} tin.json": body for n, body in enumerate(JSON_FILES)}
     bodies |= {"90.CSV": "Gia\n1", "91.csv.bak": "Gia\n1"}
     outcomes = [*CSV_FILES.values(), *JSON_FILES.values(), "unsupported", "unsupported"]
@@ -81,7 +82,7 @@ def test_bad_files_do_not_stop_a_delivery(spark, tmp_path):
         (tmp_path / name).write_bytes(body.encode())
 
     delivered = read_delivery(spark, str(tmp_path))
-    delivery = load_delivery(delivered)
+    delivery = load_folder(spark, str(tmp_path), whole_file_bytes=whole_file_bytes)
     loaded = {n: records for n, records in enumerate(outcomes, 1) if isinstance(records, list)}
     assert_rows(
         delivery.records.select("file_id", "record_no", *COLUMNS),
@@ -246,11 +247,23 @@ def test_json_keeps_texts_and_every_digit(spark, tmp_path, by_line):
 
 @pytest.mark.parametrize(
     "body",
-    [f"[{FIRST},", f"{FIRST}\n{SECOND[:-1]}", "[1]", "7", f'{{"data": [{FIRST}]}}', "[]\n[]"],
+    [
+        *(f"[{FIRST},", f"{FIRST}\n{SECOND[:-1]}", "[1]", "7", f'{{"data": [{FIRST}]}}', "[]\n[]"),
+        *(f"[{FIRST}] extra", "[], [{}]]", f"{FIRST}, {FIRST}", '[{"a": NaN}]', "[{}, null]"),
+        *('{"a": {"first": 1}}', '{"a": {"0": 1}, "b": 2}'),
+    ],
 )
-def test_a_broken_or_unknown_json_layout_is_refused(body):
-    with pytest.raises(ValueError):
-        table_records(body)
+def test_a_broken_or_unknown_json_layout_is_refused(spark, tmp_path, body):
+    (tmp_path / "table.json").write_text(body)
+    with pytest.raises(SparkRuntimeException, match="table.json is broken"):
+        read_json(spark, str(tmp_path))
+
+
+def test_json_types_widen_without_losing_a_value(spark, tmp_path):
+    first = '{"n": 1, "huge": 99999999999999999999, "mixed": 1, "inner": [1, {"x": 2}], "n": 2}'
+    (tmp_path / "table.json").write_text(f'[{first}, {{"n": 3.0, "huge": 1, "mixed": "a"}}]')
+    expected = [(2.0, "9" * 20, "1", '[1,{"x":2}]'), (3.0, "1", "a", None)]
+    assert_rows(read_json(spark, str(tmp_path)).select("n", "huge", "mixed", "inner"), expected)
 
 
 def test_a_json_lines_file_is_shared_among_tasks_beside_other_layouts(spark, tmp_path):
@@ -268,14 +281,14 @@ def test_a_json_lines_file_is_shared_among_tasks_beside_other_layouts(spark, tmp
 @pytest.mark.parametrize("last", [SECOND[:-1], '{"a": {"0": 1}}'])
 def test_one_broken_or_nested_line_fails_the_whole_table(spark, tmp_path, last):
     (tmp_path / "lines.json").write_text(f"{FIRST}\n{SECOND}\n{last}")
-    with pytest.raises(PythonException):
+    with pytest.raises(SparkRuntimeException, match="no flat JSON table"):
         read_json(spark, str(tmp_path))
 
 
 def test_one_broken_json_file_fails_the_whole_table(spark, tmp_path):
     (tmp_path / "good.json").write_text(FIRST)
     (tmp_path / "cut.json").write_text(SECOND[:-1])
-    with pytest.raises(PythonException):
+    with pytest.raises(SparkRuntimeException, match="no flat JSON table"):
         tables.read_table(spark, str(tmp_path))
 
 
@@ -334,10 +347,9 @@ def test_the_sample_delivery_is_cleaned_like_a_table_of_its_records(spark, small
     assert_rows(files.clean_delivered_files(spark, small_tables), expected)
 
 
-@pytest.mark.parametrize("split_csv", [False, True])
-def test_raw_listings_stay_text_and_get_ids_in_file_order(spark, tmp_path, split_csv):
+def test_raw_listings_stay_text_and_get_ids_in_file_order(spark, tmp_path):
     (tmp_path / "tin.csv").write_bytes(f'{MARK}MaCanHo, Gia/m2\n007,"3,5"\n008,N/A\n'.encode())
-    raw = listings.read_raw_listings(spark, str(tmp_path), split_csv=split_csv)
+    raw = listings.read_raw_listings(spark, str(tmp_path))
     assert raw.columns == ["listing_id", *RAW_COLUMNS]
     found = raw.orderBy("listing_id").select("macanho", "gia_m2", "gia").collect()
     assert found == [("007", "3,5", None), ("008", None, None)]
