@@ -7,6 +7,7 @@ from flatwise.models.store import load_model, save_model
 from flatwise.operators.indicators import transform_compactly
 from flatwise.plans import cleaning, reconciled, scaled
 from flatwise.plans.model_table import build_model_table
+from flatwise.plans.sparse_matrix import learn_sparse_encoding, sparse_matrix
 from flatwise.queries.tables import output_dir, read
 from flatwise.runtime.parallel import run_concurrently, spread
 from flatwise.schema import (
@@ -15,9 +16,10 @@ from flatwise.schema import (
     LABEL,
     LISTING_ID,
     NUMERIC_FEATURES,
+    RAW_COLUMNS,
 )
 from flatwise.sources.listings import require_rows
-from flatwise.sources.sinks import write_csv
+from flatwise.sources.sinks import write_csv, write_parquet
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +96,18 @@ def prepare_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     hot = (f"{name}_hot" for name in INDICATOR_CATEGORIES)
     features = crawls.select("crawl_id", LISTING_ID, *NUMERIC_FEATURES, *CODED_CATEGORIES, *hot)
     return features.distinct()
+
+
+def sparse_model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings and crawls with a position for every address, unit code, block and type.
+
+    The encoding is learned from the listings and saved, and the saved copy is applied. The written
+    `matrix.parquet` also has each row as a sparse vector.
+    """
+    listings, folder = _raw(spark, data_dir), output_dir(spark, "sparse_model_matrix")
+    save_model(spark, learn_sparse_encoding(listings), folder, "encoding")
+    crawls = read(spark, data_dir, "listing_feed").dropDuplicates(["crawl_id"])
+    rows = listings.selectExpr("'listings' AS source", f"{LISTING_ID} AS source_id", *RAW_COLUMNS)
+    rows = rows.union(crawls.selectExpr("'feed'", "crawl_id", *RAW_COLUMNS))
+    matrix = sparse_matrix(load_model(spark, folder, "encoding"), rows, "source", "source_id")
+    return write_parquet(matrix, f"{folder}/matrix.parquet").drop("features")

@@ -2,6 +2,7 @@
 
 from flatwise import vocabulary
 from flatwise.plans.reconciled import MATRIX_CATEGORIES, MATRIX_NUMBERS
+from flatwise.plans.sparse_matrix import SPARSE_CATEGORIES, SPARSE_NUMBERS
 from flatwise.queries import parsing_sql
 from flatwise.queries import sql_fragments as sql
 from flatwise.queries.sql_fragments import LABEL_CODE, MIN_MAX_SCALED, STANDARDIZED, each
@@ -155,3 +156,27 @@ parsed_crawls AS ({_parsed("(SELECT DISTINCT * FROM listing_feed)")}),
 crawls AS ({_completed("parsed_crawls")})
 SELECT crawl_id, listing_id, {_FEATURES} FROM (SELECT *, {_LEVELS} FROM crawls)
 """
+
+_BY_LEARNED_SCALE = """(@ - (SELECT avg(@) FROM learned))
+    / (SELECT if(min(@) < max(@), stddev_pop(@), 1) FROM learned) AS @"""
+_POSITION_OF = "(SELECT position FROM positions WHERE name = '@' AND level IS NOT DISTINCT FROM @)"
+SPARSE_MATRIX = f"""
+WITH sized AS (
+    SELECT *, {sql.number("dientich")} AS num__dientich_m2,
+        {sql.rooms("phongngu")} AS num__phongngu, {sql.rooms("phongtam")} AS num__phongtam
+    FROM (
+        SELECT 'listings' AS source, listing_id AS source_id, {sql.RAW} FROM raw_listings
+        UNION ALL SELECT DISTINCT 'feed', crawl_id, {sql.RAW} FROM listing_feed
+    )
+), learned AS (FROM sized WHERE source = 'listings'),
+positions AS (
+    SELECT *, 2 + row_number() OVER (
+        ORDER BY list_position({list(SPARSE_CATEGORIES)}, name), level NULLS LAST
+    ) AS position
+    FROM ({sql.stacked("SELECT DISTINCT '@' AS name, @ AS level FROM learned", SPARSE_CATEGORIES)})
+)
+SELECT source, source_id, {each(_BY_LEARNED_SCALE, SPARSE_NUMBERS)},
+    [p FOR p IN found IF p IS NOT NULL] AS hot_positions,
+    3 + (SELECT count(*) FROM positions) AS n_features
+FROM (SELECT *, [{each(_POSITION_OF, SPARSE_CATEGORIES)}] AS found FROM sized)
+"""

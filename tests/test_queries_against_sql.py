@@ -34,6 +34,7 @@ SQL_OF = {
     recipes.clean_listings_reconciled: recipes_sql.RECONCILED_LISTINGS,
     recipes.reconciled_model_matrix: recipes_sql.RECONCILED_MATRIX,
     recipes.model_ready_table: recipes_sql.MODEL_TABLE,
+    recipes.sparse_model_matrix: recipes_sql.SPARSE_MATRIX,
     recipes.prepare_new_listings: recipes_sql.CRAWL_FEATURES,
     files.sink_csv: files_sql.LISTINGS_AFTER_CSV,
     files.export_unresolved_addresses: files_sql.UNRESOLVED_ADDRESSES,
