@@ -10,7 +10,7 @@ from contextlib import closing
 from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import batched, chain
-from operator import attrgetter, methodcaller
+from operator import itemgetter, methodcaller
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -25,7 +25,7 @@ from flatwise.models.tree_growth import (
     tree_keys,
 )
 from flatwise.models.tree_rows import NO_FOLD, BinnedRows, Block, rounded
-from flatwise.models.tree_samples import Pass, Sample, scramble
+from flatwise.models.tree_samples import MEASURED, Pass, Sample, scramble
 from flatwise.models.trees import TreeEnsemble, Trees, pick
 from flatwise.runtime.parallel import run_concurrently, ship_with_tasks
 from flatwise.runtime.working_set import WorkingSet
@@ -37,9 +37,12 @@ ship_with_tasks(__name__)
 ROUNDS_PER_SAVE = 10
 ROUNDS_PER_TASK = 100
 
-# Boosters that share their passes take 25 bytes a row each, so only this many do.
+# Boosters that share their passes store 15 bytes a row each, so only this many do.
 FOLDS_AT_ONCE = 5
 
+# The attributes of the residuals that a round alters.
+_BOOSTED = ("target", "times", *MEASURED)
+
 
 @dataclass(frozen=True)
 class Booster:
@@ -117,8 +120,8 @@ def _boost_in_one_job(residuals: WorkingSet, rules: TreeRules, boost: Callable)
         trees = boost(lambda update: update(block), partial(splits_in_task, rules, block))
         block.grown = tuple(trees)
 
-    residuals.change(run)
-    (grown,) = residuals.read(lambda blocks: blocks.map(attrgetter("grown")).collect())
+    residuals.change(run, alters=(*_BOOSTED, "grown"))
+    (grown,) = residuals.read(lambda blocks: blocks.map(itemgetter("grown")).collect())
     return Trees(*grown)
 
 
@@ -140,23 +143,22 @@ def _grow_together(
     rules, folds = TreeRules(rows.n_bins, n_tried=n_tried, **same), np.array(held_out)
     bases = _mean_labels(rows, folds)
     start = partial(_Residuals, n_bins=rules.n_bins, folds=folds, bases=bases, grain=rows.grain)
-    is_one_block = rows.n_rows <= rows.task_rows
-    stride = ROUNDS_PER_TASK if is_one_block else ROUNDS_PER_SAVE
+    stride = ROUNDS_PER_TASK if rows.fit_one_task else ROUNDS_PER_SAVE
 
     saved = log and log.rounds(asdict(booster), held_out)
     parts = saved.read() if saved else []
     n_saved = sum(len(part.roots) for part in parts) // len(folds)
-    with closing(WorkingSet(rows.blocks.map(start))) as residuals:
+    with closing(WorkingSet(rows.blocks.map(start), changing=_BOOSTED)) as residuals:
+        change = partial(residuals.change, alters=_BOOSTED)
         if 0 < n_saved < booster.rounds:
-            residuals.change(methodcaller("replay", Trees.joined(parts)))
+            change(methodcaller("replay", Trees.joined(parts)))
         for first in range(n_saved, booster.rounds, stride):
             rounds = range(first, min(first + stride, booster.rounds))
             boost = partial(_boost, rules, booster.row_share, len(folds), seed, rounds)
-            if is_one_block:
+            if rows.fit_one_task:
                 parts.append(_boost_in_one_job(residuals, rules, boost))
             else:
-                find_splits = partial(splits_across_tasks, rules, residuals)
-                parts.append(boost(residuals.change, find_splits))
+                parts.append(boost(change, partial(splits_across_tasks, rules, residuals)))
             if saved:
                 saved.append(parts[-1])
 

@@ -26,7 +26,7 @@ from flatwise.models.tree_growth import (
     tree_keys,
 )
 from flatwise.models.tree_rows import NO_FOLD, BinnedRows, Block
-from flatwise.models.tree_samples import Sample, scramble
+from flatwise.models.tree_samples import MEASURED, Sample, scramble
 from flatwise.models.trees import Routes, TreeEnsemble, Trees
 from flatwise.operators.stage import require_choice
 from flatwise.runtime.parallel import run_concurrently, ship_with_tasks
@@ -138,15 +138,14 @@ def _grow_batch(
 ) -> Trees:
     roots = Buds(numbers, np.zeros_like(numbers), tree_keys(seed, numbers))
     draw = partial(_bootstrap, n_bins=rules.n_bins, keys=roots.draw, held_out=held_out)
-    with closing(WorkingSet(rows.blocks.map(draw))) as samples:
-        if rows.n_rows <= rows.task_rows:
-            top, draws = Trees.of_leaves(roots.tree, roots.depth), roots.draw
-            sizes = np.full(len(numbers), rows.n_rows)
-        else:
-            find_splits = partial(splits_across_tasks, rules, samples)
-            top, draws = grow(rules, roots, find_splits, more_than=rows.task_rows)
-            is_small = (top.depth > 0) & (top.n_rows <= rows.task_rows)
-            sizes = top.n_rows * (is_small & rules.may_split(top.depth, top.n_rows))
+    if rows.n_rows <= rows.task_rows:
+        top, sizes = Trees.of_leaves(roots.tree, roots.depth), np.full(len(numbers), rows.n_rows)
+        return _finish(rows.blocks.map(draw), rules, top, roots.draw, sizes)
+    with closing(WorkingSet(rows.blocks.map(draw), changing=MEASURED)) as samples:
+        find_splits = partial(splits_across_tasks, rules, samples)
+        top, draws = grow(rules, roots, find_splits, more_than=rows.task_rows)
+        is_small = (top.depth > 0) & (top.n_rows <= rows.task_rows)
+        sizes = top.n_rows * (is_small & rules.may_split(top.depth, top.n_rows))
         return _finish(samples.objects, rules, top, draws, sizes)
 
 

@@ -7,13 +7,12 @@ score. Without penalties this is the usual reduction of the squared error.
 
 import math
 from collections.abc import Callable, Iterator
-from operator import methodcaller
 from typing import NamedTuple
 
 import numpy as np
 from pyspark import RDD
 
-from flatwise.models.tree_samples import Pass, Sample, cuts_of, scramble
+from flatwise.models.tree_samples import MEASURED, Pass, Sample, cuts_of, scramble
 from flatwise.models.trees import Trees, pick
 from flatwise.runtime.parallel import ship_with_tasks
 from flatwise.runtime.working_set import WorkingSet
@@ -117,8 +116,12 @@ def splits_across_tasks(rules: TreeRules, samples: WorkingSet, step: Pass) -> np
     share = max(CELLS_PER_REDUCER // cells_per_node, 1)
     ranges = [slice(first, first + share) for first in range(0, n_nodes, share)]
 
-    def by_range(sample: Sample) -> Iterator[tuple[int, np.ndarray]]:
-        return ((number, sample.sums[:, nodes]) for number, nodes in enumerate(ranges))
+    def measure(sample: Sample) -> None:
+        sample.measure(step)
+        sample.node = sample.node.astype(np.min_scalar_type(len(step.routes.left)))
+
+    def by_range(measured: dict[str, np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+        return ((number, measured["sums"][:, nodes]) for number, nodes in enumerate(ranges))
 
     def choose(summed: tuple[int, np.ndarray]) -> np.ndarray:
         return best_splits(rules, summed[1], draw[ranges[summed[0]]])
@@ -127,7 +130,7 @@ def splits_across_tasks(rules: TreeRules, samples: WorkingSet, step: Pass) -> np
         summed = measured.flatMap(by_range).reduceByKey(np.add, len(ranges), partitionFunc=int)
         return summed.map(choose).collect()
 
-    samples.change(methodcaller("measure", step))
+    samples.change(measure, alters=MEASURED)
     return np.concatenate(samples.read(reduce), axis=1)
 
 

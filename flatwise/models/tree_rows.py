@@ -33,6 +33,8 @@ NO_FOLD = -1
 
 # A task sums this many rows sooner than a job starts, so they are not worth dividing.
 TASK_ROWS = 1 << 16
+# Each core gets one block, unless that would hold more bin numbers than this.
+BLOCK_CELLS = 1 << 24
 
 
 class Block(NamedTuple):
@@ -71,6 +73,11 @@ class BinnedRows:
     grain: float
     task_rows: int
 
+    @property
+    def fit_one_task(self) -> bool:
+        """Whether the rows are so few that they are a single block."""
+        return self.n_rows <= self.task_rows and self.blocks.getNumPartitions() == 1
+
     @property
     def n_bins(self) -> np.ndarray:
         """The number of bins of each feature."""
@@ -142,7 +149,9 @@ def binned(train: DataFrame, task_rows: int = TASK_ROWS) -> Iterator[BinnedRows]
             yield bins.reshape(len(label), -1), rounded(label, grain), *others
 
     packed = rows.mapInArrow(pack, ", ".join(f"{name} binary" for name in kinds))
-    blocks = packed.coalesce(math.ceil(n_rows / task_rows)).rdd.mapPartitions(unpack)
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(min(n_rows / task_rows, cores), n_rows * len(edges) / BLOCK_CELLS)
+    blocks = packed.coalesce(math.ceil(n_blocks)).rdd.mapPartitions(unpack)
     try:
         stored = blocks.persist(StorageLevel.MEMORY_AND_DISK)
         yield BinnedRows(stored, edges, n_rows, grain, task_rows)

@@ -42,6 +42,10 @@ def cuts_of(n_bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return feature, np.arange(len(feature)) - feature.searchsorted(feature)
 
 
+# The attributes of a sample that a pass alters.
+MEASURED = ("node", "sums")
+
+
 class Sample:
     """Pairs of a tree and a `row` of `bins`. Each keeps the `node` that it has reached.
 
@@ -58,7 +62,7 @@ class Sample:
         target: np.ndarray,
     ) -> None:
         self.columns, self.n_bins = np.ascontiguousarray(bins.T), n_bins
-        self.row, self.node = row.astype(np.intp), node.astype(np.intp)
+        self.row, self.node = row.astype(np.int32), node.astype(np.int32)
         self.times, self.target = times.astype(np.uint8), target
         self.sums = np.empty((2, 0, 0))
         self._lay_out_cells(bins)
@@ -86,10 +90,11 @@ class Sample:
 
     def descend(self, routes: Routes) -> None:
         """Move each pair whose node has been split since the last call to the child that fits."""
-        places = pick(routes.feature.astype(np.intp) * self.columns.shape[1], self.node)
+        node = self.node.astype(np.intp, copy=False)
+        places = pick(routes.feature.astype(np.intp) * self.columns.shape[1], node)
         places += self.row
-        highest = pick(np.minimum(routes.threshold, 255).astype(np.uint8), self.node)
-        self.node = pick(routes.left.astype(np.intp), self.node)
+        highest = pick(np.minimum(routes.threshold, 255).astype(np.uint8), node)
+        self.node = pick(routes.left.astype(np.intp), node)
         self.node += pick(self.columns, places) > highest
 
     def _count(self, nodes: np.ndarray, n_nodes: int) -> np.ndarray:

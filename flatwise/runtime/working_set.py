@@ -1,61 +1,109 @@
-"""State on the executors that an iterative job changes thousands of times."""
+"""State on the executors that an iterative job changes thousands of times.
 
-from collections.abc import Callable
-from typing import Any, TypeVar
+Storing an object costs several times as much as reading it, and a step usually alters little of it.
+So each step stores only the attributes that it altered, as a layer that is zipped onto the rest.
+"""
+
+from collections.abc import Callable, Collection
+from functools import partial
+from typing import Any, NamedTuple, TypeVar
 
 from pyspark import RDD, StorageLevel
+from pyspark.serializers import BatchedSerializer, CPickleSerializer
 from pyspark.sql import SparkSession
 
 from flatwise.runtime.filesystem import remove_own
+from flatwise.runtime.parallel import ship_with_tasks
 from flatwise.runtime.storage import shared_dir
 
+ship_with_tasks(__name__)
+
 Result = TypeVar("Result")
 
 # A lost partition is rebuilt from at most this many steps.
-STEPS_PER_CHECKPOINT = 24
+STEPS_PER_CHECKPOINT = 30
+
+
+class _Layer(NamedTuple):
+    names: frozenset[str]
+    values: RDD
+
+
+def _kept(items: RDD) -> RDD:
+    # Unless items are serialised one by one, every zip first sends them through Python once more.
+    singly = items._reserialize(BatchedSerializer(CPickleSerializer(), 1))
+    # A mapped RDD refers to all its predecessors in Python too, which a union does not.
+    return singly.context.union([singly]).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _attributes(item: Any, names: Collection[str]) -> dict[str, Any]:
+    return {name: getattr(item, name) for name in names}
+
+
+def _overlaid(item: Any, values: dict[str, Any]) -> Any:
+    vars(item).update(values)
+    return item
 
 
 class WorkingSet:
     """Objects in an RDD, of which only the latest version and the latest checkpoint are kept."""
 
-    def __init__(self, objects: RDD) -> None:
+    def __init__(self, objects: RDD, changing: Collection[str]) -> None:
         self._spark = SparkSession.active()
         shared_dir(self._spark)
         self.n_partitions = objects.getNumPartitions()
-        self._current, self._steps = objects, 0
-        self._stored: RDD | None = None
-        self._checkpoint: str | None = None
-
-    def change(self, update: Callable[[Any], None]) -> None:
-        """Have `update` alter every object in place, at the start of the next job."""
+        self._fixed = _kept(objects.map(partial(_overlaid, values=dict.fromkeys(changing))))
+        first = _kept(objects.map(partial(_attributes, names=changing)))
+        self._layers = [_Layer(frozenset(changing), first)]
+        self._updates: list[Callable[[Any], None]] = []
+        self._altered: frozenset[str] = frozenset()
+        self._steps, self._checkpoint = 0, None
 
-        def changed(item: Any) -> Any:
-            update(item)
-            return item
-
-        self._current = self._current.map(changed)
+    def change(self, update: Callable[[Any], None], alters: Collection[str]) -> None:
+        """Have `update` alter some attributes of every object, at the start of the next job."""
+        self._updates = [*self._updates, update]
+        self._altered = self._altered.union(alters)
 
     @property
     def objects(self) -> RDD:
         """The objects with all changes, for a last job that need not keep them."""
-        return self._current
+        whole = self._fixed
+        for layer in self._layers:
+            whole = whole.zip(layer.values)
+        n_layers, updates = len(self._layers), self._updates
+
+        def assembled(item: Any) -> Any:
+            layers = []
+            for _ in range(n_layers):
+                item, values = item
+                layers.append(values)
+            for values in reversed(layers):
+                _overlaid(item, values)
+            for update in updates:
+                update(item)
+            return item
+
+        return whole.map(assembled)
 
     def read(self, job: Callable[[RDD], Result]) -> Result:
-        """Run a job over all objects, and keep them as the job found them."""
+        """Make and keep the changes, in a job that gets the altered attributes by name."""
         self._steps += 1
-        cuts_lineage = self._steps % STEPS_PER_CHECKPOINT == 0
-        superseded, self._stored = self._stored, self._current.persist(StorageLevel.MEMORY_AND_DISK)
+        cuts_lineage, names = self._steps % STEPS_PER_CHECKPOINT == 0, self._altered
         if cuts_lineage:
-            self._stored.checkpoint()
-        try:
-            result = job(self._stored)
-        finally:
-            if superseded is not None and superseded is not self._stored:
-                superseded.unpersist()
+            names = names.union(*(layer.names for layer in self._layers))
+        latest = _Layer(names, _kept(self.objects.map(partial(_attributes, names=names))))
+        self._layers.append(latest)
+        self._updates, self._altered = [], frozenset()
+        if cuts_lineage:
+            latest.values.checkpoint()
+        result = job(latest.values)
+
+        for layer in self._layers[:-1]:
+            if layer.names <= names:
+                self._layers.remove(layer)
+                layer.values.unpersist()
         if cuts_lineage:
-            self._replace_checkpoint(self._stored.getCheckpointFile())
-            # A mapped RDD refers to all its predecessors in Python too, and a union does not.
-            self._current = self._spark.sparkContext.union([self._stored])
+            self._replace_checkpoint(latest.values.getCheckpointFile())
         return result
 
     def _replace_checkpoint(self, path: str | None) -> None:
@@ -65,6 +113,6 @@ class WorkingSet:
 
     def close(self) -> None:
         """Give up the objects."""
-        if self._stored is not None:
-            self._stored.unpersist()
+        for kept in (self._fixed, *(layer.values for layer in self._layers)):
+            kept.unpersist()
         self._replace_checkpoint(None)

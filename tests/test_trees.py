@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from flatwise.models import boosting, forests, tree_growth
+from flatwise.models import boosting, forests, tree_growth, tree_rows
 from flatwise.models.boosting import Booster, grow_boosters
 from flatwise.models.forests import Forest, grow_forest
 from flatwise.models.tree_rows import NO_FOLD, TASK_ROWS, binned
@@ -203,7 +203,8 @@ def test_a_forest_does_not_depend_on_how_the_work_is_divided(spark, forest, monk
     assert nodes_of(spark, other) == nodes_of(spark, forest)
 
 
-def test_a_deep_forest_on_many_partitions_sends_only_its_nodes_to_the_driver(spark):
+def test_a_deep_forest_on_many_partitions_sends_only_its_nodes_to_the_driver(spark, monkeypatch):
+    monkeypatch.setattr(tree_rows, "BLOCK_CELLS", 10_000)
     x = "transform(sequence(1, 20), n -> double(pmod(xxhash64(id, n), 32))) AS x"
     train = spark.range(16_000, numPartitions=32).selectExpr(x, "xxhash64(id) AS row_key")
     train = train.withColumns({"features": array_to_vector("x"), "label": F.expr("sin(row_key)")})
