@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatwise.runtime.storage import stage
+from flatwise.runtime.storage import release, stage
 
 
 def follow(rows: DataFrame, name: str, roots: DataFrame) -> DataFrame:
@@ -15,14 +15,15 @@ def follow(rows: DataFrame, name: str, roots: DataFrame) -> DataFrame:
     return rows.join(step, name, "left").withColumn(name, F.coalesce("_root", name)).drop("_root")
 
 
-def _flatten(trees: DataFrame) -> DataFrame:
+def _flatten(stored: DataFrame) -> DataFrame:
     """Point every node straight at the root of its tree. Each pass leaves a third of the depth."""
     while True:
+        trees = stored.select("node", "root")
         once = follow(trees, "root", trees).withColumn("parent", F.col("root"))
-        jumped = stage(follow(once, "root", trees), "trees")
-        trees = jumped.select("node", "root")
-        if jumped.where("root != parent").isEmpty():
-            return trees
+        superseded, stored = stored, stage(follow(once, "root", trees), "trees")
+        release(superseded)
+        if stored.where("root != parent").isEmpty():
+            return stored
 
 
 def _between_trees(links: DataFrame) -> DataFrame:
@@ -36,13 +37,17 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     `links` has the columns `left` and `right`, of any ordered type. In each pass every tree hooks
     onto its smallest neighbour, so their number at least halves in two passes. All state is
-    written to shared storage.
+    written to shared storage, and deleted there as soon as it is superseded.
     """
-    links = _between_trees(links)
-    trees = None
+    links, earlier = _between_trees(links), []
     while True:
         hooks = links.groupBy(F.col("right").alias("node")).agg(F.min("left").alias("root"))
-        trees = _flatten(stage(hooks if trees is None else trees.unionByName(hooks), "trees"))
-        links = _between_trees(follow(follow(links, "left", trees), "right", trees))
+        for flat in earlier:
+            hooks = hooks.union(flat.select("node", "root"))
+        trees = _flatten(stage(hooks, "trees"))
+        remaining = _between_trees(follow(follow(links, "left", trees), "right", trees))
+        release(links, *earlier)
+        links, earlier = remaining, [trees]
         if links.isEmpty():
-            return trees
+            release(links)
+            return trees.select("node", "root")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from flatwise.llm import sieve
 from flatwise.llm.components import connected_components
 from flatwise.llm.offsets import with_offsets
+from flatwise.runtime.filesystem import entries
+from flatwise.runtime.storage import shared_dir
 from tests.llm.corpora import smallest_reachable
 from tests.support import assert_rows
 
@@ -38,5 +40,7 @@ def test_components_of_chains_stars_and_repeated_links(spark):
     star = [(299, leaf) for leaf in range(200, 299)]
     links = [*pairwise(range(9)), *pairwise(shuffled), *star, *star, (500, 500)]
     expected = smallest_reachable({node for link in links for node in link}, links)
+    stored_before = set(entries(spark, shared_dir(spark)))
     found = connected_components(spark.createDataFrame(links, "left long, right long"))
+    assert len(set(entries(spark, shared_dir(spark))) - stored_before) == 1
     assert_rows(found, [(node, root) for node, root in expected.items() if node != root])
