@@ -4,6 +4,10 @@ A line is normalised to its words, which are runs of letters and digits, in lowe
 are linked when few edits of words turn one into the other. Of each connected group only the first
 occurrence stays.
 
+SimHashes that agree in a pigeonhole block propose the closest pairs. But one other word in a short
+line moves its SimHash far, so `shared_pieces` completes the search, and no link is missed. Every
+link is verified on the lines' own words.
+
 An occurrence is known by its `place`: its document and its line number.
 """
 
@@ -15,26 +19,30 @@ from pyspark.sql import functions as F
 from flatwise.functions.columns import column, quoted
 from flatwise.llm.components import connected_components, follow
 from flatwise.llm.documents import document_key, whole_row
+from flatwise.llm.shared_pieces import find_seats, pairs_between_groups, pairs_with_leads
 from flatwise.llm.sieve import Sieve
 from flatwise.llm.simhash import BITS, near_pairs, simhashes
-from flatwise.llm.word_edits import are_close, close_groups, symbols, word_codes
-from flatwise.runtime.storage import stage
+from flatwise.llm.word_edits import CODE_BYTES, are_close, may_be_close, word_codes
+from flatwise.runtime.session import session_settings
+from flatwise.runtime.storage import release, stage
 
 _WORD = r"[\p{L}\p{N}\p{M}]+"
 
+# Each step ends in a stored table, so Spark need not keep its shuffle files any longer.
+_TIDY_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 @dataclass(frozen=True)
 class LineSimilarity:
     """When two lines are linked."""
 
-    # If given, their SimHashes must also be within this many bits. That is cheaper to search for,
-    # but most short lines that differ in a word are then not linked.
-    max_distance: int | None = None
     # One minus the edits over the words of the longer line.
     min_similarity: float = 0.8
+    # SimHashes within this many bits propose a pair. The result does not depend on it.
+    max_distance: int = 3
 
     def __post_init__(self) -> None:
-        if not 0 <= (self.max_distance or 0) < BITS or not 0 < self.min_similarity <= 1:
+        if not 0 <= self.max_distance < BITS or not 0 < self.min_similarity <= 1:
             raise ValueError(f"The distance must be under {BITS} and the similarity in (0, 1]")
 
 
@@ -49,110 +57,82 @@ def _words(line: str) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
 
 
-def _fingerprints(lines: DataFrame) -> DataFrame:
-    """The `place`, `simhash` and `form` of every line with words; `form` hashes all of it."""
-    hashes = F.transform(_words("line"), lambda word: F.xxhash64(word))
-    flat = lines.select("place.document.*", "place.line_no", hashes.alias("words"))
-    flat = flat.withColumn("form", F.xxhash64("words"))
-    return simhashes(flat, ["id", "text_hash", "line_no", "form"], F.col("words")).selectExpr(
-        "struct(struct(id, text_hash) AS document, line_no) AS place", "simhash", "form"
-    )
-
-
-def _close(one: str, other: str, min_similarity: float) -> Column:
-    """Whether two wordings are few enough edits apart."""
-    return are_close(F.col(one).symbols, F.col(other).symbols, min_similarity)
+def _pairs_by_simhash(wordings: DataFrame, max_distance: int) -> DataFrame:
+    """Each wording beside the first that has the lowest fingerprint near its own."""
+    starts = F.sequence(F.lit(1), F.length("codes"), F.lit(CODE_BYTES))
+    words = F.transform(starts, lambda at: F.xxhash64(F.col("codes").substr(at, F.lit(CODE_BYTES))))
+    prints = stage(simhashes(wordings, ["form"], words), "fingerprints")
+    firsts = stage(prints.groupBy("simhash").agg(F.min("form").alias("left")), "firsts")
+    near = near_pairs(firsts, max_distance).groupBy("right").agg(F.min("left").alias("near"))
+    sought = prints.join(near.withColumnRenamed("right", "simhash"), "simhash", "left")
+    wanted = sought.selectExpr("coalesce(near, simhash) AS simhash", "form AS right")
+    pairs = stage(wanted.join(firsts, "simhash").where("left != right").drop("simhash"), "near")
+    release(prints, firsts)
+    return pairs
 
 
-def _across(pairs: DataFrame, values: DataFrame) -> DataFrame:
-    """Replace the `left` and `right` key of each pair by what a two-column table has for it."""
+def _with_both_ends(pairs: DataFrame, forms: DataFrame) -> DataFrame:
+    """Add what a two-column table has for each end of a pair, as `of_left` and `of_right`."""
     for side in ("left", "right"):
-        joined = pairs.join(values.toDF(side, "value"), side)
-        pairs = joined.withColumn(side, F.col("value")).drop("value")
+        pairs = pairs.join(forms.toDF(side, f"of_{side}"), side)
     return pairs
 
 
-def _links(wordings: DataFrame, near: DataFrame, min_similarity: float) -> DataFrame:
-    """Enough links to connect the distinct `wording`s, each a `place` and its `symbols`.
-
-    A fingerprint's first wording speaks for all its wordings that are close to it, and any other
-    for itself. Speakers are compared first, which connects a large family in linear time. Only if
-    two speakers are not close are their wordings compared one by one, so no connection is missed.
-    """
-    leads = stage(wordings.groupBy("simhash").agg(F.min("wording").alias("lead")), "leads")
-    follows_lead = (F.col("wording") == F.col("lead")) | _close("wording", "lead", min_similarity)
-    speaker = F.when(follows_lead, F.col("lead.place")).otherwise(F.col("wording.place"))
-    members = wordings.join(leads, "simhash").select("simhash", "wording", speaker.alias("speaker"))
-    members = stage(members, "wordings")
-
-    itself = leads.selectExpr("simhash AS left", "simhash AS right", "true AS same")
-    neighbours = near.withColumn("same", F.lit(False)).unionByName(itself)
-    speakers = members.where("wording.place = speaker").select("simhash", "wording")
-    close = _close("left", "right", min_similarity)
-    places = F.col("left.place").alias("left"), F.col("right.place").alias("right")
-    tried = _across(neighbours, speakers).where("NOT same OR left.place < right.place")
-    tried = stage(tried.withColumn("close", close).select(*places, "close"), "speakers")
-
-    one_by_one = _across(tried.where("NOT close"), members.select("speaker", "wording"))
-    return (
-        members.selectExpr("speaker AS left", "wording.place AS right")
-        .unionByName(tried.where("close").drop("close"))
-        .unionByName(one_by_one.where(close).select(*places))
-    )
-
+def _ends(pairs: DataFrame) -> Sieve:
+    return Sieve(pairs.select(F.explode(F.array("left", "right")).alias("form")))
 
-def _repeats_by_simhash(lines: DataFrame, rules: LineSimilarity) -> DataFrame:
-    """The repeats if only lines with near fingerprints can be linked."""
-    occurrences = stage(_fingerprints(lines), "lines")
-    tallies = map(F.expr, ("count(*) > 1 AS recurs", "min(form) < max(form) AS varies"))
-    counts = stage(occurrences.groupBy("simhash").agg(*tallies), "fingerprints")
-    near = stage(near_pairs(counts, rules.max_distance), "near")
-    has_neighbour = near.select(F.explode(F.array("left", "right")).alias("simhash"))
 
-    suspects = Sieve(counts.where("recurs").select("simhash").union(has_neighbour))
-    suspects = suspects.passing(occurrences)
-    forms = stage(suspects.groupBy("simhash", "form").agg(F.min("place").alias("place")), "forms")
-    has_rival = counts.where("varies").select("simhash")
-    contested = forms.join(has_rival.union(has_neighbour), "simhash", "left_semi")
-
-    spelling = symbols(word_codes(_words("line")))
-    wording = F.struct("place", spelling.alias("symbols")).alias("wording")
-    spelled = Sieve(contested.select("place")).passing(lines).select("place", wording)
-    wordings = stage(spelled.join(forms, "place").select("simhash", "wording"), "wordings")
-    roots = connected_components(_links(wordings, near, rules.min_similarity))
-
-    # With the firsts stored, adaptive execution can split the join for a very common line.
-    firsts = stage(follow(forms.withColumnRenamed("place", "first"), "first", roots), "firsts")
-    return suspects.join(firsts, ["simhash", "form"]).where("place != first")
+def _verified(
+    pairs: DataFrame, lines: DataFrame, occurrences: DataFrame, wordings: DataFrame, least: float
+) -> DataFrame:
+    """The pairs of forms that are linked. Only lines whose codes are close are read again."""
+    ends = F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
+    distinct = stage(pairs.select(*ends).distinct(), "pairs")
+    both = F.col("of_left"), F.col("of_right"), least
+    coded = _with_both_ends(distinct, _ends(distinct).passing(wordings))
+    likely = stage(coded.where(may_be_close(*both)).select("left", "right"), "likely")
+
+    places = _ends(likely).passing(occurrences).groupBy("form").agg(F.min("place").alias("place"))
+    reread = Sieve(places.select("place")).passing(lines).select(_words("line").alias("words"))
+    hashes = F.transform("words", lambda word: F.xxhash64(word)).alias("hashes")
+    spelled = reread.select(F.xxhash64("words").alias("form"), hashes).dropDuplicates(["form"])
+    spelled = stage(spelled, "spelled")
+    links = _with_both_ends(likely, spelled).where(are_close(*both)).select("left", "right")
+    links = stage(links, "line-links")
+    release(distinct, likely, spelled)
+    return links
 
 
-def _repeats_by_edits(lines: DataFrame, min_similarity: float) -> DataFrame:
-    """The repeats if all lines that are few edits apart are linked."""
+def _repeats(lines: DataFrame, rules: LineSimilarity) -> DataFrame:
+    """The `place` of every line that must go, and the `first` place of its group."""
     worded = lines.where(F.col("line").rlike(_WORD)).select("place", _words("line").alias("words"))
     form, codes = F.xxhash64("words").alias("form"), word_codes(F.col("words")).alias("codes")
-    occurrences = stage(worded.select("place", form, codes), "lines")
-    recurring = occurrences.groupBy("form").count().where("count > 1").select("form")
-    recurring = stage(recurring, "forms")
-
-    sieve, spelled = Sieve(recurring), occurrences.drop("place")
-    once_each = stage(sieve.passing(spelled).distinct(), "wordings")
-    roots = close_groups(sieve.rest(spelled).unionByName(once_each), min_similarity)
-
-    linked = roots.select(F.explode(F.array("node", "root")))
-    suspects = Sieve(recurring.union(linked)).passing(occurrences.drop("codes"))
-    grouped = stage(follow(suspects, "form", roots).distinct(), "suspects")
-    # With the firsts stored, adaptive execution can split the join for a very common line.
-    firsts = stage(grouped.groupBy("form").agg(F.min("place").alias("first")), "firsts")
+    least = rules.min_similarity
+    with session_settings(lines.sparkSession, _TIDY_SHUFFLES):
+        occurrences = stage(worded.select("place", form, codes), "lines")
+        recurring = occurrences.groupBy("form").count().where("count > 1").select("form")
+        recurring = stage(recurring, "forms")
+        sieve, coded = Sieve(recurring), occurrences.drop("place")
+        wordings = sieve.rest(coded).union(stage(sieve.passing(coded).distinct(), "wordings"))
+        corpus = lines, occurrences, wordings
+
+        proposed = _pairs_by_simhash(wordings, rules.max_distance)
+        seats = find_seats(wordings, least)
+        links = _verified(proposed.unionByName(pairs_with_leads(seats, least)), *corpus, least)
+        roots = connected_components(links)
+        links = _verified(pairs_between_groups(seats, roots, wordings, least), *corpus, least)
+        roots = connected_components(links.union(roots.select("root", "node")))
+        release(proposed, seats)
+
+        linked = roots.select(F.explode(F.array("node", "root")))
+        suspects = Sieve(recurring.union(linked)).passing(occurrences.drop("codes"))
+        grouped = stage(follow(suspects, "form", roots).distinct(), "suspects")
+        # With the firsts stored, adaptive execution can split the join for a very common line.
+        firsts = stage(grouped.groupBy("form").agg(F.min("place").alias("first")), "firsts")
+        release(occurrences)
     return grouped.join(firsts, "form").where("place != first")
 
 
-def _repeats(lines: DataFrame, rules: LineSimilarity) -> DataFrame:
-    """The `place` of every line that must go, and the `first` place of its group."""
-    if rules.max_distance is None:
-        return _repeats_by_edits(lines, rules.min_similarity)
-    return _repeats_by_simhash(lines, rules)
-
-
 def repeated_lines(
     docs: DataFrame,
     rules: LineSimilarity = LineSimilarity(),

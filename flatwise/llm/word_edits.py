@@ -1,170 +1,92 @@
-"""Grouping wordings that are few edits of words apart, without missing a connection.
+"""Edit distances between sequences of words.
 
-A wording that allows k edits is given k + 1 disjoint pieces. An edit spoils at most one, so every
-close wording that is no longer holds one of them intact (Li, Deng, Wang and Feng, 2011). Only
-wordings that meet in a piece are compared.
+Spark measures edits between texts, so each word has to become one character. Hashed symbols are
+cheap and small, but different words can share one: they can only rule a pair out. A pair that they
+let through is spelled again, with characters chosen for just the words of that pair.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flatwise.llm.components import connected_components, follow
-from flatwise.llm.sieve import Sieve
-from flatwise.runtime.storage import stage
+from flatwise.functions.columns import let
 
 # The code points that stand for words: four hexadecimal digits, below the surrogates.
-_SYMBOL_RANGE = (0x1000, 0xD800)
-_CODE_BYTES = 2
+SYMBOL_RANGE = (0x1000, 0xD800)
+CODE_BYTES = 2
+
+# The code points for the words that the two sides of a pair share. There are a million of them.
+_FIRST_SHARED = 0x10000
 
 # An edit distance takes quadratic time. Summing it over stretches of this length gives an upper
 # bound in linear time, which settles most long lines.
 _STRETCH_WORDS = 512
 
-# A piece that more groups than this hold is compared in strips, by several tasks.
-STRIP_GROUPS = 256
-
 
 def word_codes(words: Column) -> Column:
     """Words as two bytes each, chosen by hash."""
-    first, end = _SYMBOL_RANGE
+    first, end = SYMBOL_RANGE
     codes = F.transform(words, lambda word: F.hex(first + F.pmod(F.xxhash64(word), end - first)))
     return F.unhex(F.array_join(codes, ""))
 
 
+def allowed_edits(longer: Column, min_similarity: float) -> Column:
+    """The most edits between two close wordings, given the words of the longer."""
+    return F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
+
+
+def _within(
+    longer: Column, texts: Callable[[Column, Column], Column], min_similarity: float
+) -> Column:
+    """Whether a pair is close. `texts` spells so many of its words from a start, as `a` and `b`."""
+    allowed, stretch = allowed_edits(longer, min_similarity), F.lit(_STRETCH_WORDS)
+
+    def add_stretch(edits: Column, start: Column) -> Column:
+        return edits + let(texts(start, stretch), lambda pair: F.levenshtein(pair.a, pair.b))
+
+    def within_limit(pair: Column) -> Column:
+        return F.call_function("levenshtein", pair.a, pair.b, allowed) >= 0
+
+    at_most = F.aggregate(F.sequence(F.lit(1), longer, stretch), F.lit(0), add_stretch)
+    is_settled = (longer > stretch) & (at_most <= allowed)
+    return F.when(is_settled, True).otherwise(let(texts(F.lit(1), longer), within_limit))
+
+
+def _pair(a: Column, b: Column) -> Column:
+    return F.struct(a.alias("a"), b.alias("b"))
+
+
 def symbols(codes: Column) -> Column:
-    """Word codes as a text of one character each, so that an edit is that of a word."""
+    """Word codes as a text of one character each."""
     return F.decode(codes, "UTF-16BE")
 
 
-def _allowed_edits(longer: Column, min_similarity: float) -> Column:
-    return F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
+def may_be_close(left: Column, right: Column, min_similarity: float) -> Column:
+    """Whether two wordings are close going by their codes. If not, nor are their words."""
+
+    def texts(start: Column, count: Column) -> Column:
+        place = (start - 1) * CODE_BYTES + 1, count * CODE_BYTES
+        return _pair(symbols(left.substr(*place)), symbols(right.substr(*place)))
+
+    longer = (F.greatest(F.length(left), F.length(right)) / CODE_BYTES).cast("int")
+    return _within(longer, texts, min_similarity)
 
 
 def are_close(left: Column, right: Column, min_similarity: float) -> Column:
-    """Whether two texts of `symbols` are few enough edits apart."""
-    longer = F.greatest(F.length(left), F.length(right))
-    allowed = _allowed_edits(longer, min_similarity)
-    stretch = F.lit(_STRETCH_WORDS)
+    """Whether two arrays of words, or of their 64-bit hashes, are few enough edits apart."""
 
-    def add_stretch(edits: Column, start: Column) -> Column:
-        return edits + F.levenshtein(left.substr(start, stretch), right.substr(start, stretch))
+    def spelled(words: Column, shared: Column, unshared: str) -> Column:
+        def code_point(place: Column) -> Column:
+            point = F.when(place > 0, _FIRST_SHARED + place).otherwise(ord(unshared))
+            return F.lpad(F.hex(point), 8, "0")
 
-    at_most = F.aggregate(F.sequence(F.lit(1), longer, stretch), F.lit(0), add_stretch)
-    within_limit = F.call_function("levenshtein", left, right, allowed) >= 0
-    return F.when((longer > stretch) & (at_most <= allowed), True).otherwise(within_limit)
-
-
-def _phrases(wordings: DataFrame, min_similarity: float) -> DataFrame:
-    """Each hashed `phrase` that may be a close wording's piece, and whether it `is_piece` here."""
-
-    def piece_width(n: Column) -> Column:
-        """Null for a wording that allows no edit, and so needs no pieces."""
-        edits = _allowed_edits(n, min_similarity)
-        return F.when(edits > 0, F.floor(n / (edits + 1)).cast("int"))
-
-    n, width, at = (F.length("codes") / _CODE_BYTES).cast("int"), F.col("width"), F.col("at")
-    partners = F.sequence(n, F.floor((n + 1e-6) / min_similarity).cast("int"))
-    widths = F.array_distinct(F.transform(partners, piece_width))
-    phrase = F.col("codes").substr(at * _CODE_BYTES + 1, width * _CODE_BYTES)
-    starts_piece = (at % width == 0) & (at <= _allowed_edits(n, min_similarity) * width)
-    return (
-        wordings.withColumn("width", F.explode_outer(widths))
-        .where(width <= n)
-        .withColumn("at", F.explode(F.sequence(F.lit(0), n - width)))
-        .select(
-            F.xxhash64(phrase).alias("phrase"),
-            "form",
-            n.alias("n_words"),
-            (width.eqNullSafe(piece_width(n)) & starts_piece).alias("is_piece"),
-        )
-    )
-
-
-def _seats(wordings: DataFrame, min_similarity: float) -> DataFrame:
-    """The phrases that occur twice and are a piece somewhere, once for each wording with them."""
-    phrases = _phrases(wordings, min_similarity)
-    possible = Sieve(phrases.where("is_piece").select("phrase")).passing(phrases)
-    # Nearly all phrases are unique, so counting before the shuffle would only fill memory.
-    dealt = possible.select("phrase", "is_piece").repartition("phrase")
-    counted = dealt.groupBy("phrase").agg(F.expr("count(*) > 1 AND max(is_piece) AS shared"))
-    shared = stage(counted.where("shared").select("phrase"), "pieces")
-    held = Sieve(shared).passing(phrases).join(shared, "phrase", "left_semi")
-    seats = held.groupBy("phrase", "form", "n_words").agg(F.max("is_piece").alias("is_piece"))
-    return stage(seats, "seats")
-
-
-def _within_reach(longer: str, shorter: str, min_similarity: float) -> Column:
-    """Whether the edits that one length allows can bring it down to another."""
-    return F.col(longer) - _allowed_edits(F.col(longer), min_similarity) <= F.col(shorter)
-
-
-def _pairs_with_leads(seats: DataFrame, min_similarity: float) -> DataFrame:
-    """Every wording beside one chosen owner of each piece that it holds."""
-    lead = F.min(F.struct("form", "n_words")).alias("lead")
-    leads = stage(seats.where("is_piece").groupBy("phrase").agg(lead), "leads")
-    return (
-        seats.join(leads, "phrase")
-        .where("form != lead.form")
-        .where(_within_reach("lead.n_words", "n_words", min_similarity))
-        .where(_within_reach("n_words", "lead.n_words", min_similarity))
-        .selectExpr("lead.form AS left", "form AS right")
-    )
-
-
-def _pairs_between_groups(seats: DataFrame, roots: DataFrame, min_similarity: float) -> DataFrame:
-    """All pairs of fitting lengths that meet in a piece and that `roots` does not connect."""
-    members = stage(follow(seats.withColumn("root", F.col("form")), "root", roots), "members")
-    extent = ("min(n_words) AS shortest", "max(n_words) AS longest", "max(is_piece) AS owns")
-    groups = members.groupBy("phrase", "root").agg(*map(F.expr, extent))
-    contested = groups.groupBy("phrase").count().where("count > 1")
-    strips = contested.select("phrase", F.ceil(F.col("count") / STRIP_GROUPS).alias("n_strips"))
-    groups = stage(groups.join(strips, "phrase"), "groups")
-
-    owners = groups.where("owns").selectExpr(
-        "phrase", "explode(sequence(0, n_strips - 1)) AS strip", "struct(*) AS owner"
-    )
-    holders = groups.selectExpr("phrase", "pmod(root, n_strips) AS strip", "struct(*) AS holder")
-    meetings = (
-        owners.hint("merge")
-        .join(holders, ["phrase", "strip"])
-        .where("owner.root != holder.root AND holder.shortest <= owner.longest")
-        .where(_within_reach("owner.shortest", "holder.longest", min_similarity))
-        .selectExpr("phrase", "owner.root AS owner", "holder.root AS holder")
-    )
-    lefts = members.where("is_piece").selectExpr(
-        "phrase", "root AS owner", "form AS left", "n_words AS longer"
-    )
-    rights = members.selectExpr("phrase", "root AS holder", "form AS right", "n_words AS shorter")
-    return (
-        meetings.join(lefts, ["phrase", "owner"])
-        .join(rights, ["phrase", "holder"])
-        .where(F.expr("shorter <= longer") & _within_reach("longer", "shorter", min_similarity))
-        .select("left", "right")
-    )
-
-
-def _close_pairs(pairs: DataFrame, wordings: DataFrame, min_similarity: float) -> DataFrame:
-    """Those of the pairs of forms whose wordings are close. Each is compared once."""
-    ends = F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
-    pairs = stage(pairs.select(*ends).distinct(), "pairs")
-    named = Sieve(pairs.select(F.explode(F.array("left", "right")).alias("form")))
-    spelled = named.passing(wordings).select("form", "codes")
-    for side in ("left", "right"):
-        pairs = pairs.join(spelled.toDF(side, f"{side}_codes"), side)
-    close = are_close(symbols(F.col("left_codes")), symbols(F.col("right_codes")), min_similarity)
-    return pairs.where(close).select("left", "right")
-
-
-def close_groups(wordings: DataFrame, min_similarity: float) -> DataFrame:
-    """Map each form, as `node`, to `root`, the smallest that a chain of close wordings reaches.
-
-    `wordings` has a unique long `form` and non-empty `codes`, and is read several times. Roots get
-    no row. Comparing with one lead per piece connects a large family in linear time. All pairs
-    that this leaves apart are then compared, which is quadratic in those that share a piece.
-    """
-    seats = _seats(wordings, min_similarity)
-    led = _close_pairs(_pairs_with_leads(seats, min_similarity), wordings, min_similarity)
-    roots = connected_components(led)
-    apart = _pairs_between_groups(seats, roots, min_similarity)
-    known = roots.selectExpr("root AS left", "node AS right")
-    return connected_components(known.unionByName(_close_pairs(apart, wordings, min_similarity)))
+        places = F.transform(words, lambda word: F.array_position(shared, word))
+        return F.decode(F.unhex(F.array_join(F.transform(places, code_point), "")), "UTF-32")
+
+    def texts(start: Column, count: Column) -> Column:
+        a, b = F.slice(left, start, count), F.slice(right, start, count)
+        shared = F.array_intersect(a, b)
+        return let(shared, lambda both: _pair(spelled(a, both, "a"), spelled(b, both, "b")))
+
+    return _within(F.greatest(F.size(left), F.size(right)), texts, min_similarity)

@@ -6,9 +6,10 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from flatwise.llm import simhash, word_edits
+from flatwise.llm import line_duplicates, shared_pieces, simhash, word_edits
 from flatwise.llm.line_duplicates import LineSimilarity, drop_repeated_lines, repeated_lines
 from tests.llm.corpora import prose, smallest_reachable, table, words
 from tests.support import assert_rows
@@ -53,15 +54,11 @@ def normal_form(line):
     return tuple(re.findall(r"[^\W_]+", line.lower()))
 
 
-def brute_force(documents, max_distance):
+def brute_force(documents):
     lines = {line for _, text in documents for line in (text or "").split("\n")}
     prints = {form: fingerprint(form) for form in map(normal_form, lines) if form}
-    links = [
-        (a, b)
-        for a, b in combinations(prints, 2)
-        if (prints[a] ^ prints[b]).bit_count() <= max_distance
-        and 5 * edit_distance(a, b) <= max(len(a), len(b))
-    ]
+    pairs = combinations(prints, 2)
+    links = [(a, b) for a, b in pairs if 5 * edit_distance(a, b) <= max(len(a), len(b))]
     assert any(prints[a] != prints[b] for a, b in links)
     groups, seen, cleaned = smallest_reachable(prints, links), set(), {}
     for doc_id, text in documents:
@@ -75,13 +72,12 @@ def brute_force(documents, max_distance):
     return cleaned
 
 
-@pytest.mark.parametrize("max_distance", [3, 7])
-def test_the_texts_equal_brute_force(spark, max_distance):
-    docs = table(spark, ROWS)
+def test_the_texts_equal_brute_force(spark):
+    docs = table(spark, ROWS).withColumn("n_lines_removed", F.lit("mine"))
     in_order = docs.selectExpr("doc_id", "text", "xxhash64(text) AS hash").sort("doc_id", "hash")
-    expected = brute_force(dict.fromkeys(row[:2] for row in in_order.collect()), max_distance)
-    cleaned = drop_repeated_lines(docs, LineSimilarity(max_distance))
-    assert cleaned.columns == [*docs.columns, "n_lines_removed"]
+    expected = brute_force(dict.fromkeys(row[:2] for row in in_order.collect()))
+    cleaned = drop_repeated_lines(docs)
+    assert cleaned.columns == docs.columns
     found = Counter((row.doc_id, row.text, row.n_lines_removed) for row in cleaned.collect())
     assert found == Counter(expected[row] for row in ROWS)
 
@@ -95,10 +91,13 @@ def test_one_changed_word_is_found_in_lines_of_any_length(spark):
     assert_rows(repeated_lines(table(spark, rows)), expected)
 
 
-@pytest.mark.parametrize("percent", [60, 80, 90])
-def test_the_groups_equal_brute_force_on_edits_alone(spark, monkeypatch, percent):
-    monkeypatch.setattr(word_edits, "STRIP_GROUPS", 4)
-    draw, vocabulary, lines = random.Random(percent), words(7, "few"), []
+@pytest.mark.parametrize("percent, n_words", [(60, 7), (80, 5000), (90, 7)])
+def test_the_groups_equal_brute_force_on_edits_alone(spark, monkeypatch, percent, n_words):
+    monkeypatch.setattr(shared_pieces, "STRIP_SEATS", 4)
+    monkeypatch.setattr(shared_pieces, "CARRIED_WORDS", 16)
+    # With so few symbols, different words share one all the time.
+    monkeypatch.setattr(word_edits, "SYMBOL_RANGE", (0x1000, 0x1005))
+    draw, vocabulary, lines = random.Random(percent), words(n_words, "few"), []
     for length in [*range(1, 27), 40]:
         family = [draw.choices(vocabulary, k=length)]
         for _ in range(9):
@@ -120,6 +119,28 @@ def test_the_groups_equal_brute_force_on_edits_alone(spark, monkeypatch, percent
     assert_rows(found, [(n, 0, first, 0) for n, first in firsts.items() if n != first])
 
 
+def test_unlike_lines_of_one_template_all_stay_and_their_pairs_are_not_stored(spark, monkeypatch):
+    stage, sizes = line_duplicates.stage, []
+
+    def measuring(rows, label):
+        stored = stage(rows, label)
+        sizes.extend([stored.count()] if label == "pairs" else [])
+        return stored
+
+    monkeypatch.setattr(line_duplicates, "stage", measuring)
+    template = "Posted in forum user{0} topic{0}\nThis page was last edited by a{0} b{0} on c{0}"
+    rows = [(n, template.format(n)) for n in range(2000)]
+    assert repeated_lines(table(spark, rows)).collect() == []
+    assert len(sizes) == 2 and sum(sizes) < 3 * len(rows)
+
+
+def test_simhashes_equal_a_plain_vote(spark):
+    lines = [words(n, n) for n in (1, 2, 7, 8, 300)]
+    rows = spark.createDataFrame(list(enumerate(lines)), "n int, words array<string>")
+    found = simhash.simhashes(rows, ["n"], F.expr("transform(words, word -> xxhash64(word))"))
+    assert_rows(found, enumerate(map(fingerprint, lines)))
+
+
 def test_very_long_lines_are_compared_whole_and_traced_to_the_first(spark):
     other_half = LONG_LINE[: len(LONG_LINE) // 2] + prose(20_000, "other")
     rows = [(1, f"title\n{LONG_LINE}"), (2, LONG_LINE + " the end"), (3, other_half)]
