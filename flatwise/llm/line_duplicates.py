@@ -91,6 +91,9 @@ def _verified(
     both = F.col("of_left"), F.col("of_right"), least
     coded = _with_both_ends(distinct, _ends(distinct).passing(wordings))
     likely = stage(coded.where(may_be_close(*both)).select("left", "right"), "likely")
+    release(distinct)
+    if likely.isEmpty():
+        return likely
 
     places = _ends(likely).passing(occurrences).groupBy("form").agg(F.min("place").alias("place"))
     reread = Sieve(places.select("place")).passing(lines).select(_words("line").alias("words"))
@@ -99,7 +102,7 @@ def _verified(
     spelled = stage(spelled, "spelled")
     links = _with_both_ends(likely, spelled).where(are_close(*both)).select("left", "right")
     links = stage(links, "line-links")
-    release(distinct, likely, spelled)
+    release(likely, spelled)
     return links
 
 
@@ -121,7 +124,8 @@ def _repeats(lines: DataFrame, rules: LineSimilarity) -> DataFrame:
         links = _verified(proposed.unionByName(pairs_with_leads(seats, least)), *corpus, least)
         roots = connected_components(links)
         links = _verified(pairs_between_groups(seats, roots, wordings, least), *corpus, least)
-        roots = connected_components(links.union(roots.select("root", "node")))
+        if not links.isEmpty():
+            roots = connected_components(links.union(roots.select("root", "node")))
         release(proposed, seats)
 
         linked = roots.select(F.explode(F.array("node", "root")))
