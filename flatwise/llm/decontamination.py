@@ -2,30 +2,32 @@
 
 Words are runs of digits, ASCII letters and anything outside ASCII; A to Z equal a to z. A window
 is a fixed number of consecutive words of a benchmark item, or the whole of a shorter item.
+
+The automaton reads one hashed byte per word, and holds the items in pieces of half a window. Every
+window contains a whole piece, so the windows around each match are then looked up, by 64-bit hash.
 """
 
 import re
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from xxhash import xxh3_64_intdigest
 
 from flatwise.functions.columns import column
-from flatwise.llm.documents import limit_text_batches, text_of, whole_row
+from flatwise.llm.documents import TERM, TERM_BYTES, limit_text_batches, text_of, whole_row
 from flatwise.llm.offsets import with_offsets
 from flatwise.runtime.parallel import ship_with_tasks
 from flatwise.runtime.storage import stage
 
 ship_with_tasks(__name__)
 
-_WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
-# The same rule on UTF-8 bytes: whatever is no part of a word becomes a space.
-_NORMAL_BYTES = bytes(byte if _WORD.match(chr(byte)) else 32 for byte in range(256)).lower()
+_WORD = re.compile(TERM)
 
 _SPAN = pa.struct([(name, pa.int64()) for name in ("first_word", "end_word", "start", "end")])
 _FINDINGS = pa.struct(
@@ -37,8 +39,8 @@ _FINDINGS = pa.struct(
     ]
 )
 
-# The automaton, and for each window the items that have it.
-Index = tuple[ahocorasick.Automaton, dict[bytes, tuple[str, ...]]]
+# The automaton, the sorted hashes of all windows, the number of each one's text, and its item's id.
+Index = tuple[ahocorasick.Automaton, np.ndarray, np.ndarray, list[str]]
 
 
 @dataclass(frozen=True)
@@ -51,58 +53,69 @@ class OverlapRules:
     item_column: str = "item_id"
     # Such as a question and an answer; no window runs from one into the next.
     item_texts: Sequence[str] = ("text",)
-    # The benchmark text in one automaton, which takes about a hundred times as much memory.
+    # The benchmark text in one automaton, which takes about eight times as much memory.
     # A larger benchmark is searched in parts, with the same result.
-    automaton_bytes: int = 2 << 20
+    automaton_bytes: int = 32 << 20
 
     def __post_init__(self) -> None:
         if self.window < 1 or self.automaton_bytes < 1:
             raise ValueError("The window and the automaton's size must be positive")
 
 
-def _words(text: bytes) -> list[bytes]:
-    return text.translate(_NORMAL_BYTES).split()
+def _words(text: bytes) -> np.ndarray:
+    """The hashes of a text's words."""
+    return np.fromiter(map(xxh3_64_intdigest, text.translate(TERM_BYTES).split()), np.uint64)
 
 
-def _phrase(words: Sequence[bytes]) -> str:
-    """Words as the automaton reads them. The outer spaces make it match whole words only."""
-    return f" {b' '.join(words).decode('latin-1')} "
+def _symbols(words: np.ndarray) -> str:
+    return words.astype(np.uint8).tobytes().decode("latin-1")
 
 
-def _build_index(items: Iterable[tuple[str, bytes]], window: int) -> Index:
-    """Index benchmark texts by their pieces of half a window.
+def _window_hashes(words: np.ndarray, firsts: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    hashes = np.zeros(len(firsts), np.uint64)
+    for step in range(widths.max(initial=0)):
+        mixed = (hashes ^ (hashes >> 29)) * np.uint64(0x9E3779B97F4A7C15)
+        np.add(mixed, words.take(firsts + step, mode="clip"), out=hashes, where=step < widths)
+    return hashes
 
-    Every window contains a whole piece, so the automaton holds each text once rather than once
-    for every word of a window.
-    """
-    automaton, windows = ahocorasick.Automaton(ahocorasick.STORE_INTS), defaultdict(set)
+
+def _build_index(items: Iterable[tuple[str, bytes]], window: int) -> Index:
+    automaton, item_ids, texts = ahocorasick.Automaton(ahocorasick.STORE_LENGTH), [], []
     for item_id, text in items:
-        if not (words := _words(text)):
-            continue
-        width = min(window, len(words))
-        piece = (window + 1) // 2 if width == window else width
-        for first in range(0, len(words) - piece + 1, piece):
-            automaton.add_word(_phrase(words[first : first + piece]), piece)
-        for first in range(len(words) - width + 1):
-            windows[b" ".join(words[first : first + width])].add(item_id)
+        if symbols := _symbols(words := _words(text)):
+            piece = (window + 1) // 2 if len(words) >= window else len(words)
+            for first in range(0, len(words) - piece + 1, piece):
+                automaton.add_word(symbols[first : first + piece])
+            item_ids.append(item_id)
+            texts.append(words)
     automaton.make_automaton()
-    return automaton, {words: tuple(item_ids) for words, item_ids in windows.items()}
-
 
-def _occurrences(words: list[bytes], index: Index, window: int) -> Iterator[tuple[int, int, tuple]]:
-    """The first word, the end and the items of every window that occurs in `words`."""
-    automaton, windows = index
-    if not windows:
-        return
-    text = _phrase(words)
-    position = end = 0
-    for closing_space, piece in automaton.iter(text):
-        end += text.count(" ", position, closing_space)
-        position = closing_space
-        starts = range(max(end - window, 0), min(end - piece, len(words) - window) + 1)
-        for first, stop in [(end - piece, end), *((first, first + window) for first in starts)]:
-            if item_ids := windows.get(b" ".join(words[first:stop])):
-                yield first, stop, item_ids
+    lengths = np.array([len(words) for words in texts], np.int32)
+    widths = np.minimum(lengths, window)
+    owners = np.arange(len(texts), dtype=np.int32).repeat(lengths - widths + 1)
+    firsts = np.arange(len(owners)) + ((widths - 1).cumsum() - (widths - 1))[owners]
+    hashes = _window_hashes(np.concatenate([_words(b""), *texts]), firsts, widths[owners])
+    order = hashes.argsort()
+    return automaton, hashes[order], owners[order], item_ids
+
+
+def _occurrences(words: np.ndarray, index: Index, window: int) -> tuple[Iterator, Iterator[str]]:
+    """The first word and the end of every window that occurs in `words`, and the items of these."""
+    automaton, windows, owners, item_ids = index
+    if not (matches := item_ids and list(automaton.iter(_symbols(words)))):
+        return iter(()), iter(())
+    lasts, pieces = np.array(matches).T
+    around = np.unique(lasts[:, None] - np.arange(window))
+    around = around[(around >= 0) & (around <= len(words) - window)]
+    firsts = np.concatenate([lasts + 1 - pieces, around])
+    widths = np.concatenate([pieces, np.full(len(around), window)])
+
+    hashes = _window_hashes(words, firsts, widths)
+    starts, stops = windows.searchsorted(hashes), windows.searchsorted(hashes, side="right")
+    hits = np.flatnonzero(starts < stops)
+    entries = {*zip(starts[hits].tolist(), stops[hits].tolist())}
+    found = (item_ids[owner] for start, stop in entries for owner in owners[start:stop].tolist())
+    return zip(firsts[hits].tolist(), (firsts + widths)[hits].tolist()), found
 
 
 def _spans(text: bytes, ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
@@ -122,13 +135,10 @@ def _spans(text: bytes, ranges: Iterable[tuple[int, int]]) -> list[tuple[int, in
 def _examine(text: bytes, earlier: dict | None, index: Index, window: int) -> tuple:
     """The findings for one text, added to those from other parts of the benchmark."""
     words = _words(text)
-    ranges, item_ids = set(), set()
+    ranges, item_ids = map(set, _occurrences(words, index, window))
     if earlier:
         ranges.update((span["first_word"], span["end_word"]) for span in earlier["spans"])
         item_ids.update(earlier["item_ids"])
-    for first, end, items in _occurrences(words, index, window):
-        ranges.add((first, end))
-        item_ids.update(items)
     spans = _spans(text, ranges)
     return len(words), sum(end - first for first, end, _, _ in spans), sorted(item_ids), spans
 

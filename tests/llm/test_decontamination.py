@@ -6,6 +6,7 @@ import pytest
 
 from flatwise.llm.decontamination import OverlapRules, drop_contaminated, find_contamination
 from tests.llm.corpora import ascii_lower, prose, table, words
+from tests.support import plan_of
 
 LONG = words(40, "item")
 ITEMS = [
@@ -61,7 +62,8 @@ def items(spark):
 
 @pytest.mark.parametrize("rules", [OverlapRules(), OverlapRules(automaton_bytes=150)])
 def test_findings_equal_brute_force_with_one_automaton_or_several(spark, items, rules):
-    found = find_contamination(table(spark, ROWS), items, rules).collect()
+    docs = table(spark, ROWS).selectExpr("*", "'mine' AS n_words")
+    found = find_contamination(docs, items, rules).collect()
     assert len(found) == len(ROWS)
     for row in found:
         assert (row.n_words, row.n_hit, row.item_ids, row.contaminated) == brute_force(row.text)
@@ -71,6 +73,17 @@ def test_findings_equal_brute_force_with_one_automaton_or_several(spark, items,
             assert passage[0].isalnum() and passage[-1].isalnum()
 
 
+def test_a_benchmark_of_twenty_megabytes_takes_one_scan(spark):
+    word = "conv(pmod(xxhash64(id, n), 1000000000), 10, 36)"
+    text = f"array_join(transform(sequence(1, 60), n -> {word}), ' ') AS text"
+    benchmark = spark.range(51_000).selectExpr("id AS item_id", text)
+    assert benchmark.selectExpr("sum(length(text))").first()[0] > 20 << 20
+    quoted = benchmark.where("item_id = 50000").first().text
+    docs = spark.createDataFrame([(1, f"So {quoted}."), (2, prose(5000, 2))], "id int, text string")
+    found = find_contamination(docs.coalesce(1), benchmark).select("id", "n_hit", "item_ids")
+    assert "parquet" not in plan_of(found) and found.collect() == [(1, 60, ["50000"]), (2, 0, [])]
+
+
 def test_only_contaminated_rows_are_dropped(spark, items):
     docs = table(spark, ROWS)
     clean = drop_contaminated(docs, items)
