@@ -1,7 +1,10 @@
 """From a raw corpus to shards for training: filter, deduplicate, decontaminate, mix and shard.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the tables, and works on
-all that the stage before it kept. This file belongs to `flatwise.llm`.
+all that the stage before it kept. Every stage judges texts whole however long they are, passes
+other columns through whatever their names, and leaves an empty table empty.
+
+This file belongs to `flatwise.llm`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,36 +12,54 @@ from pyspark.sql import DataFrame, SparkSession
 from flatwise.llm.decontamination import drop_contaminated
 from flatwise.llm.near_duplicates import drop_near_duplicates
 from flatwise.llm.queries import MIN_QUALITY, N_SHARDS, quality_model, training_mix
-from flatwise.llm.sharding import assign_shards
+from flatwise.llm.sharding import shard_in_order
 from flatwise.queries.tables import read
 from flatwise.runtime.parallel import spread
 from flatwise.runtime.storage import stage
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the labelled ones, rejects."""
+    """Drop the documents that a classifier, trained on the labelled ones, rejects.
+
+    Only the text is judged, so null ids and repeated rows do not matter. A null text is scored like
+    the empty one, and a score exactly at the threshold stays.
+    """
     model = quality_model(docs, read(spark, sf_dir, "labels"))
     return spread(docs).where(model.score() >= MIN_QUALITY)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    A null id is the smallest, and equal ids are told apart by their texts. Null and empty texts are
+    copies of nothing and stay. Of rows that repeat id and text, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which a twentieth or more of the words are benchmark text."""
+    """Drop the documents in which a twentieth or more of the words are benchmark text.
+
+    Only the text is judged, so null ids and repeated rows do not matter. Null and empty texts stay.
+    """
     return drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring each source to its target by leaving documents out or repeating their rows."""
+    """Bring each source to its target, and sort the rows by the schedule that interleaves them.
+
+    Documents are left out or repeated. Null is a source and an id like any other. Null and empty
+    texts have nothing to give and go. Rows that repeat id, text and source count as one document.
+    """
     return training_mix(docs).whole_documents()
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row a `shard` and a `slot` in it."""
-    return assign_shards(docs, N_SHARDS)
+    """Give every row a `shard`, and a `slot` in it that follows the order of the mix.
+
+    Every row stays, whatever is null or repeated in it. Columns of these two names are overwritten.
+    """
+    return shard_in_order(docs, N_SHARDS)
 
 
 STAGES = [

@@ -61,20 +61,30 @@ class Mix:
     pieces: DataFrame
 
     def usage(self) -> DataFrame:
-        """`documents` with `taken`, the number of their words in the mix, repeats counted."""
-        taken = self.pieces.groupBy("document").agg(F.sum("n_words").alias("taken"))
-        return self.documents.join(taken, "document", "left").fillna({"taken": 0})
+        """`documents` with `taken`, their words in the mix with repeats, and their `slots`."""
+        parts = self.pieces.groupBy("document").agg(
+            F.sum("n_words").alias("taken"), F.sort_array(F.collect_list("slot")).alias("slots")
+        )
+        joined = self.documents.join(parts, "document", "left").fillna({"taken": 0})
+        return joined.withColumn("slots", F.coalesce("slots", F.array()))
 
     def whole_documents(self) -> DataFrame:
-        """The rows of `docs`, each as often as the mix reads it.
+        """The rows of `docs`, once for each time that the mix reads them and sorted as it does.
 
-        The one document at which a source is cut off counts if half of it was read.
+        A document stands where its first word does. The one at which a source is cut off counts if
+        half of it was read. Written as it is, the result keeps its order in its files.
         """
-        times = F.round(F.try_divide("taken", "size")).cast("int").alias("times")
-        wanted = self.usage().select("document", times).where("times > 0")
-        rows = self.docs.select(whole_row(), self.key).dropDuplicates(["document"])
-        repeats = F.explode(F.array_repeat("row", F.col("times"))).alias("row")
-        return rows.join(wanted, "document").select(repeats).select("row.*")
+        readings = self.pieces.groupBy("document", "pass_no", "size").agg(
+            F.sum("n_words").alias("taken"),
+            F.min("slot").alias("slot"),
+            F.min_by("place", "slot").alias("place"),
+        )
+        wanted = readings.where("2 * taken >= size").select("document", "slot", "place")
+        # Numbering copies after the join reuses its shuffle, so the texts move only once for both.
+        copy_no = F.row_number().over(Window.partitionBy(*wanted.columns).orderBy("slot"))
+        rows = self.docs.select(whole_row(), self.key).join(stage(wanted, "readings"), "document")
+        distinct = rows.withColumn("copy_no", copy_no).where("copy_no = 1")
+        return distinct.orderBy("slot", "place").select("row.*")
 
 
 def _overall(aggregate: Column) -> Column:
@@ -166,6 +176,7 @@ def _blocks(documents: DataFrame, rules: MixRules) -> DataFrame:
             "block",
             (start - block_start).alias("place"),
             "document",
+            "size",
             "pass_no",
             (start - F.col("offset")).alias("first_word"),
             (end - start).alias("n_words"),

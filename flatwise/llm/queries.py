@@ -54,10 +54,11 @@ def training_mix(docs: DataFrame) -> Mix:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the training mix takes from each document, beside its source's target."""
+    """How many words the training mix takes from each document, and into which slots."""
     usage = training_mix(read(spark, data_dir, "documents")).usage()
     return usage.selectExpr(
-        "document.id AS doc_id", "size", "source_size", "target", "taken", "document.source"
+        *("document.id AS doc_id", "size", "source_size", "target", "taken", "document.source"),
+        "array_join(cast(slots AS array<string>), ',') AS slots",
     )
 
 

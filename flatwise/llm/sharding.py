@@ -5,12 +5,14 @@ that find their shard full go on to the next node whose shard has room. The over
 the number of keys in each arc, a table whose size depends on the ring and not on the data.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatwise.functions.columns import column
 from flatwise.llm.documents import whole_row
 from flatwise.llm.offsets import total_before, with_offsets
+from flatwise.operators.ordering import number_rows
 from flatwise.runtime.storage import stage
 
 RING_BITS = 60
@@ -171,6 +173,35 @@ def assign_shards(
     return joined.select(placed.alias("row")).select("row.*")
 
 
+def _with_places(rows: DataFrame) -> DataFrame:
+    """Each `row` and its `place` in its table's Parquet files. Other rows are stored first."""
+    try:
+        source = rows.metadataColumn("_metadata")
+        # Spark pads the numbers of its files to five digits only, so longer names come later.
+        file = F.length(source.file_path).alias("name_length"), source.file_path.alias("file")
+        place = F.struct(*file, source.row_index.alias("row_index"))
+        return rows.select(whole_row(), place.alias("place"))
+    except AnalysisException:
+        return _with_places(stage(rows, "ordered"))
+
+
+def shard_in_order(rows: DataFrame, n_shards: int, *, key_column: str = "doc_id") -> DataFrame:
+    """Like `assign_shards`, but every shard's slots follow the order in which `rows` is stored.
+
+    So each shard of a mix is itself a mix. A key's first, second and later rows are placed on the
+    ring independently, which parts the repeats of a document. Only keys and places are ranked; the
+    rows move once, to meet their slots. Odd rows fare as in `assign_shards`.
+    """
+    placed = _with_places(rows)
+    keys = placed.select(F.col("row")[key_column].alias("key"), "place")
+    repeats = number_rows(stage(keys, "keys"), "place", by=["key"], name="repeat")
+    readings = stage(repeats.selectExpr("struct(key, repeat) AS reading", "place"), "readings")
+    dealt = assign_shards(readings, n_shards, key_column="reading").select("place", "shard")
+    slots = number_rows(stage(dealt, "shards"), "place", by=["shard"], name="number")
+    row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("number") - 1)
+    return placed.join(stage(slots, "slots"), "place").select(row.alias("row")).select("row.*")
+
+
 def write_shards(sharded: DataFrame, path: str) -> None:
     """Write the result of `assign_shards` to a new folder, each shard as one file in slot order."""
     ordered = sharded.repartition("shard").sortWithinPartitions("shard", "slot")

@@ -3,12 +3,15 @@
 import hashlib
 import zlib
 from collections import Counter
+from functools import partial
+from itertools import groupby, pairwise
 
 import pytest
 
 import corpus_pipeline
 from flatwise.llm import queries, queries_sql
 from flatwise.queries.tables import read
+from flatwise.runtime.parallel import run_concurrently
 from flatwise.runtime.storage import stage
 from tests.llm.corpora import spaced_words, table
 from tests.llm.test_secret_scan import known_spans
@@ -97,10 +100,10 @@ def test_each_stage_removes_what_was_planted_for_it(spark, medium_tables, texts)
     rows = [*docs.collect(), *((10**6 + n, text, None, None, 0) for n, text in enumerate(planted))]
     docs = given = table(spark, rows, SCHEMA)
 
-    kept = {}
+    kept, written = {}, {}
     for name, apply in corpus_pipeline.STAGES:
         assert docs.columns == given.columns
-        docs = stage(apply(spark, docs, medium_tables), name)
+        docs = written[name] = stage(apply(spark, docs, medium_tables), name)
         kept[name] = Counter(row.doc_id for row in docs.select("doc_id").collect())
 
     def planted_in(name):
@@ -113,7 +116,43 @@ def test_each_stage_removes_what_was_planted_for_it(spark, medium_tables, texts)
     assert set(kept["mixing"]) < set(kept["decontamination"])
     assert set(kept["mixing"].values()) == {1, 2}
     assert kept["sharding"] == kept["mixing"]
-    assert_balanced(docs.select("shard", "slot").collect(), 40)
+    sharded = sorted(docs.select("shard", "slot", "doc_id").collect())
+    assert_balanced(sharded, 40)
+
+    in_files = written["mixing"].orderBy("_metadata.file_name", "_metadata.row_index")
+    mix = [row.doc_id for row in in_files.collect()]
+    for _, shard in groupby(sharded, lambda row: row.shard):
+        ahead = iter(mix)
+        assert all(row.doc_id in ahead for row in shard)
+    assert sum(a.doc_id == b.doc_id for a, b in pairwise(sharded)) < 5
+
+
+def test_each_stage_gives_odd_rows_their_stated_result(spark, medium_tables, texts):
+    labelled = read(spark, medium_tables, "labels").collect()
+    good = max((texts[row.doc_id] for row in labelled if row.quality), key=len)
+    # Made up for the test. Each row's `lang` says what is odd about it.
+    odd = {
+        "null id": (None, good),
+        "copy": (-1, good),
+        "long": (-2, good * 40),
+        "null": (-3, None),
+        "empty": (-4, ""),
+    }
+    rows = [(*row, name, None, None) for name, row in odd.items()] * 2
+    docs = table(spark, rows, SCHEMA)
+    everything = table(spark, [*rows, *read(spark, medium_tables, "documents").collect()], SCHEMA)
+
+    def survivors(name, apply):
+        result = apply(spark, everything if name == "quality" else docs, medium_tables)
+        assert result.columns[: len(docs.columns)] == docs.columns
+        return Counter(row.lang for row in result.select("lang").collect() if row.lang in odd)
+
+    runs = (partial(survivors, *entry) for entry in corpus_pipeline.STAGES)
+    quality, distinct, clean, mixed, sharded = run_concurrently(spark, runs)
+    assert [quality[name] for name in odd] == [2, 2, 2, quality["empty"], quality["null"]]
+    assert distinct == {"null id": 1, "null": 1, "empty": 1}
+    assert clean == sharded == dict.fromkeys(odd, 2)
+    assert mixed.keys() == {"null id", "copy", "long"} and max(mixed.values()) <= 2
 
 
 def test_the_pipeline_runs_on_empty_tables(spark, small_tables, tmp_path):

@@ -1,6 +1,8 @@
 """Mixing sources, against targets worked out by hand."""
 
+from bisect import bisect_right
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pytest
 
@@ -70,6 +72,18 @@ def test_every_beginning_of_the_mix_has_the_wanted_shares(pieces):
             assert abs(taken[source] - taken.total() * target / 6000) < 4 * RULES.block_words
 
 
+def test_the_slots_are_those_of_a_plain_van_der_corput_schedule(pieces, usage):
+    blocks = {source: -(-TARGETS[source] // 16) for source in (None, "Zeta", "alpha", "é")}
+    # 376 blocks share a grid of 512 points.
+    ends = [done + done * (512 - 376) // 376 for done in accumulate(blocks.values())]
+    turns = [[*blocks][bisect_right(ends, int(f"{slot:09b}"[::-1], 2))] for slot in range(512)]
+    for source, count in blocks.items():
+        expected = [slot for slot in range(512) if turns[slot] == source][:count]
+        assert sorted({p.slot for p in pieces if p.document.source == source}) == expected
+    for row in usage:
+        assert row.slots == [piece.slot for piece in pieces if piece.document == row.document]
+
+
 def test_each_pass_has_an_order_of_its_own(pieces):
     starts = [p for p in pieces if p.document.source == "alpha" and p.first_word == 0]
     first, second = ([p.document.id for p in starts if p.pass_no == n] for n in (0, 1))
@@ -82,13 +96,18 @@ def test_the_mix_does_not_depend_on_the_order_of_the_rows(spark, pieces):
     assert set(again.pieces.collect()) == set(pieces)
 
 
-def test_whole_documents_come_as_often_as_they_are_read(mix, usage):
+def test_whole_documents_come_as_often_and_in_the_order_that_they_are_read(mix, usage, pieces):
     whole = mix.whole_documents()
     expected = Counter()
     for row in usage:
         expected[row.document.id] += int(row.taken / max(row.size, 1) + 0.5)
     assert whole.columns == mix.docs.columns
-    assert Counter(row.doc_id for row in whole.collect()) == +expected
+    found = [row.doc_id for row in whole.collect()]
+    assert Counter(found) == +expected
+    read = Counter()
+    for piece in pieces:
+        read[piece.document, piece.pass_no, piece.size] += piece.n_words
+    assert found == [document.id for (document, _, size), n in read.items() if 2 * n >= size]
 
 
 def test_sources_without_weight_or_words_give_nothing_and_the_rest_runs_out(spark):

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from flatwise.llm import sharding
-from flatwise.llm.sharding import assign_shards, write_shards
+from flatwise.llm.sharding import assign_shards, shard_in_order, write_shards
 from tests.llm.corpora import prose, table
 
 N_ROWS, N_SHARDS = 5003, 8
@@ -71,6 +71,16 @@ def test_null_repeated_and_hot_keys_all_get_a_slot_and_are_written(spark, monkey
     assert [row.slot for row in written if row.shard == 0] == list(range(31))
 
 
+def test_slots_follow_the_order_of_the_rows_and_repeats_part(spark):
+    rows = spark.range(12_000, numPartitions=12).selectExpr("id AS place", "id div 2 AS doc_id")
+    placed = sorted(shard_in_order(rows, N_SHARDS).collect())
+    assert_balanced(placed, N_SHARDS)
+    for shard in range(N_SHARDS):
+        assert [row.slot for row in placed if row.shard == shard] == list(range(1500))
+    together = sum(a.shard == b.shard for a, b in zip(placed[::2], placed[1::2]))
+    assert together == pytest.approx(6000 / N_SHARDS, rel=0.2)
+
+
 @pytest.mark.parametrize("n_rows", [0, 2])
 def test_fewer_rows_than_shards(spark, n_rows):
     docs = table(spark, [(n, "text") for n in range(n_rows)])
