@@ -79,12 +79,12 @@ class Mix:
             F.min("slot").alias("slot"),
             F.min_by("place", "slot").alias("place"),
         )
-        wanted = readings.where("2 * taken >= size").select("document", "slot", "place")
-        # Numbering copies after the join reuses its shuffle, so the texts move only once for both.
-        copy_no = F.row_number().over(Window.partitionBy(*wanted.columns).orderBy("slot"))
-        rows = self.docs.select(whole_row(), self.key).join(stage(wanted, "readings"), "document")
-        distinct = rows.withColumn("copy_no", copy_no).where("copy_no = 1")
-        return distinct.orderBy("slot", "place").select("row.*")
+        # Spark casts struct keys for a join, and would shuffle the texts anew for that.
+        wanted = readings.where("2 * taken >= size").withColumn("document", F.to_json("document"))
+        wanted = stage(wanted.select("document", "slot", "place"), "readings")
+        rows = self.docs.select(whole_row(), F.to_json(self.key).alias("document"))
+        scheduled = rows.dropDuplicates(["document"]).join(wanted, "document")
+        return scheduled.orderBy("slot", "place").select("row.*")
 
 
 def _overall(aggregate: Column) -> Column:
