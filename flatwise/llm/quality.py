@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from flatwise.llm.offsets import total_before
 class QualityTraining:
     """The bounds of the random sample of labelled documents, and the effort spent on it.
 
-    The sample is fitted in the application's own memory, and holds whole texts only.
+    The sample is fitted by one task, and holds whole texts only.
     """
 
     sample_rows: int = 10_000
@@ -49,8 +50,8 @@ class QualityModel:
         return quality(text_of(text_column).cast("binary"))
 
 
-def _draw_examples(texts: DataFrame, labels: DataFrame, training: QualityTraining) -> pa.Table:
-    """Labelled texts in random order, as many as fit both bounds. No other text is shuffled."""
+def _draw_examples(texts: DataFrame, labels: DataFrame, training: QualityTraining) -> DataFrame:
+    """Labelled texts by rising `draw`, as many as fit both bounds. No other text is shuffled."""
     agreed = (
         labels.where("label IN (0, 1)")
         .groupBy("id")
@@ -64,7 +65,7 @@ def _draw_examples(texts: DataFrame, labels: DataFrame, training: QualityTrainin
         .limit(training.sample_rows)
     )
     size = F.octet_length("text")
-    examples = (
+    return (
         texts.where(size <= training.sample_bytes)
         .join(F.broadcast(chosen), "id")
         .groupBy("draw", "id", "label")
@@ -72,7 +73,6 @@ def _draw_examples(texts: DataFrame, labels: DataFrame, training: QualityTrainin
         .withColumn("bytes_so_far", total_before(size, [], ["draw", "id"]) + size)
         .where(F.col("bytes_so_far") <= training.sample_bytes)
     )
-    return examples.toArrow().sort_by([("draw", "ascending"), ("id", "ascending")])
 
 
 def fit_quality_model(
@@ -97,8 +97,19 @@ def fit_quality_model(
         labels.select(key, column(label_column).cast("int").alias("label")),
         training,
     )
-    marks = examples["label"].to_numpy()
-    if marks.all() or not marks.any():
-        return QualityModel(None, float(marks.all()))
-    texts = Texts.of(examples["text"].to_pylist())
-    return QualityModel(train(texts, marks, training.steps, training.seed))
+    steps, seed = training.steps, training.seed
+
+    def fit(sample: pa.Table) -> pa.Table:
+        """The network's arrays, or just the one label if the sample has no other."""
+        sample = sample.sort_by([("draw", "ascending"), ("id", "ascending")])
+        marks = sample["label"].to_numpy()
+        arrays = [marks[:1].astype(np.float32)]
+        if marks.min() < marks.max():
+            arrays = train(Texts.of(sample["text"].to_pylist()), marks, steps, seed)
+        return pa.table({"shape": [a.shape for a in arrays], "values": [a.ravel() for a in arrays]})
+
+    fitted = examples.groupBy().applyInArrow(fit, "shape array<long>, values array<float>")
+    arrays = [np.array(values, np.float32).reshape(shape) for shape, values in fitted.collect()]
+    if len(arrays) <= 1:
+        return QualityModel(None, arrays[0].item() if arrays else 1.0)
+    return QualityModel(ByteNetwork(*arrays))

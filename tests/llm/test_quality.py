@@ -83,7 +83,7 @@ def test_the_sample_keeps_its_bounds_and_skips_doubtful_labels(spark):
     )
 
     def drawn(**bounds):
-        return quality._draw_examples(*tables, QualityTraining(**bounds))["id"].to_pylist()
+        return quality._draw_examples(*tables, QualityTraining(**bounds)).toPandas().id.tolist()
 
     everything = drawn()
     assert sorted(everything) == list(range(3, 30))
