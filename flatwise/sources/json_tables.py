@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatwise.functions.columns import let
 from flatwise.operators.joins import attach
 from flatwise.runtime.storage import pin, release, stage
 
@@ -61,16 +62,19 @@ def _only(name: str, mark: str) -> Column:
     return F.when((F.size(name) == 2) & (F.to_json(F.get(name, 1)) == mark), F.get(name, 0))
 
 
-def _cell(name: Column, value: Column) -> Column:
-    """A value's `name`, the narrowest `type` that loses nothing of it, and its `text`."""
-    found = F.schema_of_variant(value)
-    is_huge_integer = found.rlike(r"\ADECIMAL\((19|[23][0-9]),0\)")
-    kind = (
+def _type_for(found: Column) -> Column:
+    """The narrowest column type that loses nothing of a value whose own type was `found`."""
+    is_fraction = found.startswith("DECIMAL") & ~found.rlike(r"\((19|[23][0-9]),0\)")
+    return (
         F.when(found == "BIGINT", "long")
         .when(found == "BOOLEAN", "boolean")
-        .when((found == "DOUBLE") | (found.startswith("DECIMAL") & ~is_huge_integer), "double")
+        .when((found == "DOUBLE") | is_fraction, "double")
         .when(found != "VOID", "string")
     )
+
+
+def _cell(name: Column, value: Column) -> Column:
+    kind = let(F.schema_of_variant(value), _type_for)
     return F.struct(name.alias("name"), kind.alias("type"), value.cast("string").alias("text"))
 
 
