@@ -11,6 +11,7 @@ from flatwise.operators.table import melt_numbers
 from flatwise.plans import exploration
 from flatwise.plans.exploration import GROUPINGS, OVERLAPPING_FEATURES, TARGET, TREND_FEATURES
 from flatwise.queries.tables import output_dir, read
+from flatwise.runtime.parallel import spread
 from flatwise.schema import CATEGORIES, LABEL, MEASURES, RAW_COLUMNS
 from flatwise.stats import correlation, frequencies, hypothesis, profile, shape
 
@@ -26,7 +27,7 @@ def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every table of the exploratory study and return the sales' analysis columns."""
     listings = read(spark, data_dir, "typed_listings")
-    exploration.write_report(listings, output_dir(spark, "eda_report"))
+    exploration.write_report(spread(listings), output_dir(spark, "eda_report"))
     return exploration.analysis_table(listings).drop(*listings.drop("row_id").columns)
 
 
