@@ -2,13 +2,13 @@
 
 import gzip
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatwise.functions.columns import column
@@ -25,6 +25,8 @@ ship_with_tasks(__name__)
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _ROWS_AT_ONCE = 500
+# Records reach the writer in parcels of about equal size, so that counting them sizes the files.
+_PARCELS_PER_FILE = 128
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,8 @@ class ArchiveLayout:
     min_revisit_bytes: int = 100
     chunk_bytes: int = 4 << 10
     segment_bytes: int = 16 << 10
-    file_records: int = 4096
+    # A task starts its next file once it has written about this much, after compression.
+    file_bytes: int = 64 << 20
     compression_level: int = 1
 
 
@@ -86,13 +89,25 @@ def _members(row: dict, date: str, layout: ArchiveLayout) -> Iterator[bytes]:
         yield gzip.compress(record, layout.compression_level, mtime=0)
 
 
-def _as_line(member: bytes) -> bytes:
-    """A gzip member without its last byte, a zero, which the text writer adds as the line's end.
+def _parcels(members: Iterable[bytes], min_bytes: int) -> Iterator[bytes]:
+    """Whole members, joined until they have `min_bytes`; only the last parcel may have fewer."""
+    parcel = bytearray()
+    for member in members:
+        parcel += member
+        if len(parcel) >= min_bytes:
+            yield bytes(parcel)
+            parcel.clear()
+    if parcel:
+        yield bytes(parcel)
+
+
+def _as_line(members: bytes) -> bytes:
+    """Gzip members without their last byte, a zero, which the text writer adds as the line's end.
 
     Going through that writer commits files atomically on any storage. The last byte is the top of
-    the member's length, so one of 16 MiB or more is followed by an empty member.
+    the last member's length, so one of 16 MiB or more is followed by an empty member.
     """
-    return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
+    return (members + gzip.compress(b"", mtime=0) if members[-1] else members)[:-1]
 
 
 def write_warc(
@@ -105,10 +120,11 @@ def write_warc(
     url_column: str = "url",
     html_column: str = "html",
 ) -> None:
-    """Write one record per page to `.warc.gz` files in a new folder, the HTML in UTF-8 as payload.
+    """Write one record per page to gzipped WARC files in a new folder, the HTML as UTF-8 payload.
 
     Of pages with equal payloads, that with the smallest id, and then URL, is a response; the others
-    revisit it. Only such pages are shuffled. A long response goes on in continuation records.
+    revisit it. Only such pages are shuffled. A long response goes on in continuation records. The
+    files keep the names that Spark commits them under; see `give_standard_names`.
 
     Null HTML is an empty payload, a null or empty URL is `about:blank`, and a null id sorts first.
     Whatever a URI may not hold is percent-encoded. Repeated rows are archived once, an empty table
@@ -128,15 +144,26 @@ def write_warc(
     )
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, len(batch), _ROWS_AT_ONCE):
-                rows = batch.slice(first, _ROWS_AT_ONCE).to_pylist()
-                lines = [_as_line(member) for row in rows for member in _members(row, date, layout)]
-                yield pa.record_batch({"line": lines})
+        members = (
+            member
+            for batch in batches
+            for first in range(0, len(batch), _ROWS_AT_ONCE)
+            for row in batch.slice(first, _ROWS_AT_ONCE).to_pylist()
+            for member in _members(row, date, layout)
+        )
+        for parcel in _parcels(members, layout.file_bytes // _PARCELS_PER_FILE):
+            yield pa.record_batch({"line": [_as_line(parcel)]})
 
     lines = planned.mapInArrow(encode, "line binary")
-    writer = lines.selectExpr("string(line)").write.option("maxRecordsPerFile", layout.file_records)
+    writer = lines.selectExpr("string(line)").write.option("maxRecordsPerFile", _PARCELS_PER_FILE)
     writer.text(path, compression="none", lineSep="\0")
-    spark = pages.sparkSession
-    for name in [name for name in entries(spark, path) if name.endswith(".txt")]:
-        rename(spark, f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}.warc.gz")
+
+
+def give_standard_names(spark: SparkSession, path: str) -> None:
+    """End the names of `write_warc`'s files in `.warc.gz`, for tools that go by the extension.
+
+    `read_warc` has no need of this. It takes one call for each file, and on an object store a copy.
+    """
+    for name in list(entries(spark, path)):
+        if name.startswith("part-") and name.endswith(".txt"):
+            rename(spark, f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}.warc.gz")

@@ -9,7 +9,7 @@ import pytest
 from flatwise.llm import warc_writer
 from flatwise.llm.warc_format import records
 from flatwise.llm.warc_reader import read_warc, with_originals
-from flatwise.llm.warc_writer import ArchiveLayout, write_warc
+from flatwise.llm.warc_writer import ArchiveLayout, give_standard_names, write_warc
 from tests.llm.corpora import prose, table
 
 SCHEMA = "page_id long, url string, html string"
@@ -35,6 +35,7 @@ def archive(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("warc") / "archive"
     layout = ArchiveLayout(chunk_bytes=37, segment_bytes=500)
     write_warc(table(spark, PAGES, SCHEMA), str(folder), layout)
+    give_standard_names(spark, str(folder))
     return folder
 
 
@@ -63,6 +64,17 @@ def test_the_files_are_gzipped_records_with_unique_ids_and_bounded_blocks(archiv
     assert Counter(fields["warc-type"] for fields, _ in written)["continuation"] > 1000
 
 
+def test_files_are_sized_by_bytes_however_long_the_pages_are(spark, tmp_path):
+    pages = [(n, URL, prose(20 if n < 1500 else 3000, n)) for n in range(1600)]
+    layout, folder = ArchiveLayout(segment_bytes=1000, file_bytes=400_000), tmp_path / "archive"
+    write_warc(table(spark, pages, SCHEMA).coalesce(1), str(folder), layout)
+    _, *full = sorted(filter(None, (path.stat().st_size for path in folder.glob("part-*"))))
+    assert len(full) > 2
+    assert all(1 <= size / layout.file_bytes < 1.4 for size in full)
+    found = {int(row.page_id): row.payload for row in read_warc(spark, str(folder)).collect()}
+    assert found == {page_id: html.encode() for page_id, _, html in pages}
+
+
 def test_a_huge_member_still_ends_in_the_line_end():
     content = bytes(1 << 24)
     assert gzip.decompress(warc_writer._as_line(gzip.compress(content)) + b"\0") == content
