@@ -1,10 +1,10 @@
 """A battery of tests that tells random strings, such as keys, from ordinary long tokens.
 
 A token's encoding is the smallest usual alphabet that contains it. If its symbols were drawn
-uniformly from that alphabet, each test gives a standard normal score, and the scores' combined
-length stays near 2 however long the token is. For words, names and paths it grows like the square
-root of the length. The null hypothesis is that a token is ordinary, so a discovery is a secret,
-and a longer token can give stronger evidence.
+uniformly from that alphabet, the tests' combined departure from chance stays small however long
+the token is. For words, names and paths it grows with the length. The null hypothesis is that a
+token is ordinary, so a discovery is a secret. What an ordinary departure is, for each encoding and
+length, is measured on decoys.
 """
 
 import re
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatwise.functions.columns import constant, literal_array
+from flatwise.llm.decoys import STYLE_TYPE, decoy, ordinary_style
 from flatwise.runtime.storage import stage
 
 _DIGITS, _UPPER, _LOWER = string.digits, string.ascii_uppercase, string.ascii_lowercase
@@ -32,26 +33,33 @@ ALPHABETS = {
 }
 _CLASSES = ("[0-9]", "[A-Z]", "[a-z]", "[^0-9A-Za-z]")
 
-# The combined score of an ordinary token, per square root of its length. Names in camel case come
-# to about this much; plain words, numbers and paths come to more.
-ORDINARY_DEPARTURE = 1.0
+_ENCODING_TYPE = "struct<name:string,alphabet:string,shares:array<double>>"
+
+# The decoys of one encoding and length. Longer tokens are held against the longest decoys, which
+# depart less than ordinary tokens of their own length would, so that errs on the side of silence.
+N_DECOYS = 2000
+LONGEST_DECOY = 128
 
 # P-values are rounded up to a grid of normal scores, so that counting can replace a global sort.
 _STEPS_PER_UNIT = 20
 _LAST_STEP = 10 * _STEPS_PER_UNIT
 
 
+def _described(name: str) -> dict:
+    """The `name`, `alphabet` and class `shares` of an encoding."""
+    alphabet = ALPHABETS[name]
+    shares = [len(re.findall(members, alphabet)) / len(alphabet) for members in _CLASSES]
+    return {"name": name, "alphabet": alphabet, "shares": shares}
+
+
 def _encoding(token: Column) -> Column:
-    """The `name`, `alphabet` and class `shares` of a token's encoding; null if none fits."""
+    """The description of a token's encoding; null if none fits."""
     fitting = []
     for name, alphabet in ALPHABETS.items():
-        shares = [len(re.findall(members, alphabet)) / len(alphabet) for members in _CLASSES]
         # Letters of one case alone are a word, not a number in some base.
-        needs_digit = "" if shares[1] and shares[2] else "(?=.*[0-9])"
+        needs_digit = "(?=.*[0-9])" if alphabet.islower() or alphabet.isupper() else ""
         fits = token.rlike(f"^{needs_digit}[{re.escape(alphabet)}]+$")
-        described = {"name": name, "alphabet": alphabet, "shares": shares}
-        sql_type = "struct<name:string,alphabet:string,shares:array<double>>"
-        fitting.append(F.when(fits, constant(described, sql_type)))
+        fitting.append(F.when(fits, constant(_described(name), _ENCODING_TYPE)))
     return F.coalesce(*fitting)
 
 
@@ -103,17 +111,12 @@ def _standard_values(token: Column, alphabet: Column) -> Column:
     )
 
 
-def with_test_scores(tokens: DataFrame) -> DataFrame:
-    """Replace `token` by its `encoding`, its `length` and the statistics of the four tests.
-
-    Tokens that fit no encoding, or have fewer than three symbols, are left out.
-    """
+def _scored(tokens: DataFrame) -> DataFrame:
+    """`with_test_scores` for tokens that have their `length` and a described `encoding`."""
     token, n = F.col("token"), F.col("length")
     alphabet, shares = F.col("encoding.alphabet"), F.col("encoding.shares")
     return (
-        tokens.withColumns({"encoding": _encoding(token), "length": F.length(token)})
-        .where("encoding IS NOT NULL AND length > 2")
-        .withColumn("values", _standard_values(token, alphabet))
+        tokens.withColumn("values", _standard_values(token, alphabet))
         .withColumns(
             {
                 "symbol_score": _symbol_score(token, n, alphabet),
@@ -127,37 +130,103 @@ def with_test_scores(tokens: DataFrame) -> DataFrame:
     )
 
 
-def discover_random(tokens: DataFrame, false_discovery_rate: float) -> DataFrame:
-    """The rows whose `token` is too random to be ordinary, with `encoding` and `p_value`.
+def with_test_scores(tokens: DataFrame) -> DataFrame:
+    """Replace `token` by its `encoding`, its `length` and the statistics of the four tests.
+
+    Tokens that fit no encoding, or have fewer than three symbols, are left out.
+    """
+    token = F.col("token")
+    described = tokens.withColumns({"encoding": _encoding(token), "length": F.length(token)})
+    return _scored(described.where("encoding IS NOT NULL AND length > 2"))
 
-    The rate is held by Benjamini and Hochberg's rule over all the tokens, separately for each
-    encoding and each doubling of the length. A mass of short words thus hides no long key.
+
+def _departure() -> Column:
+    """The tests combined, on a scale on which ordinary tokens are about normally distributed.
+
+    These repeat symbols and stay in one class, so only departures in that direction count. The
+    shares of the classes tell most about a short token, and count twice.
     """
-    departure = F.expr(
-        "sqrt(pow(symbol_score, 2) + class_chi_squared + pow(runs_score, 2) + pow(serial_score, 2))"
+    return F.expr(
+        """log1p(pow(greatest(symbol_score, 0), 2) + 2 * class_chi_squared
+            + pow(least(runs_score, 0), 2) + pow(serial_score, 2))"""
+    )
+
+
+def _decoy_length() -> Column:
+    """`length`, rounded down to one of four values in each doubling."""
+    step = F.expr("shiftleft(1, greatest(length(bin(length)) - 3, 0))")
+    return F.least(F.col("length") - F.col("length") % step, F.lit(LONGEST_DECOY))
+
+
+def ordinary_departures(kinds: DataFrame) -> DataFrame:
+    """The decoys' `mean` departure and its `deviation`, for each `encoding` and `decoy_length`."""
+    encodings = constant({n: _described(n) for n in ALPHABETS}, f"map<string,{_ENCODING_TYPE}>")
+    styles = {name: ordinary_style(alphabet) for name, alphabet in ALPHABETS.items()}
+    decoys = (
+        kinds.select("encoding", "decoy_length")
+        .distinct()
+        .withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(N_DECOYS))))
+        .repartition(len(ALPHABETS), "number")
+        .withColumn("style", constant(styles, f"map<string,{STYLE_TYPE}>")[F.col("encoding")])
+        .select(
+            encodings[F.col("encoding")].alias("encoding"),
+            F.col("decoy_length").alias("length"),
+            decoy(F.col("style"), F.col("decoy_length"), F.col("number")).alias("token"),
+        )
     )
-    score = departure - ORDINARY_DEPARTURE * F.sqrt("length")
+    # Rounding hides the order of summation, so that reruns agree.
+    mean, deviation = (F.round(moment(_departure()), 6) for moment in (F.avg, F.stddev))
+    by_kind = _scored(decoys).groupBy("encoding", F.col("length").alias("decoy_length"))
+    return by_kind.agg(mean.alias("mean"), deviation.alias("deviation"))
+
+
+def _p_value(score: Column) -> Column:
+    """The chance of a standard normal value below `score`, rounded up to the grid."""
     limit = F.lit(_LAST_STEP)
     step = F.greatest(F.least(F.ceil(score * _STEPS_PER_UNIT), limit), -limit)
     grid = (NormalDist().cdf(step / _STEPS_PER_UNIT) for step in range(-_LAST_STEP, _LAST_STEP + 1))
-    tested = with_test_scores(tokens).select(
-        *(name for name in tokens.columns if name != "token"),
-        "encoding",
-        F.length(F.bin("length")).alias("band"),
-        F.get(literal_array(grid), (step + _LAST_STEP).cast("int")).alias("p_value"),
-    )
-    tested = stage(tested, "tested-tokens")
+    return F.get(literal_array(grid), (step + _LAST_STEP).cast("int"))
+
 
+def _cutoffs(tested: DataFrame, false_discovery_rate: float) -> DataFrame:
+    """The largest p-value that is a discovery, for each `encoding` and `band` that has one."""
     stratum = Window.partitionBy("encoding", "band")
-    rank_share = F.sum("count").over(stratum.orderBy("p_value")) / F.sum("count").over(stratum)
-    # At most one row for each encoding and each of 31 bands.
-    cutoffs = (
+    # Half of the ordinary tokens, and hardly any key, have a p-value above one half.
+    upper_half = F.sum(F.expr("if(p_value > 0.5, count, 0)")).over(stratum)
+    n_ordinary = F.least(2 * (upper_half + 1), F.sum("count").over(stratum))
+    rank = F.sum("count").over(stratum.orderBy("p_value"))
+    return (
         tested.groupBy("encoding", "band", "p_value")
         .count()
-        .withColumn("allowed", false_discovery_rate * rank_share)
-        .where("p_value <= allowed")
+        .withColumn("allowed", false_discovery_rate * rank / n_ordinary)
+        .where("p_value <= least(allowed, 0.5)")
         .groupBy("encoding", "band")
         .agg(F.max("p_value").alias("cutoff"))
     )
-    found = tested.join(F.broadcast(cutoffs), ["encoding", "band"]).where("p_value <= cutoff")
-    return found.drop("band", "cutoff")
+
+
+def discover_random(tokens: DataFrame, false_discovery_rate: float) -> DataFrame:
+    """The rows whose `token` is too random to be ordinary, with `encoding` and `p_value`.
+
+    The rate is held by Benjamini and Hochberg's rule over all the tokens, with Storey's estimate of
+    how many are ordinary, separately for each encoding and each doubling of the length. A mass of
+    short words thus hides no long key.
+    """
+    scored = with_test_scores(tokens).select(
+        *(name for name in tokens.columns if name != "token"),
+        "encoding",
+        F.length(F.bin("length")).alias("band"),
+        _decoy_length().alias("decoy_length"),
+        _departure().alias("departure"),
+    )
+    scored = stage(scored, "tested-tokens")
+
+    # Both broadcasts have, for each encoding, at most one row for each of 31 lengths or bands.
+    ordinary = stage(ordinary_departures(scored), "ordinary-departures")
+    tested = (
+        scored.join(F.broadcast(ordinary), ["encoding", "decoy_length"])
+        .withColumn("p_value", _p_value(F.expr("(departure - mean) / deviation")))
+        .drop("decoy_length", "departure", "mean", "deviation")
+    )
+    found = tested.join(F.broadcast(_cutoffs(tested, false_discovery_rate)), ["encoding", "band"])
+    return found.where("p_value <= cutoff").drop("band", "cutoff")

@@ -1,15 +1,22 @@
 """Secret scanning. Every key and password here is made up for the test."""
 
 import base64
+import math
 import random
 import re
 import string
-from collections import Counter
-from statistics import fmean, pstdev
+from collections import Counter, defaultdict
+from itertools import pairwise
+from statistics import NormalDist, fmean, pstdev
 
 import pytest
 
-from flatwise.llm.randomness import ALPHABETS, discover_random, with_test_scores
+from flatwise.llm.randomness import (
+    ALPHABETS,
+    discover_random,
+    ordinary_departures,
+    with_test_scores,
+)
 from flatwise.llm.secret_scan import find_secrets
 from tests.llm.corpora import prose, table
 
@@ -110,5 +117,71 @@ def test_few_discoveries_are_false_among_many_names(spark):
     assert discovered[False] <= 0.05 * discovered.total()
 
 
+LENGTHS = (20, 24, 32, 40)
+
+
+def names_and_keys(n_names, n_keys, encodings=("base62",)):
+    """Whether each token is a key, for names in camel case and keys of all the `LENGTHS`."""
+    draw, tokens = random.Random(8), {}
+    for length in LENGTHS:
+        for n in range(n_names):
+            tokens[prose(length, (length, n)).title().replace(" ", "")[:length]] = False
+        for encoding in encodings * n_keys:
+            tokens["".join(draw.choices(ALPHABETS[encoding], k=length))] = True
+    return tokens
+
+
+def test_short_keys_are_found_among_thirty_times_as_many_names(spark):
+    tokens = spark.createDataFrame(names_and_keys(6000, 200).items(), "token string, key boolean")
+    found = discover_random(tokens.selectExpr("*", "length(token) AS n"), 0.05).collect()
+    keys = Counter(row.n for row in found if row.key)
+    assert all(keys[n] >= least * 200 for n, least in zip(LENGTHS, (0.85, 0.9, 0.97, 0.99)))
+    assert keys.total() >= 0.95 * len(found)
+
+
+def plain_departure(token, alphabet):
+    def kind(symbol):
+        return symbol.isdigit(), symbol.isupper(), symbol.islower()
+
+    n, size = len(token), len(alphabet)
+    chi_squared = sum((token.count(symbol) - n / size) ** 2 / (n / size) for symbol in alphabet)
+    spread = 2 / (9 * (size - 1))
+    symbols = (math.cbrt(chi_squared / (size - 1)) - 1 + spread) / math.sqrt(spread)
+
+    kinds = [*map(kind, token)]
+    shares = {one: count / size for one, count in Counter(map(kind, alphabet)).items()}
+    classes = sum((kinds.count(one) - n * p) ** 2 / (n * p) for one, p in shares.items())
+    two, three = (sum(p**power for p in shares.values()) for power in (2, 3))
+    variance = (n - 1) * two * (1 - two) + 2 * (n - 2) * (three - two**2)
+    runs = (sum(a != b for a, b in pairwise(kinds)) - (n - 1) * (1 - two)) / math.sqrt(variance)
+
+    values = [(alphabet.index(symbol) - (size - 1) / 2) / pstdev(range(size)) for symbol in token]
+    serial = sum(a * b for a, b in pairwise(values)) / math.sqrt(n - 1)
+    return math.log1p(max(symbols, 0) ** 2 + 2 * classes + min(runs, 0) ** 2 + serial**2)
+
+
+def test_the_discoveries_equal_those_of_a_plain_battery(spark):
+    tokens = [token for token in names_and_keys(150, 8, (*ALPHABETS,)) if not token.isupper()]
+    kinds = [(name, length) for name in ALPHABETS for length in LENGTHS]
+    nulls = ordinary_departures(spark.createDataFrame(kinds, "encoding string, decoy_length int"))
+    nulls = {row[:2]: NormalDist(row.mean, row.deviation) for row in nulls.collect()}
+
+    strata, expected = defaultdict(list), {}
+    for token in tokens:
+        name = next(name for name, symbols in ALPHABETS.items() if set(token) <= set(symbols))
+        score = nulls[name, len(token)].zscore(plain_departure(token, ALPHABETS[name]))
+        p_value = NormalDist().cdf(max(math.ceil(20 * score) / 20, -10))
+        strata[name, len(token).bit_length()].append((p_value, token))
+    for tested in strata.values():
+        n_ordinary = min(2 * (1 + sum(p > 0.5 for p, _ in tested)), len(tested))
+        ranked = enumerate(sorted(tested), start=1)
+        passing = [p for rank, (p, _) in ranked if p <= min(0.05 * rank / n_ordinary, 0.5)]
+        expected |= {token: p for p, token in tested if p <= max(passing, default=-1)}
+
+    given = spark.createDataFrame(zip(tokens, tokens), "token string, text string")
+    found = discover_random(given, 0.05).select("text", "p_value").collect()
+    assert dict(found) == pytest.approx(expected)
+
+
 def test_an_empty_table_has_no_secrets(spark):
     assert find_secrets(table(spark, [])).isEmpty()
