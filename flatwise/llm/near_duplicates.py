@@ -6,6 +6,10 @@
 4. In each tile, bit counts on the bitmaps bound every overlap from above.
 5. Only sets that survive are shingled again, and their sorted arrays are intersected.
 
+Counting links takes every tile. Grouping takes two passes instead: a few tiles for each strip
+connect the large families, and then only sets of different families are compared. So its work
+grows in proportion to a family of near copies, and the groups are the same.
+
 No list of pairs is ever made: a tile reports one row per linked set. The only approximation is
 that shingles are compared by their 64-bit hashes.
 """
@@ -23,9 +27,10 @@ from flatwise.llm.shingles import shingle_sets, signatures
 from flatwise.llm.sieve import Sieve
 from flatwise.llm.tiles import screen, verify
 from flatwise.runtime.parallel import shuffle_width
-from flatwise.runtime.storage import stage
+from flatwise.runtime.storage import release, stage
 
-_TILE = ("block", "band", "low_strip", "high_strip")
+_BAND = ("block", "band")
+_TILE = (*_BAND, "low_strip", "high_strip")
 
 
 @dataclass(frozen=True)
@@ -77,22 +82,63 @@ def _block_members(summaries: DataFrame, sets: DataFrame, ratio: Fraction) -> Da
     )
 
 
-def _seats(members: DataFrame, rules: Similarity) -> DataFrame:
-    """Deal the sets of each band to strips, and seat every set in each tile of its strip."""
+def _strips_for(n_sets: Column, rules: Similarity) -> Column:
+    """How many strips of a `band` these sets would fill, as a fraction."""
     per_strip = F.least(F.lit(rules.strip_sets), F.ceil(rules.strip_shingles / F.pow(2, "band")))
-    bands = (
-        members.groupBy("block", "band")
+    return n_sets / per_strip
+
+
+def _bands(members: DataFrame, rules: Similarity) -> DataFrame:
+    """The bands in which two sets can meet, with their `n_strips`."""
+    return (
+        members.groupBy(*_BAND)
         .agg(F.count("*").alias("n_sets"), F.min("n_shingles").alias("smallest"))
         .where((F.col("n_sets") > 1) & (_band(F.col("smallest")) == F.col("band")))
-        .select("block", "band", F.ceil(F.col("n_sets") / per_strip).alias("n_strips"))
+        .select(*_BAND, F.ceil(_strips_for(F.col("n_sets"), rules)).alias("n_strips"))
     )
+
+
+def _strip_range(start: str, end: str) -> Column:
+    return F.expr(f"if({start} < {end}, sequence({start}, {end} - 1), array())")
+
+
+def _seats(dealt: DataFrame, other_strips: Column, sets: DataFrame) -> DataFrame:
+    """Seat every set, with its bitmap, in the tiles of its `strip` with each of `other_strips`."""
     return (
-        members.join(stage(bands, "bands"), ["block", "band"])
-        .withColumn("strip", F.pmod(F.xxhash64("row_no"), F.col("n_strips")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_strips") - 1)))
+        dealt.withColumn("other", F.explode(other_strips))
         .withColumn("low_strip", F.least("strip", "other"))
         .withColumn("high_strip", F.greatest("strip", "other"))
         .select(*_TILE, "strip", "row_no")
+        .join(sets.drop("set_key"), "row_no")
+    )
+
+
+def _neighbouring_strips() -> Column:
+    """A strip itself, and its parent and children in a binary tree of the band's strips."""
+    near = F.expr("array_distinct(array(strip, (strip - 1) div 2, 2 * strip + 1, 2 * strip + 2))")
+    return F.filter(near, lambda other: other < F.col("n_strips"))
+
+
+def _strips_by_family(families: DataFrame, rules: Similarity) -> DataFrame:
+    """Give each `family` the strips from `start` to before `end`, of its band's `n_strips`.
+
+    A family that fills half a strip is the `owner` of its strips. The smaller ones share theirs.
+    """
+    owner = F.when(_strips_for(F.col("count"), rules) >= 0.5, F.col("family"))
+    sizes = families.groupBy(*_BAND, "family").count().withColumn("owner", owner)
+    band = Window.partitionBy(*_BAND)
+    # In a struct, null is a key like any other.
+    party = F.struct("owner").alias("party")
+    strips = (
+        sizes.groupBy(*_BAND, party)
+        .agg(F.ceil(_strips_for(F.sum("count"), rules)).alias("n_own"))
+        .withColumn("end", F.sum("n_own").over(band.orderBy("party")))
+        .withColumn("n_strips", F.sum("n_own").over(band))
+    )
+    return (
+        sizes.select("*", party)
+        .join(strips, [*_BAND, "party"])
+        .selectExpr(*_BAND, "family", "owner", "`end` - n_own AS start", "`end`", "n_strips")
     )
 
 
@@ -120,8 +166,29 @@ def _links(texts: DataFrame, seats: DataFrame, rules: Similarity) -> DataFrame:
     return tiles.applyInArrow(lambda tile: verify(tile.sort_by("row_no"), ratio), schema)
 
 
-def _classes(docs: DataFrame, rules: Similarity, id_column: str, text_column: str) -> DataFrame:
-    """For each row: its `document`, `n_shingles`, `n_links` and the `first` one it can reach."""
+def _join_families(
+    texts: DataFrame, sets: DataFrame, crowded: DataFrame, roots: DataFrame, rules: Similarity
+) -> DataFrame:
+    """`roots` after every tile of the `crowded` members that could still connect two families."""
+    named = crowded.join(sets.selectExpr("row_no", "document AS family"), "row_no")
+    families = stage(follow(named, "family", roots), "families")
+    strips = stage(_strips_by_family(families, rules), "strips")
+    strip = F.expr("start + pmod(xxhash64(row_no), `end` - start)")
+    dealt = families.join(strips, [*_BAND, "family"]).withColumn("strip", strip)
+    foreign = F.concat(_strip_range("0", "start"), _strip_range("`end`", "n_strips"))
+    others = F.when(F.col("owner").isNull(), _strip_range("0", "n_strips")).otherwise(foreign)
+    links = stage(_links(texts, _seats(dealt, others, sets), rules), "tile-links")
+    ends = links.selectExpr("hub AS left", "document AS right")
+    bridges = follow(follow(ends, "left", roots), "right", roots).where("left != right")
+    bridges = stage(bridges.select("left", "right"), "bridges")
+    release(families, strips, links)
+    return roots if bridges.isEmpty() else connected_components(bridges.union(roots))
+
+
+def _classes(
+    docs: DataFrame, rules: Similarity, id_column: str, text_column: str, count_links: bool
+) -> DataFrame:
+    """For each row: its `document`, `n_shingles`, the `first` one it can reach, and `n_links`."""
     limit_text_batches(docs.sparkSession)
     text = text_of(text_column).cast("binary").alias("text")
     texts = docs.select(document_key(id_column, text_column), text)
@@ -133,9 +200,17 @@ def _classes(docs: DataFrame, rules: Similarity, id_column: str, text_column: st
     sets = stage(worded.groupBy("set_key").agg(*firsts, F.count("*").alias("copies")), "sets")
 
     members = stage(_block_members(summaries, sets, rules.ratio), "blocks")
-    seats = _seats(members, rules).join(sets.drop("set_key"), "row_no")
-    links = stage(_links(texts, seats, rules), "tile-links")
+    bands = stage(_bands(members, rules), "bands")
+    strip = F.pmod(F.xxhash64("row_no"), F.col("n_strips"))
+    dealt = members.join(bands, [*_BAND]).withColumn("strip", strip)
+    others = _strip_range("0", "n_strips") if count_links else _neighbouring_strips()
+    links = stage(_links(texts, _seats(dealt, others, sets), rules), "tile-links")
     roots = connected_components(links.selectExpr("hub AS left", "document AS right"))
+    # In a band of one or two strips, all are neighbours.
+    is_crowded = F.col("n_strips") > 2
+    if not count_links and not bands.where(is_crowded).isEmpty():
+        crowded = dealt.where(is_crowded).select(*_BAND, "row_no")
+        roots = _join_families(texts, sets, crowded, roots, rules)
 
     totals = links.groupBy("document").agg(F.sum("n_links").alias("n_links"))
     classes = (
@@ -147,8 +222,8 @@ def _classes(docs: DataFrame, rules: Similarity, id_column: str, text_column: st
     return summaries.join(stage(classes, "classes"), "set_key", "left").selectExpr(
         "document",
         "n_shingles",
-        "coalesce(n_links, 0) AS n_links",
         "coalesce(first, document) AS first",
+        *(["coalesce(n_links, 0) AS n_links"] if count_links else []),
     )
 
 
@@ -156,6 +231,7 @@ def near_duplicates(
     docs: DataFrame,
     rules: Similarity = Similarity(),
     *,
+    count_links: bool = True,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -163,15 +239,15 @@ def near_duplicates(
 
     Returns, for each row: `doc_id`; `n_shingles`, the size of its set; `component_id`, the smallest
     id that it can reach, its own included; and `n_links`, the number of rows it is linked with.
+    That count takes quadratic time in a family of near copies; `count_links=False` leaves it out.
 
     A text with fewer words than a shingle is one shingle. Null and empty texts have empty sets and
     no links, and long texts are compared whole. Repeated rows are copies of each other. A null id
     is the smallest. An empty table gives no rows, and other columns play no part.
     """
-    classes = _classes(docs, rules, id_column, text_column)
-    return classes.selectExpr(
-        "document.id AS doc_id", "n_shingles", "first.id AS component_id", "n_links"
-    )
+    classes = _classes(docs, rules, id_column, text_column, count_links)
+    ids = classes.withColumns({"document": F.col("document.id"), "first": F.col("first.id")})
+    return ids.withColumnsRenamed({"document": "doc_id", "first": "component_id"})
 
 
 def drop_near_duplicates(
@@ -182,6 +258,6 @@ def drop_near_duplicates(
     text_column: str = "text",
 ) -> DataFrame:
     """One row, that with the smallest id, of each group of `near_duplicates`, with all columns."""
-    classes = _classes(docs, rules, id_column, text_column)
+    classes = _classes(docs, rules, id_column, text_column, count_links=False)
     verdicts = classes.selectExpr("document", "document = first AS kept")
     return keep_chosen(docs, verdicts, document_key(id_column, text_column))

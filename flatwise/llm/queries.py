@@ -128,7 +128,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, by five-word shingles and a similarity of 0.75."""
-    return near_duplicates(spread(read(spark, data_dir, "documents").select("doc_id", "text")))
+    docs = spread(read(spark, data_dir, "documents").select("doc_id", "text"))
+    return near_duplicates(docs, count_links=False)
 
 
 def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

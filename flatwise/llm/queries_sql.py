@@ -61,8 +61,7 @@ NEAR_COPIES = f"""
         UNION SELECT reach.doc_id, other FROM reach JOIN links ON reached = links.doc_id
     )
     SELECT doc_id, len(shingles) AS n_shingles,
-        (SELECT min(reached) FROM reach WHERE reach.doc_id = shingled.doc_id) AS component_id,
-        (SELECT count(*) FROM links WHERE links.doc_id = shingled.doc_id) AS n_links
+        (SELECT min(reached) FROM reach WHERE reach.doc_id = shingled.doc_id) AS component_id
     FROM shingled
 """
 

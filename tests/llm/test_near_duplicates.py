@@ -1,13 +1,14 @@
 """The Jaccard join, against a comparison of all pairs."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 
 import pyarrow as pa
 import pytest
 
+from flatwise.llm import near_duplicates as join
 from flatwise.llm import shingles
 from flatwise.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicates
 from flatwise.llm.tiles import screen
@@ -42,9 +43,9 @@ TEXTS = [
 ]
 
 
-def brute_force(width, percent):
+def brute_force(width, percent, texts=TEXTS):
     sets = []
-    for text in TEXTS:
+    for text in texts:
         own = spaced_words(ascii_lower(text))
         sets.append({tuple(own[n : n + width]) for n in range(max(len(own) - width, 0) + 1) if own})
     links = []
@@ -65,6 +66,37 @@ def test_components_and_link_counts_equal_brute_force(spark, rules):
     assert_rows(found, brute_force(rules.shingle_words, round(100 * rules.threshold)))
 
 
+def test_groups_equal_brute_force_when_single_links_hold_them_together(spark):
+    # Two dense families lie on a chain of sliding windows, in which only neighbours are linked.
+    common, line = words(150, "common"), words(800, "line")
+    chain = [common + line[start : start + 60] for start in range(0, 700, 20)]
+    families = [edited(chain[n % 2 * 9], 1, n) for n in range(120)]
+    texts = [*map(" ".join, chain), *families, *TEXTS[:113], "", None]
+    random.Random(1).shuffle(texts)
+    docs = table(spark, enumerate(texts))
+    found = near_duplicates(docs, Similarity(strip_sets=2), count_links=False)
+    assert_rows(found, [row[:3] for row in brute_force(5, 75, texts)])
+
+
+def test_doubling_a_family_leaves_the_pairs_per_set_as_they_were(spark, monkeypatch):
+    compare, pairs, members = join._links, Counter(), defaultdict(set)
+
+    def counting(texts, seats, rules):
+        seated = seats.select("row_no", *join._TILE).collect()
+        pairs[size] += sum(n * n for n in Counter(seat[1:] for seat in seated).values())
+        members[size] |= {(seat.block, seat.row_no) for seat in seated}
+        return compare(texts, seats, rules)
+
+    monkeypatch.setattr(join, "_links", counting)
+    for size in (1000, 2000):
+        docs = table(spark, [(n, edited(words(200, "family"), 1, n)) for n in range(size)])
+        found = near_duplicates(docs, Similarity(strip_sets=32), count_links=False)
+        assert [row.component_id for row in found.collect()] == [0] * size
+        # The edits of a family's first rows decide how many blocks it has, not its size.
+        assert len(members[size]) <= 3 * size
+    assert pairs[2000] / len(members[2000]) < 1.15 * pairs[1000] / len(members[1000])
+
+
 def test_bitmaps_alone_rule_out_texts_that_share_only_a_passage():
     texts = [f"{prose(100, 'passage')} {prose(100, n)}" for n in range(20)]
     sets = [shingles.shingle_set(text.encode(), 5) for text in [*texts, texts[3] + " and more"]]
