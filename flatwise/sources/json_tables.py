@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 from flatwise.functions.columns import let
 from flatwise.operators.joins import attach
 from flatwise.runtime.storage import pin, release, stage
+from flatwise.sources.json_fragments import scan_pieces, split_json
 
 MAX_JSON_COLUMNS = 10_000
 
+# A larger document is cut into fragments, of which such a file would give this many.
+WHOLE_FILE_BYTES = 16 << 20
+_FRAGMENTS = 16
+
 _RECORD = "map<string,variant>"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -22,16 +27,13 @@ _NARROWEST_TYPE = """
     END"""
 
 
-def _texts(spark: SparkSession, path: str, by_line: bool) -> DataFrame:
+def _lines_and_files(scan: DataFrame, by_line: bool) -> DataFrame:
     """As `text`, each line of the JSON Lines files and every other file whole, with `is_line`.
 
     In one document, no line that ends an object is followed by one that starts another. So a file
     holds a record per line if all its lines start with a brace and at least two end with one.
     """
     trimmed = F.btrim("text", F.lit(" \t\r"))
-    scan = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS file", "_metadata.file_block_start", "value AS text"
-    )
     lines = scan.where(trimmed != "")
     if by_line:
         return lines.selectExpr("file", "text", "true AS is_line")
@@ -40,13 +42,34 @@ def _texts(spark: SparkSession, path: str, by_line: bool) -> DataFrame:
         has_lines.alias("is_line"), (has_lines | (F.count("*") == 1)).alias("is_whole")
     )
     marked = attach(lines, pin(layouts), ["file"])
-    place = F.struct("file_block_start", F.monotonically_increasing_id(), "text").alias("place")
+    place = F.struct("block_start", F.monotonically_increasing_id(), "text").alias("place")
     joined = F.array_join(F.sort_array(F.collect_list("place")).text, "\n")
     gathered = marked.where("NOT is_whole").select("file", place).groupBy("file")
     whole = marked.where("is_whole").select("file", "text", "is_line")
     return whole.union(gathered.agg(joined, F.lit(False)))
 
 
+def _texts(spark: SparkSession, path: str, by_line: bool, whole_file_bytes: int) -> DataFrame:
+    """`_lines_and_files`, with large documents in fragments that have a `first_place`."""
+
+    def uncut(scan: DataFrame) -> DataFrame:
+        return _lines_and_files(scan, by_line).withColumn("first_place", F.lit(0))
+
+    size, lines = F.col("file_size"), scan_pieces(spark, path, "\n")
+    if by_line:
+        return uncut(lines)
+    # A document may be one endless line, but every layout has a colon for each cell.
+    large = scan_pieces(spark, path, ":").where(size > whole_file_bytes)
+    parts_records = F.col("text").rlike(r"\}[ \t\r]*+\n\s*+\{")
+    largest, largest_of_lines = large.agg(F.max(size), F.max(F.when(parts_records, size))).first()
+    if largest == largest_of_lines:
+        return uncut(lines)
+    limit = largest_of_lines or whole_file_bytes
+    fragments = split_json(spark, path, limit, max(whole_file_bytes // _FRAGMENTS, 1))
+    fragments = fragments.selectExpr("file", "text", "false AS is_line", "first_place")
+    return uncut(lines.where(size <= limit)).union(fragments)
+
+
 def _parsed(kind: str, mark: str, opens_with: str) -> Column:
     """`text` as the first of an array of values of a type, or null if it is not one.
 
@@ -105,7 +128,7 @@ def _pieces(texts: DataFrame) -> DataFrame:
 
     def of_column(entry: Column, place: Column) -> Column:
         cells = F.transform(F.map_values(entry.value), lambda value: _cell(entry.key, value))
-        return piece(cells, place, F.map_keys(entry.value))
+        return piece(cells, F.col("first_place") + place, F.map_keys(entry.value))
 
     def has_row_indexes(cells: Column) -> Column:
         return F.forall(F.map_keys(cells), lambda index: index.rlike(r"\A[0-9]+\z"))
@@ -143,7 +166,11 @@ def _records(pieces: DataFrame) -> DataFrame:
 
 
 def read_json(
-    spark: SparkSession, path: str, by_line: bool = False, max_columns: int = MAX_JSON_COLUMNS
+    spark: SparkSession,
+    path: str,
+    by_line: bool = False,
+    max_columns: int = MAX_JSON_COLUMNS,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """Read files that each hold an array of records, an object of columns, or a record per line.
 
@@ -151,10 +178,11 @@ def read_json(
     text; JSON strings always stay text. Of a key that a record repeats, the last value counts. A
     broken or otherwise shaped file fails the whole read.
 
-    Files with a record per line are recognised, and shared among tasks whatever their size. A task
-    holds any other file whole. If all have a record per line, `by_line` spares the scan to tell.
+    Tasks share files with a record per line; if all are such, `by_line` spares the scans to tell.
+    They share any other file if it is larger than those and than `whole_file_bytes`. The table is
+    the same however the files are shared.
     """
-    rows = _records(stage(_pieces(_texts(spark, path, by_line)), "json-pieces"))
+    rows = _records(stage(_pieces(_texts(spark, path, by_line, whole_file_bytes)), "json-pieces"))
     cells = rows.select(F.posexplode("cells").alias("place", "cell"))
     found = cells.groupBy("cell.name").agg(F.max("place"), F.expr(_NARROWEST_TYPE))
     columns = sorted((place, name, kind) for name, place, kind in found.take(max_columns + 1))
