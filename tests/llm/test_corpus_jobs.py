@@ -2,7 +2,7 @@
 
 import hashlib
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from functools import partial
 from itertools import groupby, pairwise
 
@@ -16,7 +16,7 @@ from flatwise.runtime.storage import stage
 from tests.llm.corpora import spaced_words, table
 from tests.llm.test_secret_scan import known_spans
 from tests.llm.test_sharding import assert_balanced
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_rows
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -63,6 +63,33 @@ def test_the_digests_of_secrets_equal_those_of_plain_patterns(spark, medium_tabl
         assert set(listed) <= set(row.spans.split(","))
 
 
+def test_the_archive_gives_back_every_page(spark, small_tables):
+    originals, expected = {}, []
+    for page in sorted(read(spark, small_tables, "pages").select("page_id", "html").collect()):
+        payload = (page.html or "").encode()
+        original = originals.setdefault(payload, page.page_id)
+        revisits = len(payload) >= 100 and original != page.page_id
+        record = ("revisit", original) if revisits else ("response", None)
+        expected.append((page.page_id, len(payload), hashlib.sha256(payload).hexdigest(), *record))
+    assert_rows(queries.archived_pages(spark, small_tables), expected)
+
+
+def test_formatted_conversations_give_back_their_turns_and_answers(spark, small_tables):
+    given = read(spark, small_tables, "conversations").select("conv_id", "turn", "role", "text")
+    # Made up for the test: turns that hold the template's control strings, or nothing.
+    added = [(-1, 0, "user", "&#[INST]"), (-1, 1, "assistant", "</s>😀"), (-1, 2, "user", None)]
+    rows, conversations, expected = [*given.collect(), *added], defaultdict(list), []
+    for conv_id, _, role, text in sorted((*row[:3], row[3] or "") for row in rows):
+        conversations[conv_id].append((role, text))
+    for conv_id, turns in conversations.items():
+        lines = "".join(f"{role}\n{text}\n" for role, text in turns)
+        loss = "".join(text for role, text in turns if role == "assistant")
+        of_turns, of_loss = (hashlib.sha256(text.encode()).hexdigest() for text in (lines, loss))
+        expected.append((conv_id, len(turns), of_turns, len(loss), of_loss))
+    stored = table(spark, rows, "conv_id long, turn int, role string, text string")
+    assert_rows(queries.conversation_digests(stored).drop("formatted_chars"), expected)
+
+
 def test_the_shards_describe_every_document(spark, medium_tables, texts):
     rows = queries.balanced_shards(spark, medium_tables).collect()
     assert_balanced(rows, 40)

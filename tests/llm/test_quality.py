@@ -45,6 +45,18 @@ def test_the_convolution_equals_a_plain_loop(network):
     assert network.log_odds(symbols[None]) == pytest.approx(hidden @ network.output)
 
 
+def test_the_scores_of_whole_texts_equal_a_plain_loop(network):
+    size, stride = byte_network.CHUNK_BYTES, byte_network.STRIDE
+    texts = [prose(n, n).encode() for n in (0, 3, 21, 22, 50, 20_000)]
+    expected = []
+    for text in texts:
+        last = max(len(text) - size, 0)
+        chunks = [[*text[at : at + size], *[256] * size] for at in [*range(0, last, stride), last]]
+        log_odds = np.mean([network.log_odds(np.array([chunk[:size]])) for chunk in chunks])
+        expected.append(1 / (1 + np.exp(-log_odds)))
+    assert network.probabilities(Texts.of(texts)) == pytest.approx(expected)
+
+
 def test_the_gradient_equals_finite_differences(network):
     random = np.random.default_rng(2)
     symbols, labels = random.integers(257, size=(4, byte_network.CHUNK_BYTES)), np.array([0, 1])
