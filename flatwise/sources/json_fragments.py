@@ -39,8 +39,8 @@ def _nesting(brackets: Column) -> Column:
 def _chained(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
     """Turn what each step does alone into what all steps up to it do together.
 
-    `flips` is 1 if a step enters or leaves a string. `if_outside` and `if_inside` are the depth that
-    it adds when it starts outside a string and inside one.
+    `flips` is 1 if a step enters or leaves a string. `if_outside` and `if_inside` are the depth
+    that it adds when it starts outside a string and inside one.
     """
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     flips = F.sum("flips").over(so_far)
@@ -142,8 +142,8 @@ def split_json(spark: SparkSession, path: str, above_bytes: int, fragment_bytes:
     """Cut each file of more than `above_bytes` into documents of about `fragment_bytes`.
 
     A fragment has `file`, `fragment_no` from 0, `text`, and the `first_place` that its first column
-    has in the file. All fragments of a file are valid JSON only if the file is, and those of a valid
-    table always are. No record is cut, however long it is.
+    has in the file. All fragments of a file are valid JSON only if the file is, and those of a
+    valid table always are. No record is cut, however long it is.
     """
     scan = scan_pieces(spark, path, ",").where(F.col("file_size") > above_bytes)
     pieces = stage(_pieces(scan, fragment_bytes), "json-commas")
