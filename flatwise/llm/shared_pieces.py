@@ -1,21 +1,29 @@
 """Finding every pair of wordings that may be few edits of words apart.
 
-A wording that allows k edits is given k + 1 disjoint pieces. An edit spoils at most one, so every
-close wording that is no longer holds one of them intact, at most k words away (Li, Deng, Wang and
-Feng, 2011). The pieces of a wording that allows a single edit would be too short to tell anything,
-so it is known instead by all that is left of it when one word is taken out.
+A wording that allows k edits is cut into more than k disjoint pieces. An edit spoils at most one,
+so of any k + m of them, every close wording that is no longer holds m intact, at most k words away
+(Li, Deng, Wang and Feng, 2011). The rarest are taken, so a stock phrase pairs no long lines.
+The pieces of a wording that allows a single edit would be too short to tell anything, so it is
+known instead by all that is left of it when one word is taken out.
 
-A wording is a unique long `form` with its `codes`. It has a seat at each phrase that it shares.
+A wording is a unique long `form` with its `codes`. Those that meet in a rare phrase are paired at
+once. At a phrase that many share, each has a seat.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatwise.llm.components import follow
 from flatwise.llm.sieve import Sieve
 from flatwise.llm.word_edits import CODE_BYTES, allowed_edits, symbols
+from flatwise.runtime.parallel import shuffle_width
 from flatwise.runtime.storage import release, stage
 
+# A phrase is rare if it occurs at most this often.
+RARE_COUNT = 4
 # A phrase with more seats than this is compared in strips, by several tasks.
 STRIP_SEATS = 512
 
@@ -24,33 +32,74 @@ CARRIED_WORDS = 24
 # Every wording takes along a bitmap of this many 64-bit parts.
 _BITMAP_PARTS = 4
 
+# More words than this are searched in a few turns, each of which frees its disk for the next.
+SINGLE_TURN_WORDS = 1 << 24
+_TURNS = 3
+_WORDS_PER_TASK = 1 << 21
+# A phrase is hashed to this many more bits than it takes to number all words.
+_SPARE_HASH_BITS = 9
+
+
+class Meetings(NamedTuple):
+    """The `pairs` that share enough rare phrases, and the `seats` at all other shared phrases."""
+
+    pairs: DataFrame
+    seats: DataFrame
+
+    def forms(self) -> DataFrame:
+        """Every `form` that may have a close one, perhaps several times."""
+        paired = self.pairs.select(F.explode(F.array("left", "right")))
+        return self.seats.select("form").union(paired)
+
 
 def _n_words() -> Column:
     return (F.length("codes") / CODE_BYTES).cast("int")
 
 
-def _windows(wordings: DataFrame, min_similarity: float) -> DataFrame:
-    """Each hashed `phrase` that may be a close wording's piece, and whether it `is_piece` here."""
+def _band(n_words: Column) -> Column:
+    """A class of lengths. Wordings meet only in the band of the shorter one."""
+    return F.floor(F.log2(n_words)).cast("int")
+
+
+def _piece_width(n_words: Column, min_similarity: float) -> Column:
+    edits = allowed_edits(n_words, min_similarity)
+    return F.when(edits > 1, F.floor(n_words / (edits + 1)).cast("int"))
+
+
+def _phrase() -> Column:
+    words = F.col("codes").substr(F.col("at") * CODE_BYTES + 1, F.col("width") * CODE_BYTES)
+    return F.xxhash64(words, "band").alias("phrase")
+
+
+def _pieces(wordings: DataFrame, min_similarity: float) -> DataFrame:
+    """Each piece as a hashed `phrase` in every band of its partners, and how many are `spare`."""
+    n, width = F.col("n_words"), F.col("width")
+    edits = allowed_edits(n, min_similarity)
+    return (
+        wordings.withColumn("n_words", _n_words())
+        .where(edits > 1)
+        .withColumn("width", _piece_width(n, min_similarity))
+        .withColumn("spare", (F.floor(n / width) - edits - 1).cast("int"))
+        .withColumn("band", F.explode(F.sequence(_band(n - edits), _band(n))))
+        .withColumn("at", F.explode(F.sequence(F.lit(0), n - width, width)))
+        .select(_phrase(), "form", "n_words", "band", "at", "spare")
+    )
 
-    def piece_width(n: Column) -> Column:
-        edits = allowed_edits(n, min_similarity)
-        return F.when(edits > 1, F.floor(n / (edits + 1)).cast("int"))
 
-    n, width, at = F.col("n_words"), F.col("width"), F.col("at")
+def _windows(wordings: DataFrame, min_similarity: float) -> DataFrame:
+    """Each hashed `phrase` that may be a close wording's piece, and whether it `is_piece` here."""
+    n, width = F.col("n_words"), F.col("width")
     partners = F.sequence(n, F.floor((n + 1e-6) / min_similarity).cast("int"))
-    phrase = F.col("codes").substr(at * CODE_BYTES + 1, width * CODE_BYTES)
-    last_piece = F.when(width == piece_width(n), allowed_edits(n, min_similarity) * width)
+    widths = F.array_distinct(F.transform(partners, lambda m: _piece_width(m, min_similarity)))
     return (
         wordings.withColumn("n_words", _n_words())
-        .withColumn("width", F.explode_outer(F.array_distinct(F.transform(partners, piece_width))))
+        .withColumn("band", _band(n))
+        .withColumn("width", F.explode_outer(widths))
         .where(width <= n)
-        .withColumn("last_piece", last_piece.otherwise(-1))
+        .withColumn("is_own_width", width.eqNullSafe(_piece_width(n, min_similarity)))
         .withColumn("at", F.explode(F.sequence(F.lit(0), n - width)))
-        .select(
-            F.xxhash64(phrase).alias("phrase"),
-            *("form", "n_words", "at"),
-            F.expr("at <= last_piece AND at % width = 0 AS is_piece"),
-        )
+        .withColumn("is_piece", F.expr("is_own_width AND at % width = 0"))
+        .select(_phrase(), "form", "n_words", "band", "at", "is_piece")
     )
 
 
@@ -69,22 +118,86 @@ def _remainders(wordings: DataFrame, min_similarity: float) -> DataFrame:
         .select(F.inline(F.array(seat(F.xxhash64(rest, cut), True), seat(F.xxhash64(rest), False))))
     )
     whole = wordings.where(allowed_edits(n + 1, min_similarity) == 1)
-    return shortened.union(whole.select(F.inline(F.array(seat(F.xxhash64("codes"), True)))))
+    whole = whole.select(F.inline(F.array(seat(F.xxhash64("codes"), True))))
+    return shortened.union(whole).withColumn("band", F.lit(0))
 
 
-def find_seats(wordings: DataFrame, min_similarity: float) -> DataFrame:
-    """The phrases that occur twice and are a piece somewhere, once for each wording with them."""
-    phrases = _windows(wordings, min_similarity).unionByName(_remainders(wordings, min_similarity))
-    possible = Sieve(phrases.where("is_piece").select("phrase")).passing(phrases)
+def _shared_phrases(pieces: DataFrame, windows: DataFrame, n_tasks: int) -> DataFrame:
+    """The `count` of each phrase that is a piece somewhere and occurs more than once."""
     # Nearly all phrases are unique, so counting before the shuffle would only fill memory.
-    dealt = possible.select("phrase", "is_piece").repartition("phrase")
-    counted = dealt.groupBy("phrase").agg(F.expr("count(*) > 1 AND max(is_piece) AS shared"))
-    shared = stage(counted.where("shared").select("phrase"), "pieces")
-    held = Sieve(shared).passing(phrases).join(shared, "phrase", "left_semi")
+    owned = pieces.select("phrase").repartition(n_tasks, "phrase")
+    others = windows.where("NOT is_piece").select("phrase").repartition(n_tasks, "phrase")
+    as_piece = owned.groupBy("phrase").agg(F.count("*").alias("owners")).where("owners > 1")
+    hits = others.join(owned.hint("shuffle_hash"), "phrase", "left_semi")
+    counts = as_piece.join(hits.groupBy("phrase").agg(F.count("*").alias("hits")), "phrase", "full")
+    return counts.selectExpr("phrase", "coalesce(owners, 1) + coalesce(hits, 0) AS count")
+
+
+def _rarest(pieces: DataFrame, shared: DataFrame) -> DataFrame:
+    """The shared pieces but for each wording's commonest, of which a partner holds `needed`."""
+    commonest_first = Window.partitionBy("form", "band").orderBy(F.desc("count"), "at")
+    return (
+        Sieve(shared.select("phrase"))
+        .passing(pieces)
+        .join(shared, "phrase")
+        .withColumn("needed", F.expr("1 + (spare + 2) div 4"))
+        .withColumn("rank", F.row_number().over(commonest_first))
+        .where("rank > spare + 1 - needed")
+        .selectExpr("phrase", "form", "n_words", "at", "needed", f"count <= {RARE_COUNT} is_rare")
+    )
+
+
+def _meet(pieces: DataFrame, windows: DataFrame, n_tasks: int, min_similarity: float) -> Meetings:
+    shared = stage(_shared_phrases(pieces, windows, n_tasks), "phrases")
+    chosen = stage(_rarest(pieces, shared), "pieces")
+    place = ["phrase", "form", "n_words", "at"]
+    held = stage(Sieve(chosen.select("phrase")).passing(windows).select(*place), "windows")
+
+    seat = F.expr("struct(form, n_words, at AS first_at, at AS last_at)")
+    pairs = (
+        chosen.where("is_rare")
+        .select("phrase", "needed", seat.alias("one"))
+        .join(held.select("phrase", seat.alias("other")), "phrase")
+        .where("one.form != other.form")
+        .where(_fit_together(F.col("one"), F.col("other"), min_similarity))
+        .groupBy(F.col("one.form").alias("left"), F.col("other.form").alias("right"), "needed")
+        .count()
+        .where("count >= needed")
+        .select("left", "right")
+    )
+
+    owners = chosen.where("NOT is_rare").select(*place, F.lit(True).alias("is_piece"))
+    common = owners.select("phrase").distinct()
+    holders = Sieve(common).passing(held).join(common, "phrase", "left_semi")
+    seated = owners.union(holders.select(*place, F.lit(False))).groupBy("phrase", "form", "n_words")
     summary = ("max(is_piece) AS is_piece", "min(at) AS first_at", "max(at) AS last_at")
-    seats = stage(held.groupBy("phrase", "form", "n_words").agg(*map(F.expr, summary)), "seats")
-    release(shared)
-    return seats
+    found = Meetings(stage(pairs, "rare-pairs"), stage(seated.agg(*map(F.expr, summary)), "seats"))
+    release(shared, chosen, held)
+    return found
+
+
+def find_meetings(wordings: DataFrame, min_similarity: float) -> Meetings:
+    """Where wordings meet. Two close ones are a pair, or have seats at a piece of one of them."""
+    n_words = wordings.select(F.sum(_n_words())).first()[0] or 0
+    n_turns = 1 if n_words <= SINGLE_TURN_WORDS else _TURNS
+    n_tasks = max(n_words // (n_turns * _WORDS_PER_TASK), shuffle_width(wordings.sparkSession))
+    # A shorter hash makes a smaller shuffle, and phrases that collide only add candidates.
+    n_bits = max(n_words, SINGLE_TURN_WORDS).bit_length() + _SPARE_HASH_BITS
+
+    remainders = _remainders(wordings, min_similarity)
+    whole = remainders.where("is_piece").drop("is_piece").withColumn("spare", F.lit(0))
+    pieces = _pieces(wordings, min_similarity).unionByName(whole)
+    windows = _windows(wordings, min_similarity).unionByName(remainders)
+
+    def in_turn(phrases: DataFrame, turn: int) -> DataFrame:
+        own = phrases.where(F.col("band") % n_turns == turn)
+        return own.withColumn("phrase", F.shiftrightunsigned("phrase", 64 - n_bits))
+
+    turns = [
+        _meet(in_turn(pieces, turn), in_turn(windows, turn), n_tasks, min_similarity)
+        for turn in range(n_turns)
+    ]
+    return Meetings(*(reduce(DataFrame.union, tables) for tables in zip(*turns)))
 
 
 def _fit_together(one: Column, other: Column, min_similarity: float) -> Column:

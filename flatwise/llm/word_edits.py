@@ -73,6 +73,17 @@ def may_be_close(left: Column, right: Column, min_similarity: float) -> Column:
     return _within(longer, texts, min_similarity)
 
 
+def have_own_codes(left: Column, right: Column) -> Column:
+    """Whether no two words of two arrays of 64-bit hashes share a code, so that codes are exact."""
+    first, end = SYMBOL_RANGE
+
+    def all_differ(hashes: Column) -> Column:
+        codes = F.transform(hashes, lambda word: F.pmod(word, end - first))
+        return F.size(F.array_distinct(codes)) == F.size(hashes)
+
+    return let(F.array_union(left, right), all_differ)
+
+
 def are_close(left: Column, right: Column, min_similarity: float) -> Column:
     """Whether two arrays of words, or of their 64-bit hashes, are few enough edits apart."""
 

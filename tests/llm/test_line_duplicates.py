@@ -134,6 +134,34 @@ def test_unlike_lines_of_one_template_all_stay_and_their_pairs_are_not_stored(sp
     assert len(sizes) == 2 and sum(sizes) < 3 * len(rows)
 
 
+def test_a_stock_phrase_pairs_no_long_lines(spark, monkeypatch):
+    stage, sizes = line_duplicates.stage, []
+
+    def measuring(rows, label):
+        stored = stage(rows, label)
+        sizes.extend([stored.count()] if label == "pairs" else [])
+        return stored
+
+    monkeypatch.setattr(line_duplicates, "stage", measuring)
+    rows = [(n, f"on the other hand {prose(600, n)}") for n in range(60)]
+    assert repeated_lines(table(spark, rows)).collect() == []
+    assert sum(sizes) == 0
+
+
+def test_lines_are_linked_when_every_allowed_edit_spoils_another_piece(spark, monkeypatch):
+    monkeypatch.setattr(shared_pieces, "SINGLE_TURN_WORDS", 100)
+    rows, expected = [], []
+    for n in range(5, 140):
+        for removed, added in ((1, 0), (1, 1), (0, 1)):
+            line = [f"w{len(rows)}x{at}" for at in range(n)]
+            edited = list(line)
+            for piece in reversed(range(n // 5)):
+                edited[4 * piece + 1 : 4 * piece + 1 + removed] = ["new"] * added
+            expected.append((len(rows) + 1, 0, len(rows), 0))
+            rows += [(len(rows), " ".join(line)), (len(rows) + 1, " ".join(edited))]
+    assert_rows(repeated_lines(table(spark, rows)), expected)
+
+
 def test_simhashes_equal_a_plain_vote(spark):
     lines = [words(n, n) for n in (1, 2, 7, 8, 300)]
     rows = spark.createDataFrame(list(enumerate(lines)), "n int, words array<string>")
