@@ -63,6 +63,22 @@ def test_the_digests_of_secrets_equal_those_of_plain_patterns(spark, medium_tabl
         assert set(listed) <= set(row.spans.split(","))
 
 
+def test_each_row_gets_the_secrets_of_its_own_text_whatever_its_id(spark, tmp_path):
+    # Made up for the test: credentials under a shared id, in a repeated row and without an id.
+    assigned, in_path = "token=made.up.value", f"a-b/{'0123456789abcdef' * 3}"
+    rows = [(1, assigned), (1, in_path), (1, None), (2, assigned), (2, assigned), (None, in_path)]
+    table(spark, rows).select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    expected = Counter()
+    for doc_id, text in rows:
+        spans = known_spans(text)
+        kinds = Counter(kind for kind, *_ in spans)
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+        digest = hashlib.sha256(listed.encode()).hexdigest()
+        expected[doc_id, kinds["assign"], kinds["access"], kinds["hex"], digest] += 1
+    found = queries.secret_spans(spark, str(tmp_path)).collect()
+    assert Counter(row[:5] for row in found) == expected
+
+
 def test_the_archive_gives_back_every_page(spark, small_tables):
     originals, expected = {}, []
     for page in sorted(read(spark, small_tables, "pages").select("page_id", "html").collect()):
