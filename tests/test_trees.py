@@ -1,5 +1,6 @@
 """Forests and boosters, against values worked out by hand and an exhaustive search for splits."""
 
+import tracemalloc
 from pathlib import Path
 from urllib.parse import urlsplit
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from flatwise.models import boosting, forests, tree_growth, tree_rows
+from flatwise.models import boosting, forests, tree_growth, tree_rows, tree_samples
 from flatwise.models.boosting import Booster, grow_boosters
 from flatwise.models.forests import Forest, grow_forest
 from flatwise.models.tree_rows import NO_FOLD, TASK_ROWS, binned
@@ -218,3 +219,18 @@ def test_a_deep_forest_on_many_partitions_sends_only_its_nodes_to_the_driver(spa
     finally:
         settings.remove("spark.driver.maxResultSize")
     assert trees.depth.max() == 20 and len(trees.depth) > 2000
+
+
+def test_a_pass_needs_little_more_memory_than_its_block_and_sums_exactly(monkeypatch):
+    n, n_bins = 100_000, np.array([32, 32, 13, 9, 5, 1, *[2] * 24])
+    draw = np.random.default_rng(4)
+    bins = draw.integers(n_bins, size=(n, len(n_bins))).astype(np.uint8)
+    pairs = np.arange(n), *draw.integers(3, size=(2, n)), np.rint(draw.normal(0, 99, n))
+    tracemalloc.start()
+    sample = Sample(bins, n_bins, *pairs)
+    by_byte = sample.count(np.array([0, 2]), 3)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 2 * bins.nbytes
+    monkeypatch.setattr(tree_samples, "LEAST_PAIRS_BY_BYTE", 2 * n)
+    assert np.array_equal(by_byte, sample.count(np.array([0, 2]), 3))
