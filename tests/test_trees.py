@@ -234,3 +234,20 @@ def test_a_pass_needs_little_more_memory_than_its_block_and_sums_exactly(monkeyp
     assert peak < 2 * bins.nbytes
     monkeypatch.setattr(tree_samples, "LEAST_PAIRS_BY_BYTE", 2 * n)
     assert np.array_equal(by_byte, sample.count(np.array([0, 2]), 3))
+
+
+def test_a_booster_over_many_blocks_stores_its_rows_once_a_round(spark, monkeypatch):
+    booster, folds = Booster(2, 4, 0.5, row_share=0.7), (0, 1)
+    with binned(training_rows(spark, X, Y)) as rows:
+        expected = [nodes_of(spark, model) for model in grow_boosters(rows, booster, 5, folds)]
+    read, stores = working_set.WorkingSet.read, []
+
+    def storing(samples, job):
+        stores.append(job)
+        return read(samples, job)
+
+    monkeypatch.setattr(working_set.WorkingSet, "read", storing)
+    monkeypatch.setattr(boosting, "SWEEP_START_ROWS", 0)
+    with binned(training_rows(spark, X, Y), task_rows=150) as rows:
+        found = [nodes_of(spark, model) for model in grow_boosters(rows, booster, 5, folds)]
+    assert len(stores) == booster.rounds and found == expected
