@@ -251,3 +251,17 @@ def test_a_booster_over_many_blocks_stores_its_rows_once_a_round(spark, monkeypa
     with binned(training_rows(spark, X, Y), task_rows=150) as rows:
         found = [nodes_of(spark, model) for model in grow_boosters(rows, booster, 5, folds)]
     assert len(stores) == booster.rounds and found == expected
+
+
+def test_a_booster_needs_no_job_per_level_while_its_rows_fit_one_block(spark, monkeypatch):
+    monkeypatch.setattr(tree_rows, "TASK_ROWS", 100)
+    booster, train = Booster(2, 3, row_share=0.7), training_rows(spark, X, Y, partitions=3)
+    with monkeypatch.context() as patched, binned(train) as rows:
+        patched.delattr(boosting, "splits_across_tasks")
+        assert rows.blocks.getNumPartitions() > 1
+        (gathered,) = grow_boosters(rows, booster, seed=5)
+    monkeypatch.setattr(tree_rows, "BLOCK_CELLS", X.size - 1)
+    with binned(train) as rows:
+        assert not rows.fit_one_task
+        (divided,) = grow_boosters(rows, booster, seed=5)
+    assert nodes_of(spark, gathered) == nodes_of(spark, divided)
