@@ -7,10 +7,12 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from flatwise.runtime import filesystem
 from flatwise.runtime.session import session_settings
 from flatwise.schema import RAW_COLUMNS
 from flatwise.sources.csv_records import split_csv, unquoted
 from flatwise.sources.deliveries import load_folder
+from flatwise.sources.sinks import write_single_csv
 from flatwise.sources.tables import infer_types, read_csv
 from flatwise.vocabulary import MISSING_TOKENS
 from tests.support import assert_rows, duck, plan_of, rows_of
@@ -100,3 +102,14 @@ def test_a_damaged_file_fails_the_whole_table(spark, tmp_path, other, fault):
     (tmp_path / "other.csv").write_text(other)
     with pytest.raises(ValueError, match=fault):
         read_csv(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("n_rows, is_mounted", [(500, True), (500, False), (0, True)])
+def test_many_tasks_write_one_file_in_order(spark, tmp_path, monkeypatch, n_rows, is_mounted):
+    if not is_mounted:
+        monkeypatch.setattr(filesystem, "_mounted", lambda *_: None)
+    rows = spark.range(n_rows, numPartitions=12).withColumn("text", F.lit('ỷ "a",\nb'))
+    path = tmp_path / "one file.csv"
+    write_single_csv(rows, str(path))
+    records = "".join(f'{n},"ỷ ""a"",\nb"\n' for n in range(n_rows))
+    assert path.read_bytes() == f"id,text\n{records}".encode()
