@@ -50,10 +50,10 @@ def _lines_and_files(scan: DataFrame, by_line: bool) -> DataFrame:
 
 
 def _texts(spark: SparkSession, path: str, by_line: bool, whole_file_bytes: int) -> DataFrame:
-    """`_lines_and_files`, with large documents in fragments that have a `first_place`."""
+    """`_lines_and_files`, with large documents in fragments. Only those have a `first_place`."""
 
     def uncut(scan: DataFrame) -> DataFrame:
-        return _lines_and_files(scan, by_line).withColumn("first_place", F.lit(0))
+        return _lines_and_files(scan, by_line).withColumn("first_place", F.lit(None).cast("int"))
 
     size, lines = F.col("file_size"), scan_pieces(spark, path, "\n")
     if by_line:
@@ -102,9 +102,10 @@ def _cell(name: Column, value: Column) -> Column:
 
 
 def _pieces(texts: DataFrame) -> DataFrame:
-    """The `cells` of each record, or for a file that is laid out by column, of each column.
+    """The `cells` of each record, or of each column whose records have yet to be put together.
 
-    A column has its `place` in the file, and the row `indexes` of its cells.
+    A column has its `place` in the file, and the row `indexes` of its cells. A whole file whose
+    columns all list the same distinct indexes gives records at once, and needs no shuffle.
     """
     record_mark = f'{{"{uuid.uuid4().hex}":{{}}}}'
     marks = {"record": record_mark, "records": f"[{record_mark}]", "columns": record_mark}
@@ -128,7 +129,7 @@ def _pieces(texts: DataFrame) -> DataFrame:
 
     def of_column(entry: Column, place: Column) -> Column:
         cells = F.transform(F.map_values(entry.value), lambda value: _cell(entry.key, value))
-        return piece(cells, F.col("first_place") + place, F.map_keys(entry.value))
+        return piece(cells, F.zeroifnull("first_place") + place, F.map_keys(entry.value))
 
     def has_row_indexes(cells: Column) -> Column:
         return F.forall(F.map_keys(cells), lambda index: index.rlike(r"\A[0-9]+\z"))
@@ -136,9 +137,23 @@ def _pieces(texts: DataFrame) -> DataFrame:
     def is_nested(value: Column) -> Column:
         return F.schema_of_variant(value).contains("<")
 
+    names, columns = F.map_keys("columns"), F.map_values("columns")
+    indexes = F.map_keys(F.get(columns, 0))
+
+    def of_row(_: Column, at: Column) -> Column:
+        return piece(F.transform(names, lambda name, n: _cell(name, F.map_values(columns[n])[at])))
+
+    numbers = F.array_distinct(F.transform(indexes, lambda index: F.ltrim(index, F.lit("0"))))
+    is_aligned = (
+        F.isnull("first_place")
+        & has_row_indexes(F.get(columns, 0))
+        & F.forall(columns, lambda cells: F.map_keys(cells) == indexes)
+        & (F.size(numbers) == F.size(indexes))
+    )
     is_table = ~F.col("is_line") & F.forall("records", lambda record: record.isNotNull())
     pieces = (
         F.when(is_table, F.transform("records", of_record))
+        .when(is_aligned, F.transform(indexes, of_row))
         .when(
             F.forall(F.map_values("columns"), has_row_indexes),
             F.transform(F.map_entries("columns"), of_column),

@@ -10,6 +10,7 @@ from urllib.parse import urlsplit
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from flatwise.sources import json_tables
 from flatwise.sources.json_fragments import split_json
 from flatwise.sources.json_tables import read_json
 from tests.support import assert_rows, duck
@@ -109,3 +110,20 @@ def test_a_large_file_that_is_cut_off_fails_the_whole_table(spark, tmp_path):
     (tmp_path / "table.json").write_text(json.dumps({"a": dict(enumerate(range(500)))})[:-1])
     with pytest.raises(SparkRuntimeException, match="table.json is broken"):
         read_json(spark, str(tmp_path), whole_file_bytes=1000)
+
+
+@pytest.mark.parametrize("indexes, n_shuffled", [((0, 7), 0), ((7, 0), 2)])
+def test_columns_are_shuffled_only_if_their_indexes_differ(
+    spark, tmp_path, monkeypatch, indexes, n_shuffled
+):
+    records, shuffled = json_tables._records, []
+
+    def counting(pieces):
+        shuffled.append(pieces.where("place IS NOT NULL").count())
+        return records(pieces)
+
+    monkeypatch.setattr(json_tables, "_records", counting)
+    columns = {"a": {0: 1.5, 7: None}, "b": {index: f"row {index}" for index in indexes}}
+    (tmp_path / "columns.json").write_text(json.dumps(columns))
+    assert_rows(read_json(spark, str(tmp_path)), [(1.5, "row 0"), (None, "row 7")])
+    assert shuffled == [n_shuffled]
