@@ -9,8 +9,10 @@ from flatwise.plans import exploration
 from flatwise.plans.exploration import GROUPINGS, OVERLAPPING_FEATURES, TARGET, TREND_FEATURES
 from flatwise.queries.tables import read
 from flatwise.runtime.parallel import run_concurrently
+from flatwise.runtime.storage import LOCAL_ROWS
 from flatwise.schema import CATEGORIES, ROOM_COLUMNS
 from flatwise.stats import correlation, frequencies, hypothesis, profile, shape
+from flatwise.stats.series import Part, Series, SeriesSummary
 from tests.support import assert_rows, rows_of
 
 
@@ -80,3 +82,23 @@ def test_the_report_of_no_listings_has_every_table(spark, small_tables):
     nothing = read(spark, small_tables, "typed_listings").limit(0)
     report = computed(spark, exploration.report_tables(nothing))
     assert len(report) == 17 and set(report["floors"]["n_rows"].to_pylist()) == {0}
+
+
+def test_many_points_take_no_more_passes_than_a_few(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def passes(n_levels):
+        rows, before = spark.range(2 * LOCAL_ROWS).mapInArrow(counting, "id long"), rows_read.value
+        series = Series("digit", F.col("id") % 10, category=F.col("id") % n_levels)
+        summary = SeriesSummary(
+            rows, binned=Part([series], bins=10), ranked=Part([Series("one", F.lit(1))], True)
+        )
+        assert summary.points("binned").agg(F.sum("weight")).first()[0] == 2 * LOCAL_ROWS
+        return (rows_read.value - before) / (2 * LOCAL_ROWS)
+
+    assert passes(n_levels=1999) == passes(n_levels=3)
