@@ -6,6 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
@@ -230,6 +231,16 @@ def test_shuffling_matches_its_expected_effect_on_a_linear_model(data):
         importance.permutation_importance(replace(data, n_test=0), [line])
 
 
+def test_shuffling_inside_tasks_equals_shuffling_through_any_stages(data, fitted, monkeypatch):
+    models = [fitted[SVR], fitted[ENSEMBLE]]
+    constant = SQLTransformer(statement="SELECT *, 1d AS constant FROM __THIS__")
+    foreign = Regressor("constant", [constant])
+    by_rows = importance.permutation_importance(data, [*models, foreign], repeats=3)
+    monkeypatch.delattr(importance, "_rises_on_rows")
+    in_tasks = importance.permutation_importance(data, models, repeats=3)
+    assert_rows(in_tasks, rows_of(by_rows.where("model_name != 'constant'")))
+
+
 def test_diagnostics_agree_with_their_written_tables(spark, tmp_path, data, fitted):
     summary = write_diagnostics(data, fitted, str(tmp_path)).toPandas().set_index("model_name")
     assert set(summary.index) == MODEL_NAMES and set(summary.top_feature) == {"strong.one"}
