@@ -265,3 +265,13 @@ def test_a_booster_needs_no_job_per_level_while_its_rows_fit_one_block(spark, mo
         assert not rows.fit_one_task
         (divided,) = grow_boosters(rows, booster, seed=5)
     assert nodes_of(spark, gathered) == nodes_of(spark, divided)
+
+
+def test_a_forest_needs_no_job_per_level_while_its_rows_fit_one_block(spark, forest, monkeypatch):
+    monkeypatch.setattr(tree_rows, "TASK_ROWS", 100)
+    monkeypatch.setattr(forests, "GROUP_ROWS", 100)
+    monkeypatch.delattr(forests, "splits_across_tasks")
+    with binned(training_rows(spark, X, Y, partitions=3)) as rows:
+        assert rows.blocks.getNumPartitions() > 1
+        other = grow_forest(rows, Forest(12, None, min_split=25, min_leaf=3), seed=1)
+    assert nodes_of(spark, other) == nodes_of(spark, forest)
