@@ -1,10 +1,14 @@
 """What a task does to its rows, against plain loops."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 
 from flatwise.models import tree_samples
+from flatwise.models.tree_growth import Buds, TreeRules, grow, splits_in_task, tree_keys
 from flatwise.models.tree_samples import Sample, cuts_of
+from flatwise.models.trees import Routes
 
 
 def related_bins(n):
@@ -29,3 +33,26 @@ def test_related_features_share_bytes_and_sum_exactly(monkeypatch, n_nodes):
     weights = (node == np.arange(n_nodes)[:, None]) * times
     expected = [weights @ goes_left, weights * target @ goes_left]
     assert np.array_equal(sample.count(np.arange(n_nodes), n_nodes + 1), expected)
+
+
+@pytest.mark.parametrize("depth", [1, 6, 8, 14])
+def test_many_rows_pass_shallow_trees_together_and_reach_their_own_leaves(monkeypatch, depth):
+    (bins, n_bins), numbers = related_bins(777), np.arange(4)
+    # The last tree gets no rows, and so stays a single leaf.
+    node, target = np.random.default_rng(8).integers([[3], [999]], size=(2, len(bins)))
+    sample = Sample(bins, n_bins, np.arange(len(bins)), node, np.ones(len(bins)), 1.0 * target)
+    rules = TreeRules(n_bins, depth, n_tried=5, draws_per_split=True)
+    roots = Buds(numbers, 0 * numbers, tree_keys(0, numbers))
+    trees, _ = grow(rules, roots, partial(splits_in_task, rules, sample))
+    assert trees.depth.max() == depth
+
+    def leaf(node, x):
+        while np.isfinite(trees.threshold[node]):
+            node = trees.left[node] + (x[trees.feature[node]] > trees.threshold[node])
+        return node
+
+    if depth <= 8:
+        monkeypatch.delattr(Routes, "follow")
+    rows = np.vstack([bins, np.full((2, len(n_bins)), [[np.nan], [np.inf]])])
+    expected = [[leaf(root, x) for x in rows] for root in trees.roots]
+    assert np.array_equal([*trees.routes.leaves_by_tree(rows, trees.roots)], expected)
