@@ -275,3 +275,23 @@ def test_a_forest_needs_no_job_per_level_while_its_rows_fit_one_block(spark, for
         assert rows.blocks.getNumPartitions() > 1
         other = grow_forest(rows, Forest(12, None, min_split=25, min_leaf=3), seed=1)
     assert nodes_of(spark, other) == nodes_of(spark, forest)
+
+
+def test_a_boosting_level_reads_neither_keys_nor_folds_and_blocks_are_set_up_once(
+    spark, monkeypatch
+):
+    made, by_task, unread = spark.sparkContext.accumulator(0), boosting._by_task, []
+
+    def counting(rows):
+        return by_task(rows).map(lambda block: made.add(1) or block)
+
+    def noting_pass(rules, samples, step):
+        found = tree_growth.splits_across_tasks(rules, samples, step)
+        unread.extend(samples.objects.map(lambda own: own.key is own.fold is None).collect())
+        return found
+
+    monkeypatch.setattr(boosting, "_by_task", counting)
+    monkeypatch.setattr(boosting, "splits_across_tasks", noting_pass)
+    with binned(training_rows(spark, X, Y), task_rows=150) as rows:
+        grow_boosters(rows, Booster(1, 2, row_share=0.7), seed=5)
+    assert unread == [True] * 4 and made.value == 2
