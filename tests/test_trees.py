@@ -295,3 +295,12 @@ def test_a_boosting_level_reads_neither_keys_nor_folds_and_blocks_are_set_up_onc
     with binned(training_rows(spark, X, Y), task_rows=150) as rows:
         grow_boosters(rows, Booster(1, 2, row_share=0.7), seed=5)
     assert unread == [True] * 4 and made.value == 2
+
+
+def test_a_shallow_forest_over_many_blocks_shuffles_no_rows(spark, monkeypatch):
+    shallow, train = Forest(5, 4, min_split=15, min_leaf=4), training_rows(spark, X, Y, 3)
+    with binned(train) as rows:
+        expected = nodes_of(spark, grow_forest(rows, shallow, seed=1, held_out=2))
+    monkeypatch.delattr(forests, "_finish")
+    with binned(train, task_rows=100) as rows:
+        assert nodes_of(spark, grow_forest(rows, shallow, seed=1, held_out=2)) == expected
