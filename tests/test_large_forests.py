@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from flatwise.models import forests, stored_forests
-from flatwise.models.forests import Forest, grow_forest
+from flatwise.models.forests import Forest, grow_forest, grow_forests
 from flatwise.models.search import random_search
 from flatwise.models.store import load_model, save_model
 from flatwise.models.tree_rows import binned
@@ -86,3 +86,20 @@ def test_a_search_keeps_only_the_files_of_its_winner(spark, train, monkeypatch):
     found = random_search(train.withColumn("fold_draw", F.col("id") / len(Y)), settings)
     assert len(set(shared.glob("forest-*")) - earlier) == 1
     assert len(predictions(found[FOREST].best.stages[0], train)) == len(Y)
+
+
+@pytest.mark.parametrize("task_rows, fetched_nodes", [(None, 1 << 20), (100, 0)])
+def test_forests_that_share_their_nodes_equal_those_fitted_alone(
+    spark, train, monkeypatch, tmp_path, task_rows, fetched_nodes
+):
+    related = [Forest(2, None, min_split=30), Forest(4, 1), Forest(3, 5, min_split=4)]
+    with binned(train) as rows:
+        alone = [grow_forest(rows, forest, seed=1, held_out=0) for forest in related]
+    monkeypatch.setattr(forests, "FETCHED_NODES", fetched_nodes)
+    with binned(train, task_rows) as rows:
+        together = grow_forests(rows, related, seed=1, held_out=0)
+    save_model(spark, together[0], str(tmp_path), "cut")
+    for found, expected in zip([*together, load_model(spark, str(tmp_path), "cut")], 2 * alone):
+        assert nodes_of(spark, found) == nodes_of(spark, expected)
+        assert np.array_equal(found.scorer()(X, {}), expected.scorer()(X, {}))
+        assert found.importances(4) == pytest.approx(expected.importances(4))
