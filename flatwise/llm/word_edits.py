@@ -7,7 +7,7 @@ let through is spelled again, with characters chosen for just the words of that
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatwise.functions.columns import let
@@ -22,6 +22,8 @@ _FIRST_SHARED = 0x10000
 # An edit distance takes quadratic time. Summing it over stretches of this length gives an upper
 # bound in linear time, which settles most long lines.
 _STRETCH_WORDS = 512
+# Wordings longer than this get a bitmap, whose lower bound rules most of their pairs out.
+SCREENED_WORDS = 200
 
 
 def word_codes(words: Column) -> Column:
@@ -62,6 +64,55 @@ def symbols(codes: Column) -> Column:
     return F.decode(codes, "UTF-16BE")
 
 
+def _neighbours(codes: Column) -> Column:
+    """A hash of every two adjacent words."""
+    starts = F.sequence(F.lit(1), F.length(codes) - 2 * CODE_BYTES + 1, F.lit(CODE_BYTES))
+    return F.transform(starts, lambda at: F.hash(codes.substr(at, F.lit(2 * CODE_BYTES))))
+
+
+def neighbour_bitmaps(wordings: DataFrame) -> DataFrame:
+    """For each long `form`, a `bitmap` in which every two adjacent words of its `codes` set a bit.
+
+    Words that recur together set another bit each time. The length is a power of two, with 8 to 16
+    bits a word, so it never fills up.
+    """
+    n_parts = F.expr(f"shiftleft(1, int(ceil(log2(ceil(length(codes) / {8 * CODE_BYTES})))))")
+    long = wordings.where(F.length("codes") > SCREENED_WORDS * CODE_BYTES)
+    long = long.withColumn("n_parts", n_parts)
+    flags = (
+        long.withColumn("pair", F.explode(let(F.col("codes"), _neighbours)))
+        .groupBy("form", "n_parts", "pair")
+        .count()
+        .withColumn("repeat", F.expr("explode(sequence(1, count))"))
+        .withColumn("hash", F.hash("pair", "repeat"))
+        .selectExpr("form", "pmod(hash >> 6, n_parts) AS part", "shiftleft(1L, hash & 63) AS bits")
+    )
+    blanks = long.selectExpr("form", "explode(sequence(0, n_parts - 1))", "0L")
+    parts = flags.union(blanks).groupBy("form", "part").agg(F.bit_or("bits").alias("bits"))
+    in_order = F.sort_array(F.collect_list(F.struct("part", "bits")))
+    return parts.groupBy("form").agg(in_order["bits"].alias("bitmap"))
+
+
+def are_far(left: Column, right: Column, min_similarity: float) -> Column:
+    """Whether two structs of `codes` and `bitmap` cannot be close. A null bitmap tells nothing.
+
+    An edit parts at most two pairs of neighbours. The smaller bitmap is repeated to fit the other.
+    """
+
+    def parted(both: Column) -> Column:
+        own = F.transform(both.a, lambda bits, at: bits.bitwiseAND(lacking(both.b, at)))
+        return F.aggregate(own, F.lit(0), lambda count, bits: count + F.bit_count(bits))
+
+    def lacking(bitmap: Column, at: Column) -> Column:
+        return F.bitwise_not(bitmap[at % F.size(bitmap)])
+
+    a, b = left.bitmap, right.bitmap
+    larger_first = F.when(F.size(a) >= F.size(b), _pair(a, b)).otherwise(_pair(b, a))
+    longer = (F.greatest(F.length(left.codes), F.length(right.codes)) / CODE_BYTES).cast("int")
+    exceeds = let(larger_first, parted) > 2 * allowed_edits(longer, min_similarity)
+    return F.when(a.isNull() | b.isNull(), False).otherwise(exceeds)
+
+
 def may_be_close(left: Column, right: Column, min_similarity: float) -> Column:
     """Whether two wordings are close going by their codes. If not, nor are their words."""
 

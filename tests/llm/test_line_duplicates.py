@@ -162,6 +162,23 @@ def test_lines_are_linked_when_every_allowed_edit_spoils_another_piece(spark, mo
     assert_rows(repeated_lines(table(spark, rows)), expected)
 
 
+def test_long_lines_too_far_apart_are_ruled_out_without_an_edit_distance(spark, monkeypatch):
+    monkeypatch.setattr(word_edits, "_within", lambda *_: F.lit(True))
+    line, rows = [f"w{at}" for at in range(500)], []
+    # Added words make the bitmap twice as long.
+    for removed, edits in ((1, 100), (1, 140), (0, 125), (0, 160)):
+        edited = list(line)
+        for at in reversed(range(1, 3 * edits, 3)):
+            edited[at : at + removed] = [f"new{at}"]
+        rows.append((edits, edited))
+    rows.append((1, line[:10] * 60))
+    wordings = spark.createDataFrame([(0, line), *rows], "form long, words array<string>")
+    wordings = wordings.select("form", word_edits.word_codes(F.col("words")).alias("codes"))
+    pairs = wordings.selectExpr("stack(2, 0L, form, form, 0L) AS (left, right)").distinct()
+    likely = line_duplicates._likely(pairs, wordings, 0.8)
+    assert_rows(likely, [(0, 0), (0, 100), (100, 0), (0, 125), (125, 0)])
+
+
 def test_simhashes_equal_a_plain_vote(spark):
     lines = [words(n, n) for n in (1, 2, 7, 8, 300)]
     rows = spark.createDataFrame(list(enumerate(lines)), "n int, words array<string>")
