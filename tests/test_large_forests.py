@@ -103,3 +103,26 @@ def test_forests_that_share_their_nodes_equal_those_fitted_alone(
         assert nodes_of(spark, found) == nodes_of(spark, expected)
         assert np.array_equal(found.scorer()(X, {}), expected.scorer()(X, {}))
         assert found.importances(4) == pytest.approx(expected.importances(4))
+
+
+def test_a_search_grows_shared_trees_once_and_resumes_with_the_unscored_alone(
+    train, monkeypatch, tmp_path
+):
+    grown, grow_batch = [], forests._grow_batch
+
+    def noting(rows, rules, numbers, seed, held_out, keep):
+        grown.extend((held_out, number) for number in numbers.tolist() if held_out >= 0)
+        return grow_batch(rows, rules, numbers, seed, held_out, keep)
+
+    monkeypatch.setattr(forests, "_grow_batch", noting)
+    settings = TrainingSettings(spaces={FOREST: {"trees": (2, 3), "depth": (2, 3)}}, folds=2)
+    folded = train.withColumn("fold_draw", F.col("id") / len(Y))
+    unbroken = random_search(folded, settings, str(tmp_path))[FOREST]
+    assert sorted(grown) == [(fold, tree) for fold in range(2) for tree in range(3)]
+
+    for path in tmp_path.rglob("*.json"):
+        if '{"trees": 2, "depth": 2}, "fold": 1' in path.read_text():
+            path.unlink()
+    grown.clear()
+    assert random_search(folded, settings, str(tmp_path))[FOREST].scores == unbroken.scores
+    assert grown == [(1, 0), (1, 1)]
