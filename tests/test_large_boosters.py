@@ -1,5 +1,8 @@
 """The plans for long boosters over many rows, against the plain plan on the same rows."""
 
+from pathlib import Path
+from urllib.parse import urlsplit
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +13,10 @@ from flatwise.models.fit_log import FitLog
 from flatwise.models.search import random_search
 from flatwise.models.tree_rows import NO_FOLD, binned
 from flatwise.models.trees import TreeEnsemble
+from flatwise.runtime import partners
+from flatwise.runtime.storage import shared_dir
 from flatwise.settings import BOOSTER, TrainingSettings
+from tests.test_runtime import lose_executor_state
 from tests.test_trees import FOLDS, X, Y, predictions, training_rows
 
 LONG = Booster(12, 8, 0.3, row_share=0.7, column_share=0.7, l1=0.1, l2=1.0)
@@ -64,3 +70,45 @@ def test_a_small_fold_is_scored_in_one_reading_of_the_model(train, monkeypatch):
     for fold, (model, score) in enumerate(zip(models, *found[BOOSTER].scores)):
         errors = (predictions(model, train) - Y)[FOLDS == fold]
         assert (score.n_held_out, score.rmse) == (100, pytest.approx(np.mean(errors**2) ** 0.5))
+
+
+@pytest.mark.parametrize("least_swept_rows", [1, 1000])
+def test_a_long_booster_over_many_blocks_needs_no_job_per_level_and_survives_losses(
+    spark, train, plain, monkeypatch, least_swept_rows
+):
+    n_tasks = []
+
+    def losing(items, work):
+        n_tasks.append(items.getNumPartitions())
+        if len(n_tasks) == 2:
+            lose_executor_state(spark)
+        return partners.run_as_partners(items, work)
+
+    monkeypatch.setattr(swept_residuals, "LEAST_ROWS", least_swept_rows)
+    monkeypatch.setattr(partners, "MOST_PARTNERS", 2)
+    monkeypatch.setattr(boosting, "ROUNDS_PER_TASK", 5)
+    monkeypatch.setattr(boosting, "run_as_partners", losing)
+    monkeypatch.delattr(boosting, "splits_across_tasks")
+    with binned(train, task_rows=100) as rows:
+        assert_equal_models(grow_boosters(rows, LONG, 5, HELD_OUT), plain)
+    assert n_tasks == [2, 2, 2]
+    assert not list(Path(urlsplit(shared_dir(spark)).path).glob("sums-*"))
+
+
+def test_all_partners_start_again_when_one_fails(spark, tmp_path):
+    failed = tmp_path / "failed"
+
+    def work(number, add_up):
+        total = add_up(np.full((2, 2), float(number)))
+        if number == 2 and not failed.exists():
+            failed.touch()
+            raise InterruptedError
+        return add_up(total * number).tolist()
+
+    numbers = spark.sparkContext.parallelize([1, 2], 2)
+    assert partners.run_as_partners(numbers, work) == [[9, 9], [9, 9]] and failed.exists()
+
+
+def test_there_are_no_partners_where_tasks_cannot_reach_the_shared_folder(spark, monkeypatch):
+    monkeypatch.setattr(partners, "shared_dir", lambda _: "unknown://store/shared")
+    assert partners.partner_slots(spark) == 0

@@ -241,6 +241,20 @@ def test_shuffling_inside_tasks_equals_shuffling_through_any_stages(data, fitted
     assert_rows(in_tasks, rows_of(by_rows.where("model_name != 'constant'")))
 
 
+def test_a_row_is_scored_once_for_each_value_that_shuffling_gives_it(spark, monkeypatch):
+    table = spark.range(300).selectExpr("id", "id % 2 AS flag", "double(id % 2) AS y")
+    scored, scorer = spark.sparkContext.accumulator(0), LinearSVRModel.scorer
+
+    def counting(model):
+        score = scorer(model)
+        return lambda x, known: scored.add(len(x)) or score(x, known)
+
+    monkeypatch.setattr(LinearSVRModel, "scorer", counting)
+    exact = Regressor(SVR, [LinearSVRModel(weights=[1.0], intercept=0.0, output=SVR)])
+    found = importance.permutation_importance(prepare_training_data(table, "id", "y"), [exact])
+    assert scored.value == 2 and found.first().importance == pytest.approx(0.5**0.5, rel=0.1)
+
+
 def test_diagnostics_agree_with_their_written_tables(spark, tmp_path, data, fitted):
     summary = write_diagnostics(data, fitted, str(tmp_path)).toPandas().set_index("model_name")
     assert set(summary.index) == MODEL_NAMES and set(summary.top_feature) == {"strong.one"}
