@@ -7,12 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from flatwise.models import boosting, swept_residuals
+from flatwise.models import boosting, swept_residuals, tree_rows
 from flatwise.models.boosting import Booster, grow_boosters
 from flatwise.models.fit_log import FitLog
 from flatwise.models.search import random_search
 from flatwise.models.tree_rows import NO_FOLD, binned
 from flatwise.models.trees import TreeEnsemble
+from flatwise.plans.appraisal import APPRAISAL_PARAMS, predict_out_of_fold
 from flatwise.runtime import partners
 from flatwise.runtime.storage import shared_dir
 from flatwise.settings import BOOSTER, TrainingSettings
@@ -112,3 +113,16 @@ def test_all_partners_start_again_when_one_fails(spark, tmp_path):
 def test_there_are_no_partners_where_tasks_cannot_reach_the_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(partners, "shared_dir", lambda _: "unknown://store/shared")
     assert partners.partner_slots(spark) == 0
+
+
+def test_folds_of_many_blocks_are_valued_without_a_job_per_level(spark, monkeypatch):
+    table = spark.range(400).selectExpr("id", "id % 7 AS a", "id % 5 AS b", "sin(id) + a AS y")
+
+    def estimates():
+        found = predict_out_of_fold(table, "id", "y", BOOSTER, APPRAISAL_PARAMS, folds=2)
+        return sorted(found.collect())
+
+    expected = estimates()
+    monkeypatch.setattr(tree_rows, "BLOCK_CELLS", 200)
+    monkeypatch.delattr(boosting, "splits_across_tasks")
+    assert estimates() == expected
