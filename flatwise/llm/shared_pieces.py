@@ -7,7 +7,8 @@ The pieces of a wording that allows a single edit would be too short to tell any
 known instead by all that is left of it when one word is taken out.
 
 A wording is a unique long `form` with its `codes`. Those that meet in a rare phrase are paired at
-once. At a phrase that many share, each has a seat.
+once. At a phrase that many share, each has a seat. A seat names the phrase right `before` its own,
+so that two wordings with a long passage in common are compared only where it begins.
 """
 
 from functools import reduce
@@ -16,6 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flatwise.functions.columns import constant
 from flatwise.llm.components import follow
 from flatwise.llm.sieve import Sieve
 from flatwise.llm.word_edits import CODE_BYTES, allowed_edits, symbols
@@ -24,13 +26,18 @@ from flatwise.runtime.storage import release, stage
 
 # A phrase is rare if it occurs at most this often.
 RARE_COUNT = 4
-# A phrase with more seats than this is compared in strips, by several tasks.
+# A phrase with more seats than this is compared in strips, by several tasks. If as many of them
+# look for partners, it is first split by their rarest words.
 STRIP_SEATS = 512
+# Two seats that agree in one of these are in one camp, and need no comparing: they are connected
+# already, meet at the phrase before, meet at a rarer word, or only hold the phrase.
+_CAMPS = ("root", "before", "rarer", "only_holds")
 
 # Wordings up to this length take their codes to their seats, and are compared right there.
 CARRIED_WORDS = 24
 # Every wording takes along a bitmap of this many 64-bit parts.
-_BITMAP_PARTS = 4
+_BITMAP_PARTS = 16
+_N_CODES = 1 << 8 * CODE_BYTES
 
 # More words than this are searched in a few turns, each of which frees its disk for the next.
 SINGLE_TURN_WORDS = 1 << 24
@@ -66,8 +73,20 @@ def _piece_width(n_words: Column, min_similarity: float) -> Column:
     return F.when(edits > 1, F.floor(n_words / (edits + 1)).cast("int"))
 
 
-def _phrase() -> Column:
-    words = F.col("codes").substr(F.col("at") * CODE_BYTES + 1, F.col("width") * CODE_BYTES)
+def _partner_widths(n_words: Column, min_similarity: float) -> Column:
+    """The widths of the pieces of all close wordings that are no shorter."""
+    longest = F.floor((n_words + 1e-6) / min_similarity).cast("int")
+    widths = F.transform(F.sequence(n_words, longest), lambda n: _piece_width(n, min_similarity))
+    # These bounds agree for all but short wordings, which spares trying every length.
+    narrowest = F.floor(n_words / (n_words * (1 - min_similarity) + 1 + 1e-6))
+    widest = F.floor(longest / (longest * (1 - min_similarity) + 1e-9))
+    own = _piece_width(n_words, min_similarity)
+    is_settled = (own == narrowest) & (own == widest)
+    return F.when(is_settled, F.array(own)).otherwise(F.array_distinct(widths))
+
+
+def _phrase(at: Column) -> Column:
+    words = F.col("codes").substr(at * CODE_BYTES + 1, F.col("width") * CODE_BYTES)
     return F.xxhash64(words, "band").alias("phrase")
 
 
@@ -82,24 +101,23 @@ def _pieces(wordings: DataFrame, min_similarity: float) -> DataFrame:
         .withColumn("spare", (F.floor(n / width) - edits - 1).cast("int"))
         .withColumn("band", F.explode(F.sequence(_band(n - edits), _band(n))))
         .withColumn("at", F.explode(F.sequence(F.lit(0), n - width, width)))
-        .select(_phrase(), "form", "n_words", "band", "at", "spare")
+        .select(_phrase(F.col("at")), "form", "n_words", "band", "at", "spare")
     )
 
 
 def _windows(wordings: DataFrame, min_similarity: float) -> DataFrame:
     """Each hashed `phrase` that may be a close wording's piece, and whether it `is_piece` here."""
-    n, width = F.col("n_words"), F.col("width")
-    partners = F.sequence(n, F.floor((n + 1e-6) / min_similarity).cast("int"))
-    widths = F.array_distinct(F.transform(partners, lambda m: _piece_width(m, min_similarity)))
+    n, width, at = F.col("n_words"), F.col("width"), F.col("at")
     return (
         wordings.withColumn("n_words", _n_words())
         .withColumn("band", _band(n))
-        .withColumn("width", F.explode_outer(widths))
+        .withColumn("width", F.explode_outer(_partner_widths(n, min_similarity)))
         .where(width <= n)
         .withColumn("is_own_width", width.eqNullSafe(_piece_width(n, min_similarity)))
         .withColumn("at", F.explode(F.sequence(F.lit(0), n - width)))
         .withColumn("is_piece", F.expr("is_own_width AND at % width = 0"))
-        .select(_phrase(), "form", "n_words", "band", "at", "is_piece")
+        .withColumn("before", F.when(at >= width, _phrase(at - width)))
+        .select(_phrase(at), "form", "n_words", "band", "at", "is_piece", "before")
     )
 
 
@@ -133,9 +151,16 @@ def _shared_phrases(pieces: DataFrame, windows: DataFrame, n_tasks: int) -> Data
     return counts.selectExpr("phrase", "coalesce(owners, 1) + coalesce(hits, 0) AS count")
 
 
-def _rarest(pieces: DataFrame, shared: DataFrame) -> DataFrame:
-    """The shared pieces but for each wording's commonest, of which a partner holds `needed`."""
-    commonest_first = Window.partitionBy("form", "band").orderBy(F.desc("count"), "at")
+def _rarest(pieces: DataFrame, shared: DataFrame, min_similarity: float) -> DataFrame:
+    """The shared pieces but for each wording's commonest, of which a partner holds `needed`.
+
+    A piece names the one `before` it only if that is taken too, and gets a seat.
+    """
+    wording = Window.partitionBy("form", "band")
+    commonest_first, in_order = wording.orderBy(F.desc("count"), "at"), wording.orderBy("at")
+    gap = F.col("at") - F.lag("at").over(in_order)
+    adjoins = gap == _piece_width(F.col("n_words"), min_similarity)
+    before = F.when(adjoins & ~F.lag("is_rare").over(in_order), F.lag("phrase").over(in_order))
     return (
         Sieve(shared.select("phrase"))
         .passing(pieces)
@@ -143,14 +168,15 @@ def _rarest(pieces: DataFrame, shared: DataFrame) -> DataFrame:
         .withColumn("needed", F.expr("1 + (spare + 2) div 4"))
         .withColumn("rank", F.row_number().over(commonest_first))
         .where("rank > spare + 1 - needed")
-        .selectExpr("phrase", "form", "n_words", "at", "needed", f"count <= {RARE_COUNT} is_rare")
+        .withColumn("is_rare", F.col("count") <= RARE_COUNT)
+        .select("phrase", "form", "n_words", "at", "needed", "is_rare", before.alias("before"))
     )
 
 
 def _meet(pieces: DataFrame, windows: DataFrame, n_tasks: int, min_similarity: float) -> Meetings:
     shared = stage(_shared_phrases(pieces, windows, n_tasks), "phrases")
-    chosen = stage(_rarest(pieces, shared), "pieces")
-    place = ["phrase", "form", "n_words", "at"]
+    chosen = stage(_rarest(pieces, shared, min_similarity), "pieces")
+    place = ["phrase", "form", "n_words", "at", "before"]
     held = stage(Sieve(chosen.select("phrase")).passing(windows).select(*place), "windows")
 
     seat = F.expr("struct(form, n_words, at AS first_at, at AS last_at)")
@@ -170,7 +196,12 @@ def _meet(pieces: DataFrame, windows: DataFrame, n_tasks: int, min_similarity: f
     common = owners.select("phrase").distinct()
     holders = Sieve(common).passing(held).join(common, "phrase", "left_semi")
     seated = owners.union(holders.select(*place, F.lit(False))).groupBy("phrase", "form", "n_words")
-    summary = ("max(is_piece) AS is_piece", "min(at) AS first_at", "max(at) AS last_at")
+    summary = (
+        "max(is_piece) AS is_piece",
+        "min(at) AS first_at",
+        "max(at) AS last_at",
+        "if(count(before) = count(*) AND min(before) = max(before), min(before), NULL) AS before",
+    )
     found = Meetings(stage(pairs, "rare-pairs"), stage(seated.agg(*map(F.expr, summary)), "seats"))
     release(shared, chosen, held)
     return found
@@ -187,11 +218,12 @@ def find_meetings(wordings: DataFrame, min_similarity: float) -> Meetings:
     remainders = _remainders(wordings, min_similarity)
     whole = remainders.where("is_piece").drop("is_piece").withColumn("spare", F.lit(0))
     pieces = _pieces(wordings, min_similarity).unionByName(whole)
-    windows = _windows(wordings, min_similarity).unionByName(remainders)
+    windows = _windows(wordings, min_similarity).unionByName(remainders, allowMissingColumns=True)
 
     def in_turn(phrases: DataFrame, turn: int) -> DataFrame:
         own = phrases.where(F.col("band") % n_turns == turn)
-        return own.withColumn("phrase", F.shiftrightunsigned("phrase", 64 - n_bits))
+        hashes = [name for name in ("phrase", "before") if name in own.columns]
+        return own.withColumns({name: F.shiftrightunsigned(name, 64 - n_bits) for name in hashes})
 
     turns = [
         _meet(in_turn(pieces, turn), in_turn(windows, turn), n_tasks, min_similarity)
@@ -225,7 +257,8 @@ def pairs_with_leads(seats: DataFrame, min_similarity: float) -> DataFrame:
 def _sketches(wordings: DataFrame) -> DataFrame:
     """Each `form` with its `codes` if they are few, and a bitmap in which each word flips a bit.
 
-    An edit flips at most two, so the bits in which two bitmaps differ bound the edits from below.
+    A changed word flips at most two and an added word one, so the bits in which two bitmaps differ
+    bound the edits from below.
     """
     starts = F.sequence(F.lit(1), F.length("codes"), F.lit(CODE_BYTES))
     bit = f"pmod(hash(substr(codes, at, {CODE_BYTES})), {64 * _BITMAP_PARTS}) AS bit"
@@ -242,42 +275,113 @@ def _sketches(wordings: DataFrame) -> DataFrame:
     )
 
 
+def _rare_words(wordings: DataFrame, min_similarity: float) -> DataFrame:
+    """The rarest `word`s of each `form`, one more than its edits, each with the next `rarer` one.
+
+    Two close wordings both list the rarest word that they share, as all rarer ones take an edit.
+    """
+    starts = F.sequence(F.lit(1), F.length("codes"), F.lit(CODE_BYTES))
+    size = F.lit(CODE_BYTES)
+    codes = F.transform(starts, lambda at: F.ascii(symbols(F.col("codes").substr(at, size))))
+    counted = wordings.select(F.explode(codes).alias("code")).groupBy("code").count()
+    # One number for each code, however many wordings there are.
+    counts = [0] * _N_CODES
+    for packed in counted.select(F.expr(f"collect_list(count * {_N_CODES} + code)")).first()[0]:
+        counts[packed % _N_CODES] = packed // _N_CODES
+    count_of = constant(counts, "array<bigint>")
+    in_order = F.sort_array(F.transform(codes, lambda code: count_of[code] * _N_CODES + code))
+    rarest = F.array_distinct(F.slice(in_order, 1, allowed_edits(_n_words(), min_similarity) + 1))
+    return (
+        wordings.select("form", rarest.alias("words"))
+        .selectExpr("*", "posexplode_outer(words) AS (rank, word)")
+        .selectExpr("form", "word", "get(words, rank - 1) AS rarer")
+    )
+
+
+def _split(crowd: DataFrame, wordings: DataFrame, min_similarity: float) -> DataFrame:
+    """The seats at finer phrases, each made of the phrase and one of the wording's rarest words."""
+    seated = Sieve(crowd.select("form")).passing(wordings)
+    words = stage(_rare_words(seated, min_similarity), "rare-words")
+    finer = crowd.drop("rarer").join(words, "form")
+    finer = stage(finer.withColumn("phrase", F.xxhash64("phrase", "word")).drop("word"), "members")
+    release(words)
+    return finer
+
+
+def _camps() -> Column:
+    """A seat's camps as hashes, null where it has none. It always has the first."""
+    return F.array(*(F.when(F.isnotnull(name), F.xxhash64(F.lit(name), name)) for name in _CAMPS))
+
+
+def _contested(members: DataFrame) -> DataFrame:
+    """Each `phrase` that has seats outside its `largest` camp, and their number `n_seekers`."""
+    camps = members.select("phrase", F.posexplode(_camps()).alias("kind", "camp"))
+    sizes = camps.where("camp IS NOT NULL").groupBy("phrase", "kind", "camp").count()
+    n_seats = F.expr("sum(if(kind = 0, count, 0))")
+    phrases = sizes.groupBy("phrase").agg(
+        F.max_by("camp", "count").alias("largest"),
+        F.ceil(n_seats / STRIP_SEATS).alias("n_strips"),
+        (n_seats - F.max("count")).alias("n_seekers"),
+    )
+    return stage(phrases.where("n_seekers > 0"), "contested")
+
+
+def _rivals(
+    seats: DataFrame, roots: DataFrame, wordings: DataFrame, min_similarity: float
+) -> DataFrame:
+    """The seats at contested phrases with their sketches, and whether each `is_seeker`."""
+    members = seats.selectExpr(
+        "*", "form AS root", "bigint(NULL) AS rarer", "nullif(NOT is_piece, false) AS only_holds"
+    )
+    members = stage(follow(members, "root", roots), "members")
+    contested, is_crowded = _contested(members), F.col("n_seekers") > STRIP_SEATS
+    rivals, stored = members.join(contested.where(~is_crowded), "phrase"), [members, contested]
+    crowded = contested.where(is_crowded).select("phrase")
+    if not crowded.isEmpty():
+        members = _split(members.join(crowded, "phrase"), wordings, min_similarity)
+        contested = _contested(members)
+        rivals = rivals.unionByName(members.join(contested, "phrase"))
+        stored += [members, contested]
+
+    is_seeker = ~F.array_contains(_camps(), F.col("largest")).eqNullSafe(True)
+    rivals = rivals.withColumn("is_seeker", is_seeker).drop("largest", "n_seekers")
+    rivals = rivals.join(_sketches(Sieve(rivals.select("form")).passing(wordings)), "form")
+    rivals = stage(rivals, "rivals")
+    release(*stored)
+    return rivals
+
+
 def pairs_between_groups(
     seats: DataFrame, roots: DataFrame, wordings: DataFrame, min_similarity: float
 ) -> DataFrame:
     """All pairs that may be close, meet in a piece, and are not connected by `roots` yet.
 
-    Only seats outside a phrase's largest group look for partners, so a family costs nothing among
-    itself. Time is quadratic in the unconnected wordings that share a piece, but they are compared
-    inside the join, and leave it only if their sketches are close.
+    Only seats outside a phrase's largest camp look for partners, so a family costs nothing among
+    itself, nor does a passage after its beginning. Time is quadratic only in unconnected wordings
+    that share both a piece and one of their rarest words. They are compared inside the join, and
+    leave it only if their sketches are close.
     """
-    members = stage(follow(seats.withColumn("root", F.col("form")), "root", roots), "members")
-    contested = members.groupBy("phrase", "root").count().groupBy("phrase").agg(
-        F.max_by("root", "count").alias("largest"),
-        F.ceil(F.sum("count") / STRIP_SEATS).alias("n_strips"),
-        F.count("*").alias("n_groups"),
-    )
-    contested = stage(contested.where("n_groups > 1").drop("n_groups"), "contested")
-    rivals = members.join(contested, "phrase")
-    rivals = rivals.join(_sketches(Sieve(rivals.select("form")).passing(wordings)), "form")
-    rivals = stage(rivals, "rivals").withColumn("text", symbols(F.col("codes"))).drop("codes")
-    release(members, contested)
-
-    seekers = rivals.where("root != largest").selectExpr(
+    rivals = _rivals(seats, roots, wordings, min_similarity)
+    rivals = rivals.withColumn("text", symbols(F.col("codes"))).drop("codes")
+    seekers = rivals.where("is_seeker").selectExpr(
         "phrase", "explode(sequence(0, n_strips - 1)) AS strip", "struct(*) AS one"
     )
     others = rivals.selectExpr("phrase", "pmod(form, n_strips) AS strip", "struct(*) AS other")
     one, other = F.col("one"), F.col("other")
     edits = allowed_edits(F.greatest(one.n_words, other.n_words), min_similarity)
-    differing = sum(
+    longer = "if(one.n_words = other.n_words, one.form > other.form, one.n_words > other.n_words)"
+    # The piece is the longer wording's. But what is left of that without a word is the shorter one.
+    is_owned = F.expr(f"if({longer}, one.is_piece, other.is_piece)") | (edits == 1)
+    differing = F.abs(one.n_words - other.n_words) + sum(
         F.expr(f"bit_count(one.bits_{part} ^ other.bits_{part})") for part in range(_BITMAP_PARTS)
     )
     is_far = (F.call_function("levenshtein", one.text, other.text, edits) < 0).eqNullSafe(True)
     return (
         seekers.hint("merge")
         .join(others, ["phrase", "strip"])
-        .where("one.is_piece OR other.is_piece")
-        .where("one.root < other.root OR other.root = other.largest")
+        .where("one.form < other.form OR NOT other.is_seeker")
+        .where(is_owned)
+        .where(" AND ".join(f"(one.{name} = other.{name}) IS NOT TRUE" for name in _CAMPS))
         .where(_fit_together(one, other, min_similarity) & (differing <= 2 * edits) & ~is_far)
         .selectExpr("one.form AS left", "other.form AS right")
     )

@@ -19,6 +19,7 @@ SPARK_HASH_SEED = 42
 FOOTER = words(25, "footer")
 BACKWARDS = " ".join(reversed(FOOTER))
 LONG_LINE = prose(40_000, "long")
+PASSAGE = [f"common{at}" for at in range(48)]
 ROWS = [
     *((n, f"{prose(8, n)}\n{' '.join(FOOTER)} page{n}\n\n-----") for n in range(10, 40)),
     # The same words, and so the same SimHash, in orders that only edit distance tells apart.
@@ -148,6 +149,51 @@ def test_a_stock_phrase_pairs_no_long_lines(spark, monkeypatch):
     assert sum(sizes) == 0
 
 
+def pairs_at_common_phrases(spark, lines):
+    vocabulary = sorted({word for line in lines for word in line})
+    codes = {word: (0x1000 + n).to_bytes(2) for n, word in enumerate(vocabulary)}
+    rows = [(n, b"".join(map(codes.get, line))) for n, line in enumerate(lines)]
+    wordings = table(spark, rows, "form long, codes binary").select("form", "codes")
+    seats = shared_pieces.find_meetings(wordings, 0.8).seats
+    no_roots = spark.createDataFrame([], "node long, root long")
+    pairs = shared_pieces.pairs_between_groups(seats, no_roots, wordings, 0.8)
+    return sorted(tuple(sorted(pair)) for pair in pairs.collect())
+
+
+def test_lines_with_a_passage_in_common_are_paired_once(spark):
+    lines = [[*PASSAGE, f"own{n}"] for n in range(8)]
+    assert pairs_at_common_phrases(spark, lines) == list(combinations(range(8), 2))
+
+
+def test_a_crowd_just_too_far_apart_gives_only_its_one_close_pair(spark):
+    lines = [[*PASSAGE, *(f"own{n}x{at}" for at in range(13))] for n in range(600)]
+    lines.append([*PASSAGE, lines[0][-13], *(f"last{at}" for at in range(12))])
+    assert pairs_at_common_phrases(spark, lines) == [(0, 600)]
+
+
+@pytest.mark.parametrize("strip_seats", [3, 512])
+def test_lines_around_a_common_passage_equal_brute_force(spark, monkeypatch, strip_seats):
+    monkeypatch.setattr(shared_pieces, "STRIP_SEATS", strip_seats)
+    # Without rare phrases every link has to come from the seats.
+    monkeypatch.setattr(shared_pieces, "RARE_COUNT", 0)
+    draw, vocabulary, lines = random.Random(0), words(40, "few"), []
+    for passage in (PASSAGE[:5], PASSAGE[:12], PASSAGE[:27], PASSAGE[:4] * 6, PASSAGE[:3] * 9):
+        for _ in range(40):
+            line = list(passage)
+            for _ in range(draw.randint(1, 1 + len(passage) // 3)):
+                at = draw.choice([0, len(line), draw.randint(0, len(line))])
+                line[at : at + draw.randint(0, 1)] = [draw.choice(vocabulary)]
+            lines.append(tuple(line))
+    lines = list(map(list, dict.fromkeys(lines)))
+    links = {
+        (i, j)
+        for (i, a), (j, b) in combinations(enumerate(lines), 2)
+        if 5 * edit_distance(a, b) <= max(len(a), len(b))
+    }
+    assert len(links) > len(lines)
+    assert links <= set(pairs_at_common_phrases(spark, lines))
+
+
 def test_lines_are_linked_when_every_allowed_edit_spoils_another_piece(spark, monkeypatch):
     monkeypatch.setattr(shared_pieces, "SINGLE_TURN_WORDS", 100)
     rows, expected = [], []
