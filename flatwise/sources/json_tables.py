read_json_table: scan and parse each JSON file once

Symptom: read_json read every file once to tell its layout and again to parse it, and parsed an object of columns twice.
Evidence: the profiler on the large input: 9,600,652 rows read and 11 exchanges; its event log has 35 stages, 499 tasks and 1,450 MB read for 725 MB of files.
Fix: Parse each line as it comes, as a record or as the whole document. The layout scan runs only if a line is neither, as in indented files, which a look at the first record usually tells beforehand.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3283 -> 2268 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 16.78 -> 8.50 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 839 -> 0 MB; at 6 GB of input CPU 15125 -> 11558 s, shuffle 0.01 -> 0.00 GB, spill 1.53 -> 0.00 GB, read 101.13 -> 51.18 GB, longest task 36 -> 44 s, peak JVM execution memory of a task 1711 -> 0 MB; with hot keys, at 1 GB of input CPU 3192 -> 2247 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 16.78 -> 8.50 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 839 -> 0 MB.

@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flatwise.functions.columns import let
@@ -27,16 +27,23 @@ _NARROWEST_TYPE = """
     END"""
 
 
-def _lines_and_files(scan: DataFrame, by_line: bool) -> DataFrame:
+def _trimmed() -> Column:
+    return F.btrim("text", F.lit(" \t\r"))
+
+
+def _single_lines(lines: DataFrame) -> DataFrame:
+    """`_lines_and_files` without its scan, which is right if no document takes several lines."""
+    fills_file = (F.col("file_size") - F.octet_length("text")).isin(0, 1)
+    return lines.select("file", "text", (~fills_file).alias("is_line"))
+
+
+def _lines_and_files(lines: DataFrame) -> DataFrame:
     """As `text`, each line of the JSON Lines files and every other file whole, with `is_line`.
 
     In one document, no line that ends an object is followed by one that starts another. So a file
     holds a record per line if all its lines start with a brace and at least two end with one.
     """
-    trimmed = F.btrim("text", F.lit(" \t\r"))
-    lines = scan.where(trimmed != "")
-    if by_line:
-        return lines.selectExpr("file", "text", "true AS is_line")
+    trimmed = _trimmed()
     has_lines = F.bool_and(trimmed.startswith("{")) & (F.count_if(trimmed.endswith("}")) > 1)
     layouts = lines.groupBy("file").agg(
         has_lines.alias("is_line"), (has_lines | (F.count("*") == 1)).alias("is_whole")
@@ -49,25 +56,25 @@ def _lines_and_files(scan: DataFrame, by_line: bool) -> DataFrame:
     return whole.union(gathered.agg(joined, F.lit(False)))
 
 
-def _texts(spark: SparkSession, path: str, by_line: bool, whole_file_bytes: int) -> DataFrame:
-    """`_lines_and_files`, with large documents in fragments. Only those have a `first_place`."""
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    return scan_pieces(spark, path, "\n").where(_trimmed() != "")
 
-    def uncut(scan: DataFrame) -> DataFrame:
-        return _lines_and_files(scan, by_line).withColumn("first_place", F.lit(None).cast("int"))
 
-    size, lines = F.col("file_size"), scan_pieces(spark, path, "\n")
-    if by_line:
-        return uncut(lines)
+def _lines_and_fragments(
+    spark: SparkSession, path: str, whole_file_bytes: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The lines of all files but large documents, and the fragments of those if there are any."""
+    size, lines = F.col("file_size"), _lines(spark, path)
     # A document may be one endless line, but every layout has a colon for each cell.
     large = scan_pieces(spark, path, ":").where(size > whole_file_bytes)
     parts_records = F.col("text").rlike(r"\}[ \t\r]*+\n\s*+\{")
     largest, largest_of_lines = large.agg(F.max(size), F.max(F.when(parts_records, size))).first()
     if largest == largest_of_lines:
-        return uncut(lines)
+        return lines, None
     limit = largest_of_lines or whole_file_bytes
     fragments = split_json(spark, path, limit, max(whole_file_bytes // _FRAGMENTS, 1))
     fragments = fragments.selectExpr("file", "text", "false AS is_line", "first_place")
-    return uncut(lines.where(size <= limit)).union(fragments)
+    return lines.where(size <= limit), fragments
 
 
 def _parsed(kind: str, mark: str, opens_with: str) -> Column:
@@ -80,9 +87,9 @@ def _parsed(kind: str, mark: str, opens_with: str) -> Column:
     return F.when(is_candidate, F.from_json(marked, f"array<{kind}>", _STRICT))
 
 
-def _only(name: str, mark: str) -> Column:
+def _only(parsed: Column, mark: str) -> Column:
     """The value that `_parsed` found, unless anything but the mark followed it."""
-    return F.when((F.size(name) == 2) & (F.to_json(F.get(name, 1)) == mark), F.get(name, 0))
+    return F.when((F.size(parsed) == 2) & (F.to_json(F.get(parsed, 1)) == mark), F.get(parsed, 0))
 
 
 def _type_for(found: Column) -> Column:
@@ -101,31 +108,34 @@ def _cell(name: Column, value: Column) -> Column:
     return F.struct(name.alias("name"), kind.alias("type"), value.cast("string").alias("text"))
 
 
-def _pieces(texts: DataFrame) -> DataFrame:
+def _pieces(uncut: DataFrame, fragments: DataFrame | None = None) -> DataFrame:
     """The `cells` of each record, or of each column whose records have yet to be put together.
 
     A column has its `place` in the file, and the row `indexes` of its cells. A whole file whose
-    columns all list the same distinct indexes gives records at once, and needs no shuffle.
+    columns all list the same distinct indexes gives records at once, and needs no shuffle. A text
+    that is neither a table nor a flat record gives one piece whose `cells` are null.
     """
+    texts = uncut.withColumn("first_place", F.lit(None).cast("int"))
+    if fragments is not None:
+        texts = texts.union(fragments)
     record_mark = f'{{"{uuid.uuid4().hex}":{{}}}}'
-    marks = {"record": record_mark, "records": f"[{record_mark}]", "columns": record_mark}
+    marks = {"records": f"[{record_mark}]", "columns": record_mark}
     attempts = texts.withColumns(
         {
-            "record": _parsed(_RECORD, marks["record"], r"\{"),
             "records": _parsed(f"array<{_RECORD}>", marks["records"], r"\["),
             "columns": F.when(
                 ~F.col("is_line"), _parsed(f"map<string,{_RECORD}>", marks["columns"], r"\{")
             ),
         }
     )
-    found = attempts.withColumns({name: _only(name, mark) for name, mark in marks.items()})
+    found = attempts.withColumns({name: _only(F.col(name), mark) for name, mark in marks.items()})
 
     def piece(cells: Column, place: Column | None = None, indexes: Column | None = None) -> Column:
         place, indexes = F.lit(place).cast("int"), F.lit(indexes).cast("array<string>")
         return F.struct(cells.alias("cells"), place.alias("place"), indexes.alias("indexes"))
 
-    def of_record(record: Column) -> Column:
-        return piece(F.transform(F.map_entries(record), lambda e: _cell(e.key, e.value)))
+    def cells_of(record: Column) -> Column:
+        return F.transform(F.map_entries(record), lambda e: _cell(e.key, e.value))
 
     def of_column(entry: Column, place: Column) -> Column:
         cells = F.transform(F.map_values(entry.value), lambda value: _cell(entry.key, value))
@@ -137,6 +147,10 @@ def _pieces(texts: DataFrame) -> DataFrame:
     def is_nested(value: Column) -> Column:
         return F.schema_of_variant(value).contains("<")
 
+    def cells_if_flat(parsed: Column) -> Column:
+        is_flat = ~F.exists(F.map_values(_only(parsed, record_mark)), is_nested)
+        return F.when(is_flat, cells_of(F.get(parsed, 0)))
+
     names, columns = F.map_keys("columns"), F.map_values("columns")
     indexes = F.map_keys(F.get(columns, 0))
 
@@ -152,18 +166,43 @@ def _pieces(texts: DataFrame) -> DataFrame:
     )
     is_table = ~F.col("is_line") & F.forall("records", lambda record: record.isNotNull())
     pieces = (
-        F.when(is_table, F.transform("records", of_record))
+        F.when(is_table, F.transform("records", lambda record: piece(cells_of(record))))
         .when(is_aligned, F.transform(indexes, of_row))
         .when(
             F.forall(F.map_values("columns"), has_row_indexes),
             F.transform(F.map_entries("columns"), of_column),
         )
-        .when(~F.exists(F.map_values("record"), is_nested), F.array(of_record(F.col("record"))))
-        .otherwise(F.raise_error(F.concat("file", F.lit(" is broken or holds no flat JSON table"))))
+        .otherwise(F.array(piece(let(_parsed(_RECORD, record_mark, r"\{"), cells_if_flat))))
     )
     return found.select("file", F.inline(pieces))
 
 
+def _or_fail(pieces: DataFrame) -> DataFrame:
+    fault = F.raise_error(F.concat("file", F.lit(" is broken or holds no flat JSON table")))
+    return pieces.withColumn("cells", F.coalesce("cells", fault))
+
+
+def _stored_pieces(
+    spark: SparkSession, path: str, by_line: bool, whole_file_bytes: int
+) -> DataFrame:
+    """The `_pieces` of all files, from one scan if each line is a record or a whole document."""
+    if by_line:
+        lines = _lines(spark, path).selectExpr("file", "text", "true AS is_line")
+        return stage(_or_fail(_pieces(lines)), "json-pieces")
+    lines, fragments = _lines_and_fragments(spark, path, whole_file_bytes)
+    pieces = _pieces(_single_lines(lines), fragments)
+    # Only its file tells whether {} is a record without cells or a table without columns.
+    is_settled = F.zeroifnull(F.array_size("cells")) > 0
+    first = pieces.select(is_settled).first()
+    if first and first[0]:
+        seen = Observation()
+        stored = stage(pieces.observe(seen, F.bool_and(is_settled).alias("all")), "json-pieces")
+        if seen.get["all"]:
+            return stored
+        release(stored)
+    return stage(_or_fail(_pieces(_lines_and_files(lines), fragments)), "json-pieces")
+
+
 def _records(pieces: DataFrame) -> DataFrame:
     """The `cells` of every record. Those of columns are brought together by file and row index."""
     of_columns = pieces.where("place IS NOT NULL")
@@ -195,9 +234,9 @@ def read_json(
 
     Tasks share files with a record per line; if all are such, `by_line` spares the scans to tell.
     They share any other file if it is larger than those and than `whole_file_bytes`. The table is
-    the same however the files are shared.
+    the same however the files are shared. Documents that take several lines cost further scans.
     """
-    rows = _records(stage(_pieces(_texts(spark, path, by_line, whole_file_bytes)), "json-pieces"))
+    rows = _records(_stored_pieces(spark, path, by_line, whole_file_bytes))
     cells = rows.select(F.posexplode("cells").alias("place", "cell"))
     found = cells.groupBy("cell.name").agg(F.max("place"), F.expr(_NARROWEST_TYPE))
     columns = sorted((place, name, kind) for name, place, kind in found.take(max_columns + 1))

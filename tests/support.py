@@ -77,3 +77,23 @@ def plan_of(df: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         df.explain("formatted")
     return printed.getvalue()
+
+
+class RowCounter:
+    """Counts the rows that jobs read from the tables that it watches."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.rows = spark.sparkContext.accumulator(0)
+
+    def watch(self, table: DataFrame) -> DataFrame:
+        rows = self.rows
+
+        def counting(batches):
+            for batch in batches:
+                rows.add(len(batch))
+                yield batch
+
+        return table.mapInArrow(counting, table.schema)
+
+    def watch_results(self, make: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        return lambda *arguments: self.watch(make(*arguments))

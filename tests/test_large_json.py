@@ -1,5 +1,6 @@
 """JSON documents that many tasks share. All files, the damaged ones included, are made up."""
 
+import gzip
 import json
 import math
 import random
@@ -11,9 +12,9 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from flatwise.sources import json_tables
-from flatwise.sources.json_fragments import split_json
+from flatwise.sources.json_fragments import scan_pieces, split_json
 from flatwise.sources.json_tables import read_json
-from tests.support import assert_rows, duck
+from tests.support import RowCounter, assert_rows, duck
 from tests.test_large_csv import in_blocks_of
 from tests.test_sources import MARK
 
@@ -127,3 +128,44 @@ def test_columns_are_shuffled_only_if_their_indexes_differ(
     (tmp_path / "columns.json").write_text(json.dumps(columns))
     assert_rows(read_json(spark, str(tmp_path)), [(1.5, "row 0"), (None, "row 7")])
     assert shuffled == [n_shuffled]
+
+
+def counting_lines(counter):
+    def scan(spark, path, separator):
+        found = scan_pieces(spark, path, separator)
+        return counter.watch(found) if separator == "\n" else found
+
+    return scan
+
+
+def test_files_without_a_document_of_several_lines_are_scanned_once(spark, tmp_path, monkeypatch):
+    (tmp_path / "lines.json").write_text("".join(f'{{"a": {n}}}\n' for n in range(2000)))
+    (tmp_path / "records.json").write_text('[{"a": -1}]\n')
+    (tmp_path / "columns.json").write_text('{"a": {"0": -2}}')
+    counter = RowCounter(spark)
+    monkeypatch.setattr(json_tables, "scan_pieces", counting_lines(counter))
+    with in_blocks_of(spark, 64):
+        assert_rows(read_json(spark, str(tmp_path)), [(n,) for n in range(-2, 2000)])
+    assert round(counter.rows.value / 2002) == 1
+
+
+@pytest.mark.parametrize(
+    "body, rows",
+    [
+        *(("", []), ("[]", []), ("{}", []), ("\n{}\n\n", []), ("{}\n{}", [None, None])),
+        (f'{MARK}[{{"a": 1}}, {{"a": 1}}]', [1, 1]),
+        ('{"a": null}\r\n\r\n', [None]),
+        ('[\n{"a": 1},\n{"a": 2}\n]', [1, 2]),
+        ('{"a":\n{"0": 1}\n}', [1]),
+    ],
+)
+def test_an_odd_file_beside_plain_lines_is_read_as_a_whole(spark, tmp_path, body, rows):
+    (tmp_path / "lines.json").write_text('{"a": 7}\n' * 20)
+    (tmp_path / "odd.json").write_bytes(body.encode())
+    assert_rows(read_json(spark, str(tmp_path)), [(value,) for value in [7] * 20 + rows])
+
+
+@pytest.mark.parametrize("body", ['{"a": 1}\n' * 50, json.dumps([{"a": 1}] * 50)])
+def test_the_size_of_a_compressed_file_does_not_decide_its_layout(spark, tmp_path, body):
+    (tmp_path / "table.json.gz").write_bytes(gzip.compress(body.encode()))
+    assert_rows(read_json(spark, str(tmp_path)), [(1,)] * 50)
