read_json_table: find the column types while the records are stored

Symptom: read_json read all stored records back and sorted their cells only to learn the columns, after working out a column type for every single cell.
Evidence: the profiler on the large input: 8,800,329 rows read, 2,400,000 of them by three SortAggregate stages that took up to 84 MB a task; 29 stages and 183 CPU seconds.
Fix: Observe each column's distinct value types during the write and turn only those into column types. If records differ in their names, they are still read back, now by a hash aggregate.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3283 -> 2268 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 16.78 -> 8.50 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 839 -> 0 MB; at 6 GB of input CPU 15125 -> 11558 s, shuffle 0.01 -> 0.00 GB, spill 1.53 -> 0.00 GB, read 101.13 -> 51.18 GB, longest task 36 -> 44 s, peak JVM execution memory of a task 1711 -> 0 MB; with hot keys, at 1 GB of input CPU 3192 -> 2247 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 16.78 -> 8.50 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 839 -> 0 MB.

@@ -1,11 +1,13 @@
 """Reading a flat JSON table, with its layout, columns and types found from the files."""
 
 import uuid
+from collections.abc import Collection
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from flatwise.functions.columns import let
+from flatwise.functions.columns import let, literal_array
 from flatwise.operators.joins import attach
 from flatwise.runtime.storage import pin, release, stage
 from flatwise.sources.json_fragments import scan_pieces, split_json
@@ -19,12 +21,20 @@ _FRAGMENTS = 16
 _RECORD = "map<string,variant>"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_NARROWEST_TYPE = """
-    CASE
-        WHEN min(cell.type) = max(cell.type) THEN min(cell.type)
-        WHEN bool_and(cell.type IN ('long', 'double')) THEN 'double'
-        ELSE 'string'
-    END"""
+
+class _Found(NamedTuple):
+    """A column, with the last `place` it has in a record and the `types` that its values need."""
+
+    place: int
+    name: str
+    types: Collection[str | None]
+
+    @property
+    def narrowest_type(self) -> str:
+        types = set(self.types) - {None}
+        if len(types) == 1:
+            return types.pop()
+        return "double" if types == {"long", "double"} else "string"
 
 
 def _trimmed() -> Column:
@@ -93,10 +103,14 @@ def _only(parsed: Column, mark: str) -> Column:
 
 
 def _type_for(found: Column) -> Column:
-    """The narrowest column type that loses nothing of a value whose own type was `found`."""
+    """The narrowest column type that loses nothing of a value whose own type was `found`.
+
+    A null needs none, and what is a column type already stays as it is.
+    """
     is_fraction = found.startswith("DECIMAL") & ~found.rlike(r"\((19|[23][0-9]),0\)")
     return (
-        F.when(found == "BIGINT", "long")
+        F.when(found.isin("long", "boolean", "double"), found)
+        .when(found == "BIGINT", "long")
         .when(found == "BOOLEAN", "boolean")
         .when((found == "DOUBLE") | is_fraction, "double")
         .when(found != "VOID", "string")
@@ -104,7 +118,8 @@ def _type_for(found: Column) -> Column:
 
 
 def _cell(name: Column, value: Column) -> Column:
-    kind = let(F.schema_of_variant(value), _type_for)
+    """A value as `text`, with its own `type`. That of a nested one is just ARRAY or OBJECT."""
+    kind = F.substring_index(F.schema_of_variant(value), "<", 1)
     return F.struct(name.alias("name"), kind.alias("type"), value.cast("string").alias("text"))
 
 
@@ -144,12 +159,11 @@ def _pieces(uncut: DataFrame, fragments: DataFrame | None = None) -> DataFrame:
     def has_row_indexes(cells: Column) -> Column:
         return F.forall(F.map_keys(cells), lambda index: index.rlike(r"\A[0-9]+\z"))
 
-    def is_nested(value: Column) -> Column:
-        return F.schema_of_variant(value).contains("<")
+    def if_flat(cells: Column) -> Column:
+        return F.when(~F.arrays_overlap(cells.type, F.lit(["ARRAY", "OBJECT"])), cells)
 
     def cells_if_flat(parsed: Column) -> Column:
-        is_flat = ~F.exists(F.map_values(_only(parsed, record_mark)), is_nested)
-        return F.when(is_flat, cells_of(F.get(parsed, 0)))
+        return let(cells_of(_only(parsed, record_mark)), if_flat)
 
     names, columns = F.map_keys("columns"), F.map_values("columns")
     indexes = F.map_keys(F.get(columns, 0))
@@ -182,25 +196,44 @@ def _or_fail(pieces: DataFrame) -> DataFrame:
     return pieces.withColumn("cells", F.coalesce("cells", fault))
 
 
+def _stage_and_observe(pieces: DataFrame, names: list[str]) -> tuple[DataFrame, dict]:
+    """Store the pieces, and tell whether all `have_cells` and `are_alike`, as records of `names`.
+
+    If they are, `types` has the column types that the values of each name need.
+    """
+    type_sets = (F.expr(f"collect_set(get(cells, {place}).type)") for place in range(len(names)))
+    is_alike = F.isnull("place") & (F.col("cells.name") == literal_array(names))
+    observation = Observation()
+    watched = pieces.observe(
+        observation,
+        F.bool_and(F.zeroifnull(F.array_size("cells")) > 0).alias("have_cells"),
+        F.bool_and(is_alike).alias("are_alike"),
+        F.transform(F.array(*type_sets), lambda own: F.transform(own, _type_for)).alias("types"),
+    )
+    return stage(watched, "json-pieces"), observation.get
+
+
 def _stored_pieces(
     spark: SparkSession, path: str, by_line: bool, whole_file_bytes: int
-) -> DataFrame:
-    """The `_pieces` of all files, from one scan if each line is a record or a whole document."""
+) -> tuple[DataFrame, list[_Found] | None]:
+    """The `_pieces` of all files, from one scan if each line is a record or a whole document.
+
+    That scan also finds the columns, provided that all records list the same distinct names.
+    """
     if by_line:
         lines = _lines(spark, path).selectExpr("file", "text", "true AS is_line")
-        return stage(_or_fail(_pieces(lines)), "json-pieces")
+        return stage(_or_fail(_pieces(lines)), "json-pieces"), None
     lines, fragments = _lines_and_fragments(spark, path, whole_file_bytes)
     pieces = _pieces(_single_lines(lines), fragments)
-    # Only its file tells whether {} is a record without cells or a table without columns.
-    is_settled = F.zeroifnull(F.array_size("cells")) > 0
-    first = pieces.select(is_settled).first()
-    if first and first[0]:
-        seen = Observation()
-        stored = stage(pieces.observe(seen, F.bool_and(is_settled).alias("all")), "json-pieces")
-        if seen.get["all"]:
-            return stored
+    (names,) = pieces.select(F.array_distinct("cells.name")).first() or [None]
+    if names:
+        stored, seen = _stage_and_observe(pieces, names)
+        # Only its file tells whether {} is a record without cells or a table without columns.
+        if seen["have_cells"]:
+            columns = list(map(_Found, range(len(names)), names, seen["types"]))
+            return stored, columns if seen["are_alike"] else None
         release(stored)
-    return stage(_or_fail(_pieces(_lines_and_files(lines), fragments)), "json-pieces")
+    return stage(_or_fail(_pieces(_lines_and_files(lines), fragments)), "json-pieces"), None
 
 
 def _records(pieces: DataFrame) -> DataFrame:
@@ -208,10 +241,12 @@ def _records(pieces: DataFrame) -> DataFrame:
     of_columns = pieces.where("place IS NOT NULL")
     if of_columns.isEmpty():
         return pieces.select("cells")
+    # Where a column repeats an index, column type and text decide which cell comes last.
+    cell = F.col("cells").withField("type", _type_for(F.col("cells.type"))).alias("cells")
     by_row = (
         of_columns.select("file", "place", F.inline(F.arrays_zip("indexes", "cells")))
         .groupBy("file", F.ltrim("indexes", F.lit("0")))
-        .agg(F.sort_array(F.collect_list(F.struct("place", "cells"))).cells.alias("cells"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", cell))).cells.alias("cells"))
     )
     of_records = pieces.where("place IS NULL").select("cells")
     records = stage(of_records.union(by_row.select("cells")), "json-records")
@@ -219,6 +254,18 @@ def _records(pieces: DataFrame) -> DataFrame:
     return records
 
 
+def _scanned_columns(rows: DataFrame, limit: int) -> list[_Found]:
+    """Up to `limit` columns of records whose names may differ."""
+    found = (
+        rows.select(F.posexplode("cells").alias("place", "cell"))
+        .groupBy("cell.name", "cell.type")
+        .agg(F.max("place").alias("place"))
+        .groupBy("name")
+        .agg(F.max("place"), F.collect_set(_type_for(F.col("type"))))
+    )
+    return sorted(_Found(place, name, types) for name, place, types in found.take(limit))
+
+
 def read_json(
     spark: SparkSession,
     path: str,
@@ -236,14 +283,19 @@ def read_json(
     They share any other file if it is larger than those and than `whole_file_bytes`. The table is
     the same however the files are shared. Documents that take several lines cost further scans.
     """
-    rows = _records(_stored_pieces(spark, path, by_line, whole_file_bytes))
-    cells = rows.select(F.posexplode("cells").alias("place", "cell"))
-    found = cells.groupBy("cell.name").agg(F.max("place"), F.expr(_NARROWEST_TYPE))
-    columns = sorted((place, name, kind) for name, place, kind in found.take(max_columns + 1))
+    pieces, common = _stored_pieces(spark, path, by_line, whole_file_bytes)
+    rows = _records(pieces)
+    columns = common or _scanned_columns(rows, max_columns + 1)
     if len(columns) > max_columns:
         raise ValueError(f"{path} has more than {max_columns} columns; raise max_columns")
 
-    kinds = {name: kind for _, name, kind in columns}
-    last_first = rows.selectExpr("reverse(cells.name) AS names", "reverse(cells.text) AS texts")
-    texts = (F.get("texts", F.array_position("names", name).cast("int") - 1) for name in kinds)
-    return last_first.select(*(t.cast(kinds[name]).alias(name) for name, t in zip(kinds, texts)))
+    if common:
+        cells, places = rows.selectExpr("cells.text AS texts"), range(len(columns))
+    else:
+        cells = rows.selectExpr("reverse(cells.name) AS names", "reverse(cells.text) AS texts")
+        places = (F.array_position("names", column.name).cast("int") - 1 for column in columns)
+    values = (
+        F.get("texts", place).cast(column.narrowest_type).alias(column.name)
+        for column, place in zip(columns, places)
+    )
+    return cells.select(*values)

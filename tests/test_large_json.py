@@ -14,7 +14,7 @@ from pyspark.errors import SparkRuntimeException
 from flatwise.sources import json_tables
 from flatwise.sources.json_fragments import scan_pieces, split_json
 from flatwise.sources.json_tables import read_json
-from tests.support import RowCounter, assert_rows, duck
+from tests.support import RowCounter, assert_rows, duck, plan_of
 from tests.test_large_csv import in_blocks_of
 from tests.test_sources import MARK
 
@@ -169,3 +169,36 @@ def test_an_odd_file_beside_plain_lines_is_read_as_a_whole(spark, tmp_path, body
 def test_the_size_of_a_compressed_file_does_not_decide_its_layout(spark, tmp_path, body):
     (tmp_path / "table.json.gz").write_bytes(gzip.compress(body.encode()))
     assert_rows(read_json(spark, str(tmp_path)), [(1,)] * 50)
+
+
+def test_records_with_the_same_names_are_not_read_back_for_their_types(
+    spark, tmp_path, monkeypatch
+):
+    first = {"whole": 1, "late fraction": 1, "huge": 1, "flag": None, "mixed": True, "gap": None}
+    last = first | {"late fraction": 0.5, "huge": 2**63, "flag": False, "mixed": 1}
+    (tmp_path / "lines.json").write_text("\n".join(map(json.dumps, [first] * 500 + [last])))
+    counter = RowCounter(spark)
+    monkeypatch.setattr(json_tables, "_records", counter.watch_results(json_tables._records))
+    with in_blocks_of(spark, 64):
+        found = read_json(spark, str(tmp_path))
+    assert counter.rows.value == 0 and "array_position" not in plan_of(found)
+    types = ("bigint", "double", "string", "boolean", "string", "string")
+    assert found.dtypes == list(zip(first, types))
+    rows = [(1, 1.0, "1", None, "true", None)] * 500 + [(1, 0.5, str(2**63), False, "1", None)]
+    assert_rows(found, rows)
+
+
+@pytest.mark.parametrize(
+    "body, types, rows",
+    [
+        ('{"a": 1}\n{"a": 1, "b": 2}', {"a": "bigint", "b": "bigint"}, [(1, None), (1, 2)]),
+        ('{"a": 1, "b": ""}\n{"b": "", "a": 1}', {"a": "bigint", "b": "string"}, [(1, "")] * 2),
+        ('{"a": "x", "a": 1}\n{"a": "x", "a": null}', {"a": "string"}, [("1",), (None,)]),
+        ('{"a": {"0": 1, "00": 2.5, "1": null, "01": 3}}', {"a": "double"}, [(1.0,), (3.0,)]),
+    ],
+)
+def test_names_and_indexes_may_differ_or_repeat(spark, tmp_path, body, types, rows):
+    (tmp_path / "table.json").write_text(body)
+    found = read_json(spark, str(tmp_path))
+    assert found.dtypes == list(types.items())
+    assert_rows(found, rows)
