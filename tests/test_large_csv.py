@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from flatwise.runtime import filesystem
 from flatwise.runtime.session import session_settings
 from flatwise.schema import RAW_COLUMNS
+from flatwise.sources import csv_records
 from flatwise.sources.csv_records import split_csv, unquoted
 from flatwise.sources.deliveries import load_folder
 from flatwise.sources.sinks import write_single_csv
@@ -47,6 +48,49 @@ def test_random_text_splits_as_by_hand_wherever_the_blocks_begin(spark, tmp_path
     assert found == {path: split_by_hand(body) for path, body in bodies.items()}
 
 
+def test_only_the_header_and_records_of_several_lines_are_stored_again(
+    spark, tmp_path, monkeypatch
+):
+    stage, staged = csv_records.stage, []
+
+    def counting(*arguments):
+        table = stage(*arguments)
+        staged.append(table.count())
+        return table
+
+    monkeypatch.setattr(csv_records, "stage", counting)
+    (tmp_path / "a.csv").write_text("a,b\n" + '1,"x,y"\n' * 100 + '2,"x\ny"\n')
+    records = split_csv(spark, str(tmp_path)).records
+    assert staged == [103] and records.count() == 101
+    assert spark.read.parquet(*records.inputFiles()).count() == 103 + 2
+
+
+def test_odd_files_are_each_judged_by_their_own_header(spark, tmp_path):
+    too_long = "A record is longer than the header"
+    expected = {
+        "a,b,c\n1,,\n1,,\n\n1\n": (["a", "b", "c"], 3, None),
+        "a,b\n1,2\n1,2,3\n": (["a", "b"], 2, too_long),
+        'a,b\n1,"2\n",3\n': (["a", "b"], 1, too_long),
+        'a\r\n"1\r\n,,,,\r\n"\r\n': (["a"], 1, None),
+        '\r\n\n"a\n",b': (["a\n", "b"], 0, None),
+        "a\n1\n\r": (["a"], 2, None),
+        'a\n"1\n': (None, None, "A quote is never closed"),
+    }
+    bodies = [*expected, "", "\n\r\n"]
+    for n, body in enumerate(bodies):
+        (tmp_path / str(n)).write_bytes(body.encode())
+    with in_blocks_of(spark, 7):
+        files = split_csv(spark, str(tmp_path)).files.collect()
+    assert {bodies[int(row.file.rpartition("/")[2])]: row[1:] for row in files} == expected
+
+
+@pytest.mark.parametrize("body", ["", "\n\r\n"])
+def test_a_blank_file_has_no_header(spark, tmp_path, body):
+    (tmp_path / "blank.csv").write_bytes(body.encode())
+    with pytest.raises(ValueError, match="one common header"):
+        read_csv(spark, str(tmp_path))
+
+
 def test_many_tasks_read_the_sample_listings_in_order(spark, medium_tables, tmp_path):
     listings = duck(medium_tables, "FROM raw_listings ORDER BY listing_id")
     listings.to_pandas().to_csv(tmp_path / "all.csv", index=False, lineterminator="\r\n")
