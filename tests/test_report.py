@@ -13,7 +13,7 @@ from flatwise.runtime.storage import LOCAL_ROWS
 from flatwise.schema import CATEGORIES, ROOM_COLUMNS
 from flatwise.stats import correlation, frequencies, hypothesis, profile, shape
 from flatwise.stats.series import Part, Series, SeriesSummary
-from tests.support import assert_rows, rows_of
+from tests.support import RowCounter, assert_rows, rows_of
 
 
 def tables_one_by_one(listings):
@@ -78,6 +78,25 @@ def test_seventeen_tables_take_at_most_nine_passes_and_equal_the_single_statisti
         assert_rows(rows_of(shared[name]), rows_of(table))
 
 
+def test_the_cache_is_full_before_passes_run_side_by_side(
+    spark, awkward_tables, tmp_path, monkeypatch
+):
+    given = read(spark, awkward_tables, "typed_listings")
+    without_values = spark.range(1).toDF("row_id")
+    listings = given.union(given).unionByName(without_values, allowMissingColumns=True)
+    counter, read_by_then = RowCounter(spark), []
+
+    def noting(*arguments):
+        read_by_then.append(counter.rows.value)
+        return run_concurrently(*arguments)
+
+    monkeypatch.setattr(exploration, "run_concurrently", noting)
+    exploration.write_report(counter.watch(listings), str(tmp_path))
+    floors = dict(spark.read.csv(f"{tmp_path}/floors.csv", header=True).collect())
+    assert read_by_then[0] == counter.rows.value == int(floors["read"]) == listings.count()
+    assert int(floors["kept"]) == 2 * exploration.analysis_table(given).count()
+
+
 def test_the_report_of_no_listings_has_every_table(spark, small_tables):
     nothing = read(spark, small_tables, "typed_listings").limit(0)
     report = computed(spark, exploration.report_tables(nothing))
