@@ -91,6 +91,18 @@ def test_a_blank_file_has_no_header(spark, tmp_path, body):
         read_csv(spark, str(tmp_path))
 
 
+def test_each_field_is_unquoted_once(spark, tmp_path):
+    values = {
+        **dict.fromkeys(["", '""', "N/A", '"N/A"', '"N"A', '""NA']),
+        **{'"a""b"c"': 'a"bc"', '""""': '"', '"NA" ': "NA ", 'a"b': 'a"b', '"ỷ,"ỷ': "ỷ,ỷ"},
+    }
+    records = "".join(f"1,{field}\n" for field in values)
+    (tmp_path / "a.csv").write_bytes(f"id,text\n{records}1\n".encode())
+    found = read_csv(spark, str(tmp_path))
+    assert_rows(found, [("1", value) for value in (*values.values(), None)])
+    assert plan_of(found.select("text")).count("regexp_extract(") == 1
+
+
 def test_many_tasks_read_the_sample_listings_in_order(spark, medium_tables, tmp_path):
     listings = duck(medium_tables, "FROM raw_listings ORDER BY listing_id")
     listings.to_pandas().to_csv(tmp_path / "all.csv", index=False, lineterminator="\r\n")
