@@ -63,6 +63,7 @@ def test_only_the_header_and_records_of_several_lines_are_stored_again(
     records = split_csv(spark, str(tmp_path)).records
     assert staged == [103] and records.count() == 101
     assert spark.read.parquet(*records.inputFiles()).count() == 103 + 2
+    assert "IsNotNull(n_fields)" in plan_of(records)
 
 
 def test_odd_files_are_each_judged_by_their_own_header(spark, tmp_path):
@@ -84,10 +85,10 @@ def test_odd_files_are_each_judged_by_their_own_header(spark, tmp_path):
     assert {bodies[int(row.file.rpartition("/")[2])]: row[1:] for row in files} == expected
 
 
-@pytest.mark.parametrize("body", ["", "\n\r\n"])
-def test_a_blank_file_has_no_header(spark, tmp_path, body):
-    (tmp_path / "blank.csv").write_bytes(body.encode())
-    with pytest.raises(ValueError, match="one common header"):
+@pytest.mark.parametrize("body, fault", [("", "header"), ("\n\r\n", "header"), ('"a', "closed")])
+def test_a_file_without_any_record_is_refused(spark, tmp_path, body, fault):
+    (tmp_path / "a.csv").write_bytes(body.encode())
+    with pytest.raises(ValueError, match=fault):
         read_csv(spark, str(tmp_path))
 
 
