read_json_table: limit what the single scan costs tables it does not suit

Symptom: One indented file had its whole folder parsed again, and what each task reported of the column types grew with the table's width.
Evidence: the profiler on the large input, which has 15 columns and no indented file: 6,400,329 rows read, 137 CPU seconds and 0.4 MB of task results from one stage.
Fix: Parse again only the files that the single scan could not settle, and read a table of more than 100 columns back for its types.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3283 -> 2268 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 16.78 -> 8.50 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 839 -> 0 MB; at 6 GB of input CPU 15125 -> 11558 s, shuffle 0.01 -> 0.00 GB, spill 1.53 -> 0.00 GB, read 101.13 -> 51.18 GB, longest task 36 -> 44 s, peak JVM execution memory of a task 1711 -> 0 MB; with hot keys, at 1 GB of input CPU 3192 -> 2247 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 16.78 -> 8.50 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 839 -> 0 MB.

@@ -18,6 +18,9 @@ MAX_JSON_COLUMNS = 10_000
 WHOLE_FILE_BYTES = 16 << 20
 _FRAGMENTS = 16
 
+# Every task reports on each observed column, so a wider table is read back for its types instead.
+_OBSERVED_COLUMNS = 100
+
 _RECORD = "map<string,variant>"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -196,6 +199,10 @@ def _or_fail(pieces: DataFrame) -> DataFrame:
     return pieces.withColumn("cells", F.coalesce("cells", fault))
 
 
+def _has_cells() -> Column:
+    return F.zeroifnull(F.array_size("cells.name")) > 0
+
+
 def _stage_and_observe(pieces: DataFrame, names: list[str]) -> tuple[DataFrame, dict]:
     """Store the pieces, and tell whether all `have_cells` and `are_alike`, as records of `names`.
 
@@ -206,13 +213,28 @@ def _stage_and_observe(pieces: DataFrame, names: list[str]) -> tuple[DataFrame,
     observation = Observation()
     watched = pieces.observe(
         observation,
-        F.bool_and(F.zeroifnull(F.array_size("cells")) > 0).alias("have_cells"),
+        F.bool_and(_has_cells()).alias("have_cells"),
         F.bool_and(is_alike).alias("are_alike"),
         F.transform(F.array(*type_sets), lambda own: F.transform(own, _type_for)).alias("types"),
     )
     return stage(watched, "json-pieces"), observation.get
 
 
+def _with_files_reread(
+    pieces: DataFrame, lines: DataFrame, fragments: DataFrame | None
+) -> DataFrame:
+    """Read each file that gave a piece without cells anew, after telling its layout.
+
+    Such a line may be part of a longer document. Likewise, only its file tells whether {} is a
+    record without cells or a table without columns.
+    """
+    files = pin(pieces.where(~_has_cells()).select("file").distinct())
+    uncut = _lines_and_files(attach(lines, files, ["file"]))
+    cut = None if fragments is None else attach(fragments, files, ["file"])
+    reread = stage(_or_fail(_pieces(uncut, cut)), "json-pieces")
+    return attach(pieces, files, ["file"], "left_anti").union(reread)
+
+
 def _stored_pieces(
     spark: SparkSession, path: str, by_line: bool, whole_file_bytes: int
 ) -> tuple[DataFrame, list[_Found] | None]:
@@ -226,14 +248,13 @@ def _stored_pieces(
     lines, fragments = _lines_and_fragments(spark, path, whole_file_bytes)
     pieces = _pieces(_single_lines(lines), fragments)
     (names,) = pieces.select(F.array_distinct("cells.name")).first() or [None]
-    if names:
-        stored, seen = _stage_and_observe(pieces, names)
-        # Only its file tells whether {} is a record without cells or a table without columns.
-        if seen["have_cells"]:
-            columns = list(map(_Found, range(len(names)), names, seen["types"]))
-            return stored, columns if seen["are_alike"] else None
-        release(stored)
-    return stage(_or_fail(_pieces(_lines_and_files(lines), fragments)), "json-pieces"), None
+    if not names:
+        return stage(_or_fail(_pieces(_lines_and_files(lines), fragments)), "json-pieces"), None
+    stored, seen = _stage_and_observe(pieces, names[:_OBSERVED_COLUMNS])
+    if not seen["have_cells"]:
+        return _with_files_reread(stored, lines, fragments), None
+    columns = list(map(_Found, range(len(names)), names, seen["types"]))
+    return stored, columns if seen["are_alike"] else None
 
 
 def _records(pieces: DataFrame) -> DataFrame:

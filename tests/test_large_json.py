@@ -202,3 +202,22 @@ def test_names_and_indexes_may_differ_or_repeat(spark, tmp_path, body, types, ro
     found = read_json(spark, str(tmp_path))
     assert found.dtypes == list(types.items())
     assert_rows(found, rows)
+
+
+def test_a_wide_table_keeps_every_column_up_to_the_limit(spark, tmp_path):
+    record = {f"c{n}": n for n in range(150)}
+    (tmp_path / "table.json").write_text(json.dumps([record]))
+    assert read_json(spark, str(tmp_path)).first().asDict() == record
+    with pytest.raises(ValueError, match="more than 149 columns"):
+        read_json(spark, str(tmp_path), max_columns=149)
+
+
+def test_an_indented_file_does_not_have_its_neighbours_parsed_again(spark, tmp_path, monkeypatch):
+    (tmp_path / "lines.json").write_text('{"a": 7}\n' * 50)
+    (tmp_path / "indented.json").write_text('[\n{"a": 1},\n{"a": 2}\n]')
+    (tmp_path / "large.json").write_text(json.dumps([{"a": 3}] * 200 + [{}]))
+    counter = RowCounter(spark)
+    monkeypatch.setattr(json_tables, "_or_fail", counter.watch_results(json_tables._or_fail))
+    found = read_json(spark, str(tmp_path), whole_file_bytes=1000)
+    assert_rows(found, [(value,) for value in [7] * 50 + [1, 2] + [3] * 200 + [None]])
+    assert counter.rows.value == 2 + 201
